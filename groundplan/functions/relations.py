@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +17,9 @@ from groundplan.functions.wkb import decode
 # Reports give a distance below this as 0: the shapes are in contact but for the precision of their coordinates.
 CONTACT_DISTANCE = 1e-6
 
+_NEARLY_ALL = 1 - 1e-9
+_exactly = np.frompyfunc(Fraction, 1, 1)
+
 
 @dataclass(frozen=True)
 class Pairs:
@@ -71,14 +76,26 @@ class Pairs:
 
     def within(self) -> np.ndarray:
         inner = self.crossings.left_change
-        leaves = self._has(self.cover_at_start(inner) <= 0) | self._changes_midway(inner)
-        within = ~leaves & (self.first_edges.shapes.areas[self.first] > 0)
-        # An outline that stays inside may still enclose a hole, whose edges then have it on their outer side.
-        doubtful = np.flatnonzero(within & (self.second_edges.shapes.n_rings[self.second] > 1))
-        reverse = self.only(doubtful).swapped()
-        within[doubtful] = ~reverse._is_ever_covered(reverse.crossings.right_change)
+        starts_covered = self.cover_at_start(inner) > 0
+        enters = self._has(starts_covered) & (self.first_edges.shapes.areas[self.first] > 0)
+        within = enters & ~self._has(~starts_covered) & ~self._changes_midway(inner)
+        # With several rings, an outline may enclose a hole or pass from ring to ring, so the areas decide.
+        doubtful = enters & (self.second_edges.shapes.n_rings[self.second] > 1)
+        if doubtful.any():
+            within[doubtful] = self.only(doubtful)._is_all_covered(within[doubtful])
         return within
 
+    def _is_all_covered(self, outline_is_covered: np.ndarray) -> np.ndarray:
+        reverse = self.swapped()
+        covered = outline_is_covered & ~reverse._is_ever_covered(reverse.crossings.right_change)
+        close = ~covered & (self.overlap_area() > self.first_edges.shapes.areas[self.first] * _NEARLY_ALL)
+        if close.any():
+            pairs, origin = self.only(close), np.zeros((2, close.sum()), int)
+            common = pairs._swept_area(origin, _exactly) + pairs.swapped()._swept_area(origin, _exactly)
+            x0, y0, x1, y1 = _exactly(pairs.edges[1])
+            covered[close] = common >= pairs._total(pairs.edges[0], (x0 * y1 - x1 * y0) / 2)
+        return covered
+
     def interiors_meet(self) -> np.ndarray:
         meet = self._is_ever_covered(self.crossings.left_change)
         reverse = self.only(~meet).swapped()
@@ -90,18 +107,22 @@ class Pairs:
         meet[~meet] = self.only(~meet).interiors_meet()
         return meet
 
-    def _swept_area(self, origin: np.ndarray) -> np.ndarray:
+    def _total(self, pair: np.ndarray, values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(self), values.dtype)
+        np.add.at(totals, pair, values)
+        return totals
+
+    def _swept_area(self, origin: np.ndarray, numbers: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
         """Shoelace sum of the covered parts of the edges. A part covered on one side only counts half."""
         crossings = self.crossings
-        share = crossings.is_behind.astype(float)
-        own, other = crossings.own[:, crossings.is_midway], crossings.other[:, crossings.is_midway]
+        share = numbers(crossings.is_behind.astype(float))
+        own, other = numbers(crossings.own[:, crossings.is_midway]), numbers(crossings.other[:, crossings.is_midway])
         dx, dy = other[2:] - other[:2]
         before, after = np.abs(dx * (own[1::2] - other[1]) - dy * (own[0::2] - other[0]))
-        share[crossings.is_midway] = after / np.maximum(before + after, np.finfo(float).tiny)
+        share[crossings.is_midway] = after / np.where(after > 0, before + after, 1)
         pair = self.edges[0][crossings.line]
-        x0, y0, x1, y1 = crossings.own - np.tile(origin.take(pair, axis=1), (2, 1))
-        covered = share * (crossings.left_change + crossings.right_change) / 2
-        return np.bincount(pair, covered * (x0 * y1 - x1 * y0), len(self)) / 2
+        x0, y0, x1, y1 = numbers(crossings.own - np.tile(origin.take(pair, axis=1), (2, 1)))
+        return self._total(pair, share * (crossings.left_change + crossings.right_change) * (x0 * y1 - x1 * y0) / 4)
 
     def overlap_area(self) -> np.ndarray:
         first, second, reverse = self.first_edges.shapes, self.second_edges.shapes, self.swapped()
