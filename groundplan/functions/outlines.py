@@ -37,7 +37,9 @@ def cover_changes(geometry: pa.Array, other: pa.Array) -> pa.Array:
     changes = np.stack([crossings.left_change, crossings.right_change])
     at_start = np.stack([pairs.cover_at_start(change) for change in changes])
 
-    midway = crossings.is_midway
+    # Edges that run along each other must be cut alike, so also at a corner where the other goes straight on.
+    between = ((crossings.other[:2] - crossings.own[:2]) * (crossings.own[2:] - crossings.other[:2])).sum(axis=0) > 0
+    midway = crossings.is_midway | (crossings.is_collinear & between)
     own, cutter, sides = crossings.own[:, midway], crossings.other[:, midway], crossings.sides[:, midway]
     cuts = np.where(sides[0] == 0, cutter[:2], cutter[2:])
     for index in np.flatnonzero(sides.all(axis=0)):

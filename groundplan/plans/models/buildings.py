@@ -41,11 +41,11 @@ def impute_floors(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
     if overall is None:
         predicted, overall = rows.withColumn("predicted_floors", F.lit(1.0)), 1.0
     else:
-        uses = commonest(rows.where(taught), "use", _MODELLED_USES)
-        coded = categorical(place_among(uses, "use"), "use_code", max(len(uses) + 1, 2))
+        uses = commonest(rows.where(taught), "use", _MODELLED_USES, at_least=2)
+        coded = categorical(place_among(uses, "use"), "use_code", len(uses) + 1)
         rows = rows.select("*", coded, F.col("known_floors").alias("label"))
         tree = DecisionTreeRegressor(maxDepth=6, maxBins=_MODELLED_USES + 1, minInstancesPerNode=10, seed=SEED)
-        grouped = fit_and_apply(tree.setLeafCol("leaf"), rows, [*SHAPE_PREDICTORS, "use_code"])
+        grouped = fit_and_apply(tree.setLeafCol("leaf"), rows, [*SHAPE_PREDICTORS, *(["use_code"] if uses else [])])
         # One row per leaf, of which the tree's depth allows 64.
         medians = F.broadcast(grouped.where(taught).groupBy("leaf").agg(F.median("known_floors").alias("predicted_floors")))
         predicted = grouped.join(medians, "leaf")

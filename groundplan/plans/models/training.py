@@ -56,9 +56,9 @@ def examples(rows: DataFrame, predictors: dict[str, str], *kept: str) -> DataFra
     return materialize(table.repartition(task_count(rows.sparkSession), "feature_id").sortWithinPartitions("feature_id"))
 
 
-def commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
-    """A column's most frequent values, most frequent first."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+def commonest(rows: DataFrame, column: str, limit: int, at_least: int = 1) -> list[str]:
+    """A column's most frequent values among those that occur ``at_least`` so often, most frequent first."""
+    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(f"count >= {at_least}")
     return [row[column] for row in counts.orderBy(F.desc("count"), column).limit(limit).collect()]
 
 

@@ -93,7 +93,7 @@ def _features(rng, size, scale, attributes):
     rows += [feature(row["geometry"], "lattice", row["day"]) for row in rows[:135:9] for _ in range(3)]
     rows += [feature(geometry, "lattice") for geometries in UNUSABLE.values() for geometry in geometries]
     rows += [feature(BOW_TIE, "lattice"), feature(_wkb(rng, [[box(0, 0, 5, 5)]]), f"alone {size}", srid=25832)]
-    unusual = [[[box(-w, 0, w, w)]] for w in (2**-9, 2**-4, 0.5, 40, 700, 9000)]
+    unusual = [[[box(-w, -w, w, w)]] for w in (2**-9, 2**-4, 0.5, 40, 700, 9000)]
     unusual += [[[box(far, far, far + 6, far + 4)]] for far in (90, 400, 5000, -70_000)]
     unusual += [[[_circle(30 * size, 200), _circle(20, 40)]]]
     return rows + [feature(_wkb(rng, shape), "extremes", srid=25832) for shape in unusual]
