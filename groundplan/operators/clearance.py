@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from groundplan.functions.geometry import edges_of
 from groundplan.operators.grid import Grid
-from groundplan.session import materialize, task_count
+from groundplan.operators.spatial_join import join_interiors_meeting
+from groundplan.session import materialize_all, task_count
 
 _SLANT = 0.55
 # Lines across a site's mean width, the range of their spacing in metres, and the most lines of any one site.
@@ -37,7 +38,7 @@ def _with_frame(sites: DataFrame, setback: str) -> DataFrame:
         f" ceil((array_min({across}) + {setback}) / spacing) AS first_line,"
         f" floor((array_max({across}) - {setback}) / spacing) AS last_line)"
     )
-    return turned.selectExpr("*", f"{frame} AS frame").drop("geometry", "angle", "spacing")
+    return turned.selectExpr("*", f"{frame} AS frame").drop("angle", "spacing")
 
 
 def _edges_on_lines(outlines: DataFrame, setback: str) -> DataFrame:
@@ -85,9 +86,9 @@ def _blocked_stretches(rows: DataFrame, setback: str) -> DataFrame:
 def clear_area(sites: DataFrame, obstacles: DataFrame, grid: Grid, setback: float) -> DataFrame:
     """The sites without their geometry, each with the ``clear_area`` at least ``setback`` from all edges."""
     distance = f"{float(setback)!r}D"
-    sites = materialize(_with_frame(sites, distance))
-    # An obstacle outside the site's box is farther from every point of the site than the site's own boundary is.
-    nearby = grid.boxes_meeting(obstacles, sites, ("obstacle", "site"))
+    sites, obstacles = materialize_all(_with_frame(sites, distance), obstacles)
+    # An obstacle that is not on the site is farther from each of its points than the site's own boundary is.
+    nearby = join_interiors_meeting(obstacles, sites, grid, ("obstacle", "site"))
     outlines = sites.selectExpr("feature_id AS site", "frame", "edges", "false AS is_obstacle").union(
         nearby.select("site_feature_id", "site_frame", edges_of("obstacle_geometry"), F.lit(True))
     )
@@ -101,5 +102,5 @@ def clear_area(sites: DataFrame, obstacles: DataFrame, grid: Grid, setback: floa
         f"sum(into_site) {so_far} > 0 AND sum(into_obstacle) {so_far} = 0 AS is_open",
     )
     clear = gaps.where("is_open AND gap_area > 0").groupBy("site").sum("gap_area").toDF("feature_id", "clear_area")
-    measured = sites.drop("edges", "frame").join(clear, "feature_id", "left")
+    measured = sites.drop("geometry", "edges", "frame").join(clear, "feature_id", "left")
     return measured.withColumn("clear_area", F.expr("greatest(least(coalesce(clear_area, 0D), area), 0D)"))

@@ -3,130 +3,164 @@
 Inputs have ``feature_id``, the columns ``xmin``, ``ymin``, ``xmax`` and ``ymax``, and the scope columns, which must
 be equal within a pair. Three rules keep the work in proportion to the input and the result:
 
-* Each box lives on the grid level that suits its size, so a parcel as large as a town covers a few cells and tiny
-  boxes do not crowd into one. Smaller boxes visit another level only where some box lives there.
+* Each box resides on the grid level that suits its size, so a parcel as large as a town covers a few cells and tiny
+  boxes do not crowd into one. Smaller boxes visit another level only where some box resides.
 * A pair is kept in just one of the cells it shares, so no pair is found twice.
-* A crowded cell is cut into shards, so no join key has many more than ``BOXES_PER_SHARD`` resident boxes.
+* A crowded cell is cut into shards, so no join key has many more than ``BOXES_PER_SHARD`` residents.
+
+A join first runs a census of the residents' cells, and leaves out whichever of these steps the data does not need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-METRE_CELL = 128.0
+from groundplan.session import run_together
+
+METRE_CELL = 256.0
 DEGREE_CELL = 2.0**-9
 BOXES_PER_SHARD = 512
 
-# Level 0 holds the boxes from 1/64 to 8 cells wide. Every other level is 8 times finer or coarser than the last,
+# Level 0 holds the boxes from 1/128 to 8 cells wide. Every other level is 8 times finer or coarser than the last,
 # and the coarsest is a single endless cell.
-_LEVEL_STEP = 8
+_SMALLEST_ORDINARY, _LEVEL_STEP = 1 / 128, 8
 _FINEST, _COARSEST = -6, 6
-# The census of cells is hashed into this many slots per level, which bounds its broadcast whatever the input.
-# Cells that collide only cause needless visits.
-_CENSUS_SLOTS = 1 << 18
-_CELL_KEY = ["_cell", "_shard", "_level", "_column", "_row"]
+# The census is hashed into this many slots per level, which bounds what is collected and broadcast whatever the
+# input. Cells that share a slot only cause needless visits.
+_CENSUS_SLOTS = 1 << 16
+
+
+@dataclass(frozen=True)
+class _Residents:
+    """One side of a join, with a row per cell of each box, and what the census found among those cells."""
+
+    columns: list[str]
+    cells: DataFrame
+    levels: list[int]
+    unusual_slots: DataFrame | None
+    is_crowded: bool
 
 
 @dataclass(frozen=True)
 class Grid:
-    """A grid over the rows that agree in ``scope``. ``cell_size`` affects speed only, never the result."""
+    """A grid over the rows that agree in ``scope``. The cell size and levels affect speed only, never the result."""
 
     scope: Sequence[str]
     cell_size: float = METRE_CELL
+    finest_level: int = _FINEST
 
-    def boxes_within(
-        self, inner: DataFrame, outer: DataFrame, names: tuple[str, str], lowest_level: int = _FINEST
-    ) -> DataFrame:
+    def boxes_within(self, inner: DataFrame, outer: DataFrame, names: tuple[str, str]) -> DataFrame:
         """Pairs whose inner box lies in the outer box. Columns outside the scope are prefixed with ``names``."""
         a, b = names
         fits = f"{a}_xmin >= {b}_xmin AND {a}_xmax <= {b}_xmax AND {a}_ymin >= {b}_ymin AND {a}_ymax <= {b}_ymax"
-        return self._visit(inner, outer, names, fits, corner_only=True, lowest_level=lowest_level)
+        return self._visit(inner, self._settle(outer, self.finest_level), names, fits, corner_only=True)
 
     def boxes_meeting(self, left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
         """Pairs whose boxes share a point. It is fastest with the larger boxes on the right."""
-        meet = self._meet_here(*names)
-        usual = self._visit(left, right, names, meet, lowest_level=0)
         oversized = left.where(f"{self._own_level} > 0")
-        return usual.unionByName(self._visit(right, oversized, names[::-1], f"{meet} AND _own < _level", lowest_level=1))
+        usual, unusual = run_together(
+            left.sparkSession, partial(self._settle, right, 0), partial(self._settle, oversized, 1)
+        )
+        pairs = self._visit(left, usual, names, self._meet_here(*names))
+        if not unusual.levels:
+            return pairs
+        return pairs.unionByName(self._visit(right, unusual, names[::-1], f"_own < _level AND {self._meet_here(*names)}"))
 
     def boxes_meeting_each_other(self, boxes: DataFrame, names: tuple[str, str] = ("first", "second")) -> DataFrame:
         """Pairs of different rows whose boxes share a point, each pair once and in either order."""
         once = f"(_own < _level OR {names[0]}_feature_id < {names[1]}_feature_id)"
-        return self._visit(boxes, boxes, names, f"{once} AND {self._meet_here(*names)}")
+        return self._visit(boxes, self._settle(boxes, self.finest_level), names, f"{once} AND {self._meet_here(*names)}")
 
     @property
     def _own_level(self) -> str:
-        cells = f"greatest(xmax - xmin, ymax - ymin) / {self.cell_size!r}D"
-        power = f"ceil(log({_LEVEL_STEP}, least(greatest({cells}, 1e-30D), 1e30D)))"
-        return f"int(least(greatest({power} - sign({power}), {_FINEST}), {_COARSEST}))"
+        size = "greatest(xmax - xmin, ymax - ymin)"
+        least, most = (f"{self.cell_size * share!r}D" for share in (_SMALLEST_ORDINARY, _LEVEL_STEP))
+        return f"""int(CASE WHEN {size} > {most} THEN least(ceil(log({_LEVEL_STEP}, {size} / {most})), {_COARSEST})
+            WHEN {size} < {least} THEN greatest(floor(log({_LEVEL_STEP}, {size} / {least})), {self.finest_level})
+            ELSE 0 END)"""
 
-    def _cell_at(self, coordinate: str) -> str:
+    def _index(self, coordinate: str) -> str:
         sizes = ", ".join(f"{self.cell_size * _LEVEL_STEP**level!r}D" for level in range(_FINEST, _COARSEST))
         return f"floor({coordinate} / array({sizes}, double('inf'))[_level + {-_FINEST}])"
 
+    def _cell(self, column: str, row: str) -> str:
+        return f"xxhash64({', '.join(self.scope)}, _level, {column}, {row})"
+
     def _meet_here(self, a: str, b: str) -> str:
         """The boxes meet, and the lower left corner of their common part is in the cell being joined."""
-        return (
-            f"{a}_xmin <= {b}_xmax AND {b}_xmin <= {a}_xmax AND {a}_ymin <= {b}_ymax AND {b}_ymin <= {a}_ymax"
-            f" AND {self._cell_at(f'greatest({a}_xmin, {b}_xmin)')} = _column"
-            f" AND {self._cell_at(f'greatest({a}_ymin, {b}_ymin)')} = _row"
-        )
+        corner = self._cell(*(self._index(f"greatest({a}_{axis}min, {b}_{axis}min)") for axis in "xy"))
+        overlaps = (f"{a}_{axis}min <= {b}_{axis}max AND {b}_{axis}min <= {a}_{axis}max" for axis in "xy")
+        return " AND ".join([*overlaps, f"{corner} = _cell"])
 
     def _in_cells(self, boxes: DataFrame, corner_only: bool = False) -> DataFrame:
-        """One row for each cell that a box covers on its ``_level``."""
-
-        def span(axis: str) -> str:
-            first, last = self._cell_at(f"{axis}min"), self._cell_at(f"{axis}max")
-            return first if corner_only else f"explode(sequence({first}, {last}))"
-
-        cells = boxes.selectExpr("*", f"{span('x')} AS _column").selectExpr("*", f"{span('y')} AS _row")
-        cell = f"xxhash64({', '.join([*self.scope, '_level', '_column', '_row'])})"
-        slot = f"({cell} & {_CENSUS_SLOTS - 1}) + _level * {_CENSUS_SLOTS}"
-        return cells.selectExpr("*", f"{cell} AS _cell", f"{slot} AS _slot")
-
-    def _visit(
-        self,
-        visitors: DataFrame,
-        residents: DataFrame,
-        names: tuple[str, str],
-        condition: str,
-        corner_only: bool = False,
-        lowest_level: int = _FINEST,
-    ) -> DataFrame:
-        """Join each visitor with the residents of its own and every coarser level, from ``lowest_level`` up."""
-        homes = self._in_cells(residents.selectExpr("*", f"greatest({self._own_level}, {lowest_level}) AS _level"))
-        census = F.broadcast(
-            homes.groupBy("_slot", "_level", "_cell")
+        """One row for each ``_cell`` that a box covers on its ``_level``."""
+        if corner_only:
+            cell = self._cell(self._index("xmin"), self._index("ymin"))
+        else:
+            for axis in "xy":
+                span = f"sequence({self._index(f'{axis}min')}, {self._index(f'{axis}max')}, 1L)"
+                boxes = boxes.selectExpr("*", f"explode({span}) AS _{axis}")
+            cell = self._cell("_x", "_y")
+        return boxes.selectExpr("*", f"{cell} AS _cell", f"(_cell & {_CENSUS_SLOTS - 1}) + _level * {_CENSUS_SLOTS} AS _slot")
+
+    def _settle(self, boxes: DataFrame, lowest_level: int) -> _Residents:
+        """Place boxes on their own level, or on ``lowest_level`` if that is coarser, and take the census."""
+        scoped = boxes.dropna(subset=list(self.scope))
+        cells = self._in_cells(scoped.selectExpr("*", f"greatest({self._own_level}, {lowest_level}) AS _level"))
+        unusual = (
+            cells.groupBy("_slot", "_level", "_cell")
             .count()
             .where(f"_level != 0 OR count > {BOXES_PER_SHARD}")
-            .groupBy("_slot")
+            .groupBy("_slot", "_level")
             .agg(F.expr(f"max(ceil(count / {BOXES_PER_SHARD})) AS _shards"))
+            .toArrow()
+        )
+        levels = sorted(level for level in {0, *unusual["_level"].to_pylist()} if level >= lowest_level)
+        slots = F.broadcast(boxes.sparkSession.createDataFrame(unusual.drop_columns("_level"))) if unusual else None
+        return _Residents(boxes.columns, cells, levels, slots, is_crowded=(unusual["_shards"].to_numpy() > 1).any())
+
+    def _visit(
+        self, visitors: DataFrame, residents: _Residents, names: tuple[str, str], condition: str, corner_only: bool = False
+    ) -> DataFrame:
+        """Join each visitor with the residents of its own and every coarser level."""
+        levels = ", ".join(map(str, residents.levels))
+        visits = visitors.dropna(subset=list(self.scope)).selectExpr("*", f"{self._own_level} AS _own")
+        visits = visits.selectExpr("*", f"explode(array({levels})) AS _level").where("_own <= _level")
+        visits, homes, key = self._in_cells(visits, corner_only), residents.cells, "_cell"
+        if residents.unusual_slots is not None:
+            visits = visits.join(residents.unusual_slots, "_slot", "left").where("_level = 0 OR _shards IS NOT NULL")
+        if residents.is_crowded:
+            homes = homes.join(residents.unusual_slots, "_slot", "left")
+            homes = homes.selectExpr("*", "pmod(xxhash64(feature_id), coalesce(_shards, 1)) AS _shard")
+            visits = visits.selectExpr("*", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
+            key = "_cell ^ _shard"
+
+        visits = visits.selectExpr(
+            f"{key} AS _key", "_cell", "_level", "_own", *self.scope, *self._prefixed(visitors.columns, names[0])
+        )
+        home_scope = {f"_home_{column}": column for column in self.scope}
+        homes = homes.selectExpr(
+            f"{key} AS _key",
+            *(f"{column} AS {alias}" for alias, column in home_scope.items()),
+            *self._prefixed(residents.columns, names[1]),
         )
-        homes = homes.join(census, "_slot", "left")
-        homes = homes.selectExpr("*", "pmod(xxhash64(feature_id), coalesce(_shards, 1)) AS _shard")
-
-        visits = visitors.selectExpr("*", f"{self._own_level} AS _own")
-        visits = visits.selectExpr("*", f"explode(sequence(greatest(_own, {lowest_level}), {_COARSEST})) AS _level")
-        visits = self._in_cells(visits, corner_only).join(census, "_slot", "inner" if lowest_level > 0 else "left")
-        visits = visits.where("_level = 0 OR _shards IS NOT NULL")
-        visits = visits.selectExpr("*", "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard")
-
-        keys = [*_CELL_KEY, *self.scope]
-        visits = visits.selectExpr(*keys, "_own", *self._prefixed(visitors, names[0]))
-        homes = homes.selectExpr(*keys, *self._prefixed(residents, names[1]))
+        # Written as ranges, the scopes are compared without becoming join keys, so Spark sorts on one number alone.
+        same_scope = (f"{column} >= {alias} AND {column} <= {alias}" for alias, column in home_scope.items())
         # Both sides grow with the data and are exploded, so Spark's size estimates must not choose a broadcast.
-        return visits.join(homes.hint("merge"), keys).where(condition).drop(*_CELL_KEY, "_own")
+        pairs = visits.join(homes.hint("merge"), "_key").where(" AND ".join([condition, *same_scope]))
+        return pairs.drop("_key", "_cell", "_level", "_own", *home_scope)
 
-    def _prefixed(self, rows: DataFrame, name: str) -> list[str]:
-        return [f"`{column}` AS `{name}_{column}`" for column in rows.columns if column not in self.scope]
+    def _prefixed(self, columns: list[str], name: str) -> list[str]:
+        return [f"`{column}` AS `{name}_{column}`" for column in columns if column not in self.scope]
 
 
 def padded(boxes: DataFrame, margin: float | str) -> DataFrame:
     """Grow each box on all sides by a distance, or by the column of that name."""
-    by = F.col(margin) if isinstance(margin, str) else F.lit(float(margin))
-    xmin, ymin, xmax, ymax = map(F.col, ("xmin", "ymin", "xmax", "ymax"))
-    return boxes.withColumns({"xmin": xmin - by, "ymin": ymin - by, "xmax": xmax + by, "ymax": ymax + by})
+    by = margin if isinstance(margin, str) else f"{float(margin)!r}D"
+    sides = {"xmin": "-", "ymin": "-", "xmax": "+", "ymax": "+"}
+    return boxes.withColumns({side: F.expr(f"{side} {outward} {by}") for side, outward in sides.items()})

@@ -1,7 +1,7 @@
 """Exact nearest neighbour between shapes, with no limit on the distance.
 
 Most shapes have a neighbour close by, and one short-range join settles those. Each of the others takes an upper
-bound from a pyramid of ever coarser cells, narrows it by comparing boxes, and then searches just that far.
+bound from the smallest cell of a pyramid that it shares with a stranger, and then searches just that far.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from groundplan.operators.layers import distinct_shapes, to_every_copy
 from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize, materialize_counting
 
-_PYRAMID_STEP, _PYRAMID_LEVELS = 4, 9
+# The pyramid's cell sizes as multiples of the first join's range. One endless cell tops them.
+_PYRAMID = (4, 8, 16, 32, 128, 1024, 16384)
 _SIDES = ("first", "second")
 
 
@@ -26,12 +27,6 @@ def _stranger(owner: str, members: str) -> str:
     return f"CASE WHEN {low}.owner != {owner} THEN {low}.id WHEN {high}.owner != {owner} THEN {high}.id END"
 
 
-def _farthest_corners(a: str, b: str) -> str:
-    """SQL for an upper bound on the distance between two shapes, from their ``box`` structs."""
-    dx, dy = (f"greatest({a}.{v}max - {b}.{v}min, {b}.{v}max - {a}.{v}min)" for v in "xy")
-    return f"hypot({dx}, {dy})"
-
-
 def _box_gap(a: str, b: str) -> str:
     """SQL for a lower bound on the distance between two shapes, from their ``box`` structs."""
     dx, dy = (f"greatest({a}.{v}min - {b}.{v}max, {b}.{v}min - {a}.{v}max, 0)" for v in "xy")
@@ -40,56 +35,44 @@ def _box_gap(a: str, b: str) -> str:
 
 def _closest(candidates: DataFrame, reach: str, seekers: tuple[str, ...]) -> DataFrame:
     """For each shape on a seeking side of the pairs, the ``nearest`` stranger that is within ``reach``."""
-    close = candidates.where(f"{_box_gap('first_box', 'second_box')} <= {reach}")
-    measured = close.select("*", computed_once(distance("first_geometry", "second_geometry"), "distance"))
-    offers = ", ".join(
-        f"{own}_shape, {_stranger(f'{own}_members.low.owner', f'{other}_members')}"
+    strangers = {
+        own: _stranger(f"{own}_members.low.owner", f"{other}_members")
         for own, other in (_SIDES, _SIDES[::-1])
         if own in seekers
-    )
+    }
+    offers = ", ".join(f"{own}_feature_id, {stranger}" for own, stranger in strangers.items())
     return (
-        measured.where(f"distance <= {reach}")
-        .selectExpr("distance", f"stack({len(seekers)}, {offers}) AS (shape, id)")
+        candidates.where(f"{_box_gap('first_box', 'second_box')} <= {reach}")
+        .where(f"coalesce({', '.join(strangers.values())}) IS NOT NULL")
+        .select("*", computed_once(distance("first_geometry", "second_geometry"), "distance"))
+        .where(f"distance <= {reach}")
+        .selectExpr("distance", f"stack({len(seekers)}, {offers}) AS (feature_id, id)")
         .where("id IS NOT NULL")
-        .groupBy("shape")
+        .groupBy("feature_id")
         .agg(F.expr("min(struct(distance, id)) AS nearest"))
     )
 
 
-def _rough_reach(lonely: DataFrame, shapes: DataFrame, grid: Grid) -> DataFrame:
+def _reach(lonely: DataFrame, shapes: DataFrame, grid: Grid, usual_gap: float) -> DataFrame:
     """A distance within which each lonely shape has a stranger; no row if its whole scope has none."""
-    sizes = ", ".join(f"{grid.cell_size * _PYRAMID_STEP**level!r}D" for level in range(_PYRAMID_LEVELS))
+    sizes = ", ".join(f"{float(usual_gap * factor)!r}D" for factor in _PYRAMID)
     cell = [*grid.scope, "size", "column", "row"]
 
     def in_pyramid(rows: DataFrame) -> DataFrame:
-        levels = rows.selectExpr("*", "members.low.owner", f"explode(array({sizes}, double('inf'))) AS size")
+        levels = rows.selectExpr("*", f"explode(array({sizes}, double('inf'))) AS size")
         return levels.selectExpr("*", "floor(xmin / size) AS column", "floor(ymin / size) AS row")
 
-    # If a cell holds anyone with another owner, then its lowest or its highest owner is such a one.
-    samples = in_pyramid(shapes).groupBy(*cell).agg(
-        F.expr("array(min(struct(members.low.owner, box)), max(struct(members.high.owner, box))) AS samples")
+    cells = in_pyramid(shapes).groupBy(*cell).agg(
+        F.expr("struct(min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax) AS hull"),
+        F.expr("bool_or(members.low.owner != members.high.owner) AS has_shared_shape"),
+        F.expr("min(xxhash64(members.low.owner)) != max(xxhash64(members.low.owner)) AS has_two_owners"),
     )
+    dx, dy = (f"greatest(box.{axis}max - hull.{axis}min, hull.{axis}max - box.{axis}min)" for axis in "xy")
     return (
-        join_per_key(in_pyramid(lonely), samples, cell)
-        .selectExpr("shape", "owner", "box", "explode(samples) AS sample")
-        .where("sample.owner != owner")
-        .groupBy("shape")
-        .agg(F.expr(f"min({_farthest_corners('box', 'sample.box')}) AS reach"))
-    )
-
-
-def _search_far(lonely: DataFrame, shapes: DataFrame, grid: Grid) -> DataFrame:
-    def strangers_within(reach: DataFrame) -> DataFrame:
-        areas = materialize(padded(lonely.join(reach, "shape"), "reach"))
-        pairs = grid.boxes_meeting(shapes, areas, _SIDES)
-        return pairs.where(f"{_stranger('second_members.low.owner', 'first_members')} IS NOT NULL")
-
-    narrow_reach = (
-        strangers_within(_rough_reach(lonely, shapes, grid))
-        .groupBy(F.col("second_shape").alias("shape"))
-        .agg(F.expr(f"min({_farthest_corners('first_box', 'second_box')}) AS reach"))
+        join_per_key(in_pyramid(lonely), cells.where("has_shared_shape OR has_two_owners"), cell)
+        .groupBy("feature_id")
+        .agg(F.expr(f"min(hypot({dx}, {dy})) AS reach"))
     )
-    return _closest(strangers_within(narrow_reach), "second_reach", ("second",))
 
 
 def nearest_other(features: DataFrame, grid: Grid, owner: Column, usual_gap: float = 16.0) -> DataFrame:
@@ -106,10 +89,12 @@ def nearest_other(features: DataFrame, grid: Grid, owner: Column, usual_gap: flo
 
     found = _closest(grid.boxes_meeting_each_other(padded(shapes, usual_gap / 2)), f"{float(usual_gap)!r}D", _SIDES)
     is_lonely = "nearest IS NULL AND members.low.owner = members.high.owner"
-    answers, n_lonely = materialize_counting(shapes.join(found, "shape", "left"), is_lonely)
+    answers, n_lonely = materialize_counting(shapes.join(found, "feature_id", "left"), is_lonely)
     if n_lonely:
-        far = _search_far(answers.where(is_lonely), shapes, grid).withColumnRenamed("nearest", "far")
-        answers = answers.join(far, "shape", "left").withColumn("nearest", F.coalesce("nearest", "far"))
+        lonely = answers.where(is_lonely)
+        areas = materialize(padded(lonely.join(_reach(lonely, shapes, grid, usual_gap), "feature_id"), "reach"))
+        far = _closest(grid.boxes_meeting(shapes, areas, _SIDES), "second_reach", ("second",)).toDF("feature_id", "far")
+        answers = answers.join(far, "feature_id", "left").withColumn("nearest", F.coalesce("nearest", "far"))
 
     twin = _stranger("owner", "members")
     return to_every_copy(features, grid.scope, answers.select("shape", "members", "nearest")).selectExpr(

@@ -42,7 +42,8 @@ def _cover_changes(shapes: DataFrame, keys: Sequence[str], grid: Grid | None, la
 
 def _outline_of_covered(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pieces between covered and open ground, each once and with the covered side on its left."""
-    stops = changes.groupBy(*keys, "feature_id", "edge", "dx", "dy", "x", "y").agg(
+    by_edge = changes.repartition("feature_id", "edge")
+    stops = by_edge.groupBy(*keys, "feature_id", "edge", "dx", "dy", "x", "y").agg(
         F.sum("left").alias("left"), F.sum("right").alias("right")
     )
     pieces = stops.selectExpr(

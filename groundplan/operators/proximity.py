@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundplan.operators.components import with_component_totals
-from groundplan.operators.grid import Grid, padded
+from groundplan.operators.grid import METRE_CELL, Grid, padded
 from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize
 
@@ -27,8 +27,8 @@ def points_around(centres: DataFrame, points: DataFrame, scope: Sequence[str], r
     def as_boxes(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
 
-    grid = Grid(scope, cell_size=max(float(radius), 1.0))
-    pairs = grid.boxes_within(as_boxes(points), padded(as_boxes(centres), radius), ("point", "centre"), lowest_level=0)
+    grid = Grid(scope, cell_size=max(2.0 * radius, METRE_CELL / 2), finest_level=0)
+    pairs = grid.boxes_within(as_boxes(points), padded(as_boxes(centres), radius), ("point", "centre"))
     return pairs.where(_no_farther("point_x - centre_x", "point_y - centre_y", radius))
 
 

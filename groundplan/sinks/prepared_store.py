@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from groundplan import storage
 from groundplan.schemas import PREPARED_RECORDS
+from groundplan.session import task_count, tuned
 from groundplan.sinks.versions import VERSION_COLUMN, CommitLog, empty_table, next_version
 
 _ROWS_PER_FILE = 5_000_000
@@ -57,7 +58,9 @@ class PreparedStore:
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.schema.names)
+        # Left alone, Spark starts a task for every district just to list its folder.
+        with tuned(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}):
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def replace_days(self, rows: DataFrame, days: Sequence[str]) -> None:
         """Make ``rows`` the whole content of ``days``. One of them without rows becomes empty; others are untouched."""
@@ -66,7 +69,9 @@ class PreparedStore:
         staged = rows.select(*self.schema.names, F.lit(version).alias(VERSION_COLUMN)).where(F.col("day").isin(*days))
         # Rebalancing gathers a small district into one file and spreads a large one over many tasks.
         writer = staged.hint("rebalance", "day", "district").write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.partitionBy("day", VERSION_COLUMN, "district").parquet(self.folder, mode="append")
+        # A few rows can still make many files, so even a small snapshot is spread over all cores.
+        with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            writer.partitionBy("day", VERSION_COLUMN, "district").parquet(self.folder, mode="append")
         for log in logs:
             log.commit(version)
 

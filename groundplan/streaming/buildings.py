@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from groundplan.functions.text import fingerprint, utc_time
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import SAME_DELIVERY, as_layer, located, with_extent
+from groundplan.operators.skew import join_per_key
 from groundplan.operators.spatial_join import join_within
 from groundplan.plans.load.entities import BUILDING
 from groundplan.plans.reports.land_use import indicators, totals_by_type
 from groundplan.schemas import PREPARED_RECORDS
-from groundplan.session import materialize, new_work_folder
+from groundplan.session import new_work_folder
 from groundplan.sinks.versions import VersionedTable, empty_table
 from groundplan.sources.tables import read_table, stream_table
 from groundplan.streaming.runner import final_table, start
@@ -25,6 +26,18 @@ logger = logging.getLogger(__name__)
 
 _MATCHES = "building_feature_id long, parcel_feature_id long, building_area double, type string, district string"
 _DISTRICT_DAY = ["day", "district"]
+_MAX_DELIVERIES_IN_FILTER = 500
+
+
+def _delivered_with(batch: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The parcels that a batch can match. Unless it has very many deliveries, they become a filter on the scan."""
+    deliveries = batch.select("day", "dataset").distinct()
+    few = deliveries.limit(_MAX_DELIVERIES_IN_FILTER + 1).toArrow()
+    if len(few) > _MAX_DELIVERIES_IN_FILTER:
+        return join_per_key(parcels, deliveries, few.column_names)
+    for column in few.column_names:
+        parcels = parcels.where(F.col(column).isin(few[column].unique().to_pylist()))
+    return parcels
 
 
 def stream_match_buildings(
@@ -32,12 +45,12 @@ def stream_match_buildings(
 ) -> tuple[StreamingQuery, VersionedTable]:
     """Append each arriving building with the parcels that contain it, or with null parcel columns if none does."""
     matches = VersionedTable(parcels.sparkSession, folder, StructType.fromDDL(_MATCHES))
-    outlines = materialize(as_layer(located(parcels, "gemarkung")))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= matches.last_note().get("batch", -1):
             return
         arrived = with_extent(batch.select("feature_id", *SAME_DELIVERY, "funktion", "geometry"))
+        outlines = as_layer(located(_delivered_with(batch, parcels), "gemarkung"))
         pairs = join_within(arrived.where("area IS NOT NULL"), outlines, Grid(SAME_DELIVERY))
         rows = arrived.selectExpr("feature_id AS building_feature_id", "area AS building_area", "funktion AS type").join(
             pairs.selectExpr("building_feature_id", "parcel_feature_id", "parcel_gemarkung AS district"),
