@@ -68,18 +68,23 @@ def _line_meets_box(line: np.ndarray, box: np.ndarray) -> np.ndarray:
 
 
 class Edges:
-    """The edges of a batch of shapes in ring order, without those of no length."""
+    """The edges of a batch of shapes in ring order, without those of no length.
 
-    def __init__(self, shapes: Shapes) -> None:
+    With ``keep_points``, a ring whose points all coincide becomes the shortest possible edge instead of none.
+    """
+
+    def __init__(self, shapes: Shapes, keep_points: bool = False) -> None:
         ring, point = shapes.steps
         x, y = shapes.x, shapes.y
         moves = (x[point] != x[point + 1]) | (y[point] != y[point + 1])
-        ring, point = ring[moves], point[moves]
+        kept = moves | (shapes.sum_by_ring(moves) == 0)[ring] if keep_points else moves
+        ring, point = ring[kept], point[kept]
         backward = ((shapes.ring_areas < 0) == shapes.is_shell)[ring]
         tail, head = point + backward, point + ~backward
         self.shapes = shapes
         self.ring = ring
         self.lines = np.stack([x[tail], y[tail], x[head], y[head]])
+        np.nextafter(self.lines[2], np.inf, out=self.lines[2], where=~moves[kept])
         self.offsets = offsets_of(np.bincount(shapes.shape_of_ring[ring], minlength=len(shapes)))
 
     def of(self, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -121,6 +121,11 @@ def geometry_kind(geometry: Column) -> Column:
     return F.when(_is_little_endian_polygon(geometry), "Polygon").otherwise("MultiPolygon")
 
 
+def empty_multipolygon() -> Column:
+    """A constant WKB MultiPolygon without any polygon."""
+    return F.lit(struct.pack("<BII", 1, wkb.MULTIPOLYGON, 0))
+
+
 def rectangle(xmin: float, ymin: float, xmax: float, ymax: float) -> Column:
     """A constant WKB rectangle."""
     corners = (xmin, ymin, xmax, ymin, xmax, ymax, xmin, ymax, xmin, ymin)

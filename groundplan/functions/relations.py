@@ -31,12 +31,12 @@ class Pairs:
     second: np.ndarray
 
     @classmethod
-    def decode(cls, first: pa.Array, second: pa.Array) -> Pairs:
+    def decode(cls, first: pa.Array, second: pa.Array, keep_points: bool = False) -> Pairs:
         """Pair two WKB columns row by row. A shape that a join has repeated is decoded once."""
         sides = []
         for values in (first, second):
             coded = values.dictionary_encode(null_encoding="encode")
-            sides += [Edges(decode(coded.dictionary)), coded.indices.to_numpy()]
+            sides += [Edges(decode(coded.dictionary), keep_points), coded.indices.to_numpy()]
         return cls(*sides)
 
     def __len__(self) -> int:
@@ -177,7 +177,7 @@ def interiors_meet(first: pa.Array, second: pa.Array) -> pa.Array:
 @arrow_function("boolean")
 def intersects(first: pa.Array, second: pa.Array) -> pa.Array:
     """The shapes share at least one point."""
-    return pa.array(Pairs.decode(first, second).intersect())
+    return pa.array(Pairs.decode(first, second, keep_points=True).intersect())
 
 
 @arrow_function("double")
@@ -201,7 +201,7 @@ def shared_length(first: pa.Array, second: pa.Array) -> pa.Array:
 @arrow_function("double")
 def distance(first: pa.Array, second: pa.Array) -> pa.Array:
     """The least planar distance between any points of the shapes; 0 if they touch, overlap or nest."""
-    pairs = Pairs.decode(first, second)
+    pairs = Pairs.decode(first, second, keep_points=True)
     meet = boxes_meet(pairs.first_edges.shapes.boxes[:, pairs.first], pairs.second_edges.shapes.boxes[:, pairs.second])
     meet[meet] = pairs.only(meet).intersect()
     return pairs.gap(meet)

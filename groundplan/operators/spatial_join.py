@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from groundplan.functions import relations
 from groundplan.functions.arrow import computed_once
 from groundplan.operators.grid import Grid
-from groundplan.operators.layers import distinct_shapes, with_shape_key
+from groundplan.operators.layers import distinct_shapes, to_every_pair
 from groundplan.session import materialize
 
 BUILDING_AND_PARCEL = ("building", "parcel")
@@ -81,11 +81,9 @@ def related_features(
 
     related = relate(candidates)
     added = [column for column in related.columns if column not in candidates.columns]
-    members = with_shape_key(features, keys).select("shape", "feature_id")
+    ids = "first_feature_id, second_feature_id"
     return (
-        related.select("first_shape", "second_shape", *added)
-        .join(members.toDF("first_shape", "one"), "first_shape")
-        .join(members.toDF("second_shape", "other"), "second_shape")
-        .where("first_shape != second_shape OR one < other")
-        .selectExpr("least(one, other) AS first_feature_id", "greatest(one, other) AS second_feature_id", *added)
+        to_every_pair(related.select("first_shape", "second_shape", *added), keys, first=features, second=features)
+        .where("first_shape != second_shape OR first_feature_id < second_feature_id")
+        .selectExpr(f"least({ids}) AS first_feature_id", f"greatest({ids}) AS second_feature_id", *added)
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from groundplan.sinks.versions import save_table
+from groundplan.sinks.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -16,10 +17,16 @@ class FailedInputs(RuntimeError):
     """A strict run met inputs that it could not use."""
 
 
-def report_failures(failures: DataFrame, folder: str, what: str, strict: bool = False) -> DataFrame:
-    """Write the failed inputs as a table and log their number. If ``strict``, any of them stops the job."""
-    counted = Observation()
-    written = save_table(failures.observe(counted, F.count("*").alias("n")), folder)
+def report_failures(
+    failures: DataFrame, folder: str, what: str, strict: bool = False, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Write the failed inputs as a table, log their number and return them. If ``strict``, any stops the job.
+
+    They replace the failures of earlier runs or, given ``keys``, are upserted among them.
+    """
+    counted, table = Observation(), VersionedTable(failures.sparkSession, folder, failures.schema, keys)
+    failures = failures.observe(counted, F.count("*").alias("n"))
+    written = table.upsert(failures) if keys else table.replace(failures)
     if n_failed := counted.get["n"]:
         message = f"{n_failed} {what}; they are listed in {folder}"
         if strict:

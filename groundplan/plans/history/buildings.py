@@ -85,6 +85,19 @@ def land_use_transitions(prepared: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(prepared: DataFrame) -> DataFrame:
+    """Each day on which a building's district was delivered without it, although a later day has it again.
+
+    Such a gap is a fault of the delivery, which :func:`snapshot_changes` shows as a removal and then an addition.
+    """
+    calendars = prepared.groupBy("district").agg(F.collect_set("day").alias("delivered"))
+    spans = _appearances(prepared).selectExpr(
+        "building_identifier", "district", "day AS last_seen", f"lead(day) {_OVER_TIME} AS back_on"
+    )
+    missed = "explode(filter(delivered, day -> last_seen < day AND day < back_on)) AS missing_on"
+    return join_per_key(spans.where("back_on IS NOT NULL"), calendars, ["district"]).selectExpr(*spans.columns, missed)
+
+
 def district_growth(prepared: DataFrame) -> DataFrame:
     """Each district's distinct buildings and built area per day, and the change since its previous delivery."""
     before = "OVER (PARTITION BY district ORDER BY day)"
@@ -120,6 +133,11 @@ def run_land_use_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_use_transitions(read_table(spark, data_dir, "prepared_records"))
 
 
+def run_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the gaps in ``prepared_records``."""
+    return delivery_gaps(read_table(spark, data_dir, "prepared_records"))
+
+
 def run_district_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the districts of ``prepared_records``."""
     return district_growth(read_table(spark, data_dir, "prepared_records"))

@@ -23,6 +23,7 @@ from groundplan.sources.tables import read_table
 
 _LEDGER = "path string, url string, day string, fetched_at timestamp, member_no int, n_bytes long, sha256 string"
 _PRECEDENCE = ["fetched_at", "url", "member_no"]
+_FAILURE_KEY = [*DOWNLOAD_KEY, "member_no"]
 # Errors that come from a member's name, as when a folder of that name exists. Any other error fails the task.
 _NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENOTEMPTY, errno.ENAMETOOLONG)
 
@@ -60,6 +61,17 @@ def _publish(winners: DataFrame, raw_dir: str) -> DataFrame:
     return map_files(winners, publish, f"{_LEDGER}, member string, detail string")
 
 
+def _failures(landed: DataFrame, unpacked: DataFrame, published: DataFrame) -> DataFrame:
+    """One row per failed member, and one with ``member_no`` 0 per failed download."""
+    failures = landed.where("status != 'ok'").selectExpr(
+        *DOWNLOAD_KEY, "0 AS member_no", "string(NULL) AS member", "status AS problem", "detail"
+    )
+    for members, problem in ((unpacked, "damaged_member"), (published, "unusable_name")):
+        failed = members.where("detail IS NOT NULL")
+        failures = failures.union(failed.select(*_FAILURE_KEY, "member", F.lit(problem), "detail"))
+    return failures.distinct()
+
+
 def ingest_archives(archives: DataFrame, raw_dir: str, stems: Sequence[str] = LAYERS, strict: bool = False) -> Ingested:
     """Unpack the members with one of ``stems`` to ``<raw_dir>/day=<day>/``, keeping their inner folders.
 
@@ -82,14 +94,11 @@ def ingest_archives(archives: DataFrame, raw_dir: str, stems: Sequence[str] = LA
         winners = winners.join(in_place, "path", "left").where(f"in_place IS NULL OR {precedence} > in_place")
         published = materialize(_publish(winners.drop("in_place").repartition(task_count(spark), "path"), raw_dir))
 
-    failures = landed.where("status != 'ok'").selectExpr(*DOWNLOAD_KEY, "status AS problem", "detail")
-    for members, problem in ((unpacked, "damaged_member"), (published, "unusable_name")):
-        failed = members.where("detail IS NOT NULL").select(*DOWNLOAD_KEY, "detail", "member")
-        failures = failures.unionByName(failed.withColumn("problem", F.lit(problem)), allowMissingColumns=True)
+    failures, failures_dir = _failures(landed, unpacked, published), f"{raw_dir}/_failures"
     _, failures = run_together(
         spark,
-        lambda: ledger.upsert(published.where("detail IS NULL").select(*ledger.schema.names)),
-        lambda: report_failures(failures.distinct(), f"{raw_dir}/_failures", "downloads or members failed", strict),
+        lambda: ledger.upsert(published.where("detail IS NULL")),
+        lambda: report_failures(failures, failures_dir, "downloads or members failed", strict, _FAILURE_KEY),
     )
     return Ingested(ledger.read(), failures)
 

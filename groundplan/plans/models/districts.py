@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.operators.skew import join_per_key
+from groundplan.plans.models.training import repeatable
 from groundplan.session import materialize, materialize_measuring
 from groundplan.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def cluster_districts(prepared: DataFrame, k: int = 5) -> DataFrame:
     shares = materialize(
         areas.selectExpr("district", "xxhash64(type) AS use", "area / sum(area) OVER (PARTITION BY district) AS share")
     )
-    labelled = _assign(materialize(_profiles(shares).sortWithinPartitions("district")), k)
+    labelled = _assign(repeatable(_profiles(shares), "district"), k)
 
     # One row per cluster.
     clusters = labelled.groupBy("label").agg(F.min("district").alias("first"), F.count("*").alias("size")).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
 from groundplan.functions.geometry import measures
-from groundplan.session import materialize, task_count
+from groundplan.session import materialize, materialize_counting
 
 logger = logging.getLogger(__name__)
 
 SEED = 7
 HOLD_OUT_EVERY = 5
+_MIN_PARTITIONS, _ROWS_PER_PARTITION = 4, 500_000
 
 # Predictors that every feature has, from its outline and its address.
 SHAPE_PREDICTORS = {
@@ -49,11 +51,18 @@ def with_measures(features: DataFrame) -> DataFrame:
     return features.select("*", fields_of(measures("geometry"))).where("area IS NOT NULL")
 
 
+def repeatable(rows: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by their unique ``key`` and their number alone, so that seeded learners draw the same samples."""
+    rows, n_rows = materialize_counting(rows)
+    n_partitions = max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    return materialize(rows.repartition(n_partitions, key).sortWithinPartitions(key))
+
+
 def examples(rows: DataFrame, predictors: dict[str, str], *kept: str) -> DataFrame:
-    """Rows with ``held_out`` and numeric predictors, -1 where unknown, laid out so that training is repeatable."""
+    """The :func:`repeatable` rows with ``held_out`` and with numeric predictors, which are -1 where unknown."""
     numbers = (f"coalesce(nanvl(double({value}), NULL), -1D) AS {name}" for name, value in predictors.items())
-    table = rows.selectExpr("feature_id", f"feature_id % {HOLD_OUT_EVERY} = 0 AS held_out", *kept, *numbers)
-    return materialize(table.repartition(task_count(rows.sparkSession), "feature_id").sortWithinPartitions("feature_id"))
+    held_out = f"feature_id % {HOLD_OUT_EVERY} = 0 AS held_out"
+    return repeatable(rows.selectExpr("feature_id", held_out, *kept, *numbers), "feature_id")
 
 
 def commonest(rows: DataFrame, column: str, limit: int, at_least: int = 1) -> list[str]:

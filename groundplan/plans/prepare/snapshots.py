@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from groundplan.functions.geometry import BOX
-from groundplan.functions.text import has_text, parse_date
+from groundplan.functions.text import parse_date
 from groundplan.operators.grid import DEGREE_CELL, Grid
 from groundplan.operators.layers import (
     LON_LAT_BOX,
@@ -30,8 +29,6 @@ from groundplan.sources.raw_zone import raw_files
 from groundplan.sources.shapefiles import judge_layers, read_records
 from groundplan.sources.tables import read_features, read_table
 
-logger = logging.getLogger(__name__)
-
 # Each prepared column and the layer and field that it comes from.
 _SOURCE_OF = {
     "building_identifier": "building_oid",
@@ -78,17 +75,6 @@ def match_layers(buildings: DataFrame, parcels: DataFrame, scope: Sequence[str],
     return pairs.selectExpr(*_FEATURE_IDS, *scope, *(f"{source} AS {name}" for name, source in _SOURCE_OF.items()))
 
 
-def replace_snapshots(store: PreparedStore, rows: DataFrame, days: Sequence[str]) -> int:
-    """Make ``rows`` the whole content of ``days``, and return how many were dropped for lack of a district."""
-    dropped = Observation()
-    rows = rows.observe(dropped, F.count_if(~has_text("district")).alias("n"))
-    store.replace_days(rows.where(has_text("district")), days)
-    n_dropped = dropped.get.get("n", 0) if days else 0
-    if n_dropped:
-        logger.warning("%d rows were dropped because their parcel names no district", n_dropped)
-    return n_dropped
-
-
 def prepare_snapshot(
     spark: SparkSession,
     raw: str | DataFrame,
@@ -116,7 +102,7 @@ def prepare_snapshot(
     buildings, parcels = (records.where(F.col("stem") == stem) for stem in (BUILDING_LAYER, PARCEL_LAYER))
     rows = match_layers(buildings, parcels, ["folder"], join_in).withColumn("day", F.lit(day))
     store = PreparedStore(spark, prepared_dir)
-    n_dropped = replace_snapshots(store, rows, [day])
+    n_dropped = store.replace_days(rows, [day])
     return Prepared(store.read([day]), skipped, n_dropped)
 
 
@@ -139,7 +125,7 @@ def backfill_prepared_snapshots(
     quarantined, n_dropped = run_together(
         spark,
         lambda: report_failures(not_reprojected(both), f"{prepared_dir}/_quarantine", "features were quarantined"),
-        lambda: replace_snapshots(store, rows, days),
+        lambda: store.replace_days(rows, days),
     )
     return Prepared(store.read(days), quarantined, n_dropped)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from groundplan.functions.arrow import arrow_function
 from groundplan.functions.text import has_text
 from groundplan.plans.load.entities import BUILDING, ENTITIES, PARCEL, Entity, read_stored
-from groundplan.schemas import CURRENT_DAY, PREPARED_RECORDS, RECORD_COLUMNS
+from groundplan.schemas import CURRENT_DAY, PARCEL_SUFFIX, PREPARED_RECORDS, RECORD_COLUMNS
 from groundplan.sources.tables import read_table
 
 
@@ -55,6 +55,17 @@ def stale_entities(prepared: DataFrame, stored: Mapping[str, DataFrame], day: st
     return buildings.union(parcels)
 
 
+def orphan_buildings(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Stored buildings that lead to no stored parcel. Nothing enforces that link, as the tables load one by one."""
+    parcel = F.concat("on_parcel", F.lit(PARCEL_SUFFIX)).alias("parcel")
+    return (
+        buildings.select("*", parcel)
+        .join(parcels.select(F.col("identifier").alias("parcel")), "parcel", "left_anti")
+        .withColumn("reason", F.expr("if(on_parcel IS NULL, 'names_no_parcel', 'parcel_not_stored')"))
+        .select("identifier", "on_parcel", "type", "area", "synced_at", "reason")
+    )
+
+
 @arrow_function("string")
 def _name_key(names: pa.Array) -> pa.Array:
     return pa.array([unicodedata.normalize("NFC", name.strip(" ")).lower() for name in names.to_pylist()], pa.string())
@@ -119,6 +130,11 @@ def run_stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_entities(read_table(spark, data_dir, "prepared_records"), read_stored(spark, data_dir))
 
 
+def run_orphan_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the link between the two stored tables."""
+    return orphan_buildings(**read_stored(spark, data_dir))
+
+
 def run_district_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clashes in ``parcel_features``."""
     return district_name_clashes(read_table(spark, data_dir, "parcel_features"))

@@ -99,3 +99,8 @@ def run_land_use_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_land_use_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares for each day of ``prepared_records``."""
     return land_use_shares(read_table(spark, data_dir, "prepared_records"))
+
+
+def run_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report over all days of ``prepared_records``."""
+    return district_report(read_table(spark, data_dir, "prepared_records"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.plans.load.entities import read_stored
+from groundplan.schemas import PARCEL_SUFFIX
 from groundplan.sources.tables import read_table
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent; a quantile's rank is off by 0.1 percent at most.
@@ -15,8 +16,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# A parcel's identifier is a building's ``on_parcel`` followed by FL.
-STOCK_BY_MUNICIPALITY_SQL = """
+STOCK_BY_MUNICIPALITY_SQL = f"""
 SELECT p.municipal,
        b.type,
        count(*) AS n_buildings,
@@ -24,7 +24,7 @@ SELECT p.municipal,
        sum(b.area) AS footprint_area,
        sum(b.area * b.num_floors) AS floor_area
 FROM buildings b
-LEFT JOIN parcels p ON p.identifier = b.on_parcel || 'FL'
+LEFT JOIN parcels p ON p.identifier = b.on_parcel || '{PARCEL_SUFFIX}'
 GROUP BY p.municipal, b.type
 """
 
@@ -58,16 +58,12 @@ def approx_entity_counts(prepared: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(if({key} IS NULL, NULL, xxhash64({key})), {_SKETCH_BITS}) AS {name}")
         for name, key in keys.items()
     )
+    districts = prepared.groupBy("district").agg(F.count("*").alias("n_records"), *sketches)
+    merged = (f"hll_union_agg({name})" for name in keys)
     return (
-        prepared.groupBy("district")
-        .agg(F.count("*").alias("n_records"), *sketches)
-        .rollup("district")
-        .agg(
-            F.expr("if(grouping(district) = 1, 'all', 'district') AS level"),
-            F.sum("n_records").alias("n_records"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys),
-        )
-        .select("level", "district", "n_records", *keys)
+        districts.selectExpr("'district' AS level", "*")
+        .union(districts.selectExpr("'all'", "NULL", "coalesce(sum(n_records), 0)", *merged))
+        .withColumns({name: F.hll_sketch_estimate(name) for name in keys})
     )
 
 

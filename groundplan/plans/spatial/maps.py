@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
-from groundplan.functions.geometry import measures, rectangle
+from groundplan.functions.geometry import empty_multipolygon, measures, rectangle
 from groundplan.functions.relations import intersects
 from groundplan.functions.simplify import simplified
 from groundplan.functions.text import has_text
@@ -30,7 +30,7 @@ def dissolve_districts(parcels: DataFrame) -> DataFrame:
     districts = shapes.groupBy(*key).agg(F.sum("n_copies").alias("n_parcels"))
     return (
         districts.join(dissolve(shapes, Grid(key)).select("*", fields_of(measures("geometry"))), key, "left")
-        .select(*key, "n_parcels", "geometry", "area", "perimeter")
+        .select(*key, "n_parcels", F.coalesce("geometry", empty_multipolygon()).alias("geometry"), "area", "perimeter")
         .fillna(0.0, ["area", "perimeter"])
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
+from groundplan.functions.geometry import BOX
 from groundplan.functions.relations import CONTACT_DISTANCE, boundary_distance, containment
 from groundplan.operators.grid import DEGREE_CELL, Grid
 from groundplan.operators.layers import (
@@ -15,6 +16,7 @@ from groundplan.operators.layers import (
     distinct_shapes,
     located,
     reprojected,
+    to_every_pair,
     with_extent,
     with_listed_system,
 )
@@ -26,7 +28,8 @@ from groundplan.operators.spatial_join import (
     join_within,
     not_within,
 )
-from groundplan.session import materialize
+from groundplan.plans.quality.shapes import repair_geometries, with_repairs
+from groundplan.session import materialize, materialize_all, run_together
 from groundplan.sources.tables import read_features, read_table
 
 _DELIVERY = Grid(SAME_DELIVERY)
@@ -44,6 +47,18 @@ def buildings_within_parcels(buildings: DataFrame, parcels: DataFrame) -> DataFr
     )
 
 
+def matches_after_repair(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
+    """:func:`buildings_within_parcels` with faulty shapes repaired first, naming the problem that each side had."""
+    repairs = materialize(repair_geometries(buildings, parcels).where("repaired"))
+    layers = dict(zip(BUILDING_AND_PARCEL, (buildings, parcels)))
+    matches = buildings_within_parcels(*(with_repairs(features, repairs, name) for name, features in layers.items()))
+    columns = matches.columns
+    for name in layers:
+        problems = repairs.where(F.col("layer") == name).select("feature_id", "problem")
+        matches = matches.join(problems.toDF(f"{name}_feature_id", f"{name}_problem"), f"{name}_feature_id", "left")
+    return matches.select(*columns, "building_problem", "parcel_problem")
+
+
 def _within_no_parcel(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     outlines = distinct_shapes(located(parcels), SAME_DELIVERY)
     return materialize(not_within(as_layer(located(buildings)), outlines, _DELIVERY))
@@ -89,18 +104,25 @@ def reprojection_match_loss(buildings: DataFrame, parcels: DataFrame, coordinate
 
     Conversion bends long edges by micrometres, which is enough to move a wall that lies on a boundary across it.
     """
-    known = [
-        with_listed_system(located(features), coordinate_systems).where("system IS NOT NULL")
-        for features in (buildings, parcels)
-    ]
-    as_drawn = join_within(*map(as_layer, known), _DELIVERY).selectExpr(*_PAIR, "building_area", "-1 AS gain")
-    in_degrees = join_within(*map(reprojected, known), Grid(SAME_DELIVERY, DEGREE_CELL))
-    return (
-        as_drawn.union(in_degrees.selectExpr(*_PAIR, "building_area", "1 AS gain"))
-        .groupBy(*_PAIR)
+    buildings, parcels = located(buildings), located(parcels)
+    shapes = materialize_all(*(distinct_shapes(features, SAME_DELIVERY) for features in (buildings, parcels)))
+    known = [with_listed_system(layer, coordinate_systems).where("system IS NOT NULL") for layer in shapes]
+    converted = [reprojected(layer.drop(*BOX, "area")) for layer in known]
+    as_drawn, in_degrees = run_together(
+        buildings.sparkSession,
+        lambda: join_within(*known, _DELIVERY),
+        lambda: join_within(*converted, Grid(SAME_DELIVERY, DEGREE_CELL)),
+    )
+    pair = ("building_shape", "parcel_shape")
+    changed = (
+        as_drawn.selectExpr(*pair, "building_area", "-1 AS gain")
+        .union(in_degrees.selectExpr(*pair, "building_area", "1 AS gain"))
+        .groupBy(*pair)
         .agg(F.sum("gain").alias("gain"), F.max("building_area").alias("building_area"))
         .where("gain != 0")
-        .selectExpr(*_PAIR, "if(gain > 0, 'gained', 'lost') AS change", "building_area")
+    )
+    return to_every_pair(changed, SAME_DELIVERY, building=buildings, parcel=parcels).selectExpr(
+        *_PAIR, "if(gain > 0, 'gained', 'lost') AS change", "building_area"
     )
 
 
@@ -119,6 +141,11 @@ def run_buildings_within_parcels(spark: SparkSession, data_dir: str) -> DataFram
     return buildings_within_parcels(*read_features(spark, data_dir))
 
 
+def run_matches_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and match the decoded layers."""
+    return matches_after_repair(*read_features(spark, data_dir))
+
+
 def run_cross_dataset_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the border buildings of the decoded layers across datasets."""
     return cross_dataset_matches(*read_features(spark, data_dir))

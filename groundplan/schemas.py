@@ -15,6 +15,9 @@ CURRENT_DAY = "20240801"
 PREVIOUS_DAY = "20240501"
 CURRENT_SYNC_TIME = datetime(2024, 8, 2)
 
+# A parcel's identifier is the ``on_parcel`` of its buildings followed by this.
+PARCEL_SUFFIX = "FL"
+
 # File stems of the two layers in a registry delivery, and the attribute fields that each must have.
 BUILDING_LAYER = "GebaeudeBauwerk"
 PARCEL_LAYER = "Flurstueck"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import zipfile
@@ -10,10 +9,12 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("groundplan").config(map=recommended | (settings or {}))
@@ -46,11 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="groundplan-"))
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured and not (current or "").startswith(f"{storage.qualify(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+        elif current is None and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="groundplan-"))
+        elif current is None:
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         return context.getCheckpointDir()
 
 
@@ -109,19 +113,24 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
+def _modules_in(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _modules_in(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors' Python workers, once per application."""
+    """Have Spark distribute this package to the executors' Python workers, once per application."""
     context = spark.sparkContext
     with _setup_lock:
         if context.applicationId in _shipped_to:
             return
-        package = Path(__file__).parent
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{new_work_folder(spark, 'code')}/{package.name}-modules.zip"
-        with storage.create_file(location) as file:
-            file.write(packed.getvalue())
-        context.addPyFile(location)
+        bundle = Path(SparkFiles.getRootDirectory(), storage.unique_name(), f"groundplan-{storage.unique_name()}.zip")
+        bundle.parent.mkdir(parents=True)
+        with zipfile.ZipFile(bundle, "w") as archive:
+            for name, source in _modules_in(files(__package__), __package__):
+                archive.writestr(name, source)
+        context.addPyFile(str(bundle))
         _shipped_to.add(context.applicationId)

@@ -7,13 +7,14 @@ import json
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundplan import storage
 from groundplan.functions import wkb
@@ -21,13 +22,17 @@ from groundplan.schemas import RECORD_COLUMNS
 from groundplan.session import materialize, ship_package, task_count
 from groundplan.sinks.prepared_store import checked_day
 
+# A district with more rows than this is too large for one task, and for a mapping tool, so it gets numbered parts.
+MAX_ROWS_PER_FILE = 50_000_000
 _ROWS_PER_GROUP = 100_000
+_FILE_KEY = ["day", "district", "part"]
 
 
-def file_name(district: str) -> str:
+def _file_path(day: str, district: str, part: int) -> str:
     """A readable name that is safe on every file system. The digest keeps similar spellings apart."""
     readable = re.sub(r"[^A-Za-z0-9]+", "-", district).strip("-")[:64] or "district"
-    return f"{readable}-{hashlib.sha256(district.encode()).hexdigest()[:16]}.parquet"
+    name = f"{readable}-{hashlib.sha256(district.encode()).hexdigest()[:16]}" + (f"-{part}" if part else "")
+    return f"day={checked_day(day)}/{name}.parquet"
 
 
 def _geo_footer(kinds: set[str], box: list[float]) -> str:
@@ -57,11 +62,10 @@ def _write_file(batches: Iterator[pa.RecordBatch], location: str) -> None:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut sorted batches wherever the file changes, and yield (path, rows)."""
     for batch in batches:
-        start = 0
-        for stop in pc.run_end_encode(pc.binary_join_element_wise(batch["day"], batch["district"], "/")).run_ends:
-            day, district = batch["day"][start].as_py(), batch["district"][start].as_py()
-            yield f"day={checked_day(day)}/{file_name(district)}", batch[start : stop.as_py()].select(RECORD_COLUMNS)
-            start = stop.as_py()
+        keys = pc.binary_join_element_wise(*(batch[name].cast(pa.string()) for name in _FILE_KEY), "/")
+        for start, stop in pairwise([0, *pc.run_end_encode(keys).run_ends.to_pylist()]):
+            path = _file_path(*(batch[name][start].as_py() for name in _FILE_KEY))
+            yield path, batch[start:stop].select(RECORD_COLUMNS)
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: str) -> Iterator[pa.RecordBatch]:
@@ -74,8 +78,16 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: st
     yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
-def write_district_files(records: DataFrame, folder: str) -> DataFrame:
-    """Write ``day=<day>/<district>.parquet`` for each day and district, and return the ``path`` of each.
+def _with_part(records: DataFrame, max_rows: int) -> DataFrame:
+    oversized = records.groupBy("day", "district").count().where(F.col("count") > max_rows)
+    # One row for every ``max_rows`` records at most: twenty thousand for a trillion records.
+    sized = records.join(F.broadcast(oversized), ["day", "district"], "left")
+    part = f"pmod(xxhash64({', '.join(RECORD_COLUMNS)}), ceil(count / {max_rows}))"
+    return sized.selectExpr("day", *RECORD_COLUMNS, f"if(count IS NULL, 0, {part}) AS part")
+
+
+def write_district_files(records: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Write ``day=<day>/<district>.parquet`` for each day and district, and return the ``path`` of each file.
 
     A file appears only when complete, and under a name that depends on its day and district alone, so a retried
     task or a second run replaces it rather than adding another.
@@ -83,6 +95,6 @@ def write_district_files(records: DataFrame, folder: str) -> DataFrame:
     spark = records.sparkSession
     ship_package(spark)
     folder = storage.qualify(spark, folder)
-    by_file = records.repartition(task_count(spark), "day", "district").sortWithinPartitions("day", "district")
+    by_file = _with_part(records, max_rows).repartition(task_count(spark), *_FILE_KEY).sortWithinPartitions(*_FILE_KEY)
     with storage.staging_folder(folder) as staging:
         return materialize(by_file.mapInArrow(partial(_write_partition, folder=folder, staging=staging), "path string"))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundplan import storage
+from groundplan.functions.text import has_text
 from groundplan.schemas import PREPARED_RECORDS
 from groundplan.session import task_count, tuned
 from groundplan.sinks.versions import VERSION_COLUMN, CommitLog, empty_table, next_version
 
+logger = logging.getLogger(__name__)
+
 _ROWS_PER_FILE = 5_000_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def checked_day(day: str) -> str:
@@ -59,21 +64,31 @@ class PreparedStore:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
         # Left alone, Spark starts a task for every district just to list its folder.
-        with tuned(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}):
+        with tuned(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
             return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace_days(self, rows: DataFrame, days: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of ``days``. One of them without rows becomes empty; others are untouched."""
+    def replace_days(self, rows: DataFrame, days: Sequence[str]) -> int:
+        """Make the ``rows`` of each of ``days`` its whole content, even if there are none. Other days are untouched.
+
+        Rows whose district is null or blank have no place in the store; their number is logged and returned.
+        """
+        if not days:
+            return 0
         logs = [self._log(day) for day in days]
-        version = next_version(logs)
+        version, dropped = next_version(logs), Observation()
         staged = rows.select(*self.schema.names, F.lit(version).alias(VERSION_COLUMN)).where(F.col("day").isin(*days))
         # Rebalancing gathers a small district into one file and spreads a large one over many tasks.
-        writer = staged.hint("rebalance", "day", "district").write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        staged = staged.hint("rebalance", "day", "district")
+        staged = staged.observe(dropped, F.count_if(~has_text("district")).alias("n")).where(has_text("district"))
+        writer = staged.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("day", VERSION_COLUMN, "district")
         # A few rows can still make many files, so even a small snapshot is spread over all cores.
         with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer.partitionBy("day", VERSION_COLUMN, "district").parquet(self.folder, mode="append")
+            writer.parquet(self.folder, mode="append")
         for log in logs:
             log.commit(version)
+        if n_dropped := dropped.get["n"]:
+            logger.warning("%d rows were dropped because they name no district", n_dropped)
+        return n_dropped
 
 
 def days_in(*tables: DataFrame) -> list[str]:

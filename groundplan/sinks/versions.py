@@ -99,20 +99,23 @@ class VersionedTable:
         unchanged = self._scan(full).join(changed, self.keys, "left_anti")
         return unchanged.select(*self.schema.names).union(changed.select(*self.schema.names))
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self.log.commit(self.stage(rows), note)
+    def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._commit(self.stage(rows), note)
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Add ``rows`` to a table without keys."""
-        self.log.commit(self.stage(rows, _CHANGE), note)
+    def append(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Add ``rows`` to a table without keys, and return them as written."""
+        return self._commit(self.stage(rows, _CHANGE), note)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as written. Most calls write nothing else."""
-        version = self.stage(rows, _CHANGE)
-        self.log.commit(version)
+        written = self._commit(self.stage(rows, _CHANGE), note)
         if len(self._live_versions()[1]) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.replace(self.read(), note)
+        return written
+
+    def _commit(self, version: str, note: dict | None) -> DataFrame:
+        self.log.commit(version, note)
         return self._scan([version]).select(*self.schema.names)
 
     def stage(self, rows: DataFrame, kind: str = _FULL) -> str:
@@ -124,6 +127,4 @@ class VersionedTable:
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return it as read back."""
-    table = VersionedTable(rows.sparkSession, folder, rows.schema)
-    table.replace(rows)
-    return table.read()
+    return VersionedTable(rows.sparkSession, folder, rows.schema).replace(rows)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from groundplan.functions.text import fingerprint, utc_time
 from groundplan.operators.grid import Grid
@@ -18,7 +18,7 @@ from groundplan.plans.load.entities import BUILDING
 from groundplan.plans.reports.land_use import indicators, totals_by_type
 from groundplan.schemas import PREPARED_RECORDS
 from groundplan.session import new_work_folder
-from groundplan.sinks.versions import VersionedTable, empty_table
+from groundplan.sinks.versions import VersionedTable
 from groundplan.sources.tables import read_table, stream_table
 from groundplan.streaming.runner import final_table, start
 
@@ -62,37 +62,35 @@ def stream_match_buildings(
     return start(buildings, folder, match, every), matches
 
 
-def _latest_buildings(prepared: DataFrame) -> DataFrame:
-    """One table row per building, with the ``source`` row that later arrivals have to beat."""
-    latest = prepared.groupBy(F.col(BUILDING.key).alias("identifier")).agg(
-        BUILDING.winner(first=["day"]).alias("source"), F.count("*").alias("n_rows")
-    )
-    return latest.select("identifier", *BUILDING.values("source", utc_time()), "source", "n_rows")
-
-
 def stream_upsert_buildings(
     prepared: DataFrame, stored: DataFrame, folder: str, every: str | None = None
 ) -> tuple[StreamingQuery, VersionedTable]:
-    """Keep a buildings table, which starts from ``stored``, at each building's row of the latest day.
+    """Keep a buildings table, which starts from ``stored``, at each building's row of the latest ``source_day``.
 
-    A row is written only if it beats the one that is held, so neither a late snapshot nor a replayed batch changes
-    anything. Rows without a key are rejected and counted.
+    The stream's state holds each building's best row so far, so a late snapshot never overwrites a newer one and a
+    batch writes its own buildings without reading the table. Rows without a key are rejected and counted.
     """
-    spark = stored.sparkSession
-    blank = _latest_buildings(empty_table(spark, PREPARED_RECORDS)).drop("n_rows")
-    table = VersionedTable(spark, folder, blank.schema, keys=["identifier"])
+    schema = StructType([*BUILDING.schema, StructField("source_day", StringType())])
+    table = VersionedTable(stored.sparkSession, folder, schema, keys=["identifier"])
     if not table.exists():
-        table.replace(blank.unionByName(stored, allowMissingColumns=True))
+        table.replace(stored.withColumn("source_day", F.lit(None).cast("string")))
+    latest = prepared.groupBy(F.col(BUILDING.key).alias("identifier")).agg(
+        BUILDING.winner(first=["day"]).alias("winner"), F.count("*").alias("n_rows")
+    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rejected, held = Observation(), table.read().selectExpr("identifier", "source AS held")
-        arrived = _latest_buildings(batch).join(held, "identifier", "left")
-        arrived = arrived.observe(rejected, F.expr("sum(if(identifier IS NULL, n_rows, 0)) AS n"))
-        table.upsert(arrived.where("identifier IS NOT NULL AND (held IS NULL OR source > held)").drop("n_rows", "held"))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.last_note().get("batch", -1):
+            # The table already has this batch, but the state advances only if its rows are consumed.
+            changed.write.format("noop").mode("append").save()
+            return
+        rejected = Observation()
+        keyed = changed.observe(rejected, F.expr("sum(if(identifier IS NULL, n_rows, 0)) AS n")).dropna(subset="identifier")
+        rows = keyed.select("identifier", *BUILDING.values("winner", utc_time()), F.col("winner.day").alias("source_day"))
+        table.upsert(rows, {"batch": batch_id})
         if n_rejected := rejected.get["n"]:
-            logger.warning("Batch %d had %d rows without a building identifier", batch_id, n_rejected)
+            logger.warning("%d rows without a building identifier were rejected up to batch %d", n_rejected, batch_id)
 
-    return start(prepared, folder, upsert, every), table
+    return start(latest, folder, upsert, every, "update"), table
 
 
 def stream_district_indicators(
@@ -127,8 +125,7 @@ def run_stream_match_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_upsert_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``prepared_records`` over ``stored_buildings``, and return each building with the day it comes from."""
     prepared, stored = stream_table(spark, data_dir, "prepared_records"), read_table(spark, data_dir, "stored_buildings")
-    buildings = final_table(*stream_upsert_buildings(prepared, stored, new_work_folder(spark, "buildings")))
-    return buildings.selectExpr("identifier", *BUILDING.attributes, "source.day AS source_day")
+    return final_table(*stream_upsert_buildings(prepared, stored, new_work_folder(spark, "buildings"))).drop("synced_at")
 
 
 def run_stream_district_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from groundplan.session import tuned
 from groundplan.sinks.versions import VersionedTable
 
+# Without a watermark the state grows with the keys, so it is kept off the heap and saved as changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -24,7 +33,8 @@ def start(
     """Process what has arrived and stop, or, given an interval such as ``"1 minute"``, keep running."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+    with tuned(stream.sparkSession, _STATE_SETTINGS):
+        return writer.foreachBatch(on_batch).start()
 
 
 def keep_current(

@@ -76,6 +76,13 @@ def test_relations_of_lattice_shapes(spark, function, brute_force):
     assert list(map(float, evaluate(spark, function, first, second))) == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_ring_of_equal_points_has_a_place_but_no_interior(spark):
+    specks = [polygon([point] * 4) for point in ((2, 2), (13, 14))]
+    assert evaluate(spark, relations.distance, specks, [SQUARE] * 2) == pytest.approx([0, 5])
+    assert evaluate(spark, relations.intersects, [SQUARE] * 2, specks) == [True, False]
+    assert evaluate(spark, relations.interiors_meet, specks, [SQUARE] * 2) == [False, False]
+
+
 coordinates = st.floats(-1e8, 1e8).filter(lambda value: value == 0 or abs(value) > 1e-30)
 
 

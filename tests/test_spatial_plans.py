@@ -147,10 +147,11 @@ def test_potential_with_vacant_land(spark, valid_data):
     assert_rows(open_land.run_potential_with_vacant_land(spark, valid_data.path), expected)
 
 
-def sampled_clear_area(parcel, buildings, n_points=17_711):
-    """Count the points of a Fibonacci lattice over the parcel's box that keep their distance."""
+def sampled_clear_area(parcel, buildings):
+    """Count the points that keep their distance, among about 15,000 that are spread evenly over the parcel."""
     low, high = np.reshape(parcel.box, (2, 2))
-    points = low + (high - low) * (((np.arange(n_points)[:, None] * [1, 10_946]) % n_points + 0.5) / n_points)
+    n_points = int(15_000 * np.prod(high - low) / parcel.area)
+    points = low + (high - low) * ((np.arange(n_points)[:, None] + 0.5) * [1 / n_points, (5**0.5 - 1) / 2] % 1)
     for place, shape in enumerate((parcel, *buildings)):
         points = points[shape.covers(points) == (place == 0)]
         points = points[shape.boundary_gaps(points) >= 3]

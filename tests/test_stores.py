@@ -38,6 +38,12 @@ def test_a_day_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     assert_rows(before, ROWS)
 
 
+def test_rows_without_a_district_are_counted_even_if_no_other_is_left(spark, tmp_path):
+    store, homeless = PreparedStore(spark, str(tmp_path)), [ROWS[0] | {"district": name} for name in (None, "", "  ")]
+    assert store.replace_days(frame(spark, "prepared_records", homeless), DAYS) == 3
+    assert store.replace_days(store.read(), DAYS) == 0 and store.read().isEmpty()
+
+
 def test_the_store_prunes_districts_and_reads_files_of_other_tools(spark, tmp_path):
     store, by_day = PreparedStore(spark, str(tmp_path)), grouped(ROWS, "day")
     store.replace_days(frame(spark, "prepared_records", ROWS), DAYS[:1])
@@ -86,6 +92,16 @@ def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
         assert ",".join(described["geometry_types"]) == expected[key]["geometry_types"]
 
 
+def test_geoparquet_splits_an_oversized_district_and_lists_leftovers(spark, tmp_path):
+    records.export_district_geoparquet(frame(spark, "prepared_records", [ROWS[0] | {"district": "Gone"}]), str(tmp_path))
+    large = frame(spark, "prepared_records", [row | {"day": DAYS[0], "district": "Large"} for row in ROWS[:90]])
+    summary = records.export_district_geoparquet(large, str(tmp_path), max_rows=30)
+    assert summary.select("district", "n_rows").collect() == [("Large", 90)]
+    assert len(list(tmp_path.glob("day=*/Large-*"))) == 3
+    (leftover,) = spark.read.parquet(f"{tmp_path}/_superseded/commit=*").collect()
+    assert "/Gone-" in leftover.path
+
+
 def test_json_objects_have_every_member(spark, tmp_path):
     records.export_records_json(frame(spark, "prepared_records", ROWS), str(tmp_path))
     lines = [line for path in tmp_path.glob("commit=*/*.json") for line in path.read_bytes().splitlines()]

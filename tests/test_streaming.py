@@ -6,7 +6,6 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from groundplan.plans.load.entities import BUILDING
 from groundplan.sources.tables import read_table, stream_table
 from groundplan.streaming import buildings, deliveries
 from groundplan.streaming.runner import final_table
@@ -86,8 +85,7 @@ def test_upsert(spark, data, interrupted):
         lambda stream, folder: buildings.stream_upsert_buildings(stream, stored, folder),
     )
     assert result.where("synced_at IS NULL").isEmpty()
-    current = result.selectExpr("identifier", *BUILDING.attributes, "source.day AS source_day")
-    assert_rows(current, data.stated_by("streaming/latest_buildings.sql"))
+    assert_rows(result.drop("synced_at"), data.stated_by("streaming/latest_buildings.sql"))
 
 
 def test_indicators(data, interrupted):
