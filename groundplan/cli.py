@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "--day": {"required": True, "help": "the snapshot, as yyyyMMdd"},
     "--days": {"nargs": "+", "help": "the snapshots to read; all by default"},
     "--strict": {"action": "store_true", "help": "fail if any input cannot be used"},
-    "--join-in": {"choices": ("degrees", "source"), "default": "degrees", "help": "coordinates of the containment test"},
+    "--join-in": {"choices": ("degrees", "source"), "default": "degrees", "help": "where containment is tested"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--options": {"type": Path, "help": "JSON file with connection options, such as user and password"},
     "--num-results": {"type": int, "default": argparse.SUPPRESS, "help": "rows per page"},

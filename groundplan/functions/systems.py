@@ -41,7 +41,8 @@ _CANONICAL = r"regexp_replace(regexp_replace(lower(prj), r'\s*([\[\],])\s*', '$1
 
 def _cases(text: str, template: str, choices: dict[str, str]) -> str:
     """SQL branches giving the value of each choice whose pattern, put into ``template``, occurs in the text."""
-    return " ".join(f"WHEN {text} RLIKE r'{template.format(pattern)}' THEN '{value}'" for pattern, value in choices.items())
+    branches = (f"WHEN {text} RLIKE r'{template.format(name)}' THEN '{value}'" for name, value in choices.items())
+    return " ".join(branches)
 
 
 def _system_struct(**fields: str) -> str:

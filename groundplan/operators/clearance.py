@@ -49,7 +49,13 @@ def _edges_on_lines(outlines: DataFrame, setback: str) -> DataFrame:
         *(f"(y{end} - y) * cosine - (x{end} - x) * sine AS v{end}" for end in "01"),
     )
     spans = edges.selectExpr(
-        *("site", "is_obstacle", "spacing", "u0", "v0", "u1", "v1"),
+        "site",
+        "is_obstacle",
+        "spacing",
+        "u0",
+        "v0",
+        "u1",
+        "v1",
         f"greatest(first_line, ceil((least(v0, v1) - {setback}) / spacing)) AS low",
         f"least(last_line, floor((greatest(v0, v1) + {setback}) / spacing)) AS high",
     ).where("low <= high")
@@ -75,7 +81,10 @@ def _blocked_stretches(rows: DataFrame, setback: str) -> DataFrame:
 
     entering = "int(v0 > v) - int(v1 > v)"
     return rows.selectExpr("*", f"{closest_share('-')} AS t0", f"{closest_share('+')} AS t1").selectExpr(
-        *("site", "band", "line", "spacing"),
+        "site",
+        "band",
+        "line",
+        "spacing",
         f"{end('-', 't0')} AS start",
         f"{end('+', 't1')} AS stop",
         f"if(is_obstacle, 0, {entering}) AS into_site",

@@ -69,12 +69,14 @@ class Grid:
         pairs = self._visit(left, usual, names, self._meet_here(*names))
         if not unusual.levels:
             return pairs
-        return pairs.unionByName(self._visit(right, unusual, names[::-1], f"_own < _level AND {self._meet_here(*names)}"))
+        left_is_larger = f"_own < _level AND {self._meet_here(*names)}"
+        return pairs.unionByName(self._visit(right, unusual, names[::-1], left_is_larger))
 
     def boxes_meeting_each_other(self, boxes: DataFrame, names: tuple[str, str] = ("first", "second")) -> DataFrame:
         """Pairs of different rows whose boxes share a point, each pair once and in either order."""
         once = f"(_own < _level OR {names[0]}_feature_id < {names[1]}_feature_id)"
-        return self._visit(boxes, self._settle(boxes, self.finest_level), names, f"{once} AND {self._meet_here(*names)}")
+        residents = self._settle(boxes, self.finest_level)
+        return self._visit(boxes, residents, names, f"{once} AND {self._meet_here(*names)}")
 
     @property
     def _own_level(self) -> str:
@@ -106,7 +108,8 @@ class Grid:
                 span = f"sequence({self._index(f'{axis}min')}, {self._index(f'{axis}max')}, 1L)"
                 boxes = boxes.selectExpr("*", f"explode({span}) AS _{axis}")
             cell = self._cell("_x", "_y")
-        return boxes.selectExpr("*", f"{cell} AS _cell", f"(_cell & {_CENSUS_SLOTS - 1}) + _level * {_CENSUS_SLOTS} AS _slot")
+        slot = f"({cell} & {_CENSUS_SLOTS - 1}) + _level * {_CENSUS_SLOTS}"
+        return boxes.selectExpr("*", f"{cell} AS _cell", f"{slot} AS _slot")
 
     def _settle(self, boxes: DataFrame, lowest_level: int) -> _Residents:
         """Place boxes on their own level, or on ``lowest_level`` if that is coarser, and take the census."""
@@ -125,7 +128,12 @@ class Grid:
         return _Residents(boxes.columns, cells, levels, slots, is_crowded=(unusual["_shards"].to_numpy() > 1).any())
 
     def _visit(
-        self, visitors: DataFrame, residents: _Residents, names: tuple[str, str], condition: str, corner_only: bool = False
+        self,
+        visitors: DataFrame,
+        residents: _Residents,
+        names: tuple[str, str],
+        condition: str,
+        corner_only: bool = False,
     ) -> DataFrame:
         """Join each visitor with the residents of its own and every coarser level."""
         levels = ", ".join(map(str, residents.levels))

@@ -96,7 +96,10 @@ def _borders(layer: DataFrame, grid: Grid) -> DataFrame:
             for side in ("left", "right")
         ),
     )
-    owners = [f"if({_RUNS_FORWARD}, {a}_owner, {b}_owner) AS {a}_owner" for a, b in (("left", "right"), ("right", "left"))]
+    owners = (
+        f"if({_RUNS_FORWARD}, left_owner, right_owner) AS left_owner",
+        f"if({_RUNS_FORWARD}, right_owner, left_owner) AS right_owner",
+    )
     borders = pieces.where("NOT left_owner <=> right_owner")
     return borders.selectExpr(*grid.scope, *_turned_unless(_RUNS_FORWARD), *owners).distinct()
 

@@ -34,7 +34,8 @@ def export_district_geoparquet(prepared: DataFrame, folder: str, max_rows: int =
         leftovers = list_files(spark, folder).join(written, "path", "left_anti")
         if not leftovers.isEmpty():
             report_failures(leftovers, f"{folder}/_superseded", "files are not part of this export")
-        rows = rows.withColumn("path", F.substring_index(F.input_file_name(), "/", -2)).join(written, "path", "left_semi")
+        path = F.substring_index(F.input_file_name(), "/", -2)
+        rows = rows.withColumn("path", path).join(written, "path", "left_semi")
     return (
         with_extent(rows)
         .groupBy("day", "district")

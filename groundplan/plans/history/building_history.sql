@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT building_identifier, day, struct_pack(geometry, building_area, num_floors, on_parcel, type, building_date) AS state
+    SELECT building_identifier, day,
+           struct_pack(geometry, building_area, num_floors, on_parcel, type, building_date) AS state
     FROM prepared_records
     WHERE building_identifier IS NOT NULL
     QUALIFY row_number() OVER (

@@ -16,7 +16,10 @@ from groundplan.sources.tables import read_table
 def download_status(downloads: DataFrame) -> DataFrame:
     """The number of attempts to fetch each URL for each day, and the outcome of the last."""
     attempts = downloads.select(
-        *("url", "day", "fetched_at", "http_status"),
+        "url",
+        "day",
+        "fetched_at",
+        "http_status",
         F.length("content").cast("long").alias("n_bytes"),
         count_entries("content").alias("n_entries"),
     ).withColumn("status", download_outcome(F.isnotnull("n_entries")))
@@ -40,7 +43,11 @@ def archive_members(downloads: DataFrame) -> DataFrame:
     """Every file in every delivered archive: whether the ingest wants it, it unpacks, and its name is safe."""
     members = verify_members(downloads.where(F.col("http_status") < FIRST_ERROR_STATUS)).distinct()
     return members.select(
-        *("url", "day", "fetched_at", "member_no", "member"),
+        "url",
+        "day",
+        "fetched_at",
+        "member_no",
+        "member",
         stem_of("member").alias("stem"),
         extension_of("member").alias("extension"),
         "n_bytes",

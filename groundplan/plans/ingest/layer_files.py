@@ -74,7 +74,10 @@ def layer_schema_drift(spark: SparkSession, raw: str | DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_layers"))
         .join(totals, "stem")
         .selectExpr(
-            *key, "n_layers", "n_layers / n_readable AS share", f"array_contains({standard_fields()}, field) AS standard"
+            *key,
+            "n_layers",
+            "n_layers / n_readable AS share",
+            f"array_contains({standard_fields()}, field) AS standard",
         )
     )
 
@@ -103,14 +106,20 @@ def reproject_any_system(spark: SparkSession, raw: str | DataFrame) -> DataFrame
     converted = with_lon_lat(records.selectExpr("*", "geometry IS NULL AS is_shapeless"))
     outcome = "CASE WHEN is_shapeless THEN 'no_shape' WHEN geometry IS NULL THEN 'bad_shape' ELSE 'converted' END"
     return converted.withColumnsRenamed(LON_LAT_BOX).selectExpr(
-        *("folder", "stem", "record_no", "oid", *described),
+        "folder",
+        "stem",
+        "record_no",
+        "oid",
+        *described,
         f"coalesce(obstacle, {outcome}) AS status",
-        *("geometry", *LON_LAT_BOX.values()),
+        "geometry",
+        *LON_LAT_BOX.values(),
     )
 
 
 def _described_scan(spark: SparkSession, data_dir: str, stem: str, areas: list[str]) -> DataFrame:
-    records = scan_shapefiles(spark, read_table(spark, data_dir, "raw_files"), stem, new_work_folder(spark, "unreadable"))
+    raw = read_table(spark, data_dir, "raw_files")
+    records = scan_shapefiles(spark, raw, stem, new_work_folder(spark, "unreadable"))
     attributes = [column for column in records.columns if column != "geometry"]
     return records.select("*", fields_of(measures("geometry"))).selectExpr(
         *attributes, "geometry", "n_polygons", "n_holes", "n_points", *areas, "xmin AS min_x", "ymin AS min_y"

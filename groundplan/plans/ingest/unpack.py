@@ -42,7 +42,8 @@ def raw_ledger(spark: SparkSession, raw_dir: str) -> VersionedTable:
 
 
 def _wanted_members(landed: DataFrame, stems: Sequence[str]) -> DataFrame:
-    snapshot = F.expr(r"if(day RLIKE r'\A[0-9]{8}\z', 'day=' || day || '/', raise_error('Not a yyyyMMdd day: ' || day))")
+    day = r"if(day RLIKE r'\A[0-9]{8}\z', day, raise_error('A day is written as yyyyMMdd, got ' || day))"
+    snapshot = F.expr(f"'day=' || {day} || '/'")
     members = landed.where("status = 'ok'").selectExpr(*DOWNLOAD_KEY, "location", "inline(members)")
     return members.where(stem_of("member").isin(*stems)).withColumn("path", F.concat(snapshot, confined_path("member")))
 
@@ -105,5 +106,6 @@ def ingest_archives(archives: DataFrame, raw_dir: str, stems: Sequence[str] = LA
 
 def run_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack ``archive_downloads`` into a new raw zone and list the files written."""
-    ingested = ingest_archives(read_table(spark, data_dir, "archive_downloads"), f"{new_work_folder(spark, 'ingest')}/raw")
+    raw_dir = f"{new_work_folder(spark, 'ingest')}/raw"
+    ingested = ingest_archives(read_table(spark, data_dir, "archive_downloads"), raw_dir)
     return ingested.files.select("path", "url", "n_bytes", "sha256")

@@ -136,7 +136,8 @@ def replay_snapshot_loads(prepared: DataFrame, warehouse: Warehouse, synced_at:
 
     run_together(spark, *(partial(catch_up, entity) for entity in ENTITIES))
     warehouse.register()
-    log = {(load["day"], load["entity"]): load for entity in ENTITIES for load in warehouse.loads(entity) if load["day"]}
+    loads = (load for entity in ENTITIES for load in warehouse.loads(entity))
+    log = {(load["day"], load["entity"]): load for load in loads if load["day"]}
     entries = spark.createDataFrame(pa.Table.from_pylist(list(log.values()), _LOG_SCHEMA))
     return save_table(entries.hint("rebalance"), f"{warehouse.folder}/load_log")
 

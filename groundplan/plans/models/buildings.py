@@ -47,8 +47,8 @@ def impute_floors(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
         tree = DecisionTreeRegressor(maxDepth=6, maxBins=_MODELLED_USES + 1, minInstancesPerNode=10, seed=SEED)
         grouped = fit_and_apply(tree.setLeafCol("leaf"), rows, [*SHAPE_PREDICTORS, *(["use_code"] if uses else [])])
         # One row per leaf, of which the tree's depth allows 64.
-        medians = F.broadcast(grouped.where(taught).groupBy("leaf").agg(F.median("known_floors").alias("predicted_floors")))
-        predicted = grouped.join(medians, "leaf")
+        medians = grouped.where(taught).groupBy("leaf").agg(F.median("known_floors").alias("predicted_floors"))
+        predicted = grouped.join(F.broadcast(medians), "leaf")
     predictions, scores = materialize_measuring(
         predicted.select("feature_id", "held_out", "known_floors", "predicted_floors"),
         mean_absolute_error="avg(if(held_out, abs(predicted_floors - known_floors), NULL))",
@@ -71,7 +71,8 @@ def classify_building_use(buildings: DataFrame, day: str = CURRENT_DAY) -> Learn
     rows = rows.select("*", categorical(label, "label", max(len(uses), 2)))
     if uses:
         tree = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=3, impurity="entropy", seed=SEED)
-        rows = fit_and_apply(tree, rows, predictors).withColumn("confidence", F.array_max(vector_to_array("probability")))
+        confidence = F.array_max(vector_to_array("probability"))
+        rows = fit_and_apply(tree, rows, predictors).withColumn("confidence", confidence)
     else:
         rows = rows.withColumns({"prediction": F.lit(0.0), "confidence": F.lit(0.0)})
     rows = rows.withColumn("predicted_type", F.get(names, F.col("prediction").cast("int")))

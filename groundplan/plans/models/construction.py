@@ -27,7 +27,8 @@ _PREDICTORS = SHAPE_PREDICTORS | {
 def _candidates(buildings: DataFrame, parcels: DataFrame, earlier: str, later: str) -> DataFrame:
     """The earlier day's parcels, what then stood on them, and whether they were ``built`` on by the later day."""
     before, after = (buildings.where(F.col("day") == day) for day in (earlier, later))
-    new = join_per_key(after.where("oid IS NOT NULL"), before.select("oid", "dataset").distinct(), ["oid", "dataset"], "anti")
+    known = before.select("oid", "dataset").distinct()
+    new = join_per_key(after.where("oid IS NOT NULL"), known, known.columns, "left_anti")
     dated = located(before, F.lit(False).alias("is_new")).union(located(new, F.lit(True)))
     followed = before.select("dataset").distinct().join(after.select("dataset").distinct(), "dataset")
     candidates = join_per_key(located(parcels.where(F.col("day") == earlier), "lagebeztxt"), followed, ["dataset"])

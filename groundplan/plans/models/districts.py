@@ -25,8 +25,9 @@ def _profiles(shares: DataFrame) -> DataFrame:
     leading = sorted(row.use for row in weights.orderBy(F.desc("weight"), "use").limit(_OWN_DIMENSIONS).collect())
     size = len(leading) if len(leading) < _OWN_DIMENSIONS else 2 * _OWN_DIMENSIONS
     own_place = f"nullif(array_position(array({', '.join(f'{use}L' for use in leading)}), use), 0)"
+    place = f"int(coalesce({own_place}, {size} - pmod(use, {_OWN_DIMENSIONS})))"
     return (
-        shares.groupBy("district", F.expr(f"int(coalesce({own_place}, {size} - pmod(use, {_OWN_DIMENSIONS}))) AS place"))
+        shares.groupBy("district", F.expr(place).alias("place"))
         .agg(F.sum("share").alias("share"))
         .groupBy("district")
         .agg(F.expr("map_from_entries(collect_list(struct(place, share))) AS shares"))

@@ -77,7 +77,11 @@ def conform_building_layer(buildings: DataFrame, coordinate_systems: DataFrame,
 
     def typed(rows: DataFrame, geometry: str) -> DataFrame:
         return rows.withColumn("building_date", parse_date("aktualit")).selectExpr(
-            *("feature_id", "status", "oid AS identifier", "funktion AS type", "anzahlgs AS num_floors"),
+            "feature_id",
+            "status",
+            "oid AS identifier",
+            "funktion AS type",
+            "anzahlgs AS num_floors",
             "building_date",
             "aktualit IS NOT NULL AND building_date IS NULL AS bad_date",
             f"{geometry} AS geometry",

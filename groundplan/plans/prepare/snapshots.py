@@ -89,7 +89,8 @@ def prepare_snapshot(
     snapshot stays readable until the new one is complete, and a strict run that finds such a dataset keeps it.
     """
     files = raw_files(spark, raw, checked_day(day))
-    layers = materialize(judge_layers(files).selectExpr("*", "count_if(status = 'ok') OVER (PARTITION BY folder) AS n_fit"))
+    n_fit = F.expr("count_if(status = 'ok') OVER (PARTITION BY folder)")
+    layers = materialize(judge_layers(files).withColumn("n_fit", n_fit))
     reasons = (
         F.expr(f"coalesce(max(status) FILTER (WHERE stem = '{stem}'), 'missing_layer') AS {name}_status")
         for name, stem in (("building", BUILDING_LAYER), ("parcel", PARCEL_LAYER))

@@ -103,7 +103,8 @@ def profile_prepared_columns(prepared: DataFrame) -> DataFrame:
     """Nulls and exact distinct values of each column per day and, for text, padded values and the greatest length."""
     fields = [PREPARED_RECORDS[name] for name in RECORD_COLUMNS]
     cells = ", ".join(f"struct({place} AS place, {_as_bytes(field)} AS value)" for place, field in enumerate(fields))
-    is_text = f"place IN {tuple(place for place, field in enumerate(fields) if field.dataType.simpleString() == 'string')}"
+    text_places = tuple(place for place, field in enumerate(fields) if field.dataType.simpleString() == "string")
+    is_text = f"place IN {text_places}"
     return (
         prepared.selectExpr("day", f"inline(array({cells}))")
         .groupBy("day", "place", "value")

@@ -55,7 +55,11 @@ def with_repairs(features: DataFrame, repairs: DataFrame, layer: str) -> DataFra
 def registered_area_mismatch(parcels: DataFrame, more_than: float = 1.0, more_than_share: float = 0.05) -> DataFrame:
     """Parcels whose registered area differs from that of their outline, both in square metres and as a share."""
     measured = as_layer(parcels.where("flaeche IS NOT NULL")).selectExpr(
-        *("feature_id", "oid", "gemarkung AS district", "flaeche AS registered_area", "area AS measured_area"),
+        "feature_id",
+        "oid",
+        "gemarkung AS district",
+        "flaeche AS registered_area",
+        "area AS measured_area",
         "flaeche - area AS difference",
     )
     return measured.where(F.abs("difference") > F.greatest(F.lit(more_than), F.col("measured_area") * more_than_share))

@@ -39,7 +39,11 @@ def indicators(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("try_divide(sum(total_parcel_area), sum(total_building_area)) AS area_ratio"),
         )
         .selectExpr(
-            *keys, "n_records", "leader.type AS most_popular_land_type", "leader.area AS total_building_area", "area_ratio"
+            *keys,
+            "n_records",
+            "leader.type AS most_popular_land_type",
+            "leader.area AS total_building_area",
+            "area_ratio",
         )
     )
 

@@ -48,7 +48,11 @@ def parcel_utilisation(prepared: DataFrame) -> DataFrame:
     return (
         prepared.where(_HAS_BOTH_IDENTIFIERS)
         .groupBy("day", "parcel_identifier", "building_identifier")
-        .agg(*parcel, F.expr("coalesce(max(building_area), 0) AS area"), F.expr("greatest(max(num_floors), 1) AS floors"))
+        .agg(
+            *parcel,
+            F.expr("coalesce(max(building_area), 0) AS area"),
+            F.expr("greatest(max(num_floors), 1) AS floors"),
+        )
         .groupBy("day", "parcel_identifier")
         .agg(
             *parcel,

@@ -74,7 +74,7 @@ def approx_footprint_quantiles(prepared: DataFrame) -> DataFrame:
         prepared.where("building_area IS NOT NULL")
         .groupBy("day", "type")
         .agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
-        .selectExpr("day", "type", "n_rows", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(_QUANTILES)))
+        .selectExpr("day", "type", "n_rows", *(f"quantiles[{n}] AS {name}" for n, name in enumerate(_QUANTILES)))
     )
 
 

@@ -43,7 +43,9 @@ def buildings_within_parcels(buildings: DataFrame, parcels: DataFrame) -> DataFr
         _DELIVERY.boxes_within(*layers, BUILDING_AND_PARCEL)
         .select("*", fields_of(containment("building_geometry", "parcel_geometry")))
         .where("within")
-        .selectExpr(*_PAIR, "building_oid AS building_identifier", "parcel_oid AS parcel_identifier", "touches_boundary")
+        .selectExpr(
+            *_PAIR, "building_oid AS building_identifier", "parcel_oid AS parcel_identifier", "touches_boundary"
+        )
     )
 
 

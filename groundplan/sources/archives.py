@@ -134,8 +134,8 @@ def land_archives(archives: DataFrame, landing: str, timeout: float = FETCH_TIME
                 yield row | {"members": _files_in(archive) if archive else None}
 
     members = "array<struct<member_no: int, member: string, n_bytes: long>>"
-    landed = map_files(archives, land, f"{_DOWNLOAD}, http_status int, detail string, location string, members {members}")
-    return landed.withColumn("status", download_outcome(F.isnotnull("members")))
+    schema = f"{_DOWNLOAD}, http_status int, detail string, location string, members {members}"
+    return map_files(archives, land, schema).withColumn("status", download_outcome(F.isnotnull("members")))
 
 
 def unpack_members(members: DataFrame, staging: str) -> DataFrame:

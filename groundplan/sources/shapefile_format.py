@@ -114,7 +114,8 @@ def decode_shapes(records: bytes) -> pa.Array:
     sizes = np.diff(point_offsets[shape] + words[parts_at[shape] + 4 * part], append=point_offsets[-1])
     owner, point = unroll(np.zeros_like(n_points), n_points)
     at = (parts_at + 4 * n_parts)[owner] + 16 * point
-    return wkb.encode(nest_rings(doubles[at], doubles[at + 8], sizes, drawn[shape], len(content), clockwise_shells=True))
+    x, y = doubles[at], doubles[at + 8]
+    return wkb.encode(nest_rings(x, y, sizes, drawn[shape], len(content), clockwise_shells=True))
 
 
 def live_records(table: np.ndarray) -> np.ndarray:

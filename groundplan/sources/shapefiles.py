@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,7 +89,13 @@ def judge_layers(
         WHEN size(array_except({standard_fields()}, dbf.fields.field)) > 0 THEN 'missing_field'
         ELSE 'ok' END"""
     return with_parsed_system(layers.withColumn("prj", F.col("prj.text"))).selectExpr(
-        *("folder", "stem", f"{status} AS status", "dbf.n_records", "dbf.fields", "prj", "system"),
+        "folder",
+        "stem",
+        f"{status} AS status",
+        "dbf.n_records",
+        "dbf.fields",
+        "prj",
+        "system",
         f"coalesce(cpg.text, '{layout.DEFAULT_ENCODING}') AS encoding",
         f"{records_per_block} AS records_per_block",
         *(f"struct({kind}.path, {kind}.location, {kind}.cuts) AS {kind}" for kind in ("shp", "dbf")),
@@ -116,7 +122,8 @@ def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blocks(files: DataFrame, layers: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per block, spread over the tasks, with the byte ranges of its two files or else the bytes themselves."""
     ranges = ", ".join(
-        f"struct({kind}.location, {kind}.cuts[n] AS start, {kind}.cuts[n + 1] AS stop) AS {kind}" for kind in ("shp", "dbf")
+        f"struct({kind}.location, {kind}.cuts[n] AS start, {kind}.cuts[n + 1] AS stop) AS {kind}"
+        for kind in ("shp", "dbf")
     )
     block = (
         "struct(n AS block, n * records_per_block AS skipped,"
@@ -177,7 +184,8 @@ def read_records(
             for start, stop in pairwise(np.flatnonzero(np.diff(turn, prepend=-1, append=-1))):
                 yield _decode_blocks(batch[start:stop], carried, list(types))
 
-    own = StructType.fromDDL(", ".join(["record_no int", "geometry binary", *(f"{name.lower()} string" for name in types)]))
+    as_text = (f"{name.lower()} string" for name in types)
+    own = StructType.fromDDL(", ".join(["record_no int", "geometry binary", *as_text]))
     records = _blocks(files, layers, carried).mapInArrow(decode, StructType([*layers.select(*carried).schema, *own]))
     parsers = {name.lower(): _PARSERS.get(data_type.simpleString()) for name, data_type in types.items()}
     return records.withColumns({name: parse(name) for name, parse in parsers.items() if parse})

@@ -52,12 +52,9 @@ def stream_match_buildings(
         arrived = with_extent(batch.select("feature_id", *SAME_DELIVERY, "funktion", "geometry"))
         outlines = as_layer(located(_delivered_with(batch, parcels), "gemarkung"))
         pairs = join_within(arrived.where("area IS NOT NULL"), outlines, Grid(SAME_DELIVERY))
-        rows = arrived.selectExpr("feature_id AS building_feature_id", "area AS building_area", "funktion AS type").join(
-            pairs.selectExpr("building_feature_id", "parcel_feature_id", "parcel_gemarkung AS district"),
-            "building_feature_id",
-            "left",
-        )
-        matches.append(rows, {"batch": batch_id})
+        pairs = pairs.selectExpr("building_feature_id", "parcel_feature_id", "parcel_gemarkung AS district")
+        every_one = arrived.selectExpr("feature_id AS building_feature_id", "area AS building_area", "funktion AS type")
+        matches.append(every_one.join(pairs, "building_feature_id", "left"), {"batch": batch_id})
 
     return start(buildings, folder, match, every), matches
 
@@ -84,8 +81,10 @@ def stream_upsert_buildings(
             changed.write.format("noop").mode("append").save()
             return
         rejected = Observation()
-        keyed = changed.observe(rejected, F.expr("sum(if(identifier IS NULL, n_rows, 0)) AS n")).dropna(subset="identifier")
-        rows = keyed.select("identifier", *BUILDING.values("winner", utc_time()), F.col("winner.day").alias("source_day"))
+        counted = changed.observe(rejected, F.expr("sum(if(identifier IS NULL, n_rows, 0)) AS n"))
+        rows = counted.where("identifier IS NOT NULL").select(
+            "identifier", *BUILDING.values("winner", utc_time()), F.col("winner.day").alias("source_day")
+        )
         table.upsert(rows, {"batch": batch_id})
         if n_rejected := rejected.get["n"]:
             logger.warning("%d rows without a building identifier were rejected up to batch %d", n_rejected, batch_id)
@@ -118,14 +117,17 @@ def stream_district_indicators(
 
 def run_stream_match_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``building_features`` against ``parcel_features``, and return all matches at the end."""
-    buildings, parcels = stream_table(spark, data_dir, "building_features"), read_table(spark, data_dir, "parcel_features")
+    buildings = stream_table(spark, data_dir, "building_features")
+    parcels = read_table(spark, data_dir, "parcel_features")
     return final_table(*stream_match_buildings(buildings, parcels, new_work_folder(spark, "matches")))
 
 
 def run_stream_upsert_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``prepared_records`` over ``stored_buildings``, and return each building with the day it comes from."""
-    prepared, stored = stream_table(spark, data_dir, "prepared_records"), read_table(spark, data_dir, "stored_buildings")
-    return final_table(*stream_upsert_buildings(prepared, stored, new_work_folder(spark, "buildings"))).drop("synced_at")
+    prepared = stream_table(spark, data_dir, "prepared_records")
+    stored = read_table(spark, data_dir, "stored_buildings")
+    buildings = final_table(*stream_upsert_buildings(prepared, stored, new_work_folder(spark, "buildings")))
+    return buildings.drop("synced_at")
 
 
 def run_stream_district_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

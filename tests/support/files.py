@@ -17,9 +17,16 @@ from tests.support import plane
 
 BUILDINGS, PARCELS = "GebaeudeBauwerk", "Flurstueck"
 FIELDS = {
-    BUILDINGS: [("OID", "C", 20), ("AKTUALIT", "D", 8), ("FUNKTION", "C", 30), ("ANZAHLGS", "N", 6), ("LAGEBEZTXT", "C", 30)],
+    BUILDINGS: [
+        ("OID", "C", 20),
+        ("AKTUALIT", "D", 8),
+        ("FUNKTION", "C", 30),
+        ("ANZAHLGS", "N", 6),
+        ("LAGEBEZTXT", "C", 30),
+    ],
     PARCELS: [
-        *((name, "C", 30) for name in ("OID", "IDFLURST", "LAGEBEZTXT", "FLSTKENNZ", "GEMARKUNG", "GEMEINDE", "AKTUALIT")),
+        *((name, "C", 30) for name in ("OID", "IDFLURST", "LAGEBEZTXT", "FLSTKENNZ", "GEMARKUNG", "GEMEINDE")),
+        ("AKTUALIT", "C", 30),
         ("FLAECHE", "N", 12),
     ],
 }
@@ -61,7 +68,8 @@ def layer_files(stem, records, prj=UTM_32, encoding="UTF-8", fields=None, with_h
     fields = fields or FIELDS[stem]
     shp = shx = b""
     dbf = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + sum(width for *_, width in fields))
-    dbf += b"".join(struct.pack("<11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields) + b"\r"
+    dbf += b"".join(struct.pack("<11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields)
+    dbf += b"\r"
     for number, record in enumerate(records, 1):
         content = _shape_record(record.get("rings"), with_heights)
         shx += struct.pack(">ii", 50 + len(shp) // 2, len(content) // 2)
@@ -179,7 +187,8 @@ class Layer:
         try:
             shapes, n_indexed = _read_shapes(_body(shp)), len(_body(shx)) // 8
             count, start, size = struct.unpack_from("<IHH", dbf, 4)
-            for name, kind, width, decimals in (struct.unpack_from("<11sc4xBB", dbf, at) for at in range(32, start - 1, 32)):
+            for at in range(32, start - 1, 32):
+                name, kind, width, decimals = struct.unpack_from("<11sc4xBB", dbf, at)
                 self.fields.append((name.rstrip(b"\0").decode(), kind.decode(), width, decimals))
             layout = "c" + "".join(f"{width}s" for _, _, width, _ in self.fields)
             rows = [struct.unpack_from(layout, dbf, start + n * size) for n in range(count)]
@@ -200,7 +209,8 @@ class Layer:
             return "no_system"
         if not (self.prj.startswith("GEOGCS") or "Transverse_Mercator" in self.prj):
             return "other_system"
-        return "ok" if {name for name, *_ in FIELDS[self.stem]} <= {name for name, *_ in self.fields} else "missing_field"
+        missing = {name for name, *_ in FIELDS[self.stem]} - {name for name, *_ in self.fields}
+        return "missing_field" if missing else "ok"
 
     @property
     def live(self):
@@ -212,7 +222,8 @@ class Layer:
         if not self.prj.startswith("GEOGCS"):
             system = {name.lower(): float(value) for name, value in re.findall(r'PARAMETER\["(\w+)",(.*?)\]', self.prj)}
             spheroid = re.search(r'SPHEROID\[".*?",(.*?),(.*?)\]', self.prj).groups()
-            convert = plane.transverse_mercator_inverse(system | dict(zip(("semi_major", "inverse_flattening"), map(float, spheroid))))
+            system["semi_major"], system["inverse_flattening"] = map(float, spheroid)
+            convert = plane.transverse_mercator_inverse(system)
         return [record | {"converted": record["shape"].mapped(convert)} for record in self.live if record["shape"]]
 
 

@@ -17,7 +17,8 @@ from tests.support.plane import box, closed, multipolygon, polygon
 EAST, NORTH = 470_000, 5_900_000
 DAYS = ("20240201", "20240501", "20240801")
 NOON = datetime(2024, 8, 1, 12, tzinfo=UTC)
-DISTRICTS = ("007", "7", "A/B: c=5%", " Padded ", "padded", "Müller", "Müller", "_hidden", "..", "{a,b}*")
+DISTRICTS = ("007", "7", "A/B: c=5%", " Padded ", "padded", "Müller", "Mu\u0308ller", "_hidden", "..", "{a,b}*")
+DATES = ("20240229", "2023-12-31", "2023-02-29", "2024-0101", " 20240101", "00000101", None)
 TYPES = ("Wohnhaus", "wohnhaus", "Garage", "Garage ", "", None)
 
 BOW_TIE = polygon(closed((0, 0), (4, 4), (4, 0), (0, 4)))
@@ -80,7 +81,7 @@ def _features(rng, size, scale, attributes):
             "day": day,
             "dataset": f"made-up/{dataset}",
             "oid": rng.choice([f"X{number}"] * 6 + [f"X{rng.randint(1, 20)}", "X1", None, " "]),
-            "aktualit": rng.choice(["20240229", "2023-12-31", "2023-02-29", "2024-0101", " 20240101", "00000101", None]),
+            "aktualit": rng.choice(DATES),
             "lagebeztxt": rng.choice(["Weg 1", "", None]),
             "srid": rng.choice([25832] * 12 + [32632, 1234, None]),
             "geometry": geometry,
@@ -111,7 +112,7 @@ def _prepared(rng):
             "num_floors": rng.choice([None, -1, 0, 2, 99]),
             "on_parcel": rng.choice([None, "P1", "P2"]),
             "parcel_area": rng.choice([None, 0.0, -5.0, 400.0, 1000.25]),
-            "location_text": rng.choice([None, "", ' a "b"\\\t\r\n  ', "\U0001f3e0 " * 30]),
+            "location_text": rng.choice([None, "", ' a "b"\\\t\r\n\u2028 ', "\U0001f3e0 " * 30]),
             "cadastral_identifier": rng.choice([None, "0012"]),
             "district": rng.choice(DISTRICTS),
             "municipal": rng.choice([None, "Stadt", "stadt"]),
@@ -130,7 +131,8 @@ def _prepared(rng):
 def _stored_buildings():
     around_the_window = multipolygon([box(7.5, 47.4, 7.7, 47.5), box(7.55, 47.45, 7.65, 47.49)])
     shapes = [None, around_the_window, multipolygon([closed((7.57, 47.48), (7.585, 47.495), (7.57, 47.495))])]
-    corners = [(7.5, 47.4, 7.7, 47.5), (7.57, 47.45, 7.58, 47.46), (7.58, 47.46, 7.59, 47.47), (1, 86, 2, 87), (-1, -1, 1, 1)]
+    corners = [(7.5, 47.4, 7.7, 47.5), (7.57, 47.45, 7.58, 47.46), (7.58, 47.46, 7.59, 47.47)]
+    corners += [(1, 86, 2, 87), (-1, -1, 1, 1)]
     shapes += [multipolygon([box(*corner)]) for corner in corners]
     return [
         {"identifier": f"B{n * 7}", "geometry": shape, "area": [None, 4.0][n % 2], "on_parcel": [None, "P1"][n % 2]}
@@ -150,7 +152,7 @@ def dataset_files(district="Überall", **options):
 
     nested = [hole(44, 44, 46, 46), hole(30, 30, 60, 60), shell(0, 0, 90, 90), shell(40, 40, 50, 50)]
     parcels = [
-        {"rings": nested, "OID": "P1", "GEMARKUNG": district, "FLAECHE": "7296.50", "FLSTKENNZ": "007", "AKTUALIT": "?"},
+        {"rings": nested, "OID": "P1", "GEMARKUNG": district, "FLAECHE": "7296.5", "FLSTKENNZ": "007", "AKTUALIT": "?"},
         {"rings": [shell(0, 0, 20, 20)], "OID": " P2", "GEMARKUNG": district, "FLAECHE": "************"},
         {"rings": [shell(100, 0, 120, 20)], "OID": "P3"},
         {"rings": [shell(0, 0, 200, 200)], "OID": "P4", "GEMARKUNG": district, "deleted": True},
@@ -160,7 +162,8 @@ def dataset_files(district="Überall", **options):
     buildings = [house, house | {"deleted": True}, house, {"OID": "B2"}]
     for number, corners in enumerate([(31, 31, 35, 35), (41, 41, 43, 43), (85, 5, 95, 9), (101, 1, 105, 5)], 3):
         buildings.append({"rings": [shell(*corners)], "OID": f"B{number}", "ANZAHLGS": "2.5", "AKTUALIT": "20230229"})
-    return files.layer_files(files.BUILDINGS, buildings, **options) | files.layer_files(files.PARCELS, parcels, **options)
+    building_files = files.layer_files(files.BUILDINGS, buildings, **options)
+    return building_files | files.layer_files(files.PARCELS, parcels, **options)
 
 
 def raw_zone():
@@ -183,21 +186,22 @@ def raw_zone():
         "conic": dataset_files(prj=conic),
         "few fields": dataset_files(fields=[("OID", "C", 9), ("funktion", "C", 9)]),
     }
-    return {f"day={DAYS[-1]}/{folder}/{name}": content for folder, own in datasets.items() for name, content in own.items()}
+    return {f"day={DAYS[-1]}/{folder}/{name}": own[name] for folder, own in datasets.items() for name in own}
 
 
 def download(name, members, hour=0, status=200, day=DAYS[-1]):
     content = members if members is None or isinstance(members, bytes) else files.archive(members)
-    fetched_at = NOON + timedelta(hours=hour)
-    return {"url": f"https://made-up.example/{name}", "day": day, "fetched_at": fetched_at, "http_status": status, "content": content}
+    url, fetched_at = f"https://made-up.example/{name}", NOON + timedelta(hours=hour)
+    return {"url": url, "day": day, "fetched_at": fetched_at, "http_status": status, "content": content}
 
 
 def _downloads():
     def under(folder, **options):
         return [(f"{folder}/{name}", content) for name, content in dataset_files(**options).items()]
 
-    twice = [("twice/", b""), ("twice/Flurstueck.txt", b"first"), ("twice/./Flurstueck.txt", b"second"), ("read.me", b"")]
-    spoilt = files.archive([("twice/Flurstueck.txt", b"checksum"), ("twice/Flurstueck.qix", b"")]).replace(b"checksum", b"mismatch")
+    twice = [("twice/", b""), ("twice/Flurstueck.txt", b"first"), ("twice/./Flurstueck.txt", b"second"), ("a.txt", b"")]
+    spoilt = files.archive([("twice/Flurstueck.txt", b"checksum"), ("twice/Flurstueck.qix", b"")])
+    spoilt = spoilt.replace(b"checksum", b"mismatch")
     return [
         *[download("a", under("made up", district="Alt"))] * 2,
         download("a", under("made up", district="Neu"), hour=1),
@@ -223,14 +227,17 @@ def tables():
         return {"funktion": rng.choice(TYPES), "anzahlgs": rng.choice([None, -1, 0, 1, 2, 5, 99])}
 
     def parcel():
-        return {"gemarkung": rng.choice([*DISTRICTS[3:7], "007", "007", " ", None]), "flaeche": rng.choice([None, 0.0, 16.5])}
+        district = rng.choice([*DISTRICTS[3:7], "007", "007", " ", None])
+        return {"gemarkung": district, "flaeche": rng.choice([None, 0.0, 16.5])}
 
     return {
         "building_features": _features(rng, 4, 4, building),
         "parcel_features": _features(rng, 12, 4, parcel),
         "prepared_records": _prepared(rng),
         "stored_buildings": _stored_buildings(),
-        "stored_parcels": [{"identifier": key, "synced_at": datetime(2023, 1, 1)} for key in ("P1FL", "P1FL ", "P99FL")],
+        "stored_parcels": [
+            {"identifier": key, "synced_at": datetime(2023, 1, 1)} for key in ("P1FL", "P1FL ", "P99FL")
+        ],
         "raw_files": [
             {"path": path, "content": content, "modified_at": NOON + timedelta(days=rng.randint(0, 90))}
             for path, content in raw_zone().items()

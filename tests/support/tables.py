@@ -52,14 +52,15 @@ def assert_rows(result, expected, ordered=False, tolerance=1e-7):
 
     def sort_key(row):
         exact = ((row[name] is None, 0 if row[name] is None else row[name]) for name in columns if name not in inexact)
-        return [*exact, *(round(float(row[name] or 0), 6) for name in inexact), *(row[name] is None for name in inexact)]
+        return [*exact, *((round(float(row[name] or 0), 6), row[name] is None) for name in inexact)]
 
     if not ordered:
         actual, expected = sorted(actual, key=sort_key), sorted(expected, key=sort_key)
     for got, wanted in zip(actual, expected):
         for name in columns:
             if name in inexact and None not in (got[name], wanted[name]):
-                assert math.isclose(got[name], wanted[name], rel_tol=tolerance / 1000, abs_tol=tolerance), (name, got, wanted)
+                is_close = math.isclose(got[name], wanted[name], rel_tol=tolerance / 1000, abs_tol=tolerance)
+                assert is_close, (name, got, wanted)
             else:
                 assert got[name] == wanted[name], (name, got, wanted)
 
@@ -99,10 +100,8 @@ class DataFolder:
     def in_degrees(self):
         """The buildings and the parcels that can be converted, each with its ``converted`` shape."""
         converters = {row["srid"]: plane.transverse_mercator_inverse(row) for row in self.rows["coordinate_systems"]}
-        return [
-            [row | {"converted": row["shape"].mapped(converters[row["srid"]])} for row in located(rows) if row["srid"] in converters]
-            for rows in (self.buildings, self.parcels)
-        ]
+        known = ([row for row in located(rows) if row["srid"] in converters] for rows in (self.buildings, self.parcels))
+        return [[row | {"converted": row["shape"].mapped(converters[row["srid"]])} for row in rows] for rows in known]
 
 
 def located(rows):

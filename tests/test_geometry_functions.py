@@ -36,7 +36,11 @@ CONTAINMENT = {
     "covering the hole": (polygon(box(3, 3, 7, 7)), RING, False),
     "covering a pinhole": (SQUARE, polygon(box(0, 0, 10, 10), box(4, 4, 4 + 1e-9, 4 + 1e-9)), False),
     "courtyard around the hole": (polygon(box(2, 2, 8, 8), box(3, 3, 7, 7)), RING, True),
-    "both with a hole on the wall": (polygon(box(0, 0, 3, 3), TOUCHING_HOLE), polygon(box(0, 0, 9, 9), TOUCHING_HOLE), True),
+    "both with a hole on the wall": (
+        polygon(box(0, 0, 3, 3), TOUCHING_HOLE),
+        polygon(box(0, 0, 9, 9), TOUCHING_HOLE),
+        True,
+    ),
     "bridging a notch": (polygon(box(2, 6, 8, 8)), U_SHAPE, False),
     "all pieces inside": (multipolygon([box(1, 6, 3, 8)], [box(7, 6, 9, 8)]), U_SHAPE, True),
     "one piece outside": (multipolygon([box(1, 1, 2, 2)], [box(11, 1, 12, 2)]), SQUARE, False),
@@ -71,7 +75,8 @@ def test_containment_cases(spark):
 )
 def test_relations_of_lattice_shapes(spark, function, brute_force):
     rng = random.Random(5)
-    first, second = ([multipolygon(*made_up.lattice_shape(rng, *size)) for _ in range(600)] for size in ((4, 4), (2, 8)))
+    first = [multipolygon(*made_up.lattice_shape(rng, reach=4, size=4)) for _ in range(600)]
+    second = [multipolygon(*made_up.lattice_shape(rng, reach=2, size=8)) for _ in range(600)]
     expected = [float(brute_force(plane.shape_of(a), plane.shape_of(b))) for a, b in zip(first, second)]
     assert list(map(float, evaluate(spark, function, first, second))) == pytest.approx(expected, abs=1e-9)
 
@@ -107,7 +112,12 @@ def test_corrupted_bytes_are_diagnosed_and_never_raise(edits):
 
 def test_problems_are_named(spark):
     cases = made_up.UNUSABLE | {
-        None: [SQUARE, RING, polygon(closed((0, 0), (1, 0), (1, 0), (2, 0), (0, 2), (0, 0))), polygon(box(0, 0, 2, 2), box(1, 1, 3, 3))],
+        None: [
+            SQUARE,
+            RING,
+            polygon(closed((0, 0), (1, 0), (1, 0), (2, 0), (0, 2), (0, 0))),
+            polygon(box(0, 0, 2, 2), box(1, 1, 3, 3)),
+        ],
         "self_crossing": [
             made_up.BOW_TIE,
             polygon(closed((0, 0), (4, 0), (2, 0), (2, 2))),

@@ -24,7 +24,8 @@ def test_download_status_and_the_list_to_fetch_again(spark, data, tmp_path):
     for attempts in grouped(data.rows["archive_downloads"], "url", "day").values():
         last = max(attempts, key=lambda row: row["fetched_at"])
         entries, code = files.entries_of(last), last["http_status"]
-        status = "no_response" if code is None else "http_error" if code >= 400 else "bad_archive" if entries is None else "ok"
+        failures = {"no_response": code is None, "http_error": (code or 0) >= 400, "bad_archive": entries is None}
+        status = next(filter(failures.get, failures), "ok")
         expected.append(
             last
             | {"n_attempts": len({row["fetched_at"] for row in attempts}), "last_fetched_at": last["fetched_at"]}
@@ -41,8 +42,9 @@ def test_archive_members(spark, data):
     for row, *_ in grouped(data.rows["archive_downloads"], "url", "day", "fetched_at").values():
         for number, (entry, content) in enumerate(files.entries_of(row) or [], 1):
             name, (stem, extension) = entry.filename, files.split_name(entry.filename)
-            member = {"member_no": number, "member": name, "stem": stem, "extension": extension, "n_bytes": entry.file_size}
-            flags = {"wanted": stem in files.FIELDS, "intact": content is not None, "unsafe": name[0] == "/" or "../" in name}
+            member = {"member_no": number, "member": name, "stem": stem, "extension": extension}
+            member |= {"n_bytes": entry.file_size, "intact": content is not None}
+            flags = {"wanted": stem in files.FIELDS, "unsafe": name[0] == "/" or "../" in name}
             expected += [] if entry.is_dir() else [row | member | flags]
     assert_rows(downloads.run_archive_members(spark, data.path), expected)
 

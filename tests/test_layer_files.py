@@ -31,7 +31,7 @@ def raw(request, spark, data, raw_dir):
 
 def described(shape):
     if shape is None:
-        return dict.fromkeys(["geometry", "n_polygons", "n_holes", "n_points", "area", "largest_area", "min_x", "min_y"])
+        return dict.fromkeys(described(plane.Shape([[plane.box(0, 0, 1, 1)]])))
     return {
         "geometry": plane.multipolygon(*shape.polygons) if len(shape.polygons) > 1 else plane.polygon(*shape.rings),
         "n_polygons": len(shape.polygons),
@@ -93,7 +93,8 @@ def test_schema_drift(spark, data, layers):
 
 
 def test_reproject_any_system_accounts_for_every_record(spark, data, layers):
-    rows = {(r["folder"], r["stem"], r["record_no"]): r for r in rows_of(layer_files.run_reproject_any_system(spark, data.path))}
+    result = rows_of(layer_files.run_reproject_any_system(spark, data.path))
+    rows = {(row["folder"], row["stem"], row["record_no"]): row for row in result}
     assert len(rows) == sum(len(layer.live) for layer in layers)
     for layer in layers:
         for record in layer.live:
@@ -110,8 +111,9 @@ def test_a_shapefile_spelt_out_byte_by_byte(spark, tmp_path):
     header = "0000270a" + "00" * 20 + "{:08x}" + "e8030000" + "05000000" + zero * 2 + two * 2 + zero * 4
     triangle = zero + zero + zero + two + two + zero + zero + zero
     record = "00000001" + "00000038" + "05000000" + zero * 2 + two * 2 + "01000000" + "04000000" + "00000000" + triangle
-    table = "03180801" + "01000000" + "4100" + "0400" + "00" * 20 + "4f4944" + "00" * 8 + "43" + "00" * 4 + "03" + "00" * 15
-    contents = {"shp": header.format(110) + record, "shx": header.format(54) + "0000003200000038", "dbf": table + "0d20803720"}
+    field = "4f4944" + "00" * 8 + "43" + "00" * 4 + "03" + "00" * 15
+    table = "03180801" + "01000000" + "4100" + "0400" + "00" * 20 + field + "0d" + "20803720"
+    contents = {"shp": header.format(110) + record, "shx": header.format(54) + "0000003200000038", "dbf": table}
     rows = [{"path": f"x/Flurstueck.{name}", "content": bytes.fromhex(text)} for name, text in contents.items()]
     zone = frame(spark, "raw_files", [*rows, {"path": "x/Flurstueck.cpg", "content": b"ANSI 1252\r\n"}])
     (parcel,) = rows_of(layer_files.scan_shapefiles(spark, zone, files.PARCELS, str(tmp_path)))

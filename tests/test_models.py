@@ -43,7 +43,8 @@ def test_floors_beat_the_median_without_seeing_held_out_values(spark, town):
     learned = impute_floors(frame(spark, "building_features", town))
     rows = rows_of(learned.predictions)
     assert len(rows) == len(town) - 2 and all(1 <= row["predicted_floors"] <= 50 for row in rows)
-    errors = [abs(row["predicted_floors"] - row["known_floors"]) for row in rows if row["held_out"] and row["known_floors"]]
+    tested = [row for row in rows if row["held_out"] and row["known_floors"]]
+    errors = [abs(row["predicted_floors"] - row["known_floors"]) for row in tested]
     assert learned.held_out_scores["mean_absolute_error"] == pytest.approx(statistics.mean(errors))
     assert statistics.mean(errors) < 0.6 * learned.held_out_scores["baseline_error"]
     blind = impute_floors(frame(spark, "building_features", without_held_out(town, "anzahlgs")))
@@ -54,7 +55,8 @@ def test_uses_beat_the_commonest_without_seeing_held_out_values(spark, town):
     learned = classify_building_use(frame(spark, "building_features", town))
     rows = rows_of(learned.predictions)
     labels = {row["known_type"] for row in rows if not row["held_out"]} - {None}
-    assert len(rows) == len(town) - 2 and all(row["predicted_type"] in labels and 0 <= row["confidence"] <= 1 for row in rows)
+    assert len(rows) == len(town) - 2
+    assert all(row["predicted_type"] in labels and 0 <= row["confidence"] <= 1 for row in rows)
     hits = [row["predicted_type"] == row["known_type"] for row in rows if row["held_out"] and row["known_type"]]
     assert learned.held_out_scores["accuracy"] == pytest.approx(statistics.mean(hits))
     assert statistics.mean(hits) > learned.held_out_scores["baseline_accuracy"] + 0.25
@@ -73,7 +75,9 @@ def test_construction_is_foreseen_on_vacant_parcels(spark):
     rng, buildings, parcels = random.Random(6), [], []
     for number in range(1200):
         earlier = DELIVERY | {"day": "20240501", "feature_id": number, "oid": f"old {number}"}
-        plot, house, annex = (plane.polygon(plane.box(30 * number, y, 30 * number + size, y + size)) for y, size in ((0, 30), (0, 9), (15, 9)))
+        x = 30 * number
+        plot = plane.polygon(plane.box(x, 0, x + 30, 30))
+        house, annex = (plane.polygon(plane.box(x, y, x + 9, y + 9)) for y in (0, 15))
         parcels.append(earlier | {"geometry": plot})
         is_vacant = rng.random() < 0.5
         buildings += [] if is_vacant else [earlier | {"geometry": house}]
@@ -82,7 +86,8 @@ def test_construction_is_foreseen_on_vacant_parcels(spark):
     layers = frame(spark, "building_features", buildings), frame(spark, "parcel_features", parcels)
     learned = predict_new_construction(*layers)
     rows = rows_of(learned.predictions)
-    built, unbuilt = (np.array([r["score"] for r in rows if r["held_out"] and r["built"] == outcome]) for outcome in (True, False))
+    tested = grouped(rows, "held_out", "built")
+    built, unbuilt = (np.array([row["score"] for row in tested[True, outcome]]) for outcome in (True, False))
     area_under_roc = (np.sign(built[:, None] - unbuilt).mean() + 1) / 2
     assert area_under_roc > 0.7 and learned.held_out_scores["area_under_roc"] == pytest.approx(area_under_roc)
     assert_rows(predict_new_construction(*(layer.repartition(3) for layer in layers)).predictions, rows)
@@ -94,7 +99,8 @@ def test_construction_labels(spark, valid_data):
     datasets = {row["dataset"] for row in before} & {row["dataset"] for row in after}
     candidates = [p for p in located(valid_data.parcels) if p["day"] == "20240501" and p["dataset"] in datasets]
     new = [row for row in after if row["oid"] is not None and (row["dataset"], row["oid"]) not in known]
-    built = {p["feature_id"] for b, p in nearby(new, candidates, ("dataset", "srid")) if plane.within(b["shape"], p["shape"])}
+    pairs = nearby(new, candidates, keys=("dataset", "srid"))
+    built = {p["feature_id"] for b, p in pairs if plane.within(b["shape"], p["shape"])}
     expected = [p | {"built": p["feature_id"] in built, "held_out": p["feature_id"] % 5 == 0} for p in candidates]
     predictions = predict_new_construction(*read_features(spark, valid_data.path)).predictions
     assert_rows(predictions.where("score BETWEEN 0 AND 1").drop("score"), expected)

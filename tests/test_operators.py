@@ -49,7 +49,7 @@ def test_the_grid_finds_every_pair_once(spark, monkeypatch, cell_size, boxes_per
         return [(a, b) for a, b in product(ones, others) if a[1] and a[1] == b[1] and plane.box_gap(a[2:], b[2:]) == 0]
 
     assert found(grid.boxes_meeting(left, right, ("a", "b"))) == [(a[0], b[0]) for a, b in meeting(*rows)]
-    nested = [(a[0], b[0]) for a, b in meeting(*rows) if a[2] >= b[2] and a[3] >= b[3] and a[4] <= b[4] and a[5] <= b[5]]
+    nested = [(a[0], b[0]) for a, b in meeting(*rows) if plane.bounds([a[2:4], a[4:], b[2:4], b[4:]]) == b[2:]]
     assert found(grid.boxes_within(left, right, ("a", "b"))) == nested
     among = sorted(tuple(sorted(pair)) for pair in found(grid.boxes_meeting_each_other(left, ("a", "b"))))
     assert among == [(a[0], b[0]) for a, b in meeting(rows[0], rows[0]) if a[0] < b[0]]
@@ -69,12 +69,14 @@ def test_components_of_long_chains_and_hubs_across_partitions(spark, settings):
     labels = rows_of(connected_components(spark.createDataFrame(links, "a long, b long")))
     expected = plane.groups_of({node for link in links for node in link}, links)
     assert len(labels) == len(expected)
-    assert {frozenset(row["node"] for row in rows) for rows in grouped(labels, "root").values()} == set(map(frozenset, expected.values()))
+    found = {frozenset(row["node"] for row in rows) for rows in grouped(labels, "root").values()}
+    assert found == set(map(frozenset, expected.values()))
 
 
 def test_positions_and_ranks_run_on_across_partitions(spark, settings):
     settings(SMALL_PARTITIONS)
-    rows = spark.range(1000).selectExpr("id", "if(id % 10 = 0, 'small', 'large') AS key", "nullif(id * 7 % 13, 0) AS value")
+    columns = ("id", "if(id % 10 = 0, 'small', 'large') AS key", "nullif(id * 7 % 13, 0) AS value")
+    rows = spark.range(1000).selectExpr(*columns)
     in_order = sorted(rows_of(rows), key=lambda row: (row["value"] is None, -(row["value"] or 0), row["id"]))
     numbered = rows_of(ordering.with_position(rows, ["value DESC", "id"]))
     assert {row["position"]: row["id"] for row in numbered} == {n: row["id"] for n, row in enumerate(in_order)}
@@ -93,7 +95,8 @@ def copies(spark):
     """So many copies of one building that comparing them pair by pair would not finish, and one other building."""
     house, other = (F.lit(plane.polygon(plane.box(x, 0, x + 10, 10))) for x in (0, 13))
     rows = spark.range(100_001).selectExpr("id AS feature_id", "'20240801' AS day", "'x' AS dataset", "1L AS srid")
-    return rows.withColumns({"oid": F.expr("string(feature_id = 0)"), "geometry": F.when(rows.feature_id == 0, other).otherwise(house)})
+    is_other = rows.feature_id == 0
+    return rows.withColumns({"oid": is_other.cast("string"), "geometry": F.when(is_other, other).otherwise(house)})
 
 
 def test_copies_of_a_building_are_compared_once(copies):
@@ -105,6 +108,7 @@ def test_copies_of_a_building_are_compared_once(copies):
 
 def test_crowded_points_are_clustered_without_pairing_them(spark):
     piles = "array(0, 25, 80)[int(id % 3)]"
-    points = spark.range(150_000).selectExpr("id AS feature_id", "1 AS scope", f"{piles} + id / 150000 AS x", "id % 7 / 7 AS y")
+    columns = ("id AS feature_id", "1 AS scope", f"{piles} + id / 150000 AS x", "id % 7 / 7 AS y")
+    points = spark.range(150_000).selectExpr(*columns)
     clusters = density_clusters(points, ["scope"], 30.0, 5).groupBy("role", "cluster_id").count()
     assert sorted(clusters.collect()) == [("core", 0, 100_000), ("core", 2, 50_000)]

@@ -17,16 +17,31 @@ BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 
 def parcel_attributes(parcel):
-    names = {"location_text": "lagebeztxt", "cadastral_identifier": "flstkennz", "district": "gemarkung", "municipal": "gemeinde"}
-    return {name: parcel[field] for name, field in names.items()}
+    return {
+        "location_text": parcel["lagebeztxt"],
+        "cadastral_identifier": parcel["flstkennz"],
+        "district": parcel["gemarkung"],
+        "municipal": parcel["gemeinde"],
+    }
 
 
 def matched(buildings, parcels):
     return [
-        {"building_identifier": b["oid"], "building_area": b["shape"].area, "num_floors": b["anzahlgs"], "type": b["funktion"]}
-        | {"parcel_identifier": p["oid"], "on_parcel": p["idflurst"], "parcel_area": p["flaeche"], **parcel_attributes(p)}
-        | {"building_feature_id": b.get("feature_id"), "parcel_feature_id": p.get("feature_id"), "day": b.get("day")}
-        | {"building_date": b["aktualit"], **dict(zip(BOUNDS, b["converted"].box))}
+        {
+            "building_feature_id": b.get("feature_id"),
+            "parcel_feature_id": p.get("feature_id"),
+            "day": b.get("day"),
+            "building_identifier": b["oid"],
+            "building_area": b["shape"].area,
+            "num_floors": b["anzahlgs"],
+            "type": b["funktion"],
+            "building_date": b["aktualit"],
+            "parcel_identifier": p["oid"],
+            "on_parcel": p["idflurst"],
+            "parcel_area": p["flaeche"],
+            **parcel_attributes(p),
+            **dict(zip(BOUNDS, b["converted"].box)),
+        }
         for b, p in product(buildings, parcels)
         if plane.within(b["converted"], p["converted"])
     ]
@@ -39,8 +54,8 @@ def with_district(rows):
 def prepared_from(zone):
     found = files.layers_of({path: content for path, content in zone.items() if path.startswith("day=20240801/")})
     fit = {key: layer.in_degrees() for key, layer in found.items() if layer.status == "ok"}
-    pairs = ((fit.get((folder, files.BUILDINGS), []), own) for (folder, stem), own in fit.items() if stem == files.PARCELS)
-    return with_district(row for pair in pairs for row in matched(*pair))
+    folders = {folder for folder, _ in fit if all((folder, stem) in fit for stem in files.FIELDS)}
+    return with_district(row for f in folders for row in matched(fit[f, files.BUILDINGS], fit[f, files.PARCELS]))
 
 
 def test_prepare_snapshot(spark, data):
@@ -86,7 +101,8 @@ def test_joining_as_drawn_keeps_walls_on_the_boundary(spark, data, tmp_path):
         return plane.polygon(made_up.on_the_ground(plane.box(*corners)))
 
     buildings = features(spark, [outline(10, 0, 20, 8), outline(10, 32, 20, 40)], "building_features")
-    arguments = (buildings, features(spark, [outline(0, 0, 50, 40)], gemarkung="A"), read_table(spark, data.path, "coordinate_systems"))
+    parcels = features(spark, [outline(0, 0, 50, 40)], gemarkung="A")
+    arguments = (buildings, parcels, read_table(spark, data.path, "coordinate_systems"))
     in_degrees, as_drawn = (
         rows_of(snapshots.backfill_prepared_snapshots(*arguments, str(tmp_path), join_in).records)
         for join_in in ("degrees", "source")
@@ -101,8 +117,9 @@ def test_refresh_gives_the_same_report_when_run_again(spark, data, tmp_path):
         areas = {kind: sum(row["building_area"] for row in own) for (kind,), own in grouped(rows, "type").items()}
         leader = min((-area, kind is None, kind) for kind, area in areas.items())[2]
         land = [row["parcel_area"] for row in rows if row["parcel_area"] is not None]
+        identifiers = {row["building_identifier"] for row in rows} - {None}
         expected.append(
-            {"district": district, "n_records": len(rows), "n_buildings": len({r["building_identifier"] for r in rows} - {None})}
+            {"district": district, "n_records": len(rows), "n_buildings": len(identifiers)}
             | {"most_popular_land_type": leader, "total_building_area": areas[leader]}
             | {"area_ratio": sum(land) / sum(areas.values()) if land else None}
         )

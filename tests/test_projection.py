@@ -61,7 +61,12 @@ EXAMPLES = {
     ),
     "Albers": (
         projected_wkt(
-            "Albers", CLARKE, Standard_Parallel_1=29.5, Standard_Parallel_2=45.5, Latitude_Of_Origin=23, Central_Meridian=-96
+            "Albers",
+            CLARKE,
+            Standard_Parallel_1=29.5,
+            Standard_Parallel_2=45.5,
+            Latitude_Of_Origin=23,
+            Central_Meridian=-96,
         ),
         (1_885_472.73, 1_535_925.00),
         (-75, 35),
@@ -78,7 +83,9 @@ EXAMPLES = {
         (5, 50),
     ),
     "Mercator": (
-        projected_wkt("Mercator", geographic_wkt(spheroid="6378245,298.3"), Standard_Parallel_1=42, Central_Meridian=51),
+        projected_wkt(
+            "Mercator", geographic_wkt(spheroid="6378245,298.3"), Standard_Parallel_1=42, Central_Meridian=51
+        ),
         (165_704.29, 5_171_848.07),
         (53, 53),
     ),

@@ -62,4 +62,5 @@ def test_estimated_quantiles_are_close_in_rank(spark, data):
         for percent in (25, 50, 75, 95):
             value, slack = estimate[f"p{percent}"], 1 + len(areas) / 100
             assert value in areas
-            assert bisect_left(areas, value) + 1 - slack <= percent / 100 * len(areas) <= bisect_right(areas, value) + slack
+            place = percent / 100 * len(areas)
+            assert bisect_left(areas, value) + 1 - slack <= place <= bisect_right(areas, value) + slack

@@ -76,7 +76,8 @@ def test_straddling_building_shares(spark, valid_data, dropped):
 
 def test_unmatched_buildings(spark, valid_data, dropped):
     with_parcels = set(map(delivery, located(valid_data.parcels)))
-    crossing = {b["feature_id"] for b, p in nearby(dropped, valid_data.parcels) if plane.overlap(b["shape"], p["shape"])}
+    pairs = nearby(dropped, valid_data.parcels)
+    crossing = {b["feature_id"] for b, p in pairs if plane.overlap(b["shape"], p["shape"])}
 
     def reason(building):
         reasons = {
@@ -104,7 +105,8 @@ def test_reprojection_match_loss(spark, valid_data):
 
 def test_vacant_parcels(spark, valid_data, vacant):
     expected = [
-        p | {"district": p["gemarkung"], "registered_area": p["flaeche"], "measured_area": p["shape"].area} for p in vacant
+        p | {"district": p["gemarkung"], "registered_area": p["flaeche"], "measured_area": p["shape"].area}
+        for p in vacant
     ]
     assert_rows(open_land.run_vacant_parcels(spark, valid_data.path), expected)
 
@@ -119,12 +121,14 @@ def group_totals(rows, are_linked, names):
 
 
 def test_vacant_land_assemblies(spark, valid_data, vacant):
-    expected = group_totals(vacant, lambda a, b: plane.shared_length(a, b) > 0.01, ("site_id", "n_parcels", "site_area"))
+    names = ("site_id", "n_parcels", "site_area")
+    expected = group_totals(vacant, lambda a, b: plane.shared_length(a, b) > 0.01, names)
     assert_rows(open_land.run_vacant_land_assemblies(spark, valid_data.path), expected)
 
 
 def test_building_complexes(spark, valid_data):
-    expected = group_totals(located(valid_data.buildings), plane.intersects, ("complex_id", "n_buildings", "complex_area"))
+    names = ("complex_id", "n_buildings", "complex_area")
+    expected = group_totals(located(valid_data.buildings), plane.intersects, names)
     assert_rows(neighbours.run_building_complexes(spark, valid_data.path), expected)
 
 
@@ -142,7 +146,8 @@ def test_potential_with_vacant_land(spark, valid_data):
         areas, land = [built[p["feature_id"]] for p in own], sum(p["shape"].area for p in own)
         expected.append(
             {"day": day, "district": district, "n_parcels": len(own), "n_vacant": sum(area <= 0.01 for area in areas)}
-            | {"land_area": land, "built_area": sum(areas), "area_ratio": land / sum(areas) if max(areas) > 0.01 else None}
+            | {"land_area": land, "built_area": sum(areas)}
+            | {"area_ratio": land / sum(areas) if max(areas) > 0.01 else None}
         )
     assert_rows(open_land.run_potential_with_vacant_land(spark, valid_data.path), expected)
 
@@ -217,7 +222,8 @@ def test_neighbourhood_density(spark, valid_data):
         near = [b for b in deliveries[delivery(parcel)] if math.dist(b["shape"].centre, parcel["shape"].centre) <= 100]
         floors = [b["anzahlgs"] for b in near if (b["anzahlgs"] or 0) >= 1]
         expected.append(
-            {"feature_id": parcel["feature_id"], "n_buildings": len(near), "built_area": sum(b["shape"].area for b in near)}
+            parcel
+            | {"n_buildings": len(near), "built_area": sum(b["shape"].area for b in near)}
             | {"median_floors": statistics.median(floors) if floors else None}
         )
     assert_rows(neighbours.run_neighbourhood_density(spark, valid_data.path), expected)
@@ -227,7 +233,8 @@ def test_settlement_clusters(spark, valid_data):
     near = {}
     for rows in grouped(located(valid_data.buildings), "day", "srid").values():
         centres, keys = np.array([row["shape"].centre for row in rows]), np.array([row["feature_id"] for row in rows])
-        near |= {key: keys[((centres - centre) ** 2).sum(axis=1) <= 900].tolist() for key, centre in zip(keys.tolist(), centres)}
+        for key, centre in zip(keys.tolist(), centres):
+            near[key] = keys[((centres - centre) ** 2).sum(axis=1) <= 30**2].tolist()
     cores = {key for key, found in near.items() if len(found) >= 5}
     groups = plane.groups_of(cores, ((core, other) for core in cores for other in near[core] if other in cores))
     cluster = {core: min(group) for core, group in groups.items()}
@@ -246,7 +253,8 @@ def lineage(valid_data):
         days = sorted(grouped(rows, "day").items())
         for (_, before), ((day,), after) in zip(days, days[1:]):
             staying = {row["oid"] for row in before} & {row["oid"] for row in after}
-            retired, new = ([row for row in latest_per_oid(own) if row["oid"] not in staying] for own in (before, after))
+            retired = [row for row in latest_per_oid(before) if row["oid"] not in staying]
+            new = [row for row in latest_per_oid(after) if row["oid"] not in staying]
             links += [
                 {"dataset": dataset, "day": day, "old_oid": a["oid"], "new_oid": b["oid"], "overlap_area": area}
                 for a, b in nearby(retired, new, keys=("srid",))
@@ -258,10 +266,10 @@ def lineage(valid_data):
 def test_parcel_lineage(spark, valid_data, lineage):
     degree = Counter((link["dataset"], link["day"], link[end]) for link in lineage for end in ("old_oid", "new_oid"))
     kinds = {(True, False): "split", (False, True): "merge", (True, True): "reshaped", (False, False): "renumbered"}
-    expected = [
-        link | {"kind": kinds[tuple(degree[link["dataset"], link["day"], link[end]] > 1 for end in ("old_oid", "new_oid"))]}
-        for link in lineage
-    ]
+    expected = []
+    for link in lineage:
+        has_several = tuple(degree[link["dataset"], link["day"], link[end]] > 1 for end in ("old_oid", "new_oid"))
+        expected.append(link | {"kind": kinds[has_several]})
     assert_rows(parcel_history.run_parcel_lineage(spark, valid_data.path), expected)
 
 
@@ -273,7 +281,8 @@ def test_parcel_ancestry(spark, valid_data, lineage):
             for older in {link["old_oid"] for link in parents[dataset, current]} - set(generations):
                 generations[older] = generations[current] + 1
                 queue.append(older)
-                expected.append({"dataset": dataset, "oid": oid, "ancestor_oid": older, "generations": generations[older]})
+        for older in queue[1:]:
+            expected.append({"dataset": dataset, "oid": oid, "ancestor_oid": older, "generations": generations[older]})
     assert max(row["generations"] for row in expected) > 1
     assert_rows(parcel_history.run_parcel_ancestry(spark, valid_data.path), expected)
 
@@ -305,8 +314,9 @@ def test_dissolve_districts(spark, valid_data):
     expected = []
     for key, own in grouped(named, *DELIVERY, "gemarkung").items():
         pieces = exposed_pieces({p["shape"] for p in own})
-        area, perimeter = sum(plane.turn((0, 0), *piece) for piece in pieces) / 2, sum(math.dist(*piece) for piece in pieces)
-        expected.append(dict(zip((*DELIVERY, "district"), key)) | {"n_parcels": len(own), "area": area, "perimeter": perimeter})
+        area = sum(plane.turn((0, 0), *piece) for piece in pieces) / 2
+        perimeter = sum(math.dist(*piece) for piece in pieces)
+        expected.append(own[0] | {"district": key[-1], "n_parcels": len(own), "area": area, "perimeter": perimeter})
     rows = rows_of(maps.run_dissolve_districts(spark, valid_data.path))
     for row in rows:
         assert row["geometry"][:5] == plane.multipolygon()[:5]
@@ -340,7 +350,8 @@ def test_simplify_parcel_outlines(spark, data):
 def test_buildings_in_window(spark, data):
     window = plane.Shape([[plane.box(*maps.HOME_WINDOW)]])
     shapes = ((row, plane.shape_of(row["geometry"])) for row in data.rows["stored_buildings"])
-    expected = [row | {"fully_inside": plane.within(s, window)} for row, s in shapes if s and plane.intersects(s, window)]
+    in_view = ((row, shape) for row, shape in shapes if shape and plane.intersects(shape, window))
+    expected = [row | {"fully_inside": plane.within(shape, window)} for row, shape in in_view]
     assert {row["fully_inside"] for row in expected} == {True, False}
     assert_rows(maps.run_buildings_in_window(spark, data.path), expected)
 

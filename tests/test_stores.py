@@ -49,7 +49,8 @@ def test_the_store_prunes_districts_and_reads_files_of_other_tools(spark, tmp_pa
     store.replace_days(frame(spark, "prepared_records", ROWS), DAYS[:1])
     assert "PartitionFilters: [isnotnull(district" in final_plan(store.read().where("district = '007'"))
     (tmp_path / f"day={DAYS[1]}").mkdir()
-    pq.write_table(arrow_table("prepared_records", by_day[DAYS[1:2]]).drop_columns("day"), tmp_path / f"day={DAYS[1]}/all.parquet")
+    foreign = arrow_table("prepared_records", by_day[DAYS[1:2]]).drop_columns("day")
+    pq.write_table(foreign, tmp_path / f"day={DAYS[1]}/all.parquet")
     assert_rows(store.read(), by_day[DAYS[:1]] + by_day[DAYS[1:2]])
     with pytest.raises(ValueError, match="yyyyMMdd"):
         store.read(["../elsewhere"])
@@ -74,8 +75,9 @@ def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
         areas = [row["building_area"] for row in rows if row["building_area"] is not None]
         box = plane.bounds(point for row in rows for point in plane.shape_of(row["geometry"]).points)
         kinds = sorted({"Polygon" if row["geometry"][1] == 3 else "MultiPolygon" for row in rows})
-        totals = {"n_rows": len(rows), "total_building_area": sum(areas) if areas else None, "geometry_types": ",".join(kinds)}
-        expected[key] = rows[0] | totals | dict(zip(("min_lon", "min_lat", "max_lon", "max_lat"), box)) | {"box": list(box)}
+        totals = {"n_rows": len(rows), "total_building_area": sum(areas) if areas else None}
+        bounds = dict(zip(("min_lon", "min_lat", "max_lon", "max_lat"), box))
+        expected[key] = rows[0] | totals | bounds | {"geometry_types": ",".join(kinds), "box": list(box)}
     for _ in range(2):
         summary = records.export_district_geoparquet(frame(spark, "prepared_records", ROWS), str(tmp_path))
     assert_rows(summary, list(expected.values()))
@@ -93,7 +95,8 @@ def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
 
 
 def test_geoparquet_splits_an_oversized_district_and_lists_leftovers(spark, tmp_path):
-    records.export_district_geoparquet(frame(spark, "prepared_records", [ROWS[0] | {"district": "Gone"}]), str(tmp_path))
+    earlier = frame(spark, "prepared_records", [ROWS[0] | {"district": "Gone"}])
+    records.export_district_geoparquet(earlier, str(tmp_path))
     large = frame(spark, "prepared_records", [row | {"day": DAYS[0], "district": "Large"} for row in ROWS[:90]])
     summary = records.export_district_geoparquet(large, str(tmp_path), max_rows=30)
     assert summary.select("district", "n_rows").collect() == [("Large", 90)]

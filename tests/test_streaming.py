@@ -1,7 +1,7 @@
 """Every stream ends with the same table however its rows are batched, also when it is stopped and replays a batch."""
 
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,7 +32,8 @@ def interrupted(spark, tmp_path):
 
 def test_ingest(data, interrupted, tmp_path):
     downloads = data.rows["archive_downloads"]
-    ledger, zone = interrupted("archive_downloads", downloads, deliveries.stream_ingest_archives), files.unpacked(downloads)
+    ledger = interrupted("archive_downloads", downloads, deliveries.stream_ingest_archives)
+    zone = files.unpacked(downloads)
     expected = [origin | {"path": path, "n_bytes": len(content)} for path, (content, origin) in zone.items()]
     assert_rows(ledger.select("path", "url", "fetched_at", "n_bytes"), expected)
     assert all((tmp_path / "out" / path).read_bytes() == content for path, (content, _) in zone.items())
@@ -44,7 +45,7 @@ def test_readiness(data, interrupted):
 
 
 def test_delivery_monitor(data, interrupted):
-    arrivals = [row | {"window_start": datetime(*row["received_at"].timetuple()[:3], tzinfo=UTC)} for row in data.buildings]
+    arrivals = [row | {"window_start": datetime.combine(row["received_at"], time(), UTC)} for row in data.buildings]
     faults = {
         "n_rows": lambda row: True,
         "n_late": lambda row: row["received_at"] - datetime.fromisoformat(f"{row['day']}T00Z") >= timedelta(days=30),
@@ -56,7 +57,8 @@ def test_delivery_monitor(data, interrupted):
         rows[0] | {name: sum(map(applies, rows)) for name, applies in faults.items()}
         for rows in grouped(arrivals, "window_start", "dataset").values()
     ]
-    assert_rows(interrupted("building_features", data.rows["building_features"], deliveries.stream_delivery_monitor), expected)
+    result = interrupted("building_features", data.rows["building_features"], deliveries.stream_delivery_monitor)
+    assert_rows(result, expected)
 
 
 def test_matching(spark, valid_data, interrupted):
@@ -66,7 +68,8 @@ def test_matching(spark, valid_data, interrupted):
         valid_data.rows["building_features"],
         lambda stream, folder: buildings.stream_match_buildings(stream, parcels, folder),
     )
-    pairs = [(b, p) for b, p in nearby(valid_data.buildings, valid_data.parcels) if plane.within(b["shape"], p["shape"])]
+    candidates = nearby(valid_data.buildings, valid_data.parcels)
+    pairs = [(b, p) for b, p in candidates if plane.within(b["shape"], p["shape"])]
     matched = {building["feature_id"] for building, _ in pairs}
     pairs += [(building, {}) for building in valid_data.buildings if building["feature_id"] not in matched]
     expected = [
