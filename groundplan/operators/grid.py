@@ -33,10 +33,12 @@ _FINEST, _COARSEST = -6, 6
 # The census is hashed into this many slots per level, which bounds what is collected and broadcast whatever the
 # input. Cells that share a slot only cause needless visits.
 _CENSUS_SLOTS = 1 << 16
+# A cell whose residents are mostly copies of each other, judged by a rough count of its distinct boxes.
+_MOSTLY_COPIES = "n > 32 AND n > 4 * n_distinct"
 
 
 @dataclass(frozen=True)
-class _Residents:
+class Residents:
     """One side of a join, with a row per cell of each box, and what the census found among those cells."""
 
     columns: list[str]
@@ -44,6 +46,7 @@ class _Residents:
     levels: list[int]
     unusual_slots: DataFrame | None
     is_crowded: bool
+    has_many_copies: bool
 
 
 @dataclass(frozen=True)
@@ -54,11 +57,15 @@ class Grid:
     cell_size: float = METRE_CELL
     finest_level: int = _FINEST
 
-    def boxes_within(self, inner: DataFrame, outer: DataFrame, names: tuple[str, str]) -> DataFrame:
+    def settle(self, boxes: DataFrame) -> Residents:
+        """Place the outer boxes of :meth:`boxes_within` on the grid, and take their census."""
+        return self._settle(boxes, self.finest_level)
+
+    def boxes_within(self, inner: DataFrame, outer: Residents, names: tuple[str, str]) -> DataFrame:
         """Pairs whose inner box lies in the outer box. Columns outside the scope are prefixed with ``names``."""
         a, b = names
         fits = f"{a}_xmin >= {b}_xmin AND {a}_xmax <= {b}_xmax AND {a}_ymin >= {b}_ymin AND {a}_ymax <= {b}_ymax"
-        return self._visit(inner, self._settle(outer, self.finest_level), names, fits, corner_only=True)
+        return self._visit(inner, outer, names, fits, corner_only=True)
 
     def boxes_meeting(self, left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
         """Pairs whose boxes share a point. It is fastest with the larger boxes on the right."""
@@ -75,8 +82,7 @@ class Grid:
     def boxes_meeting_each_other(self, boxes: DataFrame, names: tuple[str, str] = ("first", "second")) -> DataFrame:
         """Pairs of different rows whose boxes share a point, each pair once and in either order."""
         once = f"(_own < _level OR {names[0]}_feature_id < {names[1]}_feature_id)"
-        residents = self._settle(boxes, self.finest_level)
-        return self._visit(boxes, residents, names, f"{once} AND {self._meet_here(*names)}")
+        return self._visit(boxes, self.settle(boxes), names, f"{once} AND {self._meet_here(*names)}")
 
     @property
     def _own_level(self) -> str:
@@ -111,26 +117,32 @@ class Grid:
         slot = f"({cell} & {_CENSUS_SLOTS - 1}) + _level * {_CENSUS_SLOTS}"
         return boxes.selectExpr("*", f"{cell} AS _cell", f"{slot} AS _slot")
 
-    def _settle(self, boxes: DataFrame, lowest_level: int) -> _Residents:
+    def _settle(self, boxes: DataFrame, lowest_level: int) -> Residents:
         """Place boxes on their own level, or on ``lowest_level`` if that is coarser, and take the census."""
         scoped = boxes.dropna(subset=list(self.scope))
         cells = self._in_cells(scoped.selectExpr("*", f"greatest({self._own_level}, {lowest_level}) AS _level"))
         unusual = (
             cells.groupBy("_slot", "_level", "_cell")
-            .count()
-            .where(f"_level != 0 OR count > {BOXES_PER_SHARD}")
+            .agg(F.count("*").alias("n"), F.expr("approx_count_distinct(hash(xmin, ymin), 0.2) AS n_distinct"))
+            .where(f"_level != 0 OR n > {BOXES_PER_SHARD} OR {_MOSTLY_COPIES}")
             .groupBy("_slot", "_level")
-            .agg(F.expr(f"max(ceil(count / {BOXES_PER_SHARD})) AS _shards"))
+            .agg(F.expr(f"max(ceil(n / {BOXES_PER_SHARD})) AS _shards"), F.expr(f"bool_or({_MOSTLY_COPIES}) AS copies"))
             .toArrow()
         )
-        levels = sorted(level for level in {0, *unusual["_level"].to_pylist()} if level >= lowest_level)
-        slots = F.broadcast(boxes.sparkSession.createDataFrame(unusual.drop_columns("_level"))) if unusual else None
-        return _Residents(boxes.columns, cells, levels, slots, is_crowded=(unusual["_shards"].to_numpy() > 1).any())
+        slots = unusual.select(["_slot", "_shards"])
+        return Residents(
+            columns=boxes.columns,
+            cells=cells,
+            levels=sorted(level for level in {0, *unusual["_level"].to_pylist()} if level >= lowest_level),
+            unusual_slots=F.broadcast(boxes.sparkSession.createDataFrame(slots)) if len(slots) else None,
+            is_crowded=any(shards > 1 for shards in unusual["_shards"].to_pylist()),
+            has_many_copies=any(unusual["copies"].to_pylist()),
+        )
 
     def _visit(
         self,
         visitors: DataFrame,
-        residents: _Residents,
+        residents: Residents,
         names: tuple[str, str],
         condition: str,
         corner_only: bool = False,

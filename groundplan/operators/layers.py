@@ -53,23 +53,23 @@ def distinct_shapes(features: DataFrame, keys: Sequence[str], *aggregates: Colum
     copies = features.groupBy(*keys, "geometry").agg(
         F.min("feature_id").alias("feature_id"), F.count("*").alias("n_copies"), *aggregates
     )
-    return as_layer(_with_shape_key(copies, keys))
+    return as_layer(with_shape_key(copies, keys))
 
 
-def _with_shape_key(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_shape_key(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``shape``, which is equal for the features that :func:`distinct_shapes` folds into one row."""
     return features.withColumn("shape", fingerprint(*keys, "geometry"))
 
 
 def to_every_copy(features: DataFrame, keys: Sequence[str], per_shape: DataFrame, how: str = "inner") -> DataFrame:
     """Hand what was found for each ``shape`` of :func:`distinct_shapes` back to all its features."""
-    return join_per_key(_with_shape_key(features, keys).drop("geometry"), per_shape, ["shape"], how)
+    return join_per_key(with_shape_key(features, keys).drop("geometry"), per_shape, ["shape"], how)
 
 
 def to_every_pair(pairs: DataFrame, keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Turn pairs of distinct shapes into pairs of features: each ``<side>_shape`` gives every ``<side>_feature_id``."""
     for side, features in sides.items():
-        copies = _with_shape_key(features, keys).select("shape", "feature_id")
+        copies = with_shape_key(features, keys).select("shape", "feature_id")
         pairs = join_per_key(pairs, copies.toDF(f"{side}_shape", f"{side}_feature_id"), [f"{side}_shape"])
     return pairs
 

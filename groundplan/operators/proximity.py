@@ -28,7 +28,7 @@ def points_around(centres: DataFrame, points: DataFrame, scope: Sequence[str], r
         return rows.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
 
     grid = Grid(scope, cell_size=max(2.0 * radius, METRE_CELL / 2), finest_level=0)
-    pairs = grid.boxes_within(as_boxes(points), padded(as_boxes(centres), radius), ("point", "centre"))
+    pairs = grid.boxes_within(as_boxes(points), grid.settle(padded(as_boxes(centres), radius)), ("point", "centre"))
     return pairs.where(_no_farther("point_x - centre_x", "point_y - centre_y", radius))
 
 

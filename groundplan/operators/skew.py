@@ -1,9 +1,11 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Steps that keep a job parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +19,16 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     spread = F.xxhash64(*keys)
     joined = rows.withColumn("_spread", spread).join(per_key.withColumn("_spread", spread), ["_spread", *keys], how)
     return joined.drop("_spread")
+
+
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """``dropDuplicates`` for streams, where Spark would send every copy of a row to one task.
+
+    Each task first drops the repeats within its own batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from groundplan.functions import relations
 from groundplan.functions.arrow import computed_once
+from groundplan.functions.geometry import BOX
+from groundplan.functions.text import fingerprint
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import distinct_shapes, to_every_pair
+from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize
 
 BUILDING_AND_PARCEL = ("building", "parcel")
@@ -28,11 +31,31 @@ def common_box_area(names: tuple[str, str]) -> Column:
     return F.expr(f"{width} * {height}")
 
 
+def join_nested_boxes(
+    inner: DataFrame, outer: DataFrame, grid: Grid, names: tuple[str, str], refine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The pairs with nested boxes that ``refine`` keeps, judging by their geometry.
+
+    Where the census finds many copies of an outer shape, each inner shape is tested against one of them only.
+    """
+    residents = grid.settle(outer)
+    if not residents.has_many_copies:
+        return refine(grid.boxes_within(inner, residents, names))
+    copies = outer.withColumn("digest", fingerprint(*grid.scope, "geometry"))
+    shapes = copies.groupBy("digest", *grid.scope, "geometry", *BOX).agg(F.min("feature_id").alias("feature_id"))
+    pairs = refine(grid.boxes_within(inner, grid.settle(materialize(shapes)), names))
+    prefixed = {column: f"{names[1]}_{column}" for column in copies.columns if column not in grid.scope}
+    copies = copies.select(*prefixed).toDF(*prefixed.values())
+    key = prefixed.pop("digest")
+    return join_per_key(pairs.drop(*prefixed.values()), copies, [key])
+
+
 def join_within(
     inner: DataFrame, outer: DataFrame, grid: Grid, names: tuple[str, str] = BUILDING_AND_PARCEL
 ) -> DataFrame:
     """One row per pair whose inner shape lies within the outer one. Touching from inside counts; no tolerance."""
-    return grid.boxes_within(inner, outer, names).where(relations.within(*_geometries(names)))
+    is_within = relations.within(*_geometries(names))
+    return join_nested_boxes(inner, outer, grid, names, lambda candidates: candidates.where(is_within))
 
 
 def not_within(inner: DataFrame, outer: DataFrame, grid: Grid) -> DataFrame:

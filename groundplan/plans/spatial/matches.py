@@ -24,6 +24,7 @@ from groundplan.operators.skew import join_per_key
 from groundplan.operators.spatial_join import (
     BUILDING_AND_PARCEL,
     join_interiors_meeting,
+    join_nested_boxes,
     join_overlapping,
     join_within,
     not_within,
@@ -38,14 +39,13 @@ _PAIR = ("building_feature_id", "parcel_feature_id")
 
 def buildings_within_parcels(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     """Each building with every parcel of its delivery that contains it, and whether it touches the boundary."""
+
+    def contained(candidates: DataFrame) -> DataFrame:
+        return candidates.select("*", fields_of(containment("building_geometry", "parcel_geometry"))).where("within")
+
     layers = (as_layer(located(features, "oid")) for features in (buildings, parcels))
-    return (
-        _DELIVERY.boxes_within(*layers, BUILDING_AND_PARCEL)
-        .select("*", fields_of(containment("building_geometry", "parcel_geometry")))
-        .where("within")
-        .selectExpr(
-            *_PAIR, "building_oid AS building_identifier", "parcel_oid AS parcel_identifier", "touches_boundary"
-        )
+    return join_nested_boxes(*layers, _DELIVERY, BUILDING_AND_PARCEL, contained).selectExpr(
+        *_PAIR, "building_oid AS building_identifier", "parcel_oid AS parcel_identifier", "touches_boundary"
     )
 
 
@@ -61,14 +61,10 @@ def matches_after_repair(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     return matches.select(*columns, "building_problem", "parcel_problem")
 
 
-def _within_no_parcel(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
-    outlines = distinct_shapes(located(parcels), SAME_DELIVERY)
-    return materialize(not_within(as_layer(located(buildings)), outlines, _DELIVERY))
-
-
 def cross_dataset_matches(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
     """Buildings that lie within no parcel of their own dataset, with each parcel of another that contains them."""
-    strays = _within_no_parcel(buildings, parcels)
+    outlines = materialize(distinct_shapes(located(parcels), SAME_DELIVERY))
+    strays = materialize(not_within(as_layer(located(buildings)), outlines, _DELIVERY))
     pairs = join_within(strays, as_layer(located(parcels, "gemarkung")), Grid(SAME_SYSTEM))
     return pairs.where("building_dataset != parcel_dataset").selectExpr(
         *_PAIR, "building_dataset", "parcel_dataset", "parcel_gemarkung AS district"
@@ -77,7 +73,10 @@ def cross_dataset_matches(buildings: DataFrame, parcels: DataFrame) -> DataFrame
 
 def straddling_building_shares(buildings: DataFrame, parcels: DataFrame, more_than: float = 0.01) -> DataFrame:
     """Apportion each building that lies within no parcel to the parcels it stands on, by overlap area."""
-    pairs = join_overlapping(_within_no_parcel(buildings, parcels), as_layer(located(parcels)), _DELIVERY, more_than)
+    outlines = materialize(distinct_shapes(located(parcels), SAME_DELIVERY))
+    strays = materialize(not_within(as_layer(located(buildings)), outlines, _DELIVERY))
+    overlaps = join_overlapping(strays, outlines, _DELIVERY, more_than).drop("parcel_feature_id")
+    pairs = to_every_pair(overlaps, SAME_DELIVERY, parcel=located(parcels))
     return pairs.selectExpr(*_PAIR, "overlap_area", "overlap_area / building_area AS share")
 
 

@@ -41,6 +41,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -51,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
         if configured and not (current or "").startswith(f"{storage.qualify(spark, configured)}/"):
             context.setCheckpointDir(configured)
-        elif current is None and context.master.startswith("local"):
+        elif current is None and _is_local(spark):
             context.setCheckpointDir(tempfile.mkdtemp(prefix="groundplan-"))
         elif current is None:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
@@ -89,7 +93,9 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use for rows that are small but stand for much work, such as file ranges."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may yet grow, and its shuffle partitions tell what size it is meant for.
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from groundplan.functions.text import fingerprint, utc_time
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import SAME_DELIVERY, as_layer, located, with_extent
-from groundplan.operators.skew import join_per_key
+from groundplan.operators.skew import drop_repeats, join_per_key
 from groundplan.operators.spatial_join import join_within
 from groundplan.plans.load.entities import BUILDING
 from groundplan.plans.reports.land_use import indicators, totals_by_type
@@ -101,9 +101,11 @@ def stream_district_indicators(
     the districts whose totals changed are worked out again.
     """
     spark = prepared.sparkSession
+    areas = ("building_area", "parcel_area")
     # Adding 0 gives -0.0 the digest of 0.0.
-    comparable = prepared.withColumns({area: F.col(area) + 0 for area in ("building_area", "parcel_area")})
-    distinct = comparable.withColumn("digest", fingerprint(*PREPARED_RECORDS.names)).dropDuplicates(["digest"])
+    comparable = prepared.withColumns({area: F.col(area) + 0 for area in areas})
+    digest = fingerprint(*PREPARED_RECORDS.names).alias("digest")
+    distinct = drop_repeats(comparable.select(digest, *_DISTRICT_DAY, "type", *areas), "digest")
     running = totals_by_type(distinct, _DISTRICT_DAY).withColumn("type_or_null", F.array("type"))
     totals = VersionedTable(spark, f"{folder}/_totals", running.schema, [*_DISTRICT_DAY, "type_or_null"])
     table = VersionedTable(spark, folder, indicators(totals.read(), _DISTRICT_DAY).schema, _DISTRICT_DAY)

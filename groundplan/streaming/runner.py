@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundplan.session import tuned
+from groundplan.session import task_count, tuned
 from groundplan.sinks.versions import VersionedTable
 
 # Without a watermark the state grows with the keys, so it is kept off the heap and saved as changes.
@@ -33,7 +33,8 @@ def start(
     """Process what has arrived and stop, or, given an interval such as ``"1 minute"``, keep running."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with tuned(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with tuned(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.foreachBatch(on_batch).start()
 
 

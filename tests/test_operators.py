@@ -50,7 +50,7 @@ def test_the_grid_finds_every_pair_once(spark, monkeypatch, cell_size, boxes_per
 
     assert found(grid.boxes_meeting(left, right, ("a", "b"))) == [(a[0], b[0]) for a, b in meeting(*rows)]
     nested = [(a[0], b[0]) for a, b in meeting(*rows) if plane.bounds([a[2:4], a[4:], b[2:4], b[4:]]) == b[2:]]
-    assert found(grid.boxes_within(left, right, ("a", "b"))) == nested
+    assert found(grid.boxes_within(left, grid.settle(right), ("a", "b"))) == nested
     among = sorted(tuple(sorted(pair)) for pair in found(grid.boxes_meeting_each_other(left, ("a", "b"))))
     assert among == [(a[0], b[0]) for a, b in meeting(rows[0], rows[0]) if a[0] < b[0]]
 
@@ -106,6 +106,13 @@ def test_copies_of_a_building_are_compared_once(copies):
     assert sorted(complexes.collect()) == [(0, 1, 1), (1, 100_000, 100_000)]
 
 
+def test_copies_of_a_parcel_are_tested_once(copies):
+    beside_the_house = plane.polygon(plane.closed((0, 0), (23, 0), (23, 10), (12, 10)))
+    pairs = matches.buildings_within_parcels(copies, copies.withColumn("geometry", F.lit(beside_the_house)))
+    found = pairs.groupBy("building_feature_id", "parcel_identifier", "touches_boundary").count()
+    assert sorted(found.collect()) == [(0, "false", True, 100_000), (0, "true", True, 1)]
+
+
 def test_crowded_points_are_clustered_without_pairing_them(spark):
     piles = "array(0, 25, 80)[int(id % 3)]"
     columns = ("id AS feature_id", "1 AS scope", f"{piles} + id / 150000 AS x", "id % 7 / 7 AS y")
