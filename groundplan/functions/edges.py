@@ -27,6 +27,7 @@ _EDGE_PAIRS_PER_CHUNK = 1 << 15
 
 
 def _product_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exactly what the double ``a * b`` lacks of the true product."""
     a_high, b_high = (value * _SPLITTER - (value * _SPLITTER - value) for value in (a, b))
     a_low, b_low = a - a_high, b - b_high
     return a_low * b_low - (a * b - a_high * b_high - a_low * b_high - a_high * b_low)
@@ -40,6 +41,8 @@ def side_of(line: np.ndarray, point: np.ndarray) -> np.ndarray:
     close = np.flatnonzero(np.abs(plus - minus) < _DETERMINANT_ERROR * np.abs(plus + minus))
     close = close[(point[:, close] != line[2:, close]).any(axis=0)]
     if close.size:
+        # Differences of nearby coordinates are exact, and then equal products differ only by their errors.
+        # The few differences that are not exact are done again in fractions.
         origin, ends = np.tile(line[:2, close], (2, 1)), np.concatenate([line[2:, close], point[:, close]])
         dx, dy, px, py = gaps = ends - origin
         tails = np.sign(_product_error(dx, py) - _product_error(dy, px))
@@ -52,6 +55,7 @@ def side_of(line: np.ndarray, point: np.ndarray) -> np.ndarray:
 
 
 def boxes_of(lines: np.ndarray) -> np.ndarray:
+    """The box (xmin, ymin, xmax, ymax) of each line (x0, y0, x1, y1). Here every array has one column per item."""
     return np.concatenate([np.minimum(lines[:2], lines[2:]), np.maximum(lines[:2], lines[2:])])
 
 
@@ -153,6 +157,7 @@ class Crossings:
 
     @cached_property
     def left_change(self) -> np.ndarray:
+        """1 where the other shape starts to cover the line's left side, -1 where it stops, else 0."""
         return (self.sides[0] > 0).astype(np.int8) - (self.sides[1] > 0)
 
     @cached_property
@@ -166,6 +171,7 @@ class Crossings:
 
     @cached_property
     def is_midway(self) -> np.ndarray:
+        """Strictly between the own edge's ends."""
         return (self.progress[0] < 0) & (self.progress[1] > 0)
 
     @cached_property

@@ -27,9 +27,11 @@ _KRUEGER_INVERSE = (
     (20648693 / 638668800,),
 )
 # The WGS 84 ellipsoid.
-_WGS84_SEMI_MAJOR, _WGS84_FLATTENING = 6378137.0, 1 / 298.257223563
+_WGS84_SEMI_MAJOR = 6378137.0
+_WGS84_FLATTENING = 1 / 298.257223563
 # A fixed number of refinements, so that a point's result never depends on the other points of its batch.
-_NEWTON_STEPS, _FIXED_POINT_STEPS = 3, 8
+_NEWTON_STEPS = 3
+_FIXED_POINT_STEPS = 8
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,7 @@ class Pairs:
         return np.bincount(self.crossings.line, change * self.crossings.is_behind, len(self.edges[0]))
 
     def _has(self, edges: np.ndarray) -> np.ndarray:
+        """Which pairs own any of the selected edges."""
         return np.bincount(self.edges[0][edges], minlength=len(self)) > 0
 
     def _changes_midway(self, change: np.ndarray) -> np.ndarray:
@@ -75,17 +76,19 @@ class Pairs:
         return self._has(self.crossings.line[self.crossings.is_contact])
 
     def within(self) -> np.ndarray:
+        """The inner side of every edge is covered from end to end, and nothing uncovered is enclosed."""
         inner = self.crossings.left_change
         starts_covered = self.cover_at_start(inner) > 0
         enters = self._has(starts_covered) & (self.first_edges.shapes.areas[self.first] > 0)
         within = enters & ~self._has(~starts_covered) & ~self._changes_midway(inner)
-        # With several rings, an outline may enclose a hole or pass from ring to ring, so the areas decide.
+        # With several rings, an outline may enclose a hole or pass from ring to ring.
         doubtful = enters & (self.second_edges.shapes.n_rings[self.second] > 1)
         if doubtful.any():
             within[doubtful] = self.only(doubtful)._is_all_covered(within[doubtful])
         return within
 
     def _is_all_covered(self, outline_is_covered: np.ndarray) -> np.ndarray:
+        """No edge of the second shape has the first on its outer side, or else their exact overlap is all of it."""
         reverse = self.swapped()
         covered = outline_is_covered & ~reverse._is_ever_covered(reverse.crossings.right_change)
         close = ~covered & (self.overlap_area() > self.first_edges.shapes.areas[self.first] * _NEARLY_ALL)
@@ -97,6 +100,7 @@ class Pairs:
         return covered
 
     def interiors_meet(self) -> np.ndarray:
+        """The inner side of some edge of either shape is covered by the other."""
         meet = self._is_ever_covered(self.crossings.left_change)
         reverse = self.only(~meet).swapped()
         meet[~meet] = reverse._is_ever_covered(reverse.crossings.left_change)
@@ -125,6 +129,7 @@ class Pairs:
         return self._total(pair, share * (crossings.left_change + crossings.right_change) * (x0 * y1 - x1 * y0) / 4)
 
     def overlap_area(self) -> np.ndarray:
+        """The common area is bounded by the parts of each outline that the other shape covers."""
         first, second, reverse = self.first_edges.shapes, self.second_edges.shapes, self.swapped()
         origin = np.maximum(first.boxes[:2, self.first], second.boxes[:2, self.second])
         area = self._swept_area(origin) + reverse._swept_area(origin)

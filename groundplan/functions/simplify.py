@@ -26,6 +26,7 @@ def _needed_points(shapes: wkb.Shapes, tolerance: float) -> np.ndarray:
         needed = np.bincount(shortcut[too_far], minlength=len(slots)) > 0
         untested[kept[slots[needed]]] = False
 
+        # Dropping a point changes its neighbours' test, so take every other one of a run, down to the ring's minimum.
         slots = slots[~needed]
         run_start = np.maximum.accumulate(np.where(np.diff(slots, prepend=-2) > 1, slots, 0))
         slots = slots[(slots - run_start) % 2 == 0]

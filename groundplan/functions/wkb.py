@@ -11,8 +11,11 @@ import pyarrow as pa
 from groundplan.functions.arrow import offsets_of, owners_of, unroll
 
 # WKB type codes, and the sizes in bytes of a geometry header, a ring header and a point.
-POLYGON, MULTIPOLYGON = 3, 6
-_HEADER, _RING_HEADER, _POINT = 9, 4, 16
+POLYGON = 3
+MULTIPOLYGON = 6
+_HEADER = 9
+_RING_HEADER = 4
+_POINT = 16
 MIN_RING_POINTS = 4
 
 # Why a geometry is not usable, in order of precedence. ``diagnose`` returns positions in this tuple.

@@ -17,7 +17,10 @@ from groundplan.session import materialize_all, task_count
 
 _SLANT = 0.55
 # Lines across a site's mean width, the range of their spacing in metres, and the most lines of any one site.
-_LINES_PER_WIDTH, _MIN_SPACING, _MAX_SPACING, _MAX_LINES = 32, 0.05, 2.0, 1_000_000
+_LINES_PER_WIDTH = 32
+_MIN_SPACING = 0.05
+_MAX_SPACING = 2.0
+_MAX_LINES = 1_000_000
 _LINES_PER_BAND = 256
 
 
@@ -69,6 +72,7 @@ def _edges_on_lines(outlines: DataFrame, setback: str) -> DataFrame:
 
 def _blocked_stretches(rows: DataFrame, setback: str) -> DataFrame:
     """Where each line comes within the setback of each edge, and whether it enters or leaves the shape there."""
+    # Each end of a stretch lies on a circle around one point of the edge, at share t0 or t1 of its length.
     lean = f"{setback} * try_divide((u1 - u0) * sign(v1 - v0), sqrt((u1 - u0) * (u1 - u0) + (v1 - v0) * (v1 - v0)))"
 
     def closest_share(sign: str) -> str:

@@ -36,7 +36,7 @@ def _merge(links: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
     return pa.record_batch({"node": ends[first_seen], "root": ends[first_seen][root]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _merge_partition(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
@@ -53,7 +53,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         both_ways = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        merged = both_ways.hint("rebalance", "node").mapInArrow(partial(_contract, seed=seed), "node long, root long")
+        # Sorting makes a task that is run again, after its executor was lost, merge the very same batches.
+        by_node = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
+        merged = by_node.mapInArrow(partial(_merge_partition, seed=seed), "node long, root long")
         # A node has at most one root for each batch of links that it occurs in.
         roots = merged.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
         roots, n_divided = materialize_counting(roots, "size(roots) > 1")

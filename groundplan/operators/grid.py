@@ -28,8 +28,10 @@ BOXES_PER_SHARD = 512
 
 # Level 0 holds the boxes from 1/128 to 8 cells wide. Every other level is 8 times finer or coarser than the last,
 # and the coarsest is a single endless cell.
-_SMALLEST_ORDINARY, _LEVEL_STEP = 1 / 128, 8
-_FINEST, _COARSEST = -6, 6
+_SMALLEST_ORDINARY = 1 / 128
+_LEVEL_STEP = 8
+_FINEST = -6
+_COARSEST = 6
 # The census is hashed into this many slots per level, which bounds what is collected and broadcast whatever the
 # input. Cells that share a slot only cause needless visits.
 _CENSUS_SLOTS = 1 << 16

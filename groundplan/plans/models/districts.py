@@ -15,7 +15,8 @@ from groundplan.sources.tables import read_table
 # Each of the leading types is a dimension of its own. Any beyond them are hashed into as many dimensions again,
 # which bounds a profile's size while it is clustered; distances are still reported over all types.
 _OWN_DIMENSIONS = 512
-_MAX_ITERATIONS, _MAX_STARTS = 300, 20
+_MAX_ITERATIONS = 300
+_MAX_STARTS = 20
 _CENTRE_TOTALS = {"n_uses": "count(*)", "squared_length": "sum(centre * centre)"}
 
 

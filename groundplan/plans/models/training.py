@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 SEED = 7
 HOLD_OUT_EVERY = 5
-_MIN_PARTITIONS, _ROWS_PER_PARTITION = 4, 500_000
+_MIN_PARTITIONS = 4
+_ROWS_PER_PARTITION = 500_000
 
 # Predictors that every feature has, from its outline and its address.
 SHAPE_PREDICTORS = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +97,13 @@ def prepare_snapshot(
         for name, stem in (("building", BUILDING_LAYER), ("parcel", PARCEL_LAYER))
     )
     skipped = layers.where(f"n_fit < {len(LAYERS)}").groupBy("folder").agg(*reasons)
-    skipped = report_failures(skipped, f"{prepared_dir}/_skipped/{day}", "datasets were skipped", strict)
-
     records = read_records(files, layers.where(f"n_fit = {len(LAYERS)}"), LAYERS, ["system"])
-    records = materialize(records.withColumnRenamed("record_no", "feature_id"))
+    skipped, records = run_together(
+        spark,
+        partial(report_failures, skipped, f"{prepared_dir}/_skipped/{day}", "datasets were skipped", strict),
+        partial(materialize, records.withColumnRenamed("record_no", "feature_id")),
+    )
+
     buildings, parcels = (records.where(F.col("stem") == stem) for stem in (BUILDING_LAYER, PARCEL_LAYER))
     rows = match_layers(buildings, parcels, ["folder"], join_in).withColumn("day", F.lit(day))
     store = PreparedStore(spark, prepared_dir)

@@ -16,7 +16,8 @@ from groundplan.session import materialize
 from groundplan.sources.tables import read_features, read_table
 
 # Areas that differ by less than this many square metres, or shares by less than this, differ by arithmetic alone.
-_AREA_NOISE, _SHARE_NOISE = 1e-5, 1e-12
+_AREA_NOISE = 1e-5
+_SHARE_NOISE = 1e-12
 
 
 def _with_problem(buildings: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -6,9 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import types as T
 
-_TEXT, _BYTES, _DATE = T.StringType(), T.BinaryType(), T.DateType()
-_INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
-_INSTANT, _UTC_TIME = T.TimestampType(), T.TimestampNTZType()
+_TEXT = T.StringType()
+_BYTES = T.BinaryType()
+_DATE = T.DateType()
+_INT = T.IntegerType()
+_LONG = T.LongType()
+_DOUBLE = T.DoubleType()
+_INSTANT = T.TimestampType()
+_UTC_TIME = T.TimestampNTZType()
 
 # The snapshots that jobs work on unless they are given others, and the UTC time at which the current one is loaded.
 CURRENT_DAY = "20240801"

@@ -18,7 +18,8 @@ from groundplan.operators.ordering import greatest_per_key
 # After this many upserts, the next one folds them into a full version.
 MAX_PENDING_UPSERTS = 16
 VERSION_COLUMN = "commit"
-_FULL, _CHANGE = "full", "change"
+_FULL = "full"
+_CHANGE = "change"
 
 
 class CommitLog:

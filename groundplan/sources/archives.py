@@ -30,7 +30,8 @@ DOWNLOAD_KEY = ("url", "day", "fetched_at")
 
 _CHUNK_BYTES = 1 << 20
 # A member this large is unpacked on its own; smaller ones share a task with their neighbours in the archive.
-_LARGE_MEMBER_BYTES, _SMALL_MEMBERS_TOGETHER = 16 << 20, 256
+_LARGE_MEMBER_BYTES = 16 << 20
+_SMALL_MEMBERS_TOGETHER = 256
 _DOWNLOAD = "url string, day string, fetched_at timestamp"
 # What the standard library raises for the various ways in which an archive can be damaged or unsupported.
 _ZIP_ERRORS = (BadZipFile, EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)

@@ -18,9 +18,15 @@ DEFAULT_ENCODING = "iso8859-1"
 
 # The file code, the shape types (null; Polygon, PolygonZ, PolygonM) and the fixed sizes in bytes.
 _FILE_CODE = 9994
-_NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
-_FILE_HEADER, _RECORD_HEADER, _INDEX_ENTRY, _POLYGON_HEADER, _DBF_ENTRY = 100, 8, 8, 44, 32
-_END_OF_FIELDS, _DELETED = 0x0D, ord("*")
+_NULL_SHAPE = 0
+_POLYGON_SHAPES = (5, 15, 25)
+_FILE_HEADER = 100
+_RECORD_HEADER = 8
+_INDEX_ENTRY = 8
+_POLYGON_HEADER = 44
+_DBF_ENTRY = 32
+_END_OF_FIELDS = 0x0D
+_DELETED = ord("*")
 
 
 class Malformed(ValueError):

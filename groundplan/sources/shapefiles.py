@@ -29,7 +29,8 @@ RECORDS_PER_BLOCK = 8192
 UNREADABLE = ("missing_file", "damaged", "count_mismatch")
 IS_READABLE = f"status NOT IN {UNREADABLE}"
 
-_DATA_FILES, _SIDECARS = ("shp", "shx", "dbf"), ("prj", "cpg")
+_DATA_FILES = ("shp", "shx", "dbf")
+_SIDECARS = ("prj", "cpg")
 _READ_AHEAD_BYTES = 1 << 20
 _FILE_SUMMARY = (
     "path string, location string, folder string, stem string, extension string, n_records long, cuts array<long>,"
@@ -108,6 +109,7 @@ def standard_fields() -> str:
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut files that are held in a table into the bytes of their blocks."""
     text, blob = pa.string(), pa.binary()
     schema = pa.schema({"folder": text, "stem": text, "block": pa.int32(), "shp_bytes": blob, "dbf_bytes": blob})
     for batch in batches:

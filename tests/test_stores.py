@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from groundplan import session
+from groundplan import session, storage
 from groundplan.plans.export import records
 from groundplan.schemas import RECORD_COLUMNS
 from groundplan.sinks import versions
@@ -111,6 +111,24 @@ def test_json_objects_have_every_member(spark, tmp_path):
     assert [len(json.loads(line)) for line in lines] == [14] * len(ROWS)
 
 
+def test_a_retried_task_may_publish_its_file_again(tmp_path):
+    with storage.staging_folder(str(tmp_path)) as staging:
+        with storage.create_file(f"{staging}/draft") as file:
+            file.write(b"whole")
+        for _ in range(2):
+            storage.publish_file(f"{staging}/draft", f"file:{tmp_path}/50% done")
+        with pytest.raises(FileNotFoundError):
+            storage.publish_file(f"{staging}/draft", f"{tmp_path}/other")
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"50% done": b"whole"}
+
+
+def test_tuning_is_undone_and_yields_to_the_session(spark):
+    chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with session.tuned(spark, {chosen: "77", open_setting: "77"}):
+        assert spark.conf.get(chosen) != "77" and spark.conf.get(open_setting) == "77"
+    assert spark.conf.get(open_setting, None) is None
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in session.new_work_folder(spark, "anything")
 
