@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundplan import plans, streaming
 from groundplan.plans.export import records
 from groundplan.plans.ingest.unpack import ingest_archives
 from groundplan.plans.load.entities import ENTITIES
@@ -25,6 +28,18 @@ from groundplan.session import build_session
 from groundplan.sinks.database import connect
 from groundplan.sinks.prepared_store import PreparedStore
 
+
+def _jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ``run_`` companion of every job, by the job's name."""
+    jobs = {}
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in vars(import_module(found.name)).items():
+                if name.startswith("run_") and function.__module__ == found.name:
+                    jobs[name.removeprefix("run_")] = function
+    return jobs
+
+
 _EXPORTS = {
     "geoparquet": records.export_district_geoparquet,
     "json": records.export_records_json,
@@ -33,6 +48,8 @@ _EXPORTS = {
 _ARGUMENTS = {
     "urls": {"nargs": "+", "help": "addresses of ZIP archives; file: URLs work too"},
     "statement": {"help": "SQL over the tables buildings and parcels"},
+    "job": {"choices": sorted(_jobs()), "metavar": "job", "help": "one of %(choices)s"},
+    "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--raw": {"required": True, "help": "folder of the raw zone"},
     "--prepared": {"required": True, "help": "folder of the prepared zone"},
     "--warehouse": {"required": True, "help": "folder of the building and parcel tables"},
@@ -121,6 +138,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return entity_sql(spark, args.statement, {entity.table: warehouse.read(entity) for entity in ENTITIES})
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run any job with its default parameters on a folder of Parquet tables."""
+    return _jobs()[args.job](spark, args.data)
+
+
 _COMMANDS = {
     "ingest": (_ingest, "--raw --day --strict urls"),
     "prepare": (_prepare, "--raw --prepared --day --join-in --strict"),
@@ -133,6 +155,7 @@ _COMMANDS = {
     "potential": (_potential, "--prepared --days --json"),
     "breakdown": (_breakdown, "--prepared --days --json"),
     "sql": (_sql, "--warehouse --json statement"),
+    "run": (_run, "--data --json job"),
 }
 
 

@@ -91,7 +91,8 @@ class Pairs:
         """No edge of the second shape has the first on its outer side, or else their exact overlap is all of it."""
         reverse = self.swapped()
         covered = outline_is_covered & ~reverse._is_ever_covered(reverse.crossings.right_change)
-        close = ~covered & (self.overlap_area() > self.first_edges.shapes.areas[self.first] * _NEARLY_ALL)
+        close, rest = ~covered, self.only(~covered)
+        close[close] = rest.overlap_area() > self.first_edges.shapes.areas[rest.first] * _NEARLY_ALL
         if close.any():
             pairs, origin = self.only(close), np.zeros((2, close.sum()), int)
             common = pairs._swept_area(origin, _exactly) + pairs.swapped()._swept_area(origin, _exactly)
@@ -135,7 +136,7 @@ class Pairs:
         area = self._swept_area(origin) + reverse._swept_area(origin)
         meet = [side._is_ever_covered(side.crossings.left_change) for side in (self, reverse)]
         smaller = np.minimum(first.areas[self.first], second.areas[self.second])
-        return np.where(meet[0] | meet[1], np.maximum(np.minimum(area, smaller), 0.0), 0.0)
+        return np.where(meet[0] | meet[1], np.fmax(np.fmin(area, smaller), 0.0), 0.0)
 
     def _vertex_gap(self) -> np.ndarray:
         """The least distance from a vertex of the first shape to an edge of the second."""

@@ -38,7 +38,7 @@ def _links_between_dense_cells(dense: DataFrame, scope: Sequence[str], radius: f
     targets = dense.groupBy(*cell, F.col("cell").alias("target")).agg(
         *(F.expr(f"{extreme}({axis}) AS {axis}{extreme}") for axis in "xy" for extreme in ("min", "max"))
     )
-    later = ", ".join(f"struct(column + {dx} AS column, row + {dy} AS row)" for dx, dy in _LATER_CELLS)
+    later = ", ".join(f"struct(try_add(column, {x}) AS column, try_add(row, {y}) AS row)" for x, y in _LATER_CELLS)
     seekers = join_per_key(dense.selectExpr(*scope, "cell", "x", "y", f"inline(array({later}))"), targets, cell)
     seekers = seekers.where(_no_farther("greatest(xmin - x, x - xmax, 0)", "greatest(ymin - y, y - ymax, 0)", radius))
     residents = dense.selectExpr("cell AS home", "x AS home_x", "y AS home_y")

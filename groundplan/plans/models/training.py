@@ -61,7 +61,7 @@ def repeatable(rows: DataFrame, key: str) -> DataFrame:
 
 def examples(rows: DataFrame, predictors: dict[str, str], *kept: str) -> DataFrame:
     """The :func:`repeatable` rows with ``held_out`` and with numeric predictors, which are -1 where unknown."""
-    numbers = (f"coalesce(nanvl(double({value}), NULL), -1D) AS {name}" for name, value in predictors.items())
+    numbers = (f"if(abs(double({sql})) < 1e100D, double({sql}), -1D) AS {name}" for name, sql in predictors.items())
     held_out = f"feature_id % {HOLD_OUT_EVERY} = 0 AS held_out"
     return repeatable(rows.selectExpr("feature_id", held_out, *kept, *numbers), "feature_id")
 

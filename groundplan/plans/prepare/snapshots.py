@@ -59,20 +59,21 @@ class Prepared:
     n_without_district: int
 
 
-def match_layers(buildings: DataFrame, parcels: DataFrame, scope: Sequence[str], join_in: str = "degrees") -> DataFrame:
-    """The prepared rows for two tables of features that each have a ``system``, with both feature ids.
+def _ready_to_join(features: DataFrame, join_in: str) -> DataFrame:
+    """The layer of some features that each have a ``system``, in the coordinates in which they will be joined."""
+    if join_in not in ("degrees", "source"):
+        raise ValueError(f"join_in must be 'degrees' or 'source', got {join_in!r}")
+    return reprojected(features) if join_in == "degrees" else as_layer(features)
 
-    By default a building is tested after conversion, where a wall on a parcel's edge can end up just outside it.
-    With ``join_in="source"`` it is tested as drawn, and then meets only parcels of the same system.
-    """
+
+def _match(buildings: DataFrame, parcels: DataFrame, scope: Sequence[str], join_in: str) -> DataFrame:
+    """The prepared rows for two layers from :func:`_ready_to_join`, with both feature ids."""
     if join_in == "degrees":
-        pairs = join_within(reprojected(buildings), reprojected(parcels), Grid(scope, DEGREE_CELL))
-    elif join_in == "source":
-        pairs = join_within(as_layer(buildings), as_layer(parcels), Grid([*scope, "system"]))
+        pairs = join_within(buildings, parcels, Grid(scope, DEGREE_CELL))
+    else:
+        pairs = join_within(buildings, parcels, Grid([*scope, "system"]))
         pairs = reprojected(pairs.withColumnRenamed("building_geometry", "geometry"))
         pairs = pairs.withColumnRenamed("geometry", "building_geometry")
-    else:
-        raise ValueError(f"join_in must be 'degrees' or 'source', got {join_in!r}")
     return pairs.selectExpr(*_FEATURE_IDS, *scope, *(f"{source} AS {name}" for name, source in _SOURCE_OF.items()))
 
 
@@ -88,6 +89,9 @@ def prepare_snapshot(
 
     A dataset counts if both its layers are fit; the others are reported with the status of each layer. The old
     snapshot stays readable until the new one is complete, and a strict run that finds such a dataset keeps it.
+
+    By default a building is tested after conversion, where a wall on a parcel's edge can end up just outside it.
+    With ``join_in="source"`` it is tested as drawn, and then meets only parcels of the same system.
     """
     files = raw_files(spark, raw, checked_day(day))
     n_fit = F.expr("count_if(status = 'ok') OVER (PARTITION BY folder)")
@@ -101,11 +105,11 @@ def prepare_snapshot(
     skipped, records = run_together(
         spark,
         partial(report_failures, skipped, f"{prepared_dir}/_skipped/{day}", "datasets were skipped", strict),
-        partial(materialize, records.withColumnRenamed("record_no", "feature_id")),
+        partial(materialize, _ready_to_join(records.withColumnRenamed("record_no", "feature_id"), join_in)),
     )
 
     buildings, parcels = (records.where(F.col("stem") == stem) for stem in (BUILDING_LAYER, PARCEL_LAYER))
-    rows = match_layers(buildings, parcels, ["folder"], join_in).withColumn("day", F.lit(day))
+    rows = _match(buildings, parcels, ["folder"], join_in).withColumn("day", F.lit(day))
     store = PreparedStore(spark, prepared_dir)
     n_dropped = store.replace_days(rows, [day])
     return Prepared(store.read([day]), skipped, n_dropped)
@@ -125,12 +129,13 @@ def backfill_prepared_snapshots(
     both = buildings.withColumn("layer", F.lit("building")).unionByName(
         parcels.withColumn("layer", F.lit("parcel")), allowMissingColumns=True
     )
-    rows = match_layers(buildings.withColumn("aktualit", parse_date("aktualit")), parcels, ["day", "dataset"], join_in)
+    dated = buildings.withColumn("aktualit", parse_date("aktualit"))
+    layers = [_ready_to_join(features, join_in) for features in (dated, parcels)]
     store = PreparedStore(spark, prepared_dir, _TRACEABLE_RECORDS)
     quarantined, n_dropped = run_together(
         spark,
         lambda: report_failures(not_reprojected(both), f"{prepared_dir}/_quarantine", "features were quarantined"),
-        lambda: store.replace_days(rows, days),
+        lambda: store.replace_days(_match(*layers, ["day", "dataset"], join_in), days),
     )
     return Prepared(store.read(days), quarantined, n_dropped)
 

@@ -77,7 +77,7 @@ def straddling_building_shares(buildings: DataFrame, parcels: DataFrame, more_th
     strays = materialize(not_within(as_layer(located(buildings)), outlines, _DELIVERY))
     overlaps = join_overlapping(strays, outlines, _DELIVERY, more_than).drop("parcel_feature_id")
     pairs = to_every_pair(overlaps, SAME_DELIVERY, parcel=located(parcels))
-    return pairs.selectExpr(*_PAIR, "overlap_area", "overlap_area / building_area AS share")
+    return pairs.selectExpr(*_PAIR, "overlap_area", "try_divide(overlap_area, building_area) AS share")
 
 
 def unmatched_buildings(buildings: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from groundplan import storage
 from groundplan.functions import wkb
+from groundplan.operators.skew import join_per_key
 from groundplan.schemas import RECORD_COLUMNS
-from groundplan.session import materialize, ship_package, task_count
+from groundplan.session import materialize, materialize_counting, ship_package, task_count
 from groundplan.sinks.prepared_store import checked_day
 
 # A district with more rows than this is too large for one task, and for a mapping tool, so it gets numbered parts.
 MAX_ROWS_PER_FILE = 50_000_000
 _ROWS_PER_GROUP = 100_000
+_MAX_BROADCAST = 100_000
 _FILE_KEY = ["day", "district", "part"]
 
 
@@ -79,9 +81,12 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: st
 
 
 def _with_part(records: DataFrame, max_rows: int) -> DataFrame:
-    oversized = records.groupBy("day", "district").count().where(F.col("count") > max_rows)
-    # One row for every ``max_rows`` records at most: twenty thousand for a trillion records.
-    sized = records.join(F.broadcast(oversized), ["day", "district"], "left")
+    """Number each row's file within its district, which is 0 unless the district is oversized."""
+    key = ["day", "district"]
+    oversized, n_oversized = materialize_counting(records.groupBy(*key).count().where(F.col("count") > max_rows))
+    if n_oversized == 0:
+        return records.selectExpr("day", *RECORD_COLUMNS, "0 AS part")
+    sized = join_per_key(records, F.broadcast(oversized) if n_oversized <= _MAX_BROADCAST else oversized, key, "left")
     part = f"pmod(xxhash64({', '.join(RECORD_COLUMNS)}), ceil(count / {max_rows}))"
     return sized.selectExpr("day", *RECORD_COLUMNS, f"if(count IS NULL, 0, {part}) AS part")
 

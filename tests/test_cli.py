@@ -17,3 +17,8 @@ def test_from_an_archive_to_answers(spark, tmp_path, capsys):
     assert "|Überall|Büro|196.0|" in capsys.readouterr().out.replace(" ", "")
     main(["sql", *warehouse, "--json", str(tmp_path / "answer"), "SELECT identifier FROM buildings"])
     assert sorted(spark.read.json(f"{tmp_path}/answer/commit=*").collect()) == [("B1",), ("B4",)]
+
+
+def test_any_job_runs_by_its_name(spark, data, capsys):
+    main(["run", "--data", data.path, "orphan_buildings"])
+    assert "names_no_parcel" in capsys.readouterr().out

@@ -32,6 +32,7 @@ def town():
             | {"anzahlgs": rng.choice([floors] * 10 + [floors + 1, None, 0, 99])}
         )
     odd_shapes = [None, b"junk", made_up.BOW_TIE, plane.polygon([(1, 1)] * 4)]
+    odd_shapes.append(plane.polygon(plane.box(0, 0, 1e300, 1e300)))
     return rows + [DELIVERY | {"feature_id": -n, "geometry": wkb} for n, wkb in enumerate(odd_shapes, 1)]
 
 

@@ -131,17 +131,17 @@ def test_refresh_gives_the_same_report_when_run_again(spark, data, tmp_path):
     assert spark.table("cadastre.buildings").count() == first.loads[0]["n_rows"] > 0
 
 
-def test_measure_footprints(spark, valid_data):
+def test_measure_footprints(spark, data):
     expected = []
-    for row in valid_data.buildings:
+    for row in data.buildings:
         measures = dict.fromkeys(["area", "perimeter", "centroid_x", "centroid_y", "n_polygons", "n_holes"])
         if shape := row["shape"]:
             moments = (sum((a[n] + b[n]) * plane.turn((0, 0), a, b) for a, b in shape.edges) for n in (0, 1))
-            centroid = (moment / 6 / shape.exact_area for moment in moments)
+            centroid = (moment / 6 / shape.exact_area if shape.exact_area else None for moment in moments)
             counts = len(shape.polygons), len(shape.rings) - len(shape.polygons)
             measures = dict(zip(measures, (shape.area, shape.perimeter, *centroid, *counts)))
         expected.append(row | measures)
-    assert_rows(layers.run_measure_footprints(spark, valid_data.path), expected, tolerance=1e-10)
+    assert_rows(layers.run_measure_footprints(spark, data.path), expected, tolerance=1e-10)
 
 
 def test_reproject_parcels(spark, data):
