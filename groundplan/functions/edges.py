@@ -60,6 +60,7 @@ def boxes_of(lines: np.ndarray) -> np.ndarray:
 
 
 def boxes_meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the boxes share a point."""
     return (a[0] <= b[2]) & (b[0] <= a[2]) & (a[1] <= b[3]) & (b[1] <= a[3])
 
 
@@ -162,6 +163,7 @@ class Crossings:
 
     @cached_property
     def right_change(self) -> np.ndarray:
+        """The same for the line's right side."""
         return (self.sides[0] >= 0).astype(np.int8) - (self.sides[1] >= 0)
 
     @cached_property
@@ -176,6 +178,7 @@ class Crossings:
 
     @cached_property
     def is_collinear(self) -> np.ndarray:
+        """The other edge lies on the line."""
         return ~self.sides.any(axis=0)
 
     @cached_property

@@ -43,9 +43,11 @@ class Pairs:
         return len(self.first)
 
     def only(self, rows: np.ndarray) -> Pairs:
+        """A selection of the pairs."""
         return Pairs(self.first_edges, self.first[rows], self.second_edges, self.second[rows])
 
     def swapped(self) -> Pairs:
+        """The same pairs, seen from the edges of the second."""
         return Pairs(self.second_edges, self.second, self.first_edges, self.first)
 
     @cached_property
@@ -55,6 +57,7 @@ class Pairs:
 
     @cached_property
     def crossings(self) -> Crossings:
+        """Where the lines of :attr:`edges` meet the second shapes."""
         pair, lines = self.edges
         return Crossings.find(lines, self.second_edges, self.second[pair])
 
@@ -73,6 +76,7 @@ class Pairs:
         return self._has(self.cover_at_start(change) > 0) | self._changes_midway(change)
 
     def boundaries_touch(self) -> np.ndarray:
+        """Some two edges share a point."""
         return self._has(self.crossings.line[self.crossings.is_contact])
 
     def within(self) -> np.ndarray:
@@ -108,6 +112,7 @@ class Pairs:
         return meet
 
     def intersect(self) -> np.ndarray:
+        """The boundaries touch, or one shape lies inside the other."""
         meet = self.boundaries_touch()
         meet[~meet] = self.only(~meet).interiors_meet()
         return meet

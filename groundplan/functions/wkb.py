@@ -106,9 +106,11 @@ class Shapes:
         return boxes
 
     def sum_by_ring(self, step_values: np.ndarray) -> np.ndarray:
+        """Add up one value per step to one per ring."""
         return np.bincount(self.steps[0], step_values, len(self.ring_offsets) - 1).astype(float)
 
     def sum_by_shape(self, ring_values: np.ndarray) -> np.ndarray:
+        """Add up one value per ring to one per shape."""
         return np.bincount(self.shape_of_ring, ring_values, len(self)).astype(float)
 
 

@@ -55,6 +55,7 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.folder}/{entity.table}", entity.schema)
 
     def read(self, entity: Entity) -> DataFrame:
+        """A table's rows as of its last finished load."""
         table = self._table(entity)
         if not table.exists() and entity.table in self.initial_rows:
             return self.initial_rows[entity.table].select(*entity.schema.names)

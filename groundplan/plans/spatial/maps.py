@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
-from groundplan.functions.geometry import empty_multipolygon, measures, rectangle
+from groundplan.functions.geometry import BOX, empty_multipolygon, extent, measures, rectangle
 from groundplan.functions.relations import intersects
 from groundplan.functions.simplify import simplified
 from groundplan.functions.text import has_text
 from groundplan.operators.grid import Grid
-from groundplan.operators.layers import SAME_DELIVERY, as_layer, distinct_shapes, located, with_centre
+from groundplan.operators.layers import SAME_DELIVERY, distinct_shapes, located, with_centre
 from groundplan.operators.overlay import dissolve
 from groundplan.plans.reports.land_use import leading_type
 from groundplan.session import materialize
+from groundplan.sinks.versions import save_table
 from groundplan.sources.tables import read_table
 
 # The default map view, as west, south, east and north.
 HOME_WINDOW = (7.58, 47.46, 7.618, 47.485)
 _WEB_MERCATOR_LIMIT = 85.05
+_STRIP_DEGREES = 0.05
 
 
 def dissolve_districts(parcels: DataFrame) -> DataFrame:
@@ -41,24 +43,36 @@ def simplify_parcel_outlines(parcels: DataFrame, tolerance: float = 0.5) -> Data
     return thinned.where("geometry IS NOT NULL")
 
 
+def _with_box(buildings: DataFrame) -> DataFrame:
+    """The buildings that have a footprint, with its box. A table that already holds the box is not decoded again."""
+    if set(BOX) <= set(buildings.columns):
+        return buildings
+    return buildings.select("*", fields_of(extent("geometry").dropFields("area"))).where("xmin IS NOT NULL")
+
+
+def save_by_place(buildings: DataFrame, folder: str) -> DataFrame:
+    """Write stored buildings with their boxes, neighbours together, so that a window reads only the files it shows."""
+    placed = _with_box(buildings)
+    return save_table(placed.orderBy(F.floor(F.col("ymin") / _STRIP_DEGREES), "xmin", "identifier"), folder)
+
+
 def buildings_in_window(buildings: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
     """The stored buildings whose footprint shares a point with a window, and whether it shows all of them."""
     if not (west < east and south < north):
         raise ValueError("A window needs west < east and south < north.")
-    boxed = as_layer(buildings.selectExpr("identifier", "type", "area AS stored_area", "geometry"))
-    xmin, ymin, xmax, ymax = map(F.col, ("xmin", "ymin", "xmax", "ymax"))
-    near = boxed.where((xmin <= east) & (xmax >= west) & (ymin <= north) & (ymax >= south))
+    xmin, ymin, xmax, ymax = map(F.col, BOX)
+    near = _with_box(buildings).where((xmin <= east) & (xmax >= west) & (ymin <= north) & (ymax >= south))
     fully_inside = (xmin >= west) & (xmax <= east) & (ymin >= south) & (ymax <= north)
     # Only the few footprints that the window's edge may cut are sent for the exact test.
     doubtful = F.when(~fully_inside, F.col("geometry"))
     return near.where(fully_inside | intersects(doubtful, rectangle(west, south, east, north))).select(
-        "identifier", "type", F.col("stored_area").alias("area"), "geometry", fully_inside.alias("fully_inside")
+        "identifier", "type", "area", "geometry", fully_inside.alias("fully_inside")
     )
 
 
 def built_area_tiles(buildings: DataFrame, min_zoom: int = 8, max_zoom: int = 16) -> DataFrame:
     """Buildings, built area and the main land use of each Web Mercator tile. Coarser zooms sum up the finest."""
-    places = with_centre(as_layer(buildings.selectExpr("type", "coalesce(area, 0D) AS built_area", "geometry")))
+    places = with_centre(_with_box(buildings)).selectExpr("x", "y", "type", "coalesce(area, 0D) AS built_area")
     tiles = 2**max_zoom
     finest = (
         places.where(f"abs(y) <= {_WEB_MERCATOR_LIMIT}D")

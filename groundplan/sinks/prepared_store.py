@@ -40,9 +40,14 @@ class PreparedStore:
         return CommitLog(f"{self.folder}/day={checked_day(day)}")
 
     def days(self) -> list[str]:
+        """The days that have a folder, in order."""
         names = (name for name, _ in storage.list_folder(self.folder))
         return sorted(name.removeprefix("day=") for name in names if name.startswith("day="))
 
+    def superseded(self) -> list[str]:
+        """The folders of snapshots that have been replaced, for a retention rule to expire."""
+        return [folder for day in self.days() for folder in self._log(day).superseded()]
+
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows of some days, or of all.
 

@@ -33,14 +33,28 @@ class CommitLog:
         markers = (name for name, _ in storage.list_folder(f"{self.folder}/_commits") if name.endswith(".json"))
         return sorted(name.removesuffix(".json") for name in markers)
 
+    def live_versions(self) -> tuple[list[str], list[str]]:
+        """The last full version, if there is one, and the changes after it."""
+        versions = self.versions()
+        after = max((place + 1 for place, version in enumerate(versions) if _FULL in version), default=0)
+        return versions[:after][-1:], versions[after:]
+
+    def superseded(self) -> list[str]:
+        """The folders of versions that new readers no longer need, for a retention rule to expire."""
+        full, _ = self.live_versions()
+        return [self.location(version) for version in self.versions() if full and version < full[0]]
+
     def location(self, version: str) -> str:
+        """The folder of a version's files."""
         return f"{self.folder}/{VERSION_COLUMN}={version}"
 
     def note(self, version: str) -> dict:
+        """What the writer recorded with a version."""
         with storage.open_file(f"{self.folder}/_commits/{version}.json") as file:
             return json.loads(file.read())
 
     def commit(self, version: str, note: dict | None = None) -> None:
+        """Make a written version count."""
         marker = f"{self.folder}/_commits/{version}"
         with storage.create_file(f"{marker}.draft") as file:
             file.write(json.dumps(note or {}).encode())
@@ -69,12 +83,6 @@ class VersionedTable:
         self.spark, self.schema, self.keys = spark, schema, list(keys)
         self.log = CommitLog(storage.qualify(spark, folder))
 
-    def _live_versions(self) -> tuple[list[str], list[str]]:
-        """The last full version, if there is one, and the changes after it."""
-        versions = self.log.versions()
-        after = max((place + 1 for place, version in enumerate(versions) if _FULL in version), default=0)
-        return versions[:after][-1:], versions[after:]
-
     def _scan(self, versions: list[str]) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self.schema)
@@ -82,15 +90,17 @@ class VersionedTable:
         return reader.parquet(*map(self.log.location, versions))
 
     def exists(self) -> bool:
+        """Whether any version has been committed."""
         return bool(self.log.versions())
 
     def last_note(self) -> dict:
+        """What the writer recorded with the latest version, if there is one."""
         versions = self.log.versions()
         return self.log.note(versions[-1]) if versions else {}
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect the result."""
-        full, changes = self._live_versions()
+        full, changes = self.log.live_versions()
         if not self.keys or len(full + changes) < 2:
             return self._scan(full + changes).select(*self.schema.names)
         changed = self._scan(changes)
@@ -110,7 +120,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as written. Most calls write nothing else."""
         written = self._commit(self.stage(rows, _CHANGE), note)
-        if len(self._live_versions()[1]) > MAX_PENDING_UPSERTS:
+        if len(self.log.live_versions()[1]) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), note)
         return written
 

@@ -70,6 +70,7 @@ def describe_shp(file: BinaryIO, size: int, records_per_block: int) -> dict:
 
 
 def describe_shx(file: BinaryIO, size: int) -> dict:
+    """Count the entries of an index file."""
     count, rest = divmod(_declared_size(file, size) - _FILE_HEADER, _INDEX_ENTRY)
     _require(rest == 0)
     return {"n_records": count}

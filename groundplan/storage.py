@@ -46,6 +46,7 @@ def list_folder(folder: str, recursive: bool = False) -> list[tuple[str, arrow_f
 
 
 def exists(location: str) -> bool:
+    """Whether there is a file or a folder."""
     file_system, path = locate(location)
     return file_system.get_file_info(path).type != arrow_fs.FileType.NotFound
 
@@ -75,6 +76,7 @@ def publish_file(staged: str, target: str) -> None:
 
 
 def unique_name() -> str:
+    """A name that no other run or task attempt uses."""
     return uuid.uuid4().hex
 
 

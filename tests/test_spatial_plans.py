@@ -9,8 +9,9 @@ import pytest
 
 from groundplan.plans.history import parcels as parcel_history
 from groundplan.plans.spatial import maps, matches, neighbours, open_land
+from groundplan.sources.tables import read_table
 from tests.support import plane
-from tests.support.tables import assert_rows, features, grouped, located, nearby, nearby_pairs, rows_of
+from tests.support.tables import assert_rows, features, final_plan, grouped, located, nearby, nearby_pairs, rows_of
 
 DELIVERY = ("day", "dataset", "srid")
 
@@ -347,7 +348,7 @@ def test_simplify_parcel_outlines(spark, data):
             assert len(thin) == 4 or all(strays(ring, *span) for span in zip(kept, kept[2:]))
 
 
-def test_buildings_in_window(spark, data):
+def test_buildings_in_window(spark, data, tmp_path, settings):
     window = plane.Shape([[plane.box(*maps.HOME_WINDOW)]])
     shapes = ((row, plane.shape_of(row["geometry"])) for row in data.rows["stored_buildings"])
     in_view = ((row, shape) for row, shape in shapes if shape and plane.intersects(shape, window))
@@ -355,6 +356,12 @@ def test_buildings_in_window(spark, data):
     assert {row["fully_inside"] for row in expected} == {True, False}
     assert_rows(maps.run_buildings_in_window(spark, data.path), expected)
 
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    by_place = maps.save_by_place(read_table(spark, data.path, "stored_buildings"), str(tmp_path))
+    in_window = maps.buildings_in_window(by_place, *maps.HOME_WINDOW)
+    assert "LessThanOrEqual(xmin,7.618)" in final_plan(in_window)
+    assert_rows(in_window, expected)
+
 
 def test_built_area_tiles(spark, data):
     placed = []

@@ -35,6 +35,7 @@ def test_a_day_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     store.replace_days(frame(spark, "prepared_records", redelivery), DAYS[-2:])
     assert_rows(store.read(), [row for row in ROWS if row["day"] == DAYS[0]] + redelivery)
     assert_rows(store.read(DAYS[-1:]), redelivery)
+    assert [folder.split("/")[-2] for folder in store.superseded()] == [f"day={day}" for day in DAYS[-2:]]
     assert_rows(before, ROWS)
 
 
@@ -67,6 +68,7 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path,
         expected |= change
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert sum("full" in version for version in table.log.versions()) == 1
+    assert len(table.log.superseded()) == 3
 
 
 def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
