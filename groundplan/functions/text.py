@@ -55,6 +55,21 @@ def confined_path(path: Column | str) -> Column:
     return F.array_join(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".", "..")), "/")
 
 
+def snapshot_folder() -> Column:
+    """``day=<day>/`` for the row's ``day``. Anything but eight digits is an error, since it becomes part of a path."""
+    day = r"if(day RLIKE r'\A[0-9]{8}\z', day, raise_error('A day is written as yyyyMMdd, got ' || day))"
+    return F.expr(f"'day=' || {day} || '/'")
+
+
+def safe_name(text: Column | str) -> Column:
+    """A readable name for the text that is short, ASCII and so valid on every file system.
+
+    Its digest keeps values apart that differ only in case, punctuation or Unicode form.
+    """
+    readable = F.btrim(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit("-")).substr(1, 64)
+    return F.concat_ws("-", F.nullif(readable, F.lit("")), F.sha2(text, 256).substr(1, 16))
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A SHA-256 digest that stands in for the columns as a narrow key. Nulls equal each other."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

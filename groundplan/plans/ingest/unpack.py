@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from groundplan import storage
 from groundplan.functions.arrow import map_files
-from groundplan.functions.text import confined_path, stem_of
+from groundplan.functions.text import confined_path, snapshot_folder, stem_of
 from groundplan.operators.ordering import greatest_per_key
 from groundplan.plans.failures import report_failures
 from groundplan.schemas import LAYERS
@@ -42,10 +42,9 @@ def raw_ledger(spark: SparkSession, raw_dir: str) -> VersionedTable:
 
 
 def _wanted_members(landed: DataFrame, stems: Sequence[str]) -> DataFrame:
-    day = r"if(day RLIKE r'\A[0-9]{8}\z', day, raise_error('A day is written as yyyyMMdd, got ' || day))"
-    snapshot = F.expr(f"'day=' || {day} || '/'")
     members = landed.where("status = 'ok'").selectExpr(*DOWNLOAD_KEY, "location", "inline(members)")
-    return members.where(stem_of("member").isin(*stems)).withColumn("path", F.concat(snapshot, confined_path("member")))
+    path = F.concat(snapshot_folder(), confined_path("member"))
+    return members.where(stem_of("member").isin(*stems)).withColumn("path", path)
 
 
 def _publish(winners: DataFrame, raw_dir: str) -> DataFrame:

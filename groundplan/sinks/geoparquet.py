@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -18,23 +16,15 @@ from pyspark.sql import functions as F
 
 from groundplan import storage
 from groundplan.functions import wkb
+from groundplan.functions.text import safe_name, snapshot_folder
 from groundplan.operators.skew import join_per_key
 from groundplan.schemas import RECORD_COLUMNS
 from groundplan.session import materialize, materialize_counting, ship_package, task_count
-from groundplan.sinks.prepared_store import checked_day
 
 # A district with more rows than this is too large for one task, and for a mapping tool, so it gets numbered parts.
 MAX_ROWS_PER_FILE = 50_000_000
 _ROWS_PER_GROUP = 100_000
 _MAX_BROADCAST = 100_000
-_FILE_KEY = ["day", "district", "part"]
-
-
-def _file_path(day: str, district: str, part: int) -> str:
-    """A readable name that is safe on every file system. The digest keeps similar spellings apart."""
-    readable = re.sub(r"[^A-Za-z0-9]+", "-", district).strip("-")[:64] or "district"
-    name = f"{readable}-{hashlib.sha256(district.encode()).hexdigest()[:16]}" + (f"-{part}" if part else "")
-    return f"day={checked_day(day)}/{name}.parquet"
 
 
 def _geo_footer(kinds: set[str], box: list[float]) -> str:
@@ -64,10 +54,8 @@ def _write_file(batches: Iterator[pa.RecordBatch], location: str) -> None:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut sorted batches wherever the file changes, and yield (path, rows)."""
     for batch in batches:
-        keys = pc.binary_join_element_wise(*(batch[name].cast(pa.string()) for name in _FILE_KEY), "/")
-        for start, stop in pairwise([0, *pc.run_end_encode(keys).run_ends.to_pylist()]):
-            path = _file_path(*(batch[name][start].as_py() for name in _FILE_KEY))
-            yield path, batch[start:stop].select(RECORD_COLUMNS)
+        for start, stop in pairwise([0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]):
+            yield batch["path"][start].as_py(), batch[start:stop].select(RECORD_COLUMNS)
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: str) -> Iterator[pa.RecordBatch]:
@@ -100,6 +88,9 @@ def write_district_files(records: DataFrame, folder: str, max_rows: int = MAX_RO
     spark = records.sparkSession
     ship_package(spark)
     folder = storage.qualify(spark, folder)
-    by_file = _with_part(records, max_rows).repartition(task_count(spark), *_FILE_KEY).sortWithinPartitions(*_FILE_KEY)
+    suffix = F.expr("if(part = 0, '', '-' || part) || '.parquet'")
+    path = F.concat(snapshot_folder(), safe_name("district"), suffix).alias("path")
+    by_file = _with_part(records, max_rows).select(path, *RECORD_COLUMNS)
+    by_file = by_file.repartition(task_count(spark), "path").sortWithinPartitions("path")
     with storage.staging_folder(folder) as staging:
         return materialize(by_file.mapInArrow(partial(_write_partition, folder=folder, staging=staging), "path string"))

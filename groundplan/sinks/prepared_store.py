@@ -1,4 +1,7 @@
-"""The prepared zone: Parquet snapshots under ``day=<day>/commit=<version>/district=<district>``."""
+"""The prepared zone: Parquet snapshots under ``day=<day>/commit=<version>/district_key=<district>``.
+
+District names can be anything, so a folder carries a safe form of the name and its files hold the exact one.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from groundplan import storage
-from groundplan.functions.text import has_text
+from groundplan.functions.text import has_text, safe_name
 from groundplan.schemas import PREPARED_RECORDS
 from groundplan.session import task_count, tuned
 from groundplan.sinks.versions import VERSION_COLUMN, CommitLog, empty_table, next_version
 
 logger = logging.getLogger(__name__)
 
+_DISTRICT_KEY = "district_key"
 _ROWS_PER_FILE = 5_000_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -48,8 +52,8 @@ class PreparedStore:
         """The folders of snapshots that have been replaced, for a retention rule to expire."""
         return [folder for day in self.days() for folder in self._log(day).superseded()]
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some days, or of all.
+    def read(self, days: Sequence[str] | None = None, district: str | None = None) -> DataFrame:
+        """The rows of some days, or of all. Given a ``district``, only its folders are opened.
 
         A day that this class did not write is read from the Parquet files directly in its folder, such as one file
         per district from another tool.
@@ -60,17 +64,21 @@ class PreparedStore:
                 versions += filter(storage.exists, [log.location(finished[-1])])
             elif any(name.endswith(".parquet") for name, _ in storage.list_folder(log.folder)):
                 loose_files.append(f"{log.folder}/*.parquet")
-        rows = self.read_files(versions)
-        return rows.unionByName(self.read_files(loose_files)) if loose_files else rows
+        rows = self.read_files(versions, district)
+        return rows.unionByName(self.read_files(loose_files, district)) if loose_files else rows
 
-    def read_files(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of some of the store's files or folders, with day and district taken from their paths."""
+    def read_files(self, paths: Sequence[str], district: str | None = None) -> DataFrame:
+        """The rows of some of the store's files or folders, with the day taken from their paths."""
         if not paths:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        schema = StructType([*self.schema, StructField(_DISTRICT_KEY, StringType())])
         # Left alone, Spark starts a task for every district just to list its folder.
         with tuned(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
-            return reader.parquet(*paths).select(*self.schema.names)
+            rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        if district is not None:
+            in_its_folder = F.isnull(_DISTRICT_KEY) | (F.col(_DISTRICT_KEY) == safe_name(F.lit(district)))
+            rows = rows.where(in_its_folder).where(F.col("district") == district)
+        return rows.select(*self.schema.names)
 
     def replace_days(self, rows: DataFrame, days: Sequence[str]) -> int:
         """Make the ``rows`` of each of ``days`` its whole content, even if there are none. Other days are untouched.
@@ -85,7 +93,8 @@ class PreparedStore:
         # Rebalancing gathers a small district into one file and spreads a large one over many tasks.
         staged = staged.hint("rebalance", "day", "district")
         staged = staged.observe(dropped, F.count_if(~has_text("district")).alias("n")).where(has_text("district"))
-        writer = staged.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("day", VERSION_COLUMN, "district")
+        writer = staged.withColumn(_DISTRICT_KEY, safe_name("district")).write
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("day", VERSION_COLUMN, _DISTRICT_KEY)
         # A few rows can still make many files, so even a small snapshot is spread over all cores.
         with tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.parquet(self.folder, mode="append")

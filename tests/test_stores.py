@@ -26,7 +26,8 @@ def test_a_day_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     before = store.read()
     assert_rows(before, ROWS)
 
-    redelivery = [ROWS[0] | {"day": DAYS[-1], "district": "007"}]
+    names = ("007", "__HIVE_DEFAULT_PARTITION__", "ß" * 300, "x" * 300)
+    redelivery = [ROWS[0] | {"day": DAYS[-1], "district": name} for name in names]
     broken = frame(spark, "prepared_records", redelivery).withColumn("type", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
         store.replace_days(broken, DAYS[-1:])
@@ -48,11 +49,14 @@ def test_rows_without_a_district_are_counted_even_if_no_other_is_left(spark, tmp
 def test_the_store_prunes_districts_and_reads_files_of_other_tools(spark, tmp_path):
     store, by_day = PreparedStore(spark, str(tmp_path)), grouped(ROWS, "day")
     store.replace_days(frame(spark, "prepared_records", ROWS), DAYS[:1])
-    assert "PartitionFilters: [isnotnull(district" in final_plan(store.read().where("district = '007'"))
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
+    assert "PartitionFilters: [(isnull(district_key" in final_plan(store.read(district="007"))
     (tmp_path / f"day={DAYS[1]}").mkdir()
     foreign = arrow_table("prepared_records", by_day[DAYS[1:2]]).drop_columns("day")
     pq.write_table(foreign, tmp_path / f"day={DAYS[1]}/all.parquet")
-    assert_rows(store.read(), by_day[DAYS[:1]] + by_day[DAYS[1:2]])
+    both = by_day[DAYS[:1]] + by_day[DAYS[1:2]]
+    assert_rows(store.read(), both)
+    assert_rows(store.read(district="Müller"), [row for row in both if row["district"] == "Müller"])
     with pytest.raises(ValueError, match="yyyyMMdd"):
         store.read(["../elsewhere"])
 
