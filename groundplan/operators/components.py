@@ -21,9 +21,12 @@ from groundplan.session import materialize_counting, ship_package
 _LINKS_IN_MEMORY = 2_000_000
 
 
-def _merge(links: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
-    """Give each node the root of its group. Roots come first in a shuffled order that all tasks agree on."""
-    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(links).columns])
+def local_roots(a: np.ndarray, b: np.ndarray, seed: int = 0) -> pa.RecordBatch:
+    """Give each ``node`` of some links held in memory the ``root`` of its group.
+
+    Roots come first in a shuffled order that all tasks with the same seed agree on.
+    """
+    ends = np.concatenate([a, b])
     mask, factor = np.random.default_rng(seed).integers(0, 2**63, 2)
     _, first_seen, numbered = np.unique((ends ^ mask) * (factor | 1), return_index=True, return_inverse=True)
     root, pending = np.arange(len(first_seen)), numbered.reshape(2, -1)
@@ -36,6 +39,10 @@ def _merge(links: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
     return pa.record_batch({"node": ends[first_seen], "root": ends[first_seen][root]})
 
 
+def _merge(links: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
+    return local_roots(*(column.to_numpy() for column in pa.Table.from_batches(links).columns), seed)
+
+
 def _merge_partition(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -22,6 +22,9 @@ from groundplan import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups, measured from the first row on, keep readers' memory bounded even where one row holds megabytes.
+_STASH_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -91,6 +94,15 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return kept, measured["n"]
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for bulky rows: they are kept as compressed Parquet, and their shuffle files freed."""
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "stash")
+    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.options(**_STASH_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use for rows that are small but stand for much work, such as file ranges."""
     cores = spark.sparkContext.defaultParallelism
