@@ -9,7 +9,7 @@ import numpy as np
 
 _BRANCHES = 16
 _LLOYD_STEPS = 12
-_GRAPH_DEGREE = 16
+_GRAPH_DEGREE = 24
 _ENTRY_POINTS = 16
 _POINTS_AT_ONCE = 512
 
@@ -47,8 +47,30 @@ def _balanced_centroids(points: np.ndarray, count: int, random: np.random.Genera
         yield from _balanced_centroids(points[clusters == cluster], own_count, random)
 
 
+def _link(centroids: np.ndarray) -> np.ndarray:
+    """Half of a centroid's links go to its nearest ones, and half to those that it is near to by their own standard.
+
+    The latter lead out to remote centroids. One link goes to the next in order, which keeps the graph connected.
+    """
+    blocks = np.array_split(np.arange(len(centroids)), -(-len(centroids) // _POINTS_AT_ONCE))
+
+    def distances_from(own: np.ndarray) -> np.ndarray:
+        distances = squared_distances(centroids[own], centroids)
+        distances[np.arange(len(own)), own] = np.inf
+        return distances
+
+    remoteness, links = np.concatenate([distances_from(own).min(axis=1) for own in blocks]), []
+    for own in blocks:
+        distances = distances_from(own)
+        priorities = distances / remoteness.clip(1e-12, 1e12)
+        np.put_along_axis(priorities, np.argsort(distances, axis=1)[:, : _GRAPH_DEGREE // 2], -1, axis=1)
+        priorities[np.arange(len(own)), (own + 1) % len(centroids)] = -1
+        links.append(np.argsort(priorities, axis=1)[:, :_GRAPH_DEGREE].astype(np.int32))
+    return np.concatenate(links)
+
+
 class CentroidGraph(NamedTuple):
-    """Centroids, each linked to its nearest ones, and to the next in their order, which keeps the graph connected."""
+    """Centroids, and for each the numbers of those that it is linked to."""
 
     centroids: np.ndarray
     links: np.ndarray
@@ -57,13 +79,7 @@ class CentroidGraph(NamedTuple):
     def fit(cls, points: np.ndarray, count: int, seed: int = 0) -> CentroidGraph:
         """Cluster some points into ``count`` parts, or into single points if they are fewer."""
         centroids = np.stack(list(_balanced_centroids(points, min(count, len(points)), np.random.default_rng(seed))))
-        links = []
-        for own in np.array_split(np.arange(len(centroids)), -(-len(centroids) // _POINTS_AT_ONCE)):
-            distances = squared_distances(centroids[own], centroids)
-            distances[np.arange(len(own)), own] = np.inf
-            distances[np.arange(len(own)), (own + 1) % len(centroids)] = -1
-            links.append(np.argsort(distances, axis=1, kind="stable")[:, :_GRAPH_DEGREE].astype(np.int32))
-        return cls(centroids, np.concatenate(links))
+        return cls(centroids, _link(centroids))
 
     def _walk(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         entries = np.linspace(0, len(self.centroids) - 1, width).round().astype(np.int32)
@@ -89,14 +105,23 @@ class CentroidGraph(NamedTuple):
         found, distances = map(np.concatenate, zip(*walks))
         return found[:, :count], distances[:, :count]
 
-    def within_ratio(self, points: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """As (point, centroid), those of the nearest whose squared distance is at most ``ratio`` times the least."""
-        found, distances = self.nearest(points, count)
-        is_close = distances / ratio <= distances[:, :1]
-        return np.nonzero(is_close)[0], found[is_close]
+    def within_ratio(self, points: np.ndarray, count: int, ratio: float, fill: np.ndarray) -> np.ndarray:
+        """As (point, centroid), those of the nearest whose squared distance is at most ``ratio`` times the least.
+
+        A point gets further centroids, if there are any, until their values of ``fill`` add up to 1.
+        """
+        pending, chosen = np.arange(len(points)), []
+        while len(pending):
+            found, distances = self.nearest(points[pending], count)
+            filled = np.cumsum(fill[found], axis=1)
+            is_done = (filled[:, -1] >= 1) | (count >= len(self.centroids))
+            is_chosen = ((distances / ratio <= distances[:, :1]) | (filled - fill[found] < 1)) & is_done[:, None]
+            chosen.append([pending[np.nonzero(is_chosen)[0]], found[is_chosen]])
+            pending, count = pending[~is_done], 2 * count
+        return np.concatenate(chosen, axis=1).astype(np.int32)
 
     def homes(self, points: np.ndarray, count: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`within_ratio`, without any centroid that is much nearer to an earlier one than to the point.
+        """The nearest centroids within the ratio, but for any that is much nearer to an earlier one than to the point.
 
         Two such lists are nearly always searched together, so a copy in both would be wasted.
         """

@@ -118,9 +118,9 @@ def _post(batch: pa.RecordBatch, space: Space, graph: CentroidGraph, replicas: R
     return batch.take(rows).append_column("cell", pa.array(cells))
 
 
-def _probe(batches: Batches, space: Space, graph: CentroidGraph, reach: Reach) -> Batches:
+def _probe(batches: Batches, space: Space, graph: CentroidGraph, reach: Reach, fill: np.ndarray) -> Batches:
     for some in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
-        rows, cells = graph.within_ratio(space.query_points(some["embedding"]), *reach)
+        rows, cells = graph.within_ratio(space.query_points(some["embedding"]), *reach, fill)
         for at in range(0, len(rows), _TILE_SIDE):
             yield some.take(rows[at : at + _TILE_SIDE]).append_column("cell", pa.array(cells[at : at + _TILE_SIDE]))
 
@@ -144,6 +144,7 @@ class VectorIndex:
     space: Space
     graph: CentroidGraph
     postings: DataFrame
+    replicas: Reach
 
     @classmethod
     def build(
@@ -174,7 +175,7 @@ class VectorIndex:
         post = partial(_post, space=space, graph=graph, replicas=replicas)
         spread = distinct.repartition(max(task_count(spark), distinct.rdd.getNumPartitions()))
         postings = stash(map_batches(spread, post, "id long, embedding array<double>, cell int"))
-        return cls(distinct, members, space, graph, postings)
+        return cls(distinct, members, space, graph, postings, replicas)
 
     def tune(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256) -> Reach:
         """The reach that finds ``recall`` of the true neighbours, by brute force for at most ``max_queries``."""
@@ -202,9 +203,13 @@ class VectorIndex:
         """For each usable query, ``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` best rows found.
 
         The row with the query's own id is no candidate. Ties go to the smaller id, and copies of a vector are all
-        candidates. No queries, or an empty index, give no rows. Without a ``reach``, :meth:`tune` finds one.
+        candidates. No queries, or an empty index, give no rows. Without a ``reach``, :meth:`tune` finds one. A query
+        whose lists hold too few vectors scans further ones.
         """
-        probe = partial(_probe, space=self.space, graph=self.graph, reach=reach or self.tune(queries, k))
+        fill = np.zeros(len(self.graph.centroids))
+        for cell, size in self.postings.groupBy("cell").count().collect():
+            fill[cell] = size / ((k + 1) * self.replicas.lists)
+        probe = partial(_probe, space=self.space, graph=self.graph, reach=reach or self.tune(queries, k), fill=fill)
         asked = usable_vectors(queries).toDF("id", "embedding")
         probes = stash(map_partitions(asked, probe, self.postings.schema.toDDL()))
         both = probes.withColumn("is_probe", F.lit(True)).union(self.postings.withColumn("is_probe", F.lit(False)))
