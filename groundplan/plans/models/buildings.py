@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundplan.operators.skew import join_per_key
 from groundplan.plans.models.training import (
     SEED,
     SHAPE_PREDICTORS,
     Learned,
     categorical,
-    commonest,
     examples,
     fit_and_apply,
-    place_among,
+    repeatable,
     with_measures,
 )
 from groundplan.schemas import CURRENT_DAY
@@ -24,15 +25,14 @@ from groundplan.session import materialize_measuring
 from groundplan.sources.tables import read_table
 
 _CREDIBLE_FLOORS = "if(anzahlgs BETWEEN 1 AND 50, anzahlgs, NULL)"
-# A model tells this many of the commonest uses apart. Buildings with a rarer use still get their prediction.
-_MODELLED_USES = 63
 
 
 def impute_floors(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
     """Predict every building's floors from its use and footprint.
 
-    A tree sorts the buildings into like groups, and each gets its group's median, which is what keeps the absolute
-    error small. The baseline always predicts the overall median.
+    Each use that was seen more than once is represented by its median floors. A tree sorts the buildings into like
+    groups, and each gets its group's median, which is what keeps the absolute error small. The baseline always
+    predicts the overall median.
     """
     rows = with_measures(buildings.where(F.col("day") == day))
     rows = examples(rows, SHAPE_PREDICTORS, f"{_CREDIBLE_FLOORS} AS known_floors", "lower(trim(funktion)) AS use")
@@ -41,12 +41,12 @@ def impute_floors(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
     if overall is None:
         predicted, overall = rows.withColumn("predicted_floors", F.lit(1.0)), 1.0
     else:
-        uses = commonest(rows.where(taught), "use", _MODELLED_USES, at_least=2)
-        coded = categorical(place_among(uses, "use"), "use_code", len(uses) + 1)
-        rows = rows.select("*", coded, F.col("known_floors").alias("label"))
-        tree = DecisionTreeRegressor(maxDepth=6, maxBins=_MODELLED_USES + 1, minInstancesPerNode=10, seed=SEED)
-        grouped = fit_and_apply(tree.setLeafCol("leaf"), rows, [*SHAPE_PREDICTORS, *(["use_code"] if uses else [])])
-        # One row per leaf, of which the tree's depth allows 64.
+        uses = rows.where(taught).groupBy("use").agg(F.expr("if(count(*) > 1, median(known_floors), NULL) AS usual"))
+        rows = join_per_key(rows, uses, ["use"], "left").fillna(-1.0, ["usual"])
+        rows = repeatable(rows.withColumn("label", F.col("known_floors")), "feature_id")
+        tree = DecisionTreeRegressor(maxDepth=7, maxBins=100, minInstancesPerNode=10, seed=SEED)
+        grouped = fit_and_apply(tree.setLeafCol("leaf"), rows, [*SHAPE_PREDICTORS, "usual"])
+        # One row per leaf, of which the tree's depth allows 128.
         medians = grouped.where(taught).groupBy("leaf").agg(F.median("known_floors").alias("predicted_floors"))
         predicted = grouped.join(F.broadcast(medians), "leaf")
     predictions, scores = materialize_measuring(
@@ -57,32 +57,42 @@ def impute_floors(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
     return Learned(predictions, scores)
 
 
-def classify_building_use(buildings: DataFrame, day: str = CURRENT_DAY) -> Learned:
+def classify_building_use(buildings: DataFrame, day: str = CURRENT_DAY, max_training_rows: int = 200_000) -> Learned:
     """Predict every building's use from its shape, floors and address. The baseline always says the commonest use.
 
-    Without any labelled building to learn from, the predicted use is null.
+    The tree learns from a repeatable sample of at most ``max_training_rows`` labelled buildings, and tells all their
+    uses apart. Without any labelled building to learn from, the predicted use is null.
     """
     predictors = SHAPE_PREDICTORS | {"floors": _CREDIBLE_FLOORS}
     rows = with_measures(buildings.where(F.col("day") == day))
     rows = examples(rows, predictors, "if(trim(funktion) != '', funktion, NULL) AS known_type")
-    uses = commonest(rows.where("NOT held_out"), "known_type", _MODELLED_USES)
-    names = F.lit(uses).cast("array<string>")
-    label = F.nullif(place_among(uses, "known_type"), F.lit(0)) - 1
-    rows = rows.select("*", categorical(label, "label", max(len(uses), 2)))
-    if uses:
-        tree = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=3, impurity="entropy", seed=SEED)
+    draw = F.xxhash64("feature_id")
+    labelled = rows.where("known_type IS NOT NULL AND NOT held_out").select("known_type", draw.alias("draw"))
+    sampled = labelled.orderBy("draw").limit(max_training_rows).groupBy("known_type")
+    uses = sampled.agg(F.count("*").alias("n"), F.max("draw").alias("last")).toArrow()
+    uses = uses.sort_by([("n", "descending"), ("known_type", "ascending")])
+    numbers = pa.table({"known_type": uses["known_type"], "number": pa.array(range(len(uses)), pa.float64())})
+    numbers = F.broadcast(rows.sparkSession.createDataFrame(numbers))
+
+    label = F.when(draw <= max(uses["last"].to_pylist(), default=0), F.col("number"))
+    rows = rows.join(numbers, "known_type", "left").select("*", categorical(label, "label", max(len(uses), 2)))
+    if len(uses):
+        # The tree has room for several leaves to each use.
+        bits = max(len(uses), 63).bit_length()
+        size = {"maxDepth": bits + 2, "maxBins": 32 * (bits - 5), "minInstancesPerNode": 3}
+        tree = DecisionTreeClassifier(impurity="entropy", seed=SEED, **size)
         confidence = F.array_max(vector_to_array("probability"))
         rows = fit_and_apply(tree, rows, predictors).withColumn("confidence", confidence)
     else:
         rows = rows.withColumns({"prediction": F.lit(0.0), "confidence": F.lit(0.0)})
-    rows = rows.withColumn("predicted_type", F.get(names, F.col("prediction").cast("int")))
+    rows = rows.join(numbers.toDF("predicted_type", "prediction"), "prediction", "left")
     share_of_tested = "avg(if(held_out AND known_type IS NOT NULL, int({}), NULL))"
     predictions, scores = materialize_measuring(
-        rows.select("feature_id", "held_out", "known_type", "predicted_type", "confidence", "label"),
+        rows.select("feature_id", "held_out", "known_type", "predicted_type", "confidence", "number"),
         accuracy=share_of_tested.format("predicted_type <=> known_type"),
-        baseline_accuracy=share_of_tested.format("label <=> 0"),
+        baseline_accuracy=share_of_tested.format("number <=> 0"),
     )
-    return Learned(predictions.drop("label"), scores)
+    return Learned(predictions.drop("number"), scores)
 
 
 def run_impute_floors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,52 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from groundplan.operators.ordering import with_position
 from groundplan.operators.skew import join_per_key
 from groundplan.plans.models.training import repeatable
-from groundplan.session import materialize, materialize_measuring
+from groundplan.session import materialize, materialize_counting, materialize_measuring
 from groundplan.sources.tables import read_table
 
-# Each of the leading types is a dimension of its own. Any beyond them are hashed into as many dimensions again,
-# which bounds a profile's size while it is clustered; distances are still reported over all types.
-_OWN_DIMENSIONS = 512
+# How much farther a district may be from its own centre than from the nearest one.
+_TOLERANCE = 0.001
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 20
 _CENTRE_TOTALS = {"n_uses": "count(*)", "squared_length": "sum(centre * centre)"}
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each district's shares as an array with a fixed place for every type."""
-    weights = shares.groupBy("use").agg(F.max("share").alias("weight"))
-    leading = sorted(row.use for row in weights.orderBy(F.desc("weight"), "use").limit(_OWN_DIMENSIONS).collect())
-    size = len(leading) if len(leading) < _OWN_DIMENSIONS else 2 * _OWN_DIMENSIONS
-    own_place = f"nullif(array_position(array({', '.join(f'{use}L' for use in leading)}), use), 0)"
-    place = f"int(coalesce({own_place}, {size} - pmod(use, {_OWN_DIMENSIONS})))"
-    return (
-        shares.groupBy("district", F.expr(place).alias("place"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("district")
-        .agg(F.expr("map_from_entries(collect_list(struct(place, share))) AS shares"))
-        .selectExpr("district", f"transform(sequence(1, {size}), place -> coalesce(shares[place], 0D)) AS profile")
-    )
+    """Each district's shares as the fields of a sparse vector, with a place for every type."""
+    places, n_uses = materialize_counting(with_position(shares.select("use").distinct(), ["use"]))
+    entries = F.expr("sort_array(collect_list(struct(position, share))) AS entries")
+    profile = f"struct(0 AS type, {n_uses} AS size, entries.position AS indices, entries.share AS values) AS profile"
+    return join_per_key(shares, places, ["use"]).groupBy("district").agg(entries).selectExpr("district", profile)
+
+
+def _is_settled(model: KMeansModel) -> bool:
+    """Whether the fit converged, or its clusters' means are so near its centres that no label is off by much."""
+    if model.summary.numIter < _MAX_ITERATIONS:
+        return True
+    means = model.summary.predictions.groupBy("label").agg(Summarizer.mean(F.col("features"))).collect()
+    return all(math.dist(mean, model.clusterCenters()[label]) <= _TOLERANCE / 2 for label, mean in means)
 
 
 def _assign(profiles: DataFrame, k: int) -> DataFrame:
     """Give each district a ``label``, such that k labels occur unless there are fewer distinct profiles."""
     if profiles.select("profile").distinct().limit(k + 1).count() <= k:
         return profiles.select("district", F.xxhash64("profile").alias("label"))
-    vectors = profiles.select("district", array_to_vector("profile").alias("features"))
+    # Reading JSON is the one way to build a sparse vector without leaving the JVM.
+    parsed = F.from_json(F.to_json(F.struct("profile")), StructType([StructField("profile", VectorUDT())]))
+    vectors = profiles.select("district", parsed["profile"].alias("features"))
     for seed in range(_MAX_STARTS):
         k_means = KMeans(k=k, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="label")
         model = k_means.fit(vectors)
         labelled, found = materialize_measuring(model.transform(vectors).drop("features"), n="size(collect_set(label))")
-        if found["n"] == k:
+        if found["n"] == k and _is_settled(model):
             return labelled
-    raise RuntimeError(f"k-means left a cluster empty from each of {_MAX_STARTS} starts")
+    raise RuntimeError(f"k-means left a cluster empty or did not settle from each of {_MAX_STARTS} starts")
 
 
 def cluster_districts(prepared: DataFrame, k: int = 5) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
 from groundplan.functions.geometry import measures
@@ -66,17 +65,6 @@ def examples(rows: DataFrame, predictors: dict[str, str], *kept: str) -> DataFra
     return repeatable(rows.selectExpr("feature_id", held_out, *kept, *numbers), "feature_id")
 
 
-def commonest(rows: DataFrame, column: str, limit: int, at_least: int = 1) -> list[str]:
-    """A column's most frequent values among those that occur ``at_least`` so often, most frequent first."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(f"count >= {at_least}")
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).limit(limit).collect()]
-
-
-def place_among(values: Sequence[str], column: str) -> Column:
-    """The column's position in ``values`` from 1, or 0 for any other value."""
-    return F.coalesce(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)), F.lit(0))
-
-
 def fit_and_apply(estimator: Estimator, rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Learn ``label`` from the rows that have one and are not held out, and apply the model to all rows."""
     assembled = VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -65,6 +66,20 @@ def test_uses_beat_the_commonest_without_seeing_held_out_values(spark, town):
     assert_rows(blind.predictions.drop("known_type"), rows)
 
 
+def test_every_one_of_many_uses_is_learnt(spark):
+    rows = [
+        DELIVERY
+        | {"feature_id": 7 * use + copy * 2101, "funktion": f"Use {use}", "anzahlgs": 1 + use * 7 % 20}
+        | {"geometry": plane.polygon(plane.box(0, 0, 5 + use // 20, 10))}
+        for use, copy in product(range(300), range(10))
+    ]
+    buildings = frame(spark, "building_features", rows)
+    assert classify_building_use(buildings).held_out_scores["accuracy"] > 0.9
+    assert impute_floors(buildings).held_out_scores["mean_absolute_error"] < 0.1
+    sampled = classify_building_use(buildings, max_training_rows=5).predictions
+    assert sampled.count() == len(rows) and sampled.select("predicted_type").distinct().count() <= 5
+
+
 @pytest.mark.parametrize("known", [{"funktion": None, "anzahlgs": None}, {"funktion": "Turm", "anzahlgs": 3}])
 def test_one_building_with_or_without_a_label_is_enough(spark, town, known):
     buildings = frame(spark, "building_features", [town[1] | known])
@@ -133,3 +148,11 @@ def test_many_equal_profiles_still_fill_the_clusters(spark, n_profiles):
     rows = [{"district": f"D{n:03}", "type": str(min(n, n_profiles - 1)), "building_area": 1.0} for n in range(300)]
     clusters = cluster_districts(frame(spark, "prepared_records", rows))
     assert {row.cluster for row in clusters.collect()} == set(range(min(n_profiles, 5)))
+
+
+def test_no_two_of_many_types_are_confused(spark):
+    rows = [{"district": "Mixed", "type": str(n), "building_area": 1.0} for n in range(1500)]
+    rows += [row | {"district": name} for name in "ABCD" for row in rows]
+    rows += [{"district": name, "type": name, "building_area": 0.5} for name in "ABCD"]
+    clusters = cluster_districts(frame(spark, "prepared_records", rows))
+    assert sorted(clusters.select("cluster", "distance").collect()) == [(number, 0) for number in range(5)]
