@@ -40,8 +40,9 @@ def list_records(prepared: DataFrame, num_results: int = 100, page: int = 0) ->
     _, stop = page_bounds(num_results, page)
     if stop <= TOP_K_LIMIT:
         # Each district has a record, so the page lies within the first ``stop`` districts and the rest need no shuffle.
-        leading = prepared.select("district").distinct().orderBy("district").limit(stop)
-        prepared = prepared.where(F.col("district") <= leading.agg(F.max("district")).scalar())
+        leading = prepared.select("district").dropna().distinct().orderBy("district").limit(stop)
+        last = leading.agg(F.max("district")).first()[0] or ""
+        prepared = prepared.where((F.col("district") <= last) | F.isnull("district"))
     rows = take_page(distinct_records(prepared), LISTING_ORDER, num_results, page)
     return rows.withColumn("geometry", as_text("geometry"))
 

@@ -25,6 +25,12 @@ def test_pages_add_up_to_the_listing(prepared, monkeypatch):
     assert rows_of(listing.list_records(prepared, 100, 1)) == whole[100:200]
 
 
+@pytest.mark.parametrize("num_results", [2, ordering.TOP_K_LIMIT + 1])
+def test_a_record_without_a_district_is_listed_last_on_any_page_size(spark, num_results):
+    rows = frame(spark, "prepared_records", [{"district": None}, {"district": "A"}])
+    assert [row.district for row in listing.list_records(rows, num_results).collect()] == ["A", None]
+
+
 @pytest.mark.parametrize("report", [listing.list_records, land_use.dominant_land_use])
 def test_paging_values_are_checked(prepared, report):
     assert report(prepared, 0, 3).isEmpty() and report(prepared, 1000, 2**40).isEmpty()
