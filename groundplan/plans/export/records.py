@@ -9,35 +9,31 @@ from groundplan import storage
 from groundplan.functions.geometry import as_text, geometry_kind
 from groundplan.operators.layers import with_extent
 from groundplan.operators.ordering import with_position
-from groundplan.plans.failures import report_failures
 from groundplan.plans.reports.listing import LISTING_COLUMNS, LISTING_ORDER, distinct_records
 from groundplan.session import new_work_folder
-from groundplan.sinks.geoparquet import MAX_ROWS_PER_FILE, write_district_files
+from groundplan.sinks.geoparquet import write_district_files
 from groundplan.sinks.prepared_store import PreparedStore
 from groundplan.sinks.versions import CommitLog, next_version, save_table
-from groundplan.sources.raw_zone import list_files
 from groundplan.sources.tables import read_table
 
 
-def export_district_geoparquet(prepared: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Write one GeoParquet file per day and district, and describe each district as it reads back.
+def current_export(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the last finished export to ``folder``, which any tool can read as it is."""
+    log = CommitLog(storage.qualify(spark, folder))
+    return next(map(log.location, reversed(log.versions())), None)
 
-    Files that an earlier export left in the folder and this one did not replace are not removed. They are left out
-    of the result and listed in ``_superseded``.
+
+def export_district_geoparquet(prepared: DataFrame, folder: str) -> DataFrame:
+    """Write one GeoParquet file per day and district, and describe each as it reads back.
+
+    Each export is a new version, so :func:`current_export` never holds a file of an earlier or a stopped run.
     """
-    spark = prepared.sparkSession
-    exported = PreparedStore(spark, folder)
-    is_reused = bool(exported.days())
-    written = write_district_files(prepared, folder, max_rows)
-    rows = exported.read()
-    if is_reused:
-        leftovers = list_files(spark, folder).join(written, "path", "left_anti")
-        if not leftovers.isEmpty():
-            report_failures(leftovers, f"{folder}/_superseded", "files are not part of this export")
-        path = F.substring_index(F.input_file_name(), "/", -2)
-        rows = rows.withColumn("path", path).join(written, "path", "left_semi")
+    log = CommitLog(storage.qualify(prepared.sparkSession, folder))
+    version = next_version([log])
+    write_district_files(prepared, log.location(version))
+    log.commit(version)
     return (
-        with_extent(rows)
+        with_extent(PreparedStore(prepared.sparkSession, log.location(version)).read())
         .groupBy("day", "district")
         .agg(
             F.count("*").alias("n_rows"),

@@ -15,16 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundplan import storage
-from groundplan.functions import wkb
+from groundplan.functions.geometry import BOX, geometry_kind
 from groundplan.functions.text import safe_name, snapshot_folder
-from groundplan.operators.skew import join_per_key
+from groundplan.operators.layers import with_extent
 from groundplan.schemas import RECORD_COLUMNS
-from groundplan.session import materialize, materialize_counting, ship_package, task_count
+from groundplan.session import materialize, ship_package, task_count
 
-# A district with more rows than this is too large for one task, and for a mapping tool, so it gets numbered parts.
-MAX_ROWS_PER_FILE = 50_000_000
 _ROWS_PER_GROUP = 100_000
-_MAX_BROADCAST = 100_000
 
 
 def _geo_footer(kinds: set[str], box: list[float]) -> str:
@@ -37,14 +34,15 @@ def _write_file(batches: Iterator[pa.RecordBatch], location: str) -> None:
     """Write one row group at a time, so that a district never has to fit in memory."""
     held = [next(batches)]
     kinds, low, high = set(), np.full(2, np.inf), np.full(2, -np.inf)
-    with storage.create_file(location) as file, pq.ParquetWriter(file, held[0].schema, store_schema=False) as writer:
+    schema = held[0].select(RECORD_COLUMNS).schema
+    with storage.create_file(location) as file, pq.ParquetWriter(file, schema, store_schema=False) as writer:
         while held:
-            shapes = wkb.decode(held[-1]["geometry"])
-            kinds.update("MultiPolygon" if is_multi else "Polygon" for is_multi in np.unique(shapes.is_multi))
-            low, high = np.minimum(low, shapes.boxes[:2].min(axis=1)), np.maximum(high, shapes.boxes[2:].max(axis=1))
+            kinds.update(held[-1]["kind"].unique().to_pylist())
+            boxes = np.stack([held[-1][side].to_numpy() for side in BOX])
+            low, high = np.minimum(low, boxes[:2].min(axis=1)), np.maximum(high, boxes[2:].max(axis=1))
             following = next(batches, None)
             if following is None or sum(map(len, held)) >= _ROWS_PER_GROUP:
-                writer.write_table(pa.Table.from_batches(held))
+                writer.write_table(pa.Table.from_batches(held).select(RECORD_COLUMNS))
                 held = []
             if following is not None:
                 held.append(following)
@@ -55,7 +53,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
     """Cut sorted batches wherever the file changes, and yield (path, rows)."""
     for batch in batches:
         for start, stop in pairwise([0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]):
-            yield batch["path"][start].as_py(), batch[start:stop].select(RECORD_COLUMNS)
+            yield batch["path"][start].as_py(), batch[start:stop]
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: str) -> Iterator[pa.RecordBatch]:
@@ -68,29 +66,18 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, staging: st
     yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
-def _with_part(records: DataFrame, max_rows: int) -> DataFrame:
-    """Number each row's file within its district, which is 0 unless the district is oversized."""
-    key = ["day", "district"]
-    oversized, n_oversized = materialize_counting(records.groupBy(*key).count().where(F.col("count") > max_rows))
-    if n_oversized == 0:
-        return records.selectExpr("day", *RECORD_COLUMNS, "0 AS part")
-    sized = join_per_key(records, F.broadcast(oversized) if n_oversized <= _MAX_BROADCAST else oversized, key, "left")
-    part = f"pmod(xxhash64({', '.join(RECORD_COLUMNS)}), ceil(count / {max_rows}))"
-    return sized.selectExpr("day", *RECORD_COLUMNS, f"if(count IS NULL, 0, {part}) AS part")
-
-
-def write_district_files(records: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+def write_district_files(records: DataFrame, folder: str) -> DataFrame:
     """Write ``day=<day>/<district>.parquet`` for each day and district, and return the ``path`` of each file.
 
     A file appears only when complete, and under a name that depends on its day and district alone, so a retried
-    task or a second run replaces it rather than adding another.
+    task replaces it rather than adding another. Geometry is measured before the shuffle, so the one writer of a
+    district only streams its rows.
     """
     spark = records.sparkSession
     ship_package(spark)
     folder = storage.qualify(spark, folder)
-    suffix = F.expr("if(part = 0, '', '-' || part) || '.parquet'")
-    path = F.concat(snapshot_folder(), safe_name("district"), suffix).alias("path")
-    by_file = _with_part(records, max_rows).select(path, *RECORD_COLUMNS)
+    path = F.concat(snapshot_folder(), safe_name("district"), F.lit(".parquet")).alias("path")
+    by_file = with_extent(records).select(path, *RECORD_COLUMNS, *BOX, geometry_kind(F.col("geometry")).alias("kind"))
     by_file = by_file.repartition(task_count(spark), "path").sortWithinPartitions("path")
     with storage.staging_folder(folder) as staging:
         return materialize(by_file.mapInArrow(partial(_write_partition, folder=folder, staging=staging), "path string"))

@@ -15,11 +15,19 @@ from pyspark.sql.types import StructType
 from groundplan import storage
 from groundplan.operators.ordering import greatest_per_key
 
-# After this many upserts, the next one folds them into a full version.
+# After this many upserts or appends, the next one folds them into one version.
 MAX_PENDING_UPSERTS = 16
 VERSION_COLUMN = "commit"
 _FULL = "full"
-_CHANGE = "change"
+CHANGE = "change"
+# A fold of appends is named after the number of the first version that it holds.
+_FOLD = "from"
+
+
+def _numbers(version: str) -> range:
+    """The numbers of the versions that this one stands for: its own, and those of any that it folds."""
+    number, kind, _ = version.split("-")
+    return range(int(kind.removeprefix(_FOLD) if kind.startswith(_FOLD) else number), int(number) + 1)
 
 
 class CommitLog:
@@ -34,15 +42,19 @@ class CommitLog:
         return sorted(name.removesuffix(".json") for name in markers)
 
     def live_versions(self) -> tuple[list[str], list[str]]:
-        """The last full version, if there is one, and the changes after it."""
+        """The last full version, if there is one, and the changes after it that have not been folded."""
         versions = self.versions()
         after = max((place + 1 for place, version in enumerate(versions) if _FULL in version), default=0)
-        return versions[:after][-1:], versions[after:]
+        changes: list[str] = []
+        for version in reversed(versions[after:]):
+            if not changes or _numbers(version).stop <= _numbers(changes[-1]).start:
+                changes.append(version)
+        return versions[:after][-1:], changes[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of versions that new readers no longer need, for a retention rule to expire."""
-        full, _ = self.live_versions()
-        return [self.location(version) for version in self.versions() if full and version < full[0]]
+        finished, (full, changes) = self.versions(), self.live_versions()
+        return [self.location(version) for version in finished if version not in (*full, *changes)]
 
     def location(self, version: str) -> str:
         """The folder of a version's files."""
@@ -114,19 +126,36 @@ class VersionedTable:
         return self._commit(self.stage(rows), note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
-        """Add ``rows`` to a table without keys, and return them as written."""
-        return self._commit(self.stage(rows, _CHANGE), note)
+        """Add ``rows`` to a table without keys, and return them as written.
+
+        Appends are folded, and so are folds of like length. Both the folders that a reader opens and the times that
+        a row is written grow only with the logarithm of the number of appends.
+        """
+        written = self._commit(self.stage(rows, CHANGE), note)
+        while len(last := self.log.live_versions()[1][-MAX_PENDING_UPSERTS - 1 :]) > MAX_PENDING_UPSERTS:
+            if len(_numbers(last[0])) > len(_numbers(last[-1])):
+                break
+            self.log.commit(self.stage(self._scan(last), f"{_FOLD}{_numbers(last[0]).start}"), note)
+        return written
 
     def upsert(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as written. Most calls write nothing else."""
-        written = self._commit(self.stage(rows, _CHANGE), note)
+        written = self._commit(self.stage(rows, CHANGE), note)
+        self.fold_upserts(note)
+        return written
+
+    def fold_upserts(self, note: dict | None = None) -> None:
+        """Write a full version if too many changes are pending."""
         if len(self.log.live_versions()[1]) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), note)
-        return written
+
+    def read_version(self, version: str) -> DataFrame:
+        """The rows of one version, which need not be committed."""
+        return self._scan([version]).select(*self.schema.names)
 
     def _commit(self, version: str, note: dict | None) -> DataFrame:
         self.log.commit(version, note)
-        return self._scan([version]).select(*self.schema.names)
+        return self.read_version(version)
 
     def stage(self, rows: DataFrame, kind: str = _FULL) -> str:
         """Write a version that stays invisible until it is committed to ``log``, and return its name."""

@@ -18,6 +18,7 @@ from groundplan.plans.load.entities import BUILDING
 from groundplan.plans.reports.land_use import indicators, totals_by_type
 from groundplan.schemas import PREPARED_RECORDS
 from groundplan.session import new_work_folder
+from groundplan.sinks.prepared_store import days_in
 from groundplan.sinks.versions import VersionedTable
 from groundplan.sources.tables import read_table, stream_table
 from groundplan.streaming.runner import final_table, start
@@ -112,7 +113,8 @@ def stream_district_indicators(
 
     def update(changed: DataFrame, _: int) -> None:
         districts = totals.upsert(changed).select(*_DISTRICT_DAY)
-        table.upsert(indicators(totals.read().join(districts, _DISTRICT_DAY, "left_semi"), _DISTRICT_DAY))
+        of_those_days = totals.read().where(F.col("day").isin(days_in(districts)))
+        table.upsert(indicators(of_those_days.join(districts, _DISTRICT_DAY, "left_semi"), _DISTRICT_DAY))
 
     return start(running, folder, update, every, "update"), table
 

@@ -1,6 +1,7 @@
 """Versioned tables, the prepared store and the exports: complete or not there, and safe to write again."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -75,6 +76,15 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path,
     assert len(table.log.superseded()) == 3
 
 
+def test_appends_are_folded_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PENDING_UPSERTS", 1)
+    table = versions.VersionedTable(spark, str(tmp_path), spark.range(0).schema)
+    for count in range(1, 6):
+        table.append(spark.range(count - 1, count), {"batch": count})
+        assert sorted(row.id for row in table.read().collect()) == list(range(count))
+        assert len(table.log.live_versions()[1]) == count.bit_count() and table.last_note() == {"batch": count}
+
+
 def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
     groups, expected = grouped(ROWS, "day", "district"), {}
     for key, rows in groups.items():
@@ -88,7 +98,8 @@ def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
         summary = records.export_district_geoparquet(frame(spark, "prepared_records", ROWS), str(tmp_path))
     assert_rows(summary, list(expected.values()))
 
-    written = [path for path in tmp_path.rglob("*") if path.is_file()]
+    current = Path(records.current_export(spark, str(tmp_path)).removeprefix("file:"))
+    written = [path for path in current.rglob("*") if path.is_file()]
     assert len(written) == len(groups)
     for path in written:
         table = pq.ParquetFile(path).read()
@@ -100,15 +111,16 @@ def test_geoparquet_has_one_described_file_per_district(spark, tmp_path):
         assert ",".join(described["geometry_types"]) == expected[key]["geometry_types"]
 
 
-def test_geoparquet_splits_an_oversized_district_and_lists_leftovers(spark, tmp_path):
+def test_the_current_geoparquet_export_holds_nothing_of_an_earlier_one(spark, tmp_path):
+    assert records.export_district_geoparquet(frame(spark, "prepared_records", []), str(tmp_path)).isEmpty()
     earlier = frame(spark, "prepared_records", [ROWS[0] | {"district": "Gone"}])
     records.export_district_geoparquet(earlier, str(tmp_path))
-    large = frame(spark, "prepared_records", [row | {"day": DAYS[0], "district": "Large"} for row in ROWS[:90]])
-    summary = records.export_district_geoparquet(large, str(tmp_path), max_rows=30)
+    rows = [row | {"day": DAYS[0], "district": "Large"} for row in ROWS[:90]]
+    summary = records.export_district_geoparquet(frame(spark, "prepared_records", rows), str(tmp_path))
     assert summary.select("district", "n_rows").collect() == [("Large", 90)]
-    assert len(list(tmp_path.glob("day=*/Large-*"))) == 3
-    (leftover,) = spark.read.parquet(f"{tmp_path}/_superseded/commit=*").collect()
-    assert "/Gone-" in leftover.path
+    plain = spark.read.parquet(records.current_export(spark, str(tmp_path)))
+    assert len(plain.inputFiles()) == 1
+    assert_rows(plain.drop("day"), rows)
 
 
 def test_json_objects_have_every_member(spark, tmp_path):

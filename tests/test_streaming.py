@@ -39,6 +39,17 @@ def test_ingest(data, interrupted, tmp_path):
     assert all((tmp_path / "out" / path).read_bytes() == content for path, (content, _) in zone.items())
 
 
+def test_the_summary_of_ingested_folders(spark, data):
+    zone = files.unpacked(data.rows["archive_downloads"])
+    written = [{"folder": path.rpartition("/")[0], "size": len(zone[path][0]), **zone[path][1]} for path in zone]
+    expected = [
+        {"folder": folder, "n_files": len(own), "n_bytes": sum(file["size"] for file in own)}
+        | {"last_fetched_at": max(file["fetched_at"] for file in own)}
+        for (folder,), own in grouped(written, "folder").items()
+    ]
+    assert_rows(deliveries.run_stream_ingest_archives(spark, data.path), expected)
+
+
 def test_readiness(data, interrupted):
     result = interrupted("raw_files", data.rows["raw_files"], deliveries.stream_dataset_readiness)
     assert_rows(result, data.stated_by("streaming/dataset_readiness.sql"))
