@@ -17,12 +17,12 @@ from groundplan.plans.load.entities import ENTITIES, Entity, read_stored
 from groundplan.schemas import CURRENT_DAY, CURRENT_SYNC_TIME
 from groundplan.session import new_work_folder, run_together
 from groundplan.sinks.prepared_store import PreparedStore, days_in
-from groundplan.sinks.versions import VersionedTable, save_table
+from groundplan.sinks.versions import CHANGE, VERSION_COLUMN, VersionedTable, save_table
 from groundplan.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# What is measured of every upsert, over the full outer join of the incoming with the held rows.
+# What is measured of every upsert, and how, over the full outer join of the incoming with the held rows.
 _LOAD_FIGURES = {
     "n_inserted": "count_if(identifier IS NOT NULL AND held IS NULL)",
     "n_updated": "count_if(n_rows IS NOT NULL AND held IS NOT NULL)",
@@ -38,7 +38,8 @@ _LOG_SCHEMA = pa.schema(
 class Warehouse:
     """The entity tables in a folder, also offered to SQL as ``<namespace>.buildings`` and ``<namespace>.parcels``.
 
-    A table that the folder does not hold yet starts from its rows in ``initial_rows``, or else empty.
+    A table that the folder does not hold yet starts from its rows in ``initial_rows``, or else empty. After its first
+    load, each load writes only its own rows.
     """
 
     def __init__(
@@ -52,7 +53,7 @@ class Warehouse:
         self.folder = storage.qualify(spark, folder)
 
     def _table(self, entity: Entity) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{entity.table}", entity.schema)
+        return VersionedTable(self.spark, f"{self.folder}/{entity.table}", entity.schema, ["identifier"])
 
     def read(self, entity: Entity) -> DataFrame:
         """A table's rows as of its last finished load."""
@@ -70,33 +71,76 @@ class Warehouse:
     def loads(self, entity: Entity) -> list[dict]:
         """The figures of every finished upsert of a table, oldest first. They are committed together with its rows."""
         log = self._table(entity).log
-        return [log.note(version) for version in log.versions()]
+        return list(filter(None, map(log.note, log.versions())))
 
-    def upsert(self, entity: Entity, prepared: DataFrame, synced_at: Column, day: str | None = None) -> dict:
-        """Insert new keys, replace every attribute of known ones, delete nothing, and return the load's figures."""
+    def _stage_whole_table(self, entity: Entity, incoming: DataFrame) -> tuple[str, dict]:
         values = f"struct({', '.join(entity.schema.names[1:])})"
-        merged = (
-            entity.incoming(prepared, synced_at)
-            .join(self.read(entity).selectExpr("identifier", f"{values} AS held"), "identifier", "full")
-            .selectExpr("identifier", "n_rows", "held", f"if(n_rows IS NULL, held, {values}) AS result")
-        )
-        measured, table = Observation(), self._table(entity)
+        merged = incoming.join(self.read(entity).selectExpr("identifier", f"{values} AS held"), "identifier", "full")
+        merged = merged.selectExpr("identifier", "n_rows", "held", f"if(n_rows IS NULL, held, {values}) AS result")
+        measured = Observation()
         merged = merged.observe(measured, *(F.expr(figure).alias(name) for name, figure in _LOAD_FIGURES.items()))
-        version = table.stage(merged.where("identifier IS NOT NULL").select("identifier", "result.*"))
-        figures = {"day": day, "entity": entity.name, **measured.get}
+        version = self._table(entity).stage(merged.where("identifier IS NOT NULL").select("identifier", "result.*"))
+        return version, measured.get
+
+    def _stage_change(self, entity: Entity, incoming: DataFrame) -> tuple[str, dict]:
+        """Of the held rows, only the keys and areas are read, and only for the figures."""
+        measured, table = Observation(), self._table(entity)
+        incoming = incoming.observe(
+            measured,
+            F.expr(_LOAD_FIGURES["n_rejected"]).alias("n_rejected"),
+            F.count("identifier").alias("n_keys"),
+            F.expr("sum(if(identifier IS NULL, NULL, area)) AS area"),
+        )
+        version = table.stage(incoming.where("identifier IS NOT NULL"), CHANGE)
+        keys = table.read_version(version).selectExpr("identifier", "true AS is_updated")
+        held = table.read().select("identifier", "area").join(keys, "identifier", "left")
+        totals = held.selectExpr("count(*)", "count(is_updated)", "sum(if(is_updated, NULL, area))")
+        n_held, n_updated, area = totals.first()
+        areas = [part for part in (area, measured.get["area"]) if part is not None]
+        n_inserted = measured.get["n_keys"] - n_updated
+        figures = n_inserted, n_updated, measured.get["n_rejected"], n_held + n_inserted, sum(areas) if areas else None
+        return version, dict(zip(_LOAD_FIGURES, figures))
+
+    def upsert(self, entity: Entity, prepared: DataFrame, synced_at: Column, day: str | None = None) -> dict:
+        """Insert new keys, replace every attribute of known ones, delete nothing, and return the load's figures.
+
+        A ``day`` without any rows does not count as loaded.
+        """
+        table = self._table(entity)
+        stage = self._stage_change if table.exists() else self._stage_whole_table
+        version, measured = stage(entity, entity.incoming(prepared, synced_at))
+        has_rows = any(measured[count] for count in ("n_inserted", "n_updated", "n_rejected"))
+        figures = {"day": day if has_rows else None, "entity": entity.name, **measured}
         table.log.commit(version, figures)
+        table.fold_upserts()
         logger.info("Loaded %s", figures)
         return figures
 
     def register(self) -> None:
-        """Create the namespace and its tables in the catalog if absent, and point them at the latest rows."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {{folder}}", folder=self.folder)
-        for entity in ENTITIES:
-            log, name = self._table(entity).log, f"{self.namespace}.{entity.table}"
-            for version in log.versions()[-1:]:
-                definition = f"({entity.schema.toDDL()}) USING parquet LOCATION {{rows}}"
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}", rows=log.location(version))
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{rows}}", rows=log.location(version))
+        """Create the namespace and its tables in the catalog if absent, and point them at the latest rows.
+
+        ``<table>_versions`` has a partition for each version, and ``<table>`` is the view of its current rows.
+        """
+        sql = self.spark.sql
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {{folder}}", folder=self.folder)
+        for entity in (entity for entity in ENTITIES if self._table(entity).exists()):
+            log, name, columns = self._table(entity).log, f"{self.namespace}.{entity.table}", entity.schema.names
+            layout = f"({entity.schema.toDDL()}) USING parquet PARTITIONED BY ({VERSION_COLUMN} string)"
+            sql(f"CREATE TABLE IF NOT EXISTS {name}_versions {layout} LOCATION {{folder}}", folder=log.folder)
+            full, changes = log.live_versions()
+            for version in full + changes:
+                partition = f"PARTITION ({VERSION_COLUMN} = '{version}') LOCATION {{rows}}"
+                sql(f"ALTER TABLE {name}_versions ADD IF NOT EXISTS {partition}", rows=log.location(version))
+            base, changed = (
+                f"(SELECT * FROM {name}_versions WHERE {VERSION_COLUMN} IN ({', '.join(map(repr, versions))}))"
+                for versions in (full, changes)
+            )
+            rows = f"SELECT {', '.join(columns)} FROM {base}"
+            if changes:
+                age = f"row_number() OVER (PARTITION BY identifier ORDER BY {VERSION_COLUMN} DESC) AS age"
+                latest = f"SELECT {', '.join(columns)} FROM (SELECT *, {age} FROM {changed}) WHERE age = 1"
+                rows += f" ANTI JOIN {changed} USING (identifier) UNION ALL {latest}"
+            sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
 
 
 def load_entities(
