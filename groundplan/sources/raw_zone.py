@@ -7,44 +7,46 @@ where tasks read just the ranges they need.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan import storage
 from groundplan.functions.arrow import map_files
 from groundplan.functions.text import extension_of, folder_of, stem_of
-from groundplan.session import task_count
+from groundplan.session import materialize_counting, task_count
+
+
+def _list_folders(folders: Iterator[dict], root: str) -> Iterator[dict]:
+    for folder in folders:
+        for name, info in storage.list_folder(f"{root}/{folder['path']}"):
+            yield {"path": f"{folder['path']}/{name}", "is_file": info.is_file}
 
 
 def list_files(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """Every file below a zone's folder, or below one of its snapshots, to any depth.
 
-    Only the entries directly in the snapshots are listed here; tasks search the folders among them. Bookkeeping
-    at the top of the zone, whose names start with an underscore, is left out.
+    Only the names of the snapshots are listed here. Below them, the folders of each level are dealt out to tasks,
+    which list one at a time. Bookkeeping at the top of the zone, whose names start with an underscore, is left out.
     """
     root = storage.qualify(spark, folder)
-    entries = {}
-    for name, info in storage.list_folder(root):
-        if name.startswith("_") or (day is not None and name != f"day={day}"):
-            continue
-        if info.is_file:
-            entries[name] = True
-        else:
-            entries |= {f"{name}/{child}": details.is_file for child, details in storage.list_folder(f"{root}/{name}")}
-
-    def search(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            if row["is_file"]:
-                yield row
-            else:
-                below = storage.list_folder(f"{root}/{row['path']}", recursive=True)
-                yield from ({"path": f"{row['path']}/{name}"} for name, info in below if info.is_file)
-
-    seeds = {"path": pa.array(list(entries), pa.string()), "is_file": pa.array(list(entries.values()), pa.bool_())}
-    paths = map_files(spark.createDataFrame(pa.table(seeds)), search, "path string")
-    return paths.repartition(task_count(spark), "path").withColumn("location", F.concat(F.lit(f"{root}/"), "path"))
+    top = [(name, info.is_file) for name, info in storage.list_folder(root) if not name.startswith("_")]
+    top = [entry for entry in top if day is None or entry[0] == f"day={day}"]
+    levels, n_folders = [spark.createDataFrame(top, "path string, is_file boolean")], len(top)
+    while n_folders:
+        folders = levels[-1].where("NOT is_file").repartition(min(n_folders, task_count(spark)))
+        entries = map_files(folders, partial(_list_folders, root=root), "path string, is_file boolean")
+        entries, n_folders = materialize_counting(entries, "NOT is_file")
+        levels.append(entries)
+    return files_in(reduce(DataFrame.union, levels).where("is_file"), root)
+
+
+def files_in(paths: DataFrame, folder: str) -> DataFrame:
+    """The files with these values of ``path`` in a zone's folder, spread over the tasks."""
+    spark = paths.sparkSession
+    location = F.concat(F.lit(f"{storage.qualify(spark, folder)}/"), "path").alias("location")
+    return paths.select("path").repartition(task_count(spark), "path").select("path", location)
 
 
 def raw_files(spark: SparkSession, raw: str | DataFrame, day: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from groundplan.plans.ingest import layer_files
+from groundplan.sources import raw_zone
 from groundplan.sources.raw_zone import raw_files
 from groundplan.sources.shapefiles import IS_READABLE, judge_layers, read_records
 from groundplan.sources.tables import read_table
@@ -125,3 +126,12 @@ def test_unreadable_layers_are_reported(spark, tmp_path):
     layer_files.scan_shapefiles(spark, f"{tmp_path}/raw", files.BUILDINGS, f"{tmp_path}/report")
     expected = {"folder": "day=20240801/cut off", "stem": files.BUILDINGS, "status": "damaged"}
     assert_rows(spark.read.parquet(f"{tmp_path}/report/commit=*"), [expected])
+
+
+def test_thousands_of_datasets_under_one_parent_are_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    zone = {f"day=20240801/land/town {number}/Flurstueck.shp": b"" for number in range(2000)}
+    files.write_zone(tmp_path, zone | {"_ledger/hidden": b""})
+    keep, levels = raw_zone.materialize_counting, []
+    monkeypatch.setattr(raw_zone, "materialize_counting", lambda *given: levels.append(keep(*given)) or levels[-1])
+    assert {row.path for row in raw_zone.list_files(spark, str(tmp_path)).collect()} == set(zone)
+    assert levels[-1][0].selectExpr("spark_partition_id()").distinct().count() == 4
