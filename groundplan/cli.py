@@ -18,7 +18,7 @@ from groundplan.plans.ingest.unpack import ingest_archives
 from groundplan.plans.load.entities import ENTITIES
 from groundplan.plans.load.publish import publish_to_database
 from groundplan.plans.load.warehouse import Warehouse, load_entities
-from groundplan.plans.prepare.snapshots import prepare_snapshot
+from groundplan.plans.prepare.snapshots import prepare_any_system, prepare_snapshot
 from groundplan.plans.refresh import refresh_from_archives
 from groundplan.plans.reports.land_use import dominant_land_use, land_use_breakdown
 from groundplan.plans.reports.listing import list_records
@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--days": {"nargs": "+", "help": "the snapshots to read; all by default"},
     "--strict": {"action": "store_true", "help": "fail if any input cannot be used"},
     "--join-in": {"choices": ("degrees", "source"), "default": "degrees", "help": "where containment is tested"},
+    "--any-system": {"action": "store_true", "help": "accept other projections, datum shifts and edited files"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--options": {"type": Path, "help": "JSON file with connection options, such as user and password"},
     "--num-results": {"type": int, "default": argparse.SUPPRESS, "help": "rows per page"},
@@ -88,7 +89,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join a raw snapshot's buildings to their parcels."""
-    prepare_snapshot(spark, args.raw, args.prepared, args.day, args.join_in, args.strict)
+    prepare = prepare_any_system if args.any_system else prepare_snapshot
+    prepare(spark, args.raw, args.prepared, args.day, args.join_in, args.strict)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,7 +147,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     "ingest": (_ingest, "--raw --day --strict urls"),
-    "prepare": (_prepare, "--raw --prepared --day --join-in --strict"),
+    "prepare": (_prepare, "--raw --prepared --day --join-in --any-system --strict"),
     "load": (_load, "--prepared --warehouse --day"),
     "publish": (_publish, "--prepared --day --url --options"),
     "refresh": (_refresh, "--work --day --strict --json urls"),

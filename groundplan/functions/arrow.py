@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 
 from groundplan.session import ship_package
 
-_RECORDS_PER_BATCH = 4096
-
 
 def arrow_function(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Make a function of Arrow arrays callable on columns. Keyword arguments stay plain Python values."""
@@ -49,14 +47,16 @@ def computed_once(value: Column, name: str) -> Column:
     return F.explode(F.array(value)).alias(name)
 
 
-def map_files(files: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+def map_files(
+    files: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str, rows_per_batch: int = 4096
+) -> DataFrame:
     """Run file or network ``work`` over each partition, for tables whose rows stand for whole files."""
     ship_package(files.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for records in batched(work(rows), _RECORDS_PER_BATCH):
+        for records in batched(work(rows), rows_per_batch):
             yield pa.RecordBatch.from_pylist(list(records), schema=arrow_schema)
 
     return files.mapInArrow(on_partition, schema)

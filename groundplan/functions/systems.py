@@ -17,6 +17,7 @@ _METHODS = {
     "mercator_auxiliary_sphere|popular_visualisation_pseudo_mercator": "web_mercator",
     "mercator(_[12]sp)?": "mercator",
 }
+ALL_METHODS = (GEOGRAPHIC, *_METHODS.values())
 
 # Published shifts to WGS 84 (metres, arc seconds, parts per million) for datums whose .prj names none.
 _DATUM_SHIFTS = {
@@ -37,6 +38,7 @@ _NUMBER = r"[-+]?[0-9]+\.?[0-9]*(?:e[-+]?[0-9]+)?"
 _NAME = r'\["[^"]*",'
 # The column ``prj`` in lower case, without white space around punctuation and with underscores inside names.
 _CANONICAL = r"regexp_replace(regexp_replace(lower(prj), r'\s*([\[\],])\s*', '$1'), r'\s+', '_')"
+_STATED_SHIFT = rf"regexp_extract({_CANONICAL}, r'towgs84\[((?:{_NUMBER},){{2,6}}{_NUMBER})\]')"
 
 
 def _cases(text: str, template: str, choices: dict[str, str]) -> str:
@@ -55,9 +57,14 @@ def system_name() -> Column:
     return F.regexp_extract("prj", '"([^"]*)"', 1)
 
 
+def stated_datum_shift() -> Column:
+    """The numbers of the ``TOWGS84`` in ``prj``, with commas between them; empty if it has none."""
+    return F.expr(_STATED_SHIFT)
+
+
 def datum_shift() -> Column:
     """The shift from the datum in ``prj`` to WGS 84, as numbers with commas: empty if none, null if unknown."""
-    stated = rf"regexp_extract({_CANONICAL}, r'towgs84\[((?:{_NUMBER},){{2,6}}{_NUMBER})\]')"
+    stated = _STATED_SHIFT
     known = _cases(_CANONICAL, r'datum\["(?:d_)?(?:{})"', _DATUM_SHIFTS | {_MODERN_DATUMS: ""})
     return F.expr(f"CASE WHEN {stated} RLIKE '[1-9]' THEN {stated} WHEN {stated} != '' THEN '' {known} END")
 

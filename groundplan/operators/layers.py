@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundplan.functions.arrow import fields_of
+from groundplan.functions.arrow import computed_once, fields_of
 from groundplan.functions.geometry import BOX, extent, is_usable
 from groundplan.functions.projection import to_lon_lat
 from groundplan.functions.systems import listed_system
 from groundplan.functions.text import fingerprint
 from groundplan.operators.skew import join_per_key
+from groundplan.session import materialize
 
 # Stored coordinates are comparable between rows of one snapshot and system; a delivery also shares its dataset.
 SAME_SYSTEM = ("day", "srid")
@@ -92,11 +93,15 @@ def reprojected(features: DataFrame) -> DataFrame:
     return with_lon_lat(features).where("area IS NOT NULL")
 
 
-def not_reprojected(features: DataFrame) -> DataFrame:
-    """The rows that :func:`reprojected` leaves out, unchanged, with a ``reason``."""
-    reason = (
-        F.when(~is_usable("geometry"), "bad_geometry")
-        .when(F.isnull("system"), "unknown_system")
-        .otherwise("outside_system")
+def split_reprojected(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Convert each shape once. Return the :func:`reprojected` layer, and the other rows unchanged with a ``reason``."""
+    judged = features.select("*", computed_once(to_lon_lat("geometry", "system"), "_converted"))
+    judged = judged.withColumns(
+        {"geometry": F.when(F.isnull("_converted"), F.col("geometry")), "system": F.isnotnull("system")}
     )
-    return features.where(to_lon_lat("geometry", "system").isNull()).withColumn("reason", reason).drop("system")
+    judged = materialize(judged)
+    attributes = (column for column in features.columns if column not in ("geometry", "system"))
+    reason = F.when(~is_usable("geometry"), "bad_geometry").when(~F.col("system"), "unknown_system")
+    others = judged.where("_converted IS NULL").withColumn("reason", reason.otherwise("outside_system"))
+    layer = judged.where("_converted IS NOT NULL").select(*attributes, "_converted.*")
+    return layer, others.drop("system", "_converted")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundplan.functions.arrow import computed_once
 from groundplan.functions.geometry import as_multipolygon, measures, points_of, promote_to_multipolygon
 from groundplan.functions.text import has_text, parse_date
-from groundplan.operators.layers import LON_LAT_BOX, not_reprojected, reprojected, with_listed_system
+from groundplan.operators.layers import LON_LAT_BOX, split_reprojected, with_listed_system
 from groundplan.operators.ordering import greatest_per_key
 from groundplan.plans.failures import report_failures
 from groundplan.session import new_work_folder, run_together
@@ -33,9 +33,9 @@ def measure_footprints(buildings: DataFrame) -> DataFrame:
 
 def reproject_layer(features: DataFrame, coordinate_systems: DataFrame, folder: str) -> DataFrame:
     """Write the features with their geometry in longitude and latitude, quarantining those that cannot be converted."""
-    known = with_listed_system(features, coordinate_systems)
-    converted = reprojected(known).select(*features.columns).withColumnRenamed("srid", "source_srid")
-    return _save_with_quarantine(converted, not_reprojected(known), folder)[0]
+    converted, others = split_reprojected(with_listed_system(features, coordinate_systems))
+    converted = converted.select(*features.columns).withColumnRenamed("srid", "source_srid")
+    return _save_with_quarantine(converted, others, folder)[0]
 
 
 def load_parcel_outlines(parcels: DataFrame, coordinate_systems: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +43,9 @@ def load_parcel_outlines(parcels: DataFrame, coordinate_systems: DataFrame, fold
 
     Rows without an identifier, a usable geometry or a known system are counted and quarantined.
     """
-    keyed = with_listed_system(parcels.where("oid IS NOT NULL"), coordinate_systems)
+    converted, others = split_reprojected(with_listed_system(parcels.where("oid IS NOT NULL"), coordinate_systems))
     keyless = parcels.where("oid IS NULL").withColumn("reason", F.lit("no_identifier"))
-    outlines = reprojected(keyed).selectExpr(
+    outlines = converted.selectExpr(
         "oid AS identifier",
         "day AS source_day",
         "geometry",
@@ -58,7 +58,7 @@ def load_parcel_outlines(parcels: DataFrame, coordinate_systems: DataFrame, fold
     )
     latest = greatest_per_key(outlines, ["identifier"], ["source_day", "feature_id"]).drop("feature_id")
     latest = latest.withColumn("geometry", promote_to_multipolygon(F.col("geometry")))
-    return _save_with_quarantine(latest, keyless.unionByName(not_reprojected(keyed)), folder)[0]
+    return _save_with_quarantine(latest, keyless.unionByName(others), folder)[0]
 
 
 def conform_building_layer(buildings: DataFrame, coordinate_systems: DataFrame, folder: str) -> DataFrame:

@@ -11,23 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from groundplan.functions.geometry import BOX
+from groundplan.functions.systems import ALL_METHODS, stated_datum_shift
 from groundplan.functions.text import parse_date
 from groundplan.operators.grid import DEGREE_CELL, Grid
 from groundplan.operators.layers import (
     LON_LAT_BOX,
     as_layer,
-    not_reprojected,
     reprojected,
+    split_reprojected,
     with_extent,
     with_listed_system,
 )
-from groundplan.operators.spatial_join import join_within
+from groundplan.operators.spatial_join import BUILDING_AND_PARCEL, join_within
 from groundplan.plans.failures import report_failures
 from groundplan.schemas import BUILDING_LAYER, CURRENT_DAY, LAYERS, PARCEL_LAYER, PREPARED_RECORDS
 from groundplan.session import materialize, new_work_folder, run_together
 from groundplan.sinks.prepared_store import PreparedStore, checked_day, days_in
 from groundplan.sources.raw_zone import raw_files
-from groundplan.sources.shapefiles import judge_layers, read_records
+from groundplan.sources.shapefiles import in_index_order, judge_layers, read_records
 from groundplan.sources.tables import read_features, read_table
 
 # Each prepared column and the layer and field that it comes from.
@@ -59,15 +60,14 @@ class Prepared:
     n_without_district: int
 
 
-def _ready_to_join(features: DataFrame, join_in: str) -> DataFrame:
-    """The layer of some features that each have a ``system``, in the coordinates in which they will be joined."""
+def _is_as_drawn(join_in: str) -> bool:
     if join_in not in ("degrees", "source"):
         raise ValueError(f"join_in must be 'degrees' or 'source', got {join_in!r}")
-    return reprojected(features) if join_in == "degrees" else as_layer(features)
+    return join_in == "source"
 
 
 def _match(buildings: DataFrame, parcels: DataFrame, scope: Sequence[str], join_in: str) -> DataFrame:
-    """The prepared rows for two layers from :func:`_ready_to_join`, with both feature ids."""
+    """The prepared rows for two layers in the coordinates in which they are joined, with both feature ids."""
     if join_in == "degrees":
         pairs = join_within(buildings, parcels, Grid(scope, DEGREE_CELL))
     else:
@@ -94,18 +94,44 @@ def prepare_snapshot(
     With ``join_in="source"`` it is tested as drawn, and then meets only parcels of the same system.
     """
     files = raw_files(spark, raw, checked_day(day))
-    n_fit = F.expr("count_if(status = 'ok') OVER (PARTITION BY folder)")
-    layers = materialize(judge_layers(files).withColumn("n_fit", n_fit))
+    return _prepare_layers(files, judge_layers(files), prepared_dir, day, join_in, strict)
+
+
+def prepare_any_system(
+    spark: SparkSession,
+    raw: str | DataFrame,
+    prepared_dir: str,
+    day: str = CURRENT_DAY,
+    join_in: str = "degrees",
+    strict: bool = False,
+) -> Prepared:
+    """:func:`prepare_snapshot` for suppliers with older coordinate systems, or with files that were edited in place.
+
+    Each layer is converted by its own projection, unit and stated datum shift. Its records are those that its index
+    points to, wherever they lie in the file.
+    """
+    files = in_index_order(raw_files(spark, raw, checked_day(day)).where(F.col("stem").isin(*LAYERS)))
+    shifted = F.col("system").withField("to_wgs84", stated_datum_shift())
+    layers = judge_layers(files, methods=ALL_METHODS).withColumn("system", shifted)
+    return _prepare_layers(files, layers, prepared_dir, day, join_in, strict)
+
+
+def _prepare_layers(
+    files: DataFrame, layers: DataFrame, prepared_dir: str, day: str, join_in: str, strict: bool
+) -> Prepared:
+    spark = files.sparkSession
+    layers = materialize(layers.withColumn("n_fit", F.expr("count_if(status = 'ok') OVER (PARTITION BY folder)")))
     reasons = (
         F.expr(f"coalesce(max(status) FILTER (WHERE stem = '{stem}'), 'missing_layer') AS {name}_status")
         for name, stem in (("building", BUILDING_LAYER), ("parcel", PARCEL_LAYER))
     )
     skipped = layers.where(f"n_fit < {len(LAYERS)}").groupBy("folder").agg(*reasons)
     records = read_records(files, layers.where(f"n_fit = {len(LAYERS)}"), LAYERS, ["system"])
+    to_layer = as_layer if _is_as_drawn(join_in) else reprojected
     skipped, records = run_together(
         spark,
         partial(report_failures, skipped, f"{prepared_dir}/_skipped/{day}", "datasets were skipped", strict),
-        partial(materialize, _ready_to_join(records.withColumnRenamed("record_no", "feature_id"), join_in)),
+        partial(materialize, to_layer(records.withColumnRenamed("record_no", "feature_id"))),
     )
 
     buildings, parcels = (records.where(F.col("stem") == stem) for stem in (BUILDING_LAYER, PARCEL_LAYER))
@@ -125,18 +151,16 @@ def backfill_prepared_snapshots(
     """
     spark = buildings.sparkSession
     days = days_in(buildings, parcels)
-    buildings, parcels = (with_listed_system(features, coordinate_systems) for features in (buildings, parcels))
-    both = buildings.withColumn("layer", F.lit("building")).unionByName(
-        parcels.withColumn("layer", F.lit("parcel")), allowMissingColumns=True
-    )
+    sources = [with_listed_system(features, coordinate_systems) for features in (buildings, parcels)]
+    layers, others = zip(*run_together(spark, *(partial(split_reprojected, features) for features in sources)))
+    others = [rows.withColumn("layer", F.lit(name)) for rows, name in zip(others, BUILDING_AND_PARCEL)]
+    both = others[0].unionByName(others[1], allowMissingColumns=True)
+    quarantined = report_failures(both, f"{prepared_dir}/_quarantine", "features were quarantined")
+
+    buildings, parcels = map(as_layer, sources) if _is_as_drawn(join_in) else layers
     dated = buildings.withColumn("aktualit", parse_date("aktualit"))
-    layers = [_ready_to_join(features, join_in) for features in (dated, parcels)]
     store = PreparedStore(spark, prepared_dir, _TRACEABLE_RECORDS)
-    quarantined, n_dropped = run_together(
-        spark,
-        lambda: report_failures(not_reprojected(both), f"{prepared_dir}/_quarantine", "features were quarantined"),
-        lambda: store.replace_days(_match(*layers, ["day", "dataset"], join_in), days),
-    )
+    n_dropped = store.replace_days(_match(dated, parcels, ["day", "dataset"], join_in), days)
     return Prepared(store.read(days), quarantined, n_dropped)
 
 
@@ -160,6 +184,13 @@ def run_prepare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_bounds(prepared.records.drop("day"))
 
 
+def run_prepare_any_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the current day of ``legacy_files`` in a new store, and return its rows with their bounds."""
+    prepared_dir = f"{new_work_folder(spark, 'prepare')}/prepared"
+    prepared = prepare_any_system(spark, read_table(spark, data_dir, "legacy_files"), prepared_dir)
+    return _with_bounds(prepared.records.drop("day"))
+
+
 def run_backfill_prepared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare all days of the decoded layers in a new store, and return its rows with their bounds."""
     systems, prepared_dir = read_table(spark, data_dir, "coordinate_systems"), new_work_folder(spark, "backfill")

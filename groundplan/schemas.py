@@ -141,4 +141,7 @@ TABLES = {
     "stored_buildings": STORED_BUILDINGS,
     "stored_parcels": STORED_PARCELS,
     "coordinate_systems": COORDINATE_SYSTEMS,
+    "survey_buildings": BUILDING_FEATURES,
+    "survey_parcels": PARCEL_FEATURES,
+    "legacy_files": RAW_FILES,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import re
 import struct
+from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -76,6 +77,28 @@ def describe_shx(file: BinaryIO, size: int) -> dict:
     return {"n_records": count}
 
 
+def indexed_spans(shp: pa.NativeFile, shx: pa.NativeFile) -> np.ndarray | None:
+    """Where each record that the index points to starts and stops, or None if they just fill the file in order."""
+    end, count = _declared_size(shp, shp.size()), describe_shx(shx, shx.size())["n_records"]
+    starts, lengths = 2 * np.frombuffer(shx.read(count * _INDEX_ENTRY), ">u4").astype(np.int64).reshape(-1, 2).T
+    stops = starts + _RECORD_HEADER + lengths
+    _require((starts >= _FILE_HEADER).all() and (stops <= shp.size()).all())
+    _require(_FILE_HEADER + (stops - starts).sum() < 2**33)
+    is_in_order = np.array_equal(np.append(starts, end), np.append(_FILE_HEADER, stops))
+    return None if is_in_order else np.column_stack([starts, stops])
+
+
+def rearranged(shp: pa.NativeFile, spans: np.ndarray) -> Iterator[bytes]:
+    """The parts of a ``.shp`` file that holds just the records at these spans, in their order."""
+    header = bytearray(shp.read_at(_FILE_HEADER, 0))
+    struct.pack_into(">I", header, 24, (_FILE_HEADER + np.diff(spans).sum()) // 2)
+    yield bytes(header)
+    # Records that follow each other are read together, up to about a megabyte.
+    is_break = (spans[1:, 0] != spans[:-1, 1]) | (np.diff(spans[:, 0] >> 20) != 0)
+    for run in np.split(spans, np.flatnonzero(is_break) + 1) if len(spans) else []:
+        yield shp.read_at(run[-1, 1] - run[0, 0], run[0, 0])
+
+
 def describe_dbf(file: BinaryIO, size: int, records_per_block: int) -> dict:
     """Read the header: the fields with their places in a record, and the offsets at which the file can be split."""
     _require(size > _DBF_ENTRY)

@@ -22,7 +22,7 @@ from groundplan.functions.arrow import map_files
 from groundplan.functions.systems import GEOGRAPHIC, TRANSVERSE_MERCATOR, with_parsed_system
 from groundplan.functions.text import parse_date, parse_number, parse_whole_number
 from groundplan.schemas import LAYERS, STANDARD_FIELDS
-from groundplan.session import ship_package, task_count
+from groundplan.session import materialize, new_work_folder, ship_package, task_count
 from groundplan.sources import shapefile_format as layout
 
 RECORDS_PER_BLOCK = 8192
@@ -39,6 +39,42 @@ _FILE_SUMMARY = (
 _PARSERS = {"date": parse_date, "double": parse_number, "int": parse_whole_number}
 
 
+def _open(source: str | bytes) -> pa.NativeFile:
+    return storage.open_file(source) if isinstance(source, str) else pa.BufferReader(source)
+
+
+def _follow_indexes(files: Iterator[dict], source: str, copies_dir: str) -> Iterator[dict]:
+    for row in files:
+        if row["index"] is not None:
+            with _open(row[source]) as shp, _open(row["index"]) as shx:
+                try:
+                    spans = layout.indexed_spans(shp, shx)
+                    parts = None if spans is None else layout.rearranged(shp, spans)
+                except layout.Malformed:
+                    parts = []
+                if parts is not None and source == "content":
+                    row[source] = b"".join(parts)
+                elif parts is not None:
+                    row[source] = f"{copies_dir}/{storage.unique_name()}.shp"
+                    with storage.create_file(row[source]) as copy:
+                        copy.writelines(parts)
+        yield row
+
+
+def in_index_order(files: DataFrame) -> DataFrame:
+    """The files, with each ``.shp`` reduced to the records that its ``.shx`` points to, in that order.
+
+    A file that was edited in place is replaced by a tidy copy, and one whose index points outside it by an empty one,
+    which is then judged to be damaged. The raw zone itself is not changed.
+    """
+    source, key = "content" if "content" in files.columns else "location", ["folder", "stem"]
+    files = files.select("path", *key, "extension", source)
+    indexes = files.where("extension = 'shx'").groupBy(*key).agg(F.max(source).alias("index"))
+    follow = partial(_follow_indexes, source=source, copies_dir=new_work_folder(files.sparkSession, "shapes"))
+    shapes = map_files(files.where("extension = 'shp'").join(indexes, key, "left"), follow, files.schema.toDDL(), 16)
+    return files.where("extension != 'shp'").union(materialize(shapes))
+
+
 def _describe(source: pa.NativeFile, extension: str, records_per_block: int) -> dict:
     size = source.size()
     file = io.BufferedReader(source, min(size + 1, _READ_AHEAD_BYTES))
@@ -57,7 +93,7 @@ def _summarise_files(files: Iterator[dict], records_per_block: int) -> Iterator[
     for row in files:
         content = row.pop("content", None)
         if row["extension"] in _DATA_FILES + _SIDECARS:
-            with storage.open_file(row["location"]) if content is None else pa.BufferReader(content) as source:
+            with _open(row["location"] if content is None else content) as source:
                 try:
                     row |= _describe(source, row["extension"], records_per_block)
                 except layout.Malformed:
@@ -66,12 +102,15 @@ def _summarise_files(files: Iterator[dict], records_per_block: int) -> Iterator[
 
 
 def judge_layers(
-    files: DataFrame, stems: Sequence[str] = LAYERS, records_per_block: int = RECORDS_PER_BLOCK
+    files: DataFrame,
+    stems: Sequence[str] = LAYERS,
+    records_per_block: int = RECORDS_PER_BLOCK,
+    methods: Sequence[str] = (GEOGRAPHIC, TRANSVERSE_MERCATOR),
 ) -> DataFrame:
     """One row per layer with its ``status``, its ``fields``, its ``prj`` text and parsed ``system``, and its blocks.
 
-    The status is the first that applies of missing_file, damaged, count_mismatch, no_system, other_system (neither
-    geographic nor transverse Mercator) and missing_field, or else ok.
+    The status is the first that applies of missing_file, damaged, count_mismatch, no_system, other_system (none of
+    the ``methods``) and missing_field, or else ok.
     """
     source = "content" if "content" in files.columns else "location"
     wanted = files.where(F.col("stem").isin(*stems)).select("path", "folder", "stem", "extension", source)
@@ -86,7 +125,7 @@ def judge_layers(
         WHEN shp.n_records + shx.n_records + dbf.n_records IS NULL THEN 'damaged'
         WHEN shp.n_records != shx.n_records OR shp.n_records != dbf.n_records THEN 'count_mismatch'
         WHEN prj IS NULL THEN 'no_system'
-        WHEN system IS NULL OR system.method NOT IN ('{GEOGRAPHIC}', '{TRANSVERSE_MERCATOR}') THEN 'other_system'
+        WHEN system IS NULL OR system.method NOT IN ({", ".join(map(repr, methods))}) THEN 'other_system'
         WHEN size(array_except({standard_fields()}, dbf.fields.field)) > 0 THEN 'missing_field'
         ELSE 'ok' END"""
     return with_parsed_system(layers.withColumn("prj", F.col("prj.text"))).selectExpr(

@@ -81,6 +81,16 @@ def layer_files(stem, records, prj=UTM_32, encoding="UTF-8", fields=None, with_h
     return {f"{stem}.{extension}": content for extension, content in files.items()}
 
 
+def edited_in_place(layer, stem):
+    """The same layer with its records in reverse order, and with unused bytes between them."""
+    shp, body, index = layer[f"{stem}.shp"], b"", b""
+    for offset, words in reversed(list(struct.iter_unpack(">ii", layer[f"{stem}.shx"][100:]))):
+        body += b"\xff" * 6
+        index = struct.pack(">ii", 50 + len(body) // 2, words) + index
+        body += shp[2 * offset : 2 * (offset + words) + 8]
+    return layer | {f"{stem}.shp": _with_header(body), f"{stem}.shx": _with_header(index)}
+
+
 def archive(members):
     """An uncompressed ZIP of (name, content) pairs, in which a name may repeat."""
     packed = io.BytesIO()

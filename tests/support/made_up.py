@@ -244,4 +244,7 @@ def tables():
         ],
         "archive_downloads": _downloads(),
         "coordinate_systems": [],
+        "survey_buildings": _features(rng, 4, 4, building),
+        "survey_parcels": _features(rng, 12, 4, parcel),
+        "legacy_files": [],
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import struct
+from bisect import bisect_left
 from fractions import Fraction
 from functools import cache, cached_property
 from itertools import groupby, pairwise
@@ -220,7 +221,11 @@ def intersects(first, second):
 
 @cache
 def shared_length(first, second):
-    return sum(_common_length(*pair) for pair in _edge_pairs(first, second))
+    """Cut at every vertex, the common stretches fall into pieces that are either equal or apart."""
+    common = [sorted([*one, *two])[1:3] for one, two in _edge_pairs(first, second) if _common_length(one, two)]
+    ends = sorted({end for stretch in common for end in stretch})
+    cuts = ([p for p in ends[bisect_left(ends, a) : bisect_left(ends, b) + 1] if not turn(a, b, p)] for a, b in common)
+    return sum(math.dist(*piece) for piece in {piece for points in cuts for piece in pairwise(points)})
 
 
 def boundary_distance(first, second):

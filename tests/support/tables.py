@@ -85,16 +85,16 @@ class DataFolder:
         """The rows that one of the library's SQL files gives."""
         return self.sql(files("groundplan").joinpath(sql_file).read_text(encoding="utf-8"))
 
-    def _with_shapes(self, name):
+    def with_shapes(self, name):
         return [row | {"shape": plane.shape_of(row["geometry"])} for row in self.rows[name]]
 
     @cached_property
     def buildings(self):
-        return self._with_shapes("building_features")
+        return self.with_shapes("building_features")
 
     @cached_property
     def parcels(self):
-        return self._with_shapes("parcel_features")
+        return self.with_shapes("parcel_features")
 
     @cached_property
     def in_degrees(self):

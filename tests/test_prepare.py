@@ -4,7 +4,9 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from groundplan.operators import layers as layer_steps
 from groundplan.plans import refresh
 from groundplan.plans.failures import FailedInputs
 from groundplan.plans.prepare import layers, snapshots
@@ -12,6 +14,7 @@ from groundplan.sinks.prepared_store import PreparedStore
 from groundplan.sources.tables import read_features, read_table
 from tests.support import files, made_up, plane
 from tests.support.tables import assert_rows, features, frame, grouped, rows_of
+from tests.test_projection import EXAMPLES
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
@@ -75,6 +78,50 @@ def test_prepare_from_a_folder_reports_what_it_leaves_out(spark, tmp_path):
     assert_rows(PreparedStore(spark, f"{tmp_path}/prepared").read().drop("geometry", "day"), expected)
 
 
+def dataset_at(prj, x, y):
+    """A parcel around a point, and a tiny building with that point as its corner between two that stand elsewhere."""
+    unit = 1e-7 if prj.startswith("GEOGCS") else 0.01
+    rings = [[plane.box(x + n * unit, y, x + (n + 1) * unit, y + unit)[::-1]] for n in (900, 0, 990, 999)]
+    plot = {"rings": [plane.box(x - 99 * unit, y - 99 * unit, x + 99 * unit, y + 99 * unit)[::-1]], "GEMARKUNG": "Here"}
+    buildings = files.layer_files(files.BUILDINGS, [{"rings": own, "OID": f"B{n}"} for n, own in enumerate(rings)], prj)
+    return files.edited_in_place(buildings, files.BUILDINGS) | files.layer_files(files.PARCELS, [plot], prj)
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_edited_layers_of_any_system_are_prepared_at_their_known_positions(spark, tmp_path, as_table):
+    datasets = {name: dataset_at(prj, *point) for name, (prj, point, _) in EXAMPLES.items()}
+    index = (broken := dataset_at(files.UTM_32, 500_000, 0))[f"{files.PARCELS}.shx"]
+    datasets["beyond"] = broken | {f"{files.PARCELS}.shx": index[:100] + b"\0\1\0\0" + index[104:]}
+    datasets["local"] = dataset_at('LOCAL_CS["Site",LOCAL_DATUM["Site",0],UNIT["Meter",1.0]]', 0, 0)
+    zone = {f"day=20240801/{name}/{file}": own[file] for name, own in datasets.items() for file in own}
+    files.write_zone(tmp_path / "raw", zone)
+    table = frame(spark, "legacy_files", [{"path": path, "content": content} for path, content in zone.items()])
+    prepared = snapshots.prepare_any_system(spark, table if as_table else f"{tmp_path}/raw", f"{tmp_path}/prepared")
+
+    rows = rows_of(prepared.records)
+    assert [row["building_identifier"] for row in rows] == ["B1"] * len(EXAMPLES)
+    corners = np.array([plane.shape_of(row["geometry"]).points[0] for row in rows])
+    assert all(np.abs(corners - known).max(axis=1).min() < 1e-6 for _, _, known in EXAMPLES.values())
+    assert sorted(prepared.failures.collect()) == [
+        ("day=20240801/beyond", "ok", "damaged"),
+        ("day=20240801/local", "other_system", "other_system"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job", [snapshots.backfill_prepared_snapshots, layers.reproject_layer, layers.load_parcel_outlines]
+)
+def test_each_shape_is_converted_once(spark, data, tmp_path, monkeypatch, job):
+    converted, convert = spark.sparkContext.accumulator(0), layer_steps.to_lon_lat
+    counted = F.udf(lambda geometry: converted.add(1) or geometry, "binary")
+    monkeypatch.setattr(layer_steps, "to_lon_lat", lambda geometry, system: convert(counted(geometry), system))
+    shapes = [plane.polygon(made_up.on_the_ground(plane.box(0, 0, 9, 9))), b"junk"]
+    names = ["building_features"] * (job is snapshots.backfill_prepared_snapshots) + ["parcel_features"]
+    given = [features(spark, shapes, name, oid="A", gemarkung="Here") for name in names]
+    job(*given, read_table(spark, data.path, "coordinate_systems"), str(tmp_path))
+    assert converted.value == len(shapes) * len(given)
+
+
 def test_backfill(spark, valid_data, tmp_path):
     buildings, parcels = (grouped(rows, "day", "dataset") for rows in valid_data.in_degrees)
     pairs = [row for key in buildings for row in matched(buildings[key], parcels[key])]
