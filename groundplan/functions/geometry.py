@@ -170,9 +170,9 @@ def points_of(geometry: pa.Array) -> pa.Array:
 
 
 @arrow_function("array<struct<x0: double, y0: double, x1: double, y1: double>>")
-def edges_of(geometry: pa.Array) -> pa.Array:
-    """Every edge, directed so that the shape is on its left. A geometry that is not usable has none."""
-    edges = Edges(wkb.decode(geometry))
+def edges_of(geometry: pa.Array, *, keep_points: bool = False) -> pa.Array:
+    """The :class:`Edges`, directed so that the shape is on their left. A geometry that is not usable has none."""
+    edges = Edges(wkb.decode(geometry), keep_points)
     x0, y0, x1, y1 = edges.lines
     return pa.ListArray.from_arrays(edges.offsets, struct_array(x0=x0, y0=y0, x1=x1, y1=y1))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,9 +10,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from groundplan.functions.arrow import arrow_function, struct_array
-from groundplan.functions.edges import Crossings, Edges, boxes_meet, distance_to_segment
+from groundplan.functions.arrow import arrow_function, offsets_of, struct_array
+from groundplan.functions.edges import Crossings, Edges, boxes_meet, boxes_of, distance_to_segment
 from groundplan.functions.wkb import decode
 
 # Reports give a distance below this as 0: the shapes are in contact but for the precision of their coordinates.
@@ -197,16 +200,44 @@ def overlap_area(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(Pairs.decode(first, second).overlap_area())
 
 
-@arrow_function("double")
-def shared_length(first: pa.Array, second: pa.Array) -> pa.Array:
-    """The length along which the boundaries coincide exactly. They need no common vertex."""
+def _line_through(x0: float, y0: float, x1: float, y1: float) -> tuple[str, bool, float]:
+    """An exact name of the endless line, whether it is steep, and its length per unit of the axis that it follows."""
+    x, y, dx, dy = Fraction(x0), Fraction(y0), Fraction(x1) - Fraction(x0), Fraction(y1) - Fraction(y0)
+    if abs(dy) > abs(dx):
+        return f"x = {dx / dy} y + {x - dx / dy * y}", True, math.hypot(1, dx / dy)
+    return f"y = {dy / dx} x + {y - dy / dx * x}", False, math.hypot(1, dy / dx)
+
+
+@arrow_function("array<struct<line: string, start: double, stop: double, scale: double>>")
+def shared_stretches(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Where the boundaries coincide exactly, each stretch once even if a ring doubles back. No vertex need be common.
+
+    A stretch runs from ``start`` to ``stop`` on its ``line``, and each unit of that is ``scale`` long.
+    """
     pairs = Pairs.decode(first, second)
     crossings = pairs.crossings
-    own, other = crossings.own[:, crossings.is_collinear], crossings.other[:, crossings.is_collinear]
-    low = np.maximum(np.minimum(own[:2], own[2:]), np.minimum(other[:2], other[2:]))
-    high = np.minimum(np.maximum(own[:2], own[2:]), np.maximum(other[:2], other[2:]))
-    pair = pairs.edges[0][crossings.line[crossings.is_collinear]]
-    return pa.array(np.bincount(pair, np.hypot(*(high - low).clip(min=0)), len(pairs)), pa.float64())
+    own, other = boxes_of(crossings.own), boxes_of(crossings.other)
+    low, high = np.maximum(own[:2], other[:2]), np.minimum(own[2:], other[2:])
+    found = []
+    for index in np.flatnonzero(crossings.is_collinear & (high > low).any(axis=0)):
+        line, is_steep, scale = _line_through(*crossings.own[:, index])
+        axis = int(is_steep)
+        found.append([pairs.edges[0][crossings.line[index]], line, low[axis, index], high[axis, index], scale])
+    merged: list[list] = []
+    for stretch in sorted(found):
+        if merged and merged[-1][:2] == stretch[:2] and stretch[2] <= merged[-1][3]:
+            merged[-1][3] = max(merged[-1][3], stretch[3])
+        else:
+            merged.append(stretch)
+    counts = np.bincount([stretch[0] for stretch in merged], minlength=len(pairs))
+    fields = pa.struct({"line": pa.string()} | dict.fromkeys(("start", "stop", "scale"), pa.float64()))
+    return pa.ListArray.from_arrays(offsets_of(counts), pa.array([tuple(stretch[1:]) for stretch in merged], fields))
+
+
+def shared_length(first: Column | str, second: Column | str) -> Column:
+    """The total length of the :func:`shared_stretches`."""
+    stretches = shared_stretches(first, second)
+    return F.aggregate(stretches, F.lit(0.0), lambda total, one: total + (one["stop"] - one["start"]) * one["scale"])
 
 
 @arrow_function("double")

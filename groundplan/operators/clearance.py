@@ -11,29 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundplan.functions.geometry import edges_of
+from groundplan.functions.relations import intersects
 from groundplan.operators.grid import Grid
-from groundplan.operators.spatial_join import join_interiors_meeting
 from groundplan.session import materialize_all, task_count
 
 _SLANT = 0.55
-# Lines across a site's mean width, the range of their spacing in metres, and the most lines of any one site.
+# Lines across a site's mean width, and the range of their spacing in metres.
 _LINES_PER_WIDTH = 32
 _MIN_SPACING = 0.05
 _MAX_SPACING = 2.0
-_MAX_LINES = 1_000_000
 _LINES_PER_BAND = 256
+# A site that is longer than the equator is a fault in the data, and no lines are drawn across it.
+_FITS_ON_EARTH = "hypot(xmax - xmin, ymax - ymin) < 4.1e7D"
 
 
 def _with_frame(sites: DataFrame, setback: str) -> DataFrame:
     """Add the ``frame`` of each site's lines: origin, direction, spacing and the numbers of the first and last."""
     length = "hypot(e.x1 - e.x0, e.y1 - e.y0)"
-    width = f"try_divide(4 * area, aggregate(edges, 0D, (total, e) -> total + {length}))"
-    finest = f"greatest({_MIN_SPACING}D, hypot(xmax - xmin, ymax - ymin) / {_MAX_LINES})"
+    width = "try_divide(4 * area, perimeter)"
     longest_edge = f"array_max(transform(edges, e -> struct({length}, atan2(e.y1 - e.y0, e.x1 - e.x0) AS angle)))"
     turned = sites.withColumn("edges", edges_of("geometry")).selectExpr(
         "*",
+        f"aggregate(edges, 0D, (total, e) -> total + {length}) AS perimeter",
         f"{longest_edge}.angle + {_SLANT} AS angle",
-        f"greatest(least({width} / {_LINES_PER_WIDTH}, {_MAX_SPACING}D), {finest}) AS spacing",
+        f"greatest(least({width} / {_LINES_PER_WIDTH}, {_MAX_SPACING}D), {_MIN_SPACING}D) AS spacing",
     )
     across = "transform(edges, e -> (e.y0 - ymin) * cos(angle) - (e.x0 - xmin) * sin(angle))"
     frame = (
@@ -97,13 +98,18 @@ def _blocked_stretches(rows: DataFrame, setback: str) -> DataFrame:
 
 
 def clear_area(sites: DataFrame, obstacles: DataFrame, grid: Grid, setback: float) -> DataFrame:
-    """The sites without their geometry, each with the ``clear_area`` at least ``setback`` from all edges."""
+    """The sites without their geometry, each with the ``clear_area`` at least ``setback`` from all edges.
+
+    A site that cannot lie on the earth just gets its area less a strip along its boundary.
+    """
     distance = f"{float(setback)!r}D"
     sites, obstacles = materialize_all(_with_frame(sites, distance), obstacles)
     # An obstacle that is not on the site is farther from each of its points than the site's own boundary is.
-    nearby = join_interiors_meeting(obstacles, sites, grid, ("obstacle", "site"))
-    outlines = sites.selectExpr("feature_id AS site", "frame", "edges", "false AS is_obstacle").union(
-        nearby.select("site_feature_id", "site_frame", edges_of("obstacle_geometry"), F.lit(True))
+    real = sites.where(_FITS_ON_EARTH)
+    nearby = grid.boxes_meeting(obstacles, real, ("obstacle", "site"))
+    nearby = nearby.where(intersects("obstacle_geometry", "site_geometry"))
+    outlines = real.selectExpr("feature_id AS site", "frame", "edges", "false AS is_obstacle").union(
+        nearby.select("site_feature_id", "site_frame", edges_of("obstacle_geometry", keep_points=True), F.lit(True))
     )
     stretches = _blocked_stretches(_edges_on_lines(outlines, distance), distance)
     # Leading with a hash lets Spark's sort tell lines apart without comparing whole rows.
@@ -115,5 +121,8 @@ def clear_area(sites: DataFrame, obstacles: DataFrame, grid: Grid, setback: floa
         f"sum(into_site) {so_far} > 0 AND sum(into_obstacle) {so_far} = 0 AS is_open",
     )
     clear = gaps.where("is_open AND gap_area > 0").groupBy("site").sum("gap_area").toDF("feature_id", "clear_area")
-    measured = sites.drop("geometry", "edges", "frame").join(clear, "feature_id", "left")
-    return measured.withColumn("clear_area", F.expr("greatest(least(coalesce(clear_area, 0D), area), 0D)"))
+    estimate = f"if({_FITS_ON_EARTH}, coalesce(clear_area, 0D), area - {distance} * perimeter)"
+    measured = sites.join(clear, "feature_id", "left").withColumn("clear_area", F.expr(estimate))
+    return measured.drop("geometry", "edges", "frame", "perimeter").withColumn(
+        "clear_area", F.expr("greatest(least(clear_area, area), 0D)")
+    )
