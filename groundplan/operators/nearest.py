@@ -1,11 +1,13 @@
 """Exact nearest neighbour between shapes, with no limit on the distance.
 
-Most shapes have a neighbour close by, and one short-range join settles those. Each of the others takes an upper
-bound from the smallest cell of a pyramid that it shares with a stranger, and then searches just that far.
+Most shapes have a neighbour close by, and one short-range join settles those. Each of the others descends a
+pyramid of cells, entering only those that hold a stranger and may hold the nearest one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from groundplan.functions.arrow import computed_once
 from groundplan.functions.relations import distance
 from groundplan.operators.grid import Grid, padded
 from groundplan.operators.layers import distinct_shapes, to_every_copy
-from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize, materialize_counting
 
-# The pyramid's cell sizes as multiples of the first join's range. One endless cell tops them.
-_PYRAMID = (4, 8, 16, 32, 128, 1024, 16384)
+# The finest cells are four times the first join's range, and each level is four times coarser than the one below.
+_LEVELS = 6
+_CELL = ["column", "row"]
 _SIDES = ("first", "second")
 
 
@@ -53,26 +55,37 @@ def _closest(candidates: DataFrame, reach: str, seekers: tuple[str, ...]) -> Dat
     )
 
 
-def _reach(lonely: DataFrame, shapes: DataFrame, grid: Grid, usual_gap: float) -> DataFrame:
-    """A distance within which each lonely shape has a stranger; no row if its whole scope has none."""
-    sizes = ", ".join(f"{float(usual_gap * factor)!r}D" for factor in _PYRAMID)
-    cell = [*grid.scope, "size", "column", "row"]
-
-    def in_pyramid(rows: DataFrame) -> DataFrame:
-        levels = rows.selectExpr("*", f"explode(array({sizes}, double('inf'))) AS size")
-        return levels.selectExpr("*", "floor(xmin / size) AS column", "floor(ymin / size) AS row")
+def _pyramid(shapes: DataFrame, scope: Sequence[str], cell_size: float) -> list[DataFrame]:
+    """From the shapes upwards, each level's nodes under the ``column`` and ``row`` of their parent.
 
-    cells = in_pyramid(shapes).groupBy(*cell).agg(
-        F.expr("struct(min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax) AS hull"),
-        F.expr("bool_or(members.low.owner != members.high.owner) AS has_shared_shape"),
-        F.expr("min(xxhash64(members.low.owner)) != max(xxhash64(members.low.owner)) AS has_two_owners"),
-    )
+    A node has a ``hull``, and the ``least`` and ``most`` of its owners' hashes. One endless cell tops the last level.
+    """
+    owners = "xxhash64(members.low.owner), xxhash64(members.high.owner)"
+    place = (f"floor({axis}min / {float(cell_size)!r}D) AS {name}" for axis, name in zip("xy", _CELL))
+    summary = ("box AS hull", f"least({owners}) AS least", f"greatest({owners}) AS most")
+    levels = [shapes.selectExpr(*scope, *place, *summary, "feature_id AS node")]
+    hull = "struct(min(hull.xmin) AS xmin, min(hull.ymin) AS ymin, max(hull.xmax) AS xmax, max(hull.ymax) AS ymax)"
+    totals = [F.expr(f"{hull} AS hull"), F.min("least").alias("least"), F.max("most").alias("most")]
+    for level in range(1, _LEVELS + 1):
+        cells = materialize(levels[-1].groupBy(*scope, *_CELL).agg(*totals))
+        parent = (f"if({level < _LEVELS}, shiftright({name}, 2), 0L) AS {name}" for name in _CELL)
+        levels.append(cells.selectExpr(*scope, *parent, "hull", "least", "most", "struct(column, row) AS node"))
+    return levels
+
+
+def far_candidates(lonely: DataFrame, shapes: DataFrame, scope: Sequence[str], cell_size: float) -> DataFrame:
+    """For each lonely shape, the few strangers among which its nearest is, as ``feature_id`` and ``node``."""
+    seeker = ["feature_id", *scope, "box", "owner"]
+    frontier = lonely.withColumn("owner", F.xxhash64("members.low.owner"))
+    frontier = frontier.selectExpr(*seeker, "struct(0L AS column, 0L AS row) AS node", "double('inf') AS reach")
     dx, dy = (f"greatest(box.{axis}max - hull.{axis}min, hull.{axis}max - box.{axis}min)" for axis in "xy")
-    return (
-        join_per_key(in_pyramid(lonely), cells.where("has_shared_shape OR has_two_owners"), cell)
-        .groupBy("feature_id")
-        .agg(F.expr(f"min(hypot({dx}, {dy})) AS reach"))
-    )
+    in_reach = f"{_box_gap('box', 'hull')} <= reach"
+    for nodes in reversed(_pyramid(shapes, scope, cell_size)):
+        entered = frontier.select(*seeker, "reach", "node.*").join(nodes, [*scope, *_CELL])
+        entered = entered.where(f"(least != owner OR most != owner) AND {in_reach}")
+        reach = F.expr(f"min(hypot({dx}, {dy})) OVER (PARTITION BY feature_id)")
+        frontier = entered.withColumn("reach", reach).where(in_reach)
+    return frontier.select("feature_id", "node")
 
 
 def nearest_other(features: DataFrame, grid: Grid, owner: Column, usual_gap: float = 16.0) -> DataFrame:
@@ -91,9 +104,12 @@ def nearest_other(features: DataFrame, grid: Grid, owner: Column, usual_gap: flo
     is_lonely = "nearest IS NULL AND members.low.owner = members.high.owner"
     answers, n_lonely = materialize_counting(shapes.join(found, "feature_id", "left"), is_lonely)
     if n_lonely:
-        lonely = answers.where(is_lonely)
-        areas = materialize(padded(lonely.join(_reach(lonely, shapes, grid, usual_gap), "feature_id"), "reach"))
-        far = _closest(grid.boxes_meeting(shapes, areas, _SIDES), "second_reach", ("second",)).toDF("feature_id", "far")
+        pairs = far_candidates(answers.where(is_lonely), shapes, grid.scope, 4 * usual_gap)
+        pairs = pairs.toDF(*(f"{side}_feature_id" for side in _SIDES))
+        for side in _SIDES:
+            columns = (f"{name} AS {side}_{name}" for name in ("feature_id", "geometry", "box", "members"))
+            pairs = pairs.join(shapes.selectExpr(*columns), f"{side}_feature_id")
+        far = _closest(pairs, "double('inf')", ("first",)).toDF("feature_id", "far")
         answers = answers.join(far, "feature_id", "left").withColumn("nearest", F.coalesce("nearest", "far"))
 
     twin = _stranger("owner", "members")

@@ -19,6 +19,7 @@ from groundplan.operators.layers import (
     with_centre,
 )
 from groundplan.operators.nearest import nearest_other
+from groundplan.operators.piles import connecting_links
 from groundplan.operators.proximity import density_clusters, points_around
 from groundplan.operators.spatial_join import related_features
 from groundplan.session import materialize
@@ -48,11 +49,10 @@ def building_complexes(buildings: DataFrame) -> DataFrame:
     """Group buildings that share any point into complexes, such as terraces, named by their smallest id."""
     features = located(buildings)
     footprints = materialize(distinct_shapes(features, SAME_DELIVERY))
-    touching = _DELIVERY.boxes_meeting_each_other(footprints).where(intersects("first_geometry", "second_geometry"))
     complexes = with_component_totals(
         footprints.select("feature_id", "shape", "n_copies", "area"),
         "feature_id",
-        touching.select("first_feature_id", "second_feature_id"),
+        connecting_links(footprints, _DELIVERY, intersects),
         F.min("feature_id").alias("complex_id"),
         F.sum("n_copies").alias("n_buildings"),
         F.expr("sum(n_copies * area) AS complex_area"),

@@ -13,6 +13,7 @@ from groundplan.operators.components import with_component_totals
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import SAME_DELIVERY, distinct_shapes, located, to_every_copy
 from groundplan.operators.ordering import greatest_per_key
+from groundplan.operators.piles import connecting_links
 from groundplan.operators.skew import join_per_key
 from groundplan.operators.spatial_join import join_interiors_meeting, join_overlapping
 from groundplan.schemas import CURRENT_DAY
@@ -41,12 +42,10 @@ def vacant_parcels(buildings: DataFrame, parcels: DataFrame) -> DataFrame:
 def vacant_land_assemblies(buildings: DataFrame, parcels: DataFrame, more_than: float = 0.01) -> DataFrame:
     """Group vacant parcels that share over ``more_than`` metres of boundary into sites, named by their smallest id."""
     vacant = materialize(_vacant_outlines(buildings, parcels))
-    adjoining = _DELIVERY.boxes_meeting_each_other(vacant)
-    adjoining = adjoining.where(shared_length("first_geometry", "second_geometry") > more_than)
     sites = with_component_totals(
         vacant.select("feature_id", "shape", "n_copies", "area"),
         "feature_id",
-        adjoining.select("first_feature_id", "second_feature_id"),
+        connecting_links(vacant, _DELIVERY, lambda first, second: shared_length(first, second) > more_than),
         F.min("feature_id").alias("site_id"),
         F.sum("n_copies").alias("n_parcels"),
         F.expr("sum(n_copies * area) AS site_area"),

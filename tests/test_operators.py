@@ -6,16 +6,18 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from groundplan.functions.relations import intersects
 from groundplan.operators import grid as grid_module
-from groundplan.operators import ordering
+from groundplan.operators import nearest, ordering, piles
 from groundplan.operators.components import connected_components
 from groundplan.operators.grid import Grid
+from groundplan.operators.layers import as_layer
 from groundplan.operators.proximity import density_clusters
 from groundplan.operators.skew import join_per_key
 from groundplan.plans.quality.shapes import duplicate_footprints
 from groundplan.plans.spatial import matches, neighbours
 from tests.support import plane
-from tests.support.tables import final_plan, grouped, rows_of
+from tests.support.tables import features, final_plan, grouped, rows_of
 
 SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 EAGER_SKEW_HANDLING = {
@@ -119,3 +121,24 @@ def test_crowded_points_are_clustered_without_pairing_them(spark):
     points = spark.range(150_000).selectExpr(*columns)
     clusters = density_clusters(points, ["scope"], 30.0, 5).groupBy("role", "cluster_id").count()
     assert sorted(clusters.collect()) == [("core", 0, 100_000), ("core", 2, 50_000)]
+
+
+def test_buildings_of_one_identifier_are_not_paired_with_each_other(spark, monkeypatch):
+    houses = [plane.polygon(plane.box(x, y, x + 8, y + 8)) for x, y in product(range(0, 2000, 40), repeat=2)]
+    buildings = features(spark, [plane.polygon(plane.box(-20, 0, -10, 8)), *houses], "building_features")
+    search, found = nearest.far_candidates, []
+    monkeypatch.setattr(nearest, "far_candidates", lambda *given: found.append(search(*given)) or found[0])
+    rows = neighbours.nearest_building(buildings.withColumn("oid", F.expr("string(feature_id = 0)"))).collect()
+    assert {row.nearest_feature_id for row in rows} == {0, 1} and found[0].count() == len(houses) - 1
+    assert max(row.distance for row in rows) == pytest.approx((1970**2 + 1952**2) ** 0.5)
+
+
+def test_piles_are_connected_without_testing_their_pairs(spark, monkeypatch):
+    # Only the longest shape of the first pile reaches the second, and a lone shape only the longest of the third.
+    boxes = [plane.box(x, 1, x + 10 + n / 100, 9) for x in (1, 17, 65) for n in range(300)]
+    boxes += [plane.box(1, 1, 16.5, 9), plane.box(16.5, 1, 20, 9), plane.box(65 + 10 + 2.99, 1, 90, 9)]
+    link, tested = piles._links, []
+    monkeypatch.setattr(piles, "_links", lambda pairs, related: tested.append(pairs.count()) or link(pairs, related))
+    layer = as_layer(features(spark, list(map(plane.polygon, boxes))))
+    groups = grouped(rows_of(connected_components(piles.connecting_links(layer, Grid(["day"]), intersects))), "root")
+    assert sorted(map(len, groups.values())) == [301, 602] and sum(tested) < 2 * len(boxes)
