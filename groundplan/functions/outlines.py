@@ -114,9 +114,8 @@ def _trace_rings(pieces: list[list[float]]) -> Iterator[list[Point]]:
                 yield ring
 
 
-@arrow_function("binary")
-def polygons_from_pieces(pieces: pa.Array) -> pa.Array:
-    """Join an array of pieces (x0, y0, x1, y1), each with the area on its left, into a MultiPolygon."""
+def _traced(pieces: pa.Array) -> tuple[np.ndarray, ...]:
+    """The rings of each array of pieces (x0, y0, x1, y1), as x, y, the rings' sizes and their rows."""
     lines = np.column_stack([field.to_numpy() for field in pieces.flatten().flatten()])
     offsets = offsets_of(pieces.value_lengths().fill_null(0).to_numpy())
     points, sizes, owners = [], [], []
@@ -125,6 +124,19 @@ def polygons_from_pieces(pieces: pa.Array) -> pa.Array:
             points += ring
             sizes.append(len(ring))
             owners.append(row)
-    x, y = np.reshape(points, (-1, 2)).T
-    shapes = nest_rings(x, y, np.array(sizes, int), np.array(owners, int), len(pieces), clockwise_shells=False)
-    return wkb.encode(shapes, as_multi=True)
+    return *np.reshape(points, (-1, 2)).T, np.array(sizes, int), np.array(owners, int)
+
+
+@arrow_function("binary")
+def polygons_from_pieces(pieces: pa.Array) -> pa.Array:
+    """Join an array of pieces, each with the area on its left, into a MultiPolygon."""
+    return wkb.encode(nest_rings(*_traced(pieces), len(pieces), clockwise_shells=False), as_multi=True)
+
+
+@arrow_function("array<struct<geometry: binary, is_shell: boolean>>")
+def rings_from_pieces(pieces: pa.Array) -> pa.Array:
+    """Join an array of pieces, each with the area on its left, into loose rings, each as a Polygon of its own."""
+    x, y, sizes, rows = _traced(pieces)
+    rings = wkb.Shapes.from_rings(x, y, sizes, np.ones(len(sizes), bool), np.arange(len(sizes)), len(sizes))
+    entries = struct_array(geometry=wkb.encode(rings), is_shell=rings.ring_areas > 0)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(pieces))), entries)

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundplan.functions.outlines import cover_changes, polygons_from_pieces
+from groundplan.functions import wkb
+from groundplan.functions.arrow import fields_of
+from groundplan.functions.geometry import BOX, measures
+from groundplan.functions.outlines import cover_changes, polygons_from_pieces, rings_from_pieces
+from groundplan.functions.relations import within
 from groundplan.operators.components import connected_components
 from groundplan.operators.grid import Grid
 from groundplan.operators.skew import join_per_key
@@ -65,9 +69,57 @@ def _polygons(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return outlines.select(*keys, polygons_from_pieces("pieces").alias("geometry"))
 
 
+def _with_walk(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add ``walk``, which each numbered ``piece`` shares with those that follow it around the ground on its left."""
+    ends = "x0, y0, atan2(y1 - y0, x1 - x0), false, x1, y1, atan2(y0 - y1, x0 - x1), true"
+    spokes = pieces.selectExpr("piece", *scope, f"stack(2, {ends}) AS (x, y, bearing, arrives)")
+    # With the ground on its left, a piece that arrives at a point goes on along the next spoke clockwise.
+    around = Window.partitionBy(*scope, "x", "y").orderBy(F.desc("bearing"))
+    onward = F.coalesce(F.lead("piece").over(around), F.first("piece").over(around))
+    links = spokes.withColumn("onward", onward).where("arrives").select("piece", "onward")
+    return pieces.join(connected_components(links).toDF("piece", "walk"), "piece")
+
+
+def _shells_of_holes(rings: DataFrame, grid: Grid) -> DataFrame:
+    """For the ``feature_id`` of each hole, the smallest ``shell`` around it."""
+    boxes = rings.select("feature_id", *grid.scope, *BOX, "area", "is_shell")
+    pairs = grid.boxes_within(boxes.where("NOT is_shell"), grid.settle(boxes.where("is_shell")), ("hole", "shell"))
+    shell = "struct(shell_area, shell_feature_id AS id)"
+    is_largest = f"{shell} = max({shell}) OVER (PARTITION BY hole_feature_id) AS is_largest"
+    pairs = pairs.selectExpr("hole_feature_id AS feature_id", f"{shell} AS shell", is_largest)
+    # A hole lies in the largest of its candidates if in no other, so that long outline is never sent to a test.
+    outlines = rings.select("feature_id", "geometry")
+    tested = pairs.where("NOT is_largest").join(outlines, "feature_id")
+    tested = tested.join(outlines.toDF("id", "outline"), F.expr("id = shell.id")).where(within("geometry", "outline"))
+    around = pairs.where("is_largest").union(tested.select(*pairs.columns))
+    return around.groupBy("feature_id").agg(F.min("shell")["id"].alias("shell"))
+
+
+def _joined_parts(kind: int, part: str, first: str = "true") -> list[Column]:
+    """Aggregates that put finished WKB parts behind one little-endian header, and add up their measures."""
+    count = " || ".join(f"lpad(hex(shiftright(count(*), {8 * place}) & 255), 2, '0')" for place in range(4))
+    parts = f"sort_array(collect_list(struct(NOT {first}, string({part}) AS bytes))).bytes"
+    geometry = f"unhex('01{kind:02x}000000' || {count}) || binary(array_join({parts}, '')) AS geometry"
+    return [F.expr(geometry), F.sum("area").alias("area"), F.sum("perimeter").alias("perimeter")]
+
+
 def dissolve(layer: DataFrame, grid: Grid) -> DataFrame:
-    """The union of the shapes in each scope, as one MultiPolygon ``geometry``. Nothing is snapped."""
-    return _polygons(_outline_of_covered(_cover_changes(layer, grid.scope, grid), grid.scope), grid.scope)
+    """The union of the shapes in each scope: a MultiPolygon ``geometry``, its ``area`` and its ``perimeter``.
+
+    Nothing is snapped. Rings are traced one by one, and a scope's only step of its own is to join finished bytes.
+    """
+    pieces = _outline_of_covered(_cover_changes(layer, grid.scope, grid), grid.scope)
+    pieces = _with_walk(materialize(pieces.withColumn("piece", F.monotonically_increasing_id())), grid.scope)
+    walks = pieces.groupBy(*grid.scope, "walk").agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
+    rings = walks.select(*grid.scope, F.inline(rings_from_pieces("pieces")))
+    rings = rings.select("*", fields_of(measures("geometry")))
+    rings = materialize(rings.withColumn("feature_id", F.monotonically_increasing_id()))
+
+    nested = rings.join(_shells_of_holes(rings, grid), "feature_id", "left")
+    nested = nested.withColumn("area", F.expr("if(shell IS NULL, area, -area)"))
+    polygons = nested.groupBy(*grid.scope, F.coalesce("shell", "feature_id"))
+    polygons = polygons.agg(*_joined_parts(wkb.POLYGON, "substring(geometry, 10)", first="isnull(shell)"))
+    return polygons.groupBy(*grid.scope).agg(*_joined_parts(wkb.MULTIPOLYGON, "geometry"))
 
 
 def untangle(shapes: DataFrame) -> DataFrame:
@@ -109,13 +161,7 @@ def _fill_slivers(borders: DataFrame, scope: Sequence[str], max_width: float) ->
     rims = borders.where("left_owner IS NULL OR right_owner IS NULL").selectExpr(
         "piece", *scope, *_turned_unless("left_owner IS NULL"), "coalesce(left_owner, right_owner) AS neighbour"
     )
-    ends = "x0, y0, atan2(y1 - y0, x1 - x0), false, x1, y1, atan2(y0 - y1, x0 - x1), true"
-    spokes = rims.selectExpr("piece", *scope, f"stack(2, {ends}) AS (x, y, bearing, arrives)")
-    # With the gap on its left, a piece that arrives at a point goes on along the next spoke clockwise.
-    around = Window.partitionBy(*scope, "x", "y").orderBy(F.desc("bearing"))
-    onward = F.coalesce(F.lead("piece").over(around), F.first("piece").over(around))
-    links = spokes.withColumn("onward", onward).where("arrives").select("piece", "onward")
-    rims = rims.join(connected_components(links).toDF("piece", "gap"), "piece")
+    rims = _with_walk(rims, scope).withColumnRenamed("walk", "gap")
 
     heirs = (
         rims.groupBy("gap", "neighbour")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import fields_of
-from groundplan.functions.geometry import BOX, empty_multipolygon, extent, measures, rectangle
+from groundplan.functions.geometry import BOX, empty_multipolygon, extent, rectangle
 from groundplan.functions.relations import intersects
 from groundplan.functions.simplify import simplified
 from groundplan.functions.text import has_text
+from groundplan.functions.tiles import WEB_MERCATOR_LIMIT
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import SAME_DELIVERY, distinct_shapes, located, with_centre
 from groundplan.operators.overlay import dissolve
@@ -20,7 +21,6 @@ from groundplan.sources.tables import read_table
 
 # The default map view, as west, south, east and north.
 HOME_WINDOW = (7.58, 47.46, 7.618, 47.485)
-_WEB_MERCATOR_LIMIT = 85.05
 _STRIP_DEGREES = 0.05
 
 
@@ -31,7 +31,7 @@ def dissolve_districts(parcels: DataFrame) -> DataFrame:
     shapes = materialize(distinct_shapes(named, key).drop("shape"))
     districts = shapes.groupBy(*key).agg(F.sum("n_copies").alias("n_parcels"))
     return (
-        districts.join(dissolve(shapes, Grid(key)).select("*", fields_of(measures("geometry"))), key, "left")
+        districts.join(dissolve(shapes, Grid(key)), key, "left")
         .select(*key, "n_parcels", F.coalesce("geometry", empty_multipolygon()).alias("geometry"), "area", "perimeter")
         .fillna(0.0, ["area", "perimeter"])
     )
@@ -75,7 +75,7 @@ def built_area_tiles(buildings: DataFrame, min_zoom: int = 8, max_zoom: int = 16
     places = with_centre(_with_box(buildings)).selectExpr("x", "y", "type", "coalesce(area, 0D) AS built_area")
     tiles = 2**max_zoom
     finest = (
-        places.where(f"abs(y) <= {_WEB_MERCATOR_LIMIT}D")
+        places.where(f"abs(y) <= {WEB_MERCATOR_LIMIT}D")
         .groupBy(
             F.expr(f"pmod(floor((x + 180) / 360 * {tiles}), {tiles}) AS x"),
             F.expr(f"floor((1 - asinh(tan(radians(y))) / pi()) / 2 * {tiles}) AS y"),
