@@ -3,15 +3,28 @@
 import math
 import statistics
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from groundplan.plans.export.tiles import export_parcel_tiles
 from groundplan.plans.history import parcels as parcel_history
-from groundplan.plans.spatial import maps, matches, neighbours, open_land
+from groundplan.plans.history import renumbering
+from groundplan.plans.spatial import borders, maps, matches, neighbours, open_land
 from groundplan.sources.tables import read_table
 from tests.support import plane
-from tests.support.tables import assert_rows, features, final_plan, grouped, located, nearby, nearby_pairs, rows_of
+from tests.support.tables import (
+    assert_rows,
+    features,
+    final_plan,
+    frame,
+    grouped,
+    located,
+    nearby,
+    nearby_pairs,
+    rows_of,
+)
 
 DELIVERY = ("day", "dataset", "srid")
 
@@ -186,13 +199,67 @@ def test_buildable_area_around_one_house(spark, setback, expected):
     assert row["buildable_area"] == pytest.approx(expected, abs=2)
 
 
-def test_parcel_neighbours(spark, valid_data):
+def test_a_footprint_without_area_blocks_its_circle_and_no_site_is_too_large(spark):
+    sites = [plane.box(0, 0, 20, 20), plane.box(100, 0, 60_100, 9), plane.box(1e100, 1e100, 3e100, 3e100)]
+    point = features(spark, [plane.polygon([(10, 10)] * 4)], "building_features")
+    measured = open_land.buildable_area(point, features(spark, list(map(plane.polygon, sites)))).orderBy("feature_id")
+    assert [row.buildable_area for row in measured.collect()] == pytest.approx([167.7, 3 * 59_994, 4e200], rel=0.01)
+
+
+def test_parcel_neighbours(spark, data):
     expected = [
         {"first_feature_id": a["feature_id"], "second_feature_id": b["feature_id"], "shared_length": length}
-        for a, b in nearby_pairs(valid_data.parcels)
+        for a, b in nearby_pairs(data.parcels)
         if (length := plane.shared_length(a["shape"], b["shape"])) > 0.01
     ]
-    assert_rows(neighbours.run_parcel_neighbours(spark, valid_data.path), expected)
+    assert_rows(neighbours.run_parcel_neighbours(spark, data.path), expected)
+
+
+def test_a_stretch_that_is_drawn_twice_counts_once(spark):
+    spike = plane.polygon(plane.closed((0, 0), (10, 0), (10, 20), (10, 10), (0, 10)))
+    holed = plane.polygon(plane.box(20, 0, 30, 10), plane.box(20, 2, 24, 6))
+    found = neighbours.parcel_neighbours(features(spark, [spike, plane.polygon(plane.box(10, 0, 20, 20)), holed]))
+    assert sorted(found.collect()) == [(0, 1, 20), (1, 2, 10)]
+
+
+def test_district_adjacency(spark, data):
+    named, sides = [p for p in data.with_shapes("survey_parcels") if (p["gemarkung"] or "").strip(" ")], {}
+    for pair in nearby_pairs(named, keys=("day", "srid")):
+        a, b = sorted(pair, key=lambda parcel: parcel["gemarkung"])
+        if a["gemarkung"] != b["gemarkung"] and plane.shared_length(a["shape"], b["shape"]):
+            sides.setdefault((a["day"], a["srid"], a["gemarkung"], b["gemarkung"]), []).append((a, b))
+    expected = []
+    for key, pairs in sides.items():
+        whole = (plane.Shape([rings for p in side for rings in p["shape"].polygons]) for side in zip(*pairs))
+        counts = (len({p["oid"] for p in side} - {None}) for side in zip(*pairs))
+        expected.append((*key, plane.shared_length(*whole), *counts))
+    result = borders.run_district_adjacency(spark, data.path)
+    assert_rows(result, [dict(zip(result.columns, row)) for row in expected if row[4] > 0.01])
+
+
+def test_renumbered_buildings(spark, data):
+    drawn = {"square": plane.box(0.1, 0.1, 8.1, 8.1), "half": plane.box(0.1, 0.1, 4.1, 8.1)}
+    drawn |= {"turned": drawn["square"][::-1], "moved": plane.box(1.1, 0.1, 9.1, 8.1)}
+    made_up = [
+        {"feature_id": -n, "dataset": "hand", "srid": 1, "oid": oid, "geometry": plane.polygon(drawn[oid])}
+        | {"day": "20231101" if oid == "square" else "20240801", "shape": plane.Shape([[drawn[oid]]])}
+        for n, oid in enumerate(drawn, 10**9)
+    ]
+    rows = [b for b in data.with_shapes("survey_buildings") if not (b["shape"] and b["shape"].crosses_itself)] + made_up
+    expected = []
+    for own in grouped(sorted(rows, key=lambda b: (b["day"], b["feature_id"])), "dataset").values():
+        for step in pairwise(grouped(own, "day").values()):
+            staying = {b["oid"] for b in step[0]} & {b["oid"] for b in step[1]} | {None}
+            old, new = ({b["oid"]: b for b in located(side) if b["oid"] not in staying}.values() for side in step)
+            for a, b in nearby(old, new, keys=["srid"]):
+                common = plane.overlap(a["shape"], b["shape"])
+                similarity = common and float(common / (a["shape"].exact_area + b["shape"].exact_area - common))
+                if similarity > 0.5:
+                    expected.append(b | {"old_oid": a["oid"], "new_oid": b["oid"], "similarity": similarity})
+    result = rows_of(renumbering.renumbered_buildings(frame(spark, "survey_buildings", rows)))
+    assert_rows(result, expected)
+    by_hand = {row["new_oid"]: row["similarity"] for row in result if row["dataset"] == "hand"}
+    assert by_hand == {"turned": 1, "moved": pytest.approx(7 / 9)}
 
 
 def test_nearest_building(spark, valid_data):
@@ -326,6 +393,38 @@ def test_dissolve_districts(spark, valid_data):
     assert_rows(rows, expected, tolerance=1e-5)
 
 
+def test_dissolving_a_district_with_many_holes_and_an_island(spark):
+    streets = [plane.box(*corners) for n in range(0, 310, 10) for corners in ((n, 0, n + 1, 301), (0, n, 301, n + 1))]
+    island = plane.polygon(plane.box(2, 2, 8, 8), plane.box(4, 4, 6, 6))
+    (row,) = rows_of(maps.dissolve_districts(features(spark, [*map(plane.polygon, streets), island], gemarkung="Grid")))
+    assert sorted(map(len, plane.shape_of(row["geometry"]).polygons)) == [2, 901]
+    assert (row["area"], row["perimeter"]) == (301**2 - 900 * 81 + 32, 4 * 301 + 900 * 36 + 32)
+
+
+def test_parcel_tiles(spark, valid_data, tmp_path):
+    def on_map(ring):
+        flat = ((lon / 360, math.log(math.tan(math.radians(45 + lat / 2))) / math.tau) for lon, lat in ring)
+        return [((0.5 + x) * 2**zoom * 4096, (0.5 - y) * 2**zoom * 4096) for x, y in flat]
+
+    current, expected = [p for p in valid_data.in_degrees[1] if p["day"] == "20240801"], {}
+    for parcel, zoom in product(current, (17, 18)):
+        shape = parcel["converted"].mapped(on_map)
+        west, north, east, south = (int(side // 4096) for side in shape.box)
+        for x, y in product(range(west, east + 1), range(north, south + 1)):
+            tile = plane.Shape([[plane.box(x * 4096, y * 4096, (x + 1) * 4096, (y + 1) * 4096)]])
+            expected[zoom, x, y, parcel["feature_id"]] = float(plane.overlap(shape, tile))
+    parcels, systems = (read_table(spark, valid_data.path, name) for name in ("parcel_features", "coordinate_systems"))
+    polar = features(spark, [plane.polygon(plane.box(500_000, 9_600_000, 500_010, 9_600_010))])
+    for row in rows_of(export_parcel_tiles(parcels.union(polar), systems, str(tmp_path), min_zoom=17, max_zoom=18)):
+        piece, area = plane.shape_of(row["geometry"]), expected.pop(tuple(row.values())[:4])
+        assert row["geometry"][1] == 6 and not piece.crosses_itself and 0 <= min(piece.box) <= max(piece.box) <= 4096
+        assert [row["piece_area"], piece.area] == pytest.approx([area] * 2, rel=1e-4, abs=1)
+    assert max(expected.values(), default=0) < 1
+    skipped = Counter(row.reason for row in spark.read.parquet(f"{tmp_path}/_skipped/commit=*").collect())
+    assert skipped["beyond_map"] == 1
+    assert skipped.total() == parcels.where("day = '20240801'").count() + 1 - len(current)
+
+
 def strays(points, start, stop):
     """Whether a point between two kept ones is too far from the segment that joins them."""
     return plane.gaps_to_segments(points[start : stop + 1], np.array([[points[start], points[stop]]])).max() > 0.5
