@@ -21,9 +21,10 @@ FINGERPRINTS = strategies.integers(0, 9) | strategies.integers(2**64 - 9, 2**64
 
 
 def stated(docs):
+    statement = files("groundplan.llm").joinpath("exact_duplicates.sql").read_text()
     with duckdb.connect() as connection:
         connection.register("documents", docs.toArrow())
-        return pa.table(connection.sql(files("groundplan.llm").joinpath("exact_duplicates.sql").read_text())).to_pylist()
+        return pa.table(connection.sql(statement)).to_pylist()
 
 
 @settings(deadline=None)
@@ -35,10 +36,12 @@ def test_filters_of_any_sizes_merge_without_loss(parts):
 
 
 def test_a_large_filter_stores_short_remainders_and_large_counts():
-    fingerprints = np.append(np.random.default_rng(0).integers(0, 2**64, 120_000, np.uint64), np.ones(70_000, np.uint64))
+    scattered = np.random.default_rng(0).integers(0, 2**64, 120_000, np.uint64)
+    fingerprints = np.append(scattered, np.ones(70_000, np.uint64))
     data = CountingQuotientFilter.of(fingerprints).to_bytes()
     assert len(data) < 8 * 120_000
-    np.testing.assert_equal(CountingQuotientFilter.from_bytes(data).items(), np.unique(fingerprints, return_counts=True))
+    restored = CountingQuotientFilter.from_bytes(data)
+    np.testing.assert_equal(restored.items(), np.unique(fingerprints, return_counts=True))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])

@@ -50,7 +50,8 @@ def test_pages_come_back_from_their_offsets(spark, tmp_path):
     found = []
     for (archive,), entries in grouped(index, "archive").items():
         content = (tmp_path / archive).read_bytes()
-        extents = {extent[:2] for extent in ArchiveReader(pa.BufferReader(content)).extents() if extent.state == "sound"}
+        reader = ArchiveReader(pa.BufferReader(content))
+        extents = {extent[:2] for extent in reader.extents() if extent.state == "sound"}
         assert extents == {(entry["offset"], entry["length"]) for entry in entries}
         for entry in entries:
             header, _, block = gzip.decompress(content[entry["offset"] :][: entry["length"]]).partition(b"\r\n\r\n")

@@ -20,8 +20,9 @@ PACKED = np.concatenate(SEQUENCES), np.array([0, 1, 6, 8])
 
 def paths(symbols):
     """The joint chance of the symbols and each path of states."""
+    initial, transitions, emissions = MODEL
     return {
-        path: MODEL.initial[path[0]] * MODEL.transitions[path[:-1], path[1:]].prod() * MODEL.emissions[symbols, path].prod()
+        path: initial[path[0]] * transitions[path[:-1], path[1:]].prod() * emissions[symbols, path].prod()
         for path in product(range(3), repeat=len(symbols))
     }
 

@@ -30,7 +30,8 @@ def brute_force(rows, is_query, k):
 def recall(result, expected):
     wanted = {(row["query_id"], row["vec_id"]): row["score"] for row in expected}
     found = {(row["query_id"], row["vec_id"]): row["score"] for row in rows_of(result)}
-    assert len(found) == len(wanted) and all(found[pair] == pytest.approx(wanted[pair]) for pair in found.keys() & wanted)
+    assert len(found) == len(wanted)
+    assert all(found[pair] == pytest.approx(wanted[pair]) for pair in found.keys() & wanted)
     return len(found.keys() & wanted) / len(wanted)
 
 
@@ -65,7 +66,7 @@ def test_ties_copies_and_unusable_vectors(spark, monkeypatch):
     lattice = np.random.default_rng(2).choice([-2.0, -1.0, 1.0, 2.0], (200, 3)).tolist()
     usable = [*enumerate(lattice + [[2.0, 2.0, 2.0]] * 100), (1000, [3.0]), (1001, [1.0, 1.0, 1.0, 9.0])]
     broken = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf, 1.0, 1.0]]
-    table = vectors(spark, [*usable, *usable[:9], (None, [9.0] * 3), *((2000 + 5 * n, v) for n, v in enumerate(broken))])
+    table = vectors(spark, [*usable, *usable[:9], (None, [9.0] * 3), *zip(range(2000, 3000, 5), broken)])
     found = VectorIndex.build(table, list_size=10).search(table.where("vec_id % 5 = 0"), 7, Reach(99, math.inf))
     assert_rows(found, brute_force(usable, lambda n: n % 5 == 0, 7))
 
