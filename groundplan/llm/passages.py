@@ -21,6 +21,7 @@ from groundplan.llm.corpus import shard_count
 from groundplan.session import stash
 
 _SLICE_WINDOWS = 1 << 17
+_SLICES_REMEMBERED = 100_000
 _BLOCK_BYTES = 8 << 20
 # Anchors that first occur within the same stretch of this many bytes share a route.
 _ROUTE_BYTES = 4096
@@ -128,8 +129,20 @@ def _cut_passages(batches: Batches, width: int, buckets: int) -> Batches:
         yield pa.record_batch({"key": block["key"].take(rows), "offset": places, "route": routes, "passage": passages})
 
 
+def _without_repeats(batches: Batches) -> Batches:
+    """Drop slices that were seen lately. Repeated rows change no result, but would all land in one block."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        names = zip(*(column.to_pylist() for column in (*batch["key"].flatten(), batch["offset"])))
+        rows = {name: row for row, name in enumerate(names) if name not in seen}
+        if len(seen) > _SLICES_REMEMBERED:
+            seen.clear()
+        seen.update(rows)
+        yield batch if len(rows) == len(batch) else batch.take(pa.array(rows.values(), pa.int64()))
+
+
 def candidate_passages(texts: DataFrame, width: int) -> DataFrame:
-    """From each ``key`` and its ``bytes``, the passages as (``key``, ``offset``, ``route``, ``passage``).
+    """From each struct ``key`` and its ``bytes``, the passages as (``key``, ``offset``, ``route``, ``passage``).
 
     Each window of ``width`` bytes that also occurs in another row lies in a passage, and all passages that hold the
     same window have the same route. Texts are cut into overlapping slices, and slices are dealt into blocks by hash.
@@ -144,26 +157,16 @@ def candidate_passages(texts: DataFrame, width: int) -> DataFrame:
         "offset",
         f"substring(bytes, int(offset + 1), {_SLICE_WINDOWS + width - 1}) AS bytes",
     )
-    # Repeated rows would all land in one block, so each task first drops its own repeats.
     slices = map_partitions(slices, _without_repeats, slices.schema.toDDL())
 
-    # Sorting whole blocks makes a task that is run again announce the very same places.
-    by_block = slices.repartition(blocks, "block").sortWithinPartitions("block", "key", "offset")
+    by_block = slices.repartition(blocks, "block").sortWithinPartitions("block")
     parcel = "receiver long, sender long, names binary, values binary"
     announced = map_partitions(by_block, partial(_announce, width=width, buckets=blocks), parcel)
     by_bucket = announced.repartition(blocks, "receiver").sortWithinPartitions("receiver")
+    # Once stored, an anchor's route is the same for all blocks, whichever tasks are run again.
     answers = stash(map_partitions(by_bucket, _assign_routes, parcel)).withColumnRenamed("receiver", "block")
 
     both = slices.unionByName(answers, allowMissingColumns=True).repartition(blocks, "block")
     schema = f"key {texts.schema['key'].dataType.simpleString()}, offset long, route long, passage binary"
     cut = partial(_cut_passages, width=width, buckets=blocks)
     return stash(map_partitions(both.sortWithinPartitions("block", "sender"), cut, schema))
-
-
-def _without_repeats(batches: Batches) -> Batches:
-    seen: set[tuple] = set()
-    for batch in batches:
-        names = zip(*(column.to_pylist() for column in (*batch["key"].flatten(), batch["offset"])))
-        rows = {name: row for row, name in enumerate(names) if name not in seen}
-        seen = set(rows) if len(seen) > 100_000 else seen | rows.keys()
-        yield batch if len(rows) == len(batch) else batch.take(pa.array(rows.values(), pa.int64()))

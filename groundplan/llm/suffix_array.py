@@ -11,11 +11,11 @@ import numpy as np
 
 from groundplan.llm.batches import run_starts
 
-# Inducing visits the buckets one by one, which is too slow for reduced strings with more symbols than this.
-_MAX_BUCKETS = 1024
+# Visiting buckets one by one suits bytes. The reduced strings of the recursion have far more, and tiny ones.
+_MAX_BUCKETS = 257
 
 
-def _induce(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+def _induce_by_buckets(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
     """Scan the buckets upwards from sorted ``seeds``, and return in order the wanted suffixes that precede them.
 
     A bucket is a queue, and a suffix that repeats its symbol goes back into it. Such runs are unrolled at once.
@@ -46,10 +46,27 @@ def _induce(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.nd
     return np.concatenate(induced)
 
 
+def _induce_in_rounds(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """The same for all buckets at once: in each round, the order of the seeds reaches twice as far to the left."""
+    order = np.concatenate([np.flatnonzero(is_wanted), seeds], dtype=np.int32)
+    tied, ranks, depth = np.arange(len(order)), np.zeros(len(text), np.int64), 1
+    keys = text[order].astype(np.int64) << 32 | np.maximum(tied - (len(order) - len(seeds)) + 1, 0)
+    while len(tied):
+        by_key = np.argsort(keys)
+        order[tied] = order[tied[by_key]]
+        starts = run_starts(keys[by_key])
+        sizes = np.diff(starts, append=len(tied))
+        ranks[order[tied]] = np.repeat(tied[starts], sizes)
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        keys, depth = ranks[order[tied]] << 32 | ranks[order[tied] + depth], 2 * depth
+    return order[is_wanted[order]]
+
+
 def _induce_both(text: np.ndarray, seeds: np.ndarray, is_smaller: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The larger-type suffixes in order, induced from the seeds, and the smaller-type ones, induced from those."""
-    larger = _induce(text, seeds, ~is_smaller)
-    smaller = _induce(text.max() - text, larger[::-1], np.append(is_smaller[:-1], False))
+    induce = _induce_by_buckets if text.max() < _MAX_BUCKETS else _induce_in_rounds
+    larger = induce(text, seeds, ~is_smaller)
+    smaller = induce(text.max() - text, larger[::-1], np.append(is_smaller[:-1], False))
     return larger, np.append(seeds[:1], smaller[::-1])
 
 
@@ -71,21 +88,6 @@ def match_lengths(text: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.nda
     return np.minimum(lengths, limits, dtype=np.int32)
 
 
-def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a reduced string with very many symbols by prefix doubling, refining only the ties."""
-    order, ranks = np.arange(len(names), dtype=np.int32), np.zeros(len(names), np.int64)
-    tied, keys, depth = np.arange(len(names)), names.astype(np.int64), 1
-    while len(tied):
-        by_key = np.argsort(keys)
-        order[tied] = order[tied[by_key]]
-        starts = run_starts(keys[by_key])
-        sizes = np.diff(starts, append=len(tied))
-        ranks[order[tied]] = np.repeat(tied[starts], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        keys, depth = ranks[order[tied]] << 32 | ranks[order[tied] + depth], 2 * depth
-    return order
-
-
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The sorted suffixes of unsigned symbols, of which the last and no other is 0."""
     if len(text) == 1:
@@ -105,7 +107,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if names[-1] + 1 < len(names):
         reduced = np.empty(len(names), np.min_scalar_type(names[-1]))
         reduced[order] = names
-        order = suffix_array(reduced) if names[-1] < _MAX_BUCKETS else _sort_by_doubling(reduced)
+        order = suffix_array(reduced)
 
     suffixes = np.concatenate(_induce_both(text, leftmost[order], is_smaller))
     return suffixes[np.argsort(text[suffixes], kind="stable")]
