@@ -28,4 +28,6 @@ def tiled(rows: DataFrame, key: str, side: int) -> DataFrame:
     tile = F.expr("xxhash64(cell, if(is_probe, other, own), if(is_probe, own, other))")
     spark = rows.sparkSession
     partitions = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return dealt.select(tile.alias("tile"), *rows.columns).repartition(partitions, "tile").sortWithinPartitions("tile")
+    by_tile = dealt.select(tile.alias("tile"), *rows.columns).repartition(partitions, "tile")
+    # In a total order, a task that is run again after its executor was lost sees the very same batches.
+    return by_tile.sortWithinPartitions("tile", "is_probe", key)
