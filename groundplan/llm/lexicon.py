@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from groundplan.functions.arrow import owners_of
 from groundplan.llm.batches import Words, map_batches, run_starts
 
-# Common English insults and profanity.
+# English profanity and plain insults. Words that are abusive only in some company are left to be learnt.
 INSULTS = tuple(
-    """arsehole asshole bastard bitch bullshit crap cretin cunt dickhead disgusting dumb dumbass filth fool freak fuck
-    fucker fucking idiot idiotic idiots imbecile jerk loser losers moron moronic morons pathetic prick scum scumbag
-    shit slut stupid trash twat ugly vermin wanker whore worthless""".split()
+    """arsehole asshole bastard bitch bullshit crap cretin cunt dickhead dumbass fuck fucker fucking idiot imbecile
+    moron prick scumbag shit slut twat wanker whore""".split()
 )
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = tuple(
