@@ -94,7 +94,8 @@ def audit_fixity(copies: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 1
 
     - ``unreadable``: bytes that are no record, and ``bad_digest``: a record that fails its own SHA-256 block digest.
       Both are reported even if all replicas share them.
-    - ``missing``: another replica has a sound record at this offset, and this one has no record that starts there.
+    - ``missing``: another replica has a sound record at this offset, and this one has it nowhere.
+    - ``moved``: this replica has that record at another offset, where no more replicas have it.
     - ``differs``: a sound record that more replicas have in another form. If forms tie, each is ``disputed``.
     """
     forest = MerkleForest.build(copies, range_bytes, fan_out)
@@ -106,11 +107,18 @@ def audit_fixity(copies: DataFrame, range_bytes: int = 1 << 16, fan_out: int = 1
     votes = F.count_if(F.col("state") == "sound").over(Window.partitionBy(*place, "digest"))
     versions = versions.withColumn("votes", votes)
     here = Window.partitionBy(*place)
-    versions = versions.withColumn("best", F.max(F.struct("votes", "length", "url")).over(here))
+    versions = versions.withColumn("best", F.max(F.struct("votes", "length", "url", "digest")).over(here))
     is_tied = F.count_if(F.col("votes") == F.col("best.votes")).over(here) > F.col("best.votes")
-    finding = """CASE WHEN state != 'sound' THEN state WHEN best.votes = 0 THEN NULL WHEN state IS NULL THEN 'missing'
-                      WHEN votes < best.votes THEN 'differs' WHEN is_tied THEN 'disputed' END AS finding"""
-    located = versions.withColumn("is_tied", is_tied).selectExpr(
+    held = versions.where("state = 'sound'").groupBy("archive", "replica", F.col("digest").alias("wanted"))
+    versions = versions.withColumns({"is_tied": is_tied, "wanted": F.col("best.digest")})
+    versions = versions.join(held.agg(F.max("votes").alias("elsewhere")), ["archive", "replica", "wanted"], "left")
+    finding = """CASE
+        WHEN state != 'sound' THEN state
+        WHEN best.votes = 0 THEN NULL
+        WHEN state IS NULL THEN CASE WHEN elsewhere IS NULL THEN 'missing' WHEN elsewhere <= best.votes THEN 'moved' END
+        WHEN votes < best.votes THEN 'differs'
+        WHEN is_tied THEN 'disputed' END AS finding"""
+    located = versions.selectExpr(
         "archive", "replica", finding, "offset", "ifnull(length, best.length) AS length", "ifnull(url, best.url) AS url"
     )
     shared = leaves.where("state != 'sound'").join(disputed, place, "left_anti").withColumnRenamed("state", "finding")

@@ -81,6 +81,7 @@ def test_every_kind_of_damage_is_located(spark, tmp_path, range_bytes, fan_out):
         "outvoted": [edited, plain, plain],
         "tied": [edited, plain],
         "cut": [zipped, zipped[: start_of(ZIPPED, 58) + 50]],
+        "padded": [plain, plain, b"".join([*PLAIN[:58], b"junk", *PLAIN[58:]])],
         "lost": [PLAIN[0], None, b""],
     }
     files = {(archive, replica): content for archive in cases for replica, content in zip("abc", cases[archive])}
@@ -92,6 +93,8 @@ def test_every_kind_of_damage_is_located(spark, tmp_path, range_bytes, fan_out):
         ("flipped", "b", "unreadable", start_of(ZIPPED, 41), len(ZIPPED[41])),
         *(("lost", replica, "missing", 0, len(PLAIN[0])) for replica in "bc"),
         ("outvoted", "a", "differs", start_of(PLAIN, 30), len(PLAIN[30])),
+        ("padded", "c", "moved", start_of(PLAIN, 59), len(PLAIN[59])),
+        ("padded", "c", "unreadable", start_of(PLAIN, 58), 4),
         *(("rotten", replica, "bad_digest", start_of(PLAIN, 7), len(PLAIN[7])) for replica in "ab"),
         *(("tied", replica, "disputed", start_of(PLAIN, 30), len(PLAIN[30])) for replica in "ab"),
     ]
