@@ -147,8 +147,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, shape: ModelShape =
     spark = docs.sparkSession
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out, unicode_text().alias("text"))
-    schema = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>, counts array<long>"
-    blocks = map_partitions(texts, _tokenise, f"{schema}, tokens binary")
+    schema = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>"
+    blocks = map_partitions(texts, _tokenise, f"{schema}, counts array<long>, tokens binary")
     blocks = stash(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     uses = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
@@ -160,6 +160,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, shape: ModelShape =
 
     # A word occurs here once for each block, however frequent it is.
     known = blocks.selectExpr("block", "posexplode(words) AS (slot, word)").join(vocabulary, "word").drop("word")
+    # Spark takes quadratic time to hand a run of null lists to Python, so these rows get empty ones.
+    known = known.withColumns({name: F.array() for name in ("doc_ids", "held_out", "lengths")})
     both = blocks.drop("words", "counts").unionByName(known, allowMissingColumns=True)
     by_block = both.repartition(shard_count(spark, blocks.count(), _BLOCKS_PER_TASK), "block")
     facts = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
