@@ -27,30 +27,41 @@ from groundplan.session import stash
 _END = ""
 _UNKNOWN_SYMBOL = 0
 _PSEUDO_COUNT = 0.5
-_BLOCK_BYTES = 24 << 20
+_BLOCK_BYTES = 20 << 20
 _BLOCKS_PER_TASK = 2
+_PER_TEXT = ("doc_ids", "held_out", "lengths")
 _TOKENS_IN_MEMORY = 150_000
 _SEGMENT_TOKENS = 256
 # Expected counts are added up as integers in this unit, so that the order of the partitions does not matter.
 _COUNT_UNIT = 2.0**-12
 
 
+def _as_row(**lists: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: arrays.lists_of(values, [0, len(values)]) for name, values in lists.items()})
+
+
+def _tokenise_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    vocabulary, ids, offsets = Words.of(pc.ascii_lower(batch["text"]))
+    return _as_row(
+        doc_ids=batch["doc_id"],
+        held_out=batch["held_out"],
+        lengths=np.diff(offsets) + 1,
+        words=pa.concat_arrays([vocabulary, pa.array([_END], vocabulary.type)]),
+        ids=np.insert(ids, offsets[1:], len(vocabulary)),
+    )
+
+
 def _tokenise(batches: Batches) -> Batches:
     """One row for each block of texts, with its vocabulary, the training counts of that, and its tokens."""
-    for block in arrays.enlarged(batches, _BLOCK_BYTES):
-        vocabulary, ids, offsets = Words.of(pc.ascii_lower(block["text"]))
-        ids, lengths = np.insert(ids, offsets[1:], len(vocabulary)), np.diff(offsets) + 1
-        is_learnt = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), lengths)
-        lists = {
-            "doc_ids": block["doc_id"],
-            "held_out": block["held_out"],
-            "lengths": lengths,
-            "words": pa.concat_arrays([vocabulary, pa.array([_END], vocabulary.type)]),
-            "counts": np.bincount(ids[is_learnt], minlength=len(vocabulary) + 1),
-        }
-        row = {name: arrays.lists_of(values, [0, len(values)]) for name, values in lists.items()}
+    for parts in arrays.enlarged(map(_tokenise_batch, batches), _BLOCK_BYTES):
+        texts = {name: parts[name].flatten() for name in _PER_TEXT}
+        words = parts["words"].flatten().dictionary_encode()
+        slots = np.split(words.indices.to_numpy(), parts["words"].offsets.to_numpy()[1:-1])
+        ids = np.concatenate([own[part.values.to_numpy()] for own, part in zip(slots, parts["ids"])], dtype="<i4")
+        is_learnt = np.repeat(~texts["held_out"].to_numpy(zero_copy_only=False), texts["lengths"])
+        row = _as_row(**texts, words=words.dictionary, counts=np.bincount(ids[is_learnt], None, len(words.dictionary)))
         # Byte planes compress far better than whole integers.
-        yield pa.record_batch(row | {"tokens": [ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]})
+        yield row.append_column("tokens", pa.array([ids.view(np.uint8).reshape(-1, 4).T.tobytes()]))
 
 
 def _describe(batches: Batches, masses: np.ndarray) -> Batches:
@@ -161,7 +172,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, shape: ModelShape =
     # A word occurs here once for each block, however frequent it is.
     known = blocks.selectExpr("block", "posexplode(words) AS (slot, word)").join(vocabulary, "word").drop("word")
     # Spark takes quadratic time to hand a run of null lists to Python, so these rows get empty ones.
-    known = known.withColumns({name: F.array() for name in ("doc_ids", "held_out", "lengths")})
+    known = known.withColumns({name: F.array() for name in _PER_TEXT})
     both = blocks.drop("words", "counts").unionByName(known, allowMissingColumns=True)
     by_block = both.repartition(shard_count(spark, blocks.count(), _BLOCKS_PER_TASK), "block")
     facts = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
