@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from groundplan.functions import relations
 from groundplan.functions.arrow import computed_once
 from groundplan.functions.geometry import BOX
+from groundplan.functions.masks import may_lie_within, sparse_mask
 from groundplan.functions.text import fingerprint
-from groundplan.operators.grid import Grid
+from groundplan.operators.grid import Grid, Residents
 from groundplan.operators.layers import distinct_shapes, to_every_pair
 from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize
@@ -34,16 +35,22 @@ def common_box_area(names: tuple[str, str]) -> Column:
 def join_nested_boxes(
     inner: DataFrame, outer: DataFrame, grid: Grid, names: tuple[str, str], refine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The pairs with nested boxes that ``refine`` keeps, judging by their geometry.
+    """The pairs with nested boxes that ``refine`` keeps, which must be only those of one shape within the other.
 
-    Where the census finds many copies of an outer shape, each inner shape is tested against one of them only.
+    Where the census finds many copies of an outer shape, each inner shape is tested against one of them only. One
+    that fills little of its box is tested only against those near its outline.
     """
-    residents = grid.settle(outer)
+
+    def refined(residents: Residents) -> DataFrame:
+        pairs = grid.boxes_within(inner, residents, names).where(may_lie_within(*names))
+        return refine(pairs.drop(f"{names[1]}_mask"))
+
+    residents = grid.settle(outer.withColumn("mask", sparse_mask()))
     if not residents.has_many_copies:
-        return refine(grid.boxes_within(inner, residents, names))
+        return refined(residents)
     copies = outer.withColumn("digest", fingerprint(*grid.scope, "geometry"))
     shapes = copies.groupBy("digest", *grid.scope, "geometry", *BOX).agg(F.min("feature_id").alias("feature_id"))
-    pairs = refine(grid.boxes_within(inner, grid.settle(materialize(shapes)), names))
+    pairs = refined(grid.settle(materialize(shapes.withColumn("mask", sparse_mask()))))
     prefixed = {column: f"{names[1]}_{column}" for column in copies.columns if column not in grid.scope}
     copies = copies.select(*prefixed).toDF(*prefixed.values())
     key = prefixed.pop("digest")

@@ -43,8 +43,8 @@ def buildings_within_parcels(buildings: DataFrame, parcels: DataFrame) -> DataFr
     def contained(candidates: DataFrame) -> DataFrame:
         return candidates.select("*", fields_of(containment("building_geometry", "parcel_geometry"))).where("within")
 
-    layers = (as_layer(located(features, "oid")) for features in (buildings, parcels))
-    return join_nested_boxes(*layers, _DELIVERY, BUILDING_AND_PARCEL, contained).selectExpr(
+    footprints, outlines = (as_layer(located(features, "oid")) for features in (buildings, parcels))
+    return join_nested_boxes(footprints, materialize(outlines), _DELIVERY, BUILDING_AND_PARCEL, contained).selectExpr(
         *_PAIR, "building_oid AS building_identifier", "parcel_oid AS parcel_identifier", "touches_boundary"
     )
 

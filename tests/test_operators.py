@@ -14,6 +14,7 @@ from groundplan.operators.grid import Grid
 from groundplan.operators.layers import as_layer
 from groundplan.operators.proximity import density_clusters
 from groundplan.operators.skew import join_per_key
+from groundplan.operators.spatial_join import join_nested_boxes
 from groundplan.plans.quality.shapes import duplicate_footprints
 from groundplan.plans.spatial import matches, neighbours
 from tests.support import plane
@@ -142,3 +143,10 @@ def test_piles_are_connected_without_testing_their_pairs(spark, monkeypatch):
     layer = as_layer(features(spark, list(map(plane.polygon, boxes))))
     groups = grouped(rows_of(connected_components(piles.connecting_links(layer, Grid(["day"]), intersects))), "root")
     assert sorted(map(len, groups.values())) == [301, 602] and sum(tested) < 2 * len(boxes)
+
+
+def test_a_street_around_a_town_is_tested_only_against_the_buildings_near_it(spark):
+    street = plane.polygon(plane.box(0, 0, 1000, 1000), plane.box(10, 10, 990, 990))
+    houses = [plane.polygon(plane.box(x, y, x + 5, y + 5)) for x, y in product(range(0, 1000, 40), repeat=2)]
+    layers = (as_layer(features(spark, shapes)) for shapes in (houses, [street]))
+    assert join_nested_boxes(*layers, Grid(["day"]), ("house", "street"), lambda pairs: pairs).count() == 49
