@@ -11,6 +11,12 @@ from groundplan.operators.ordering import sort_keys, take_page
 from groundplan.operators.skew import join_per_key
 from groundplan.sources.tables import read_table
 
+_TOTALS = {
+    "n_records": "count(*)",
+    "total_building_area": "sum(building_area)",
+    "total_parcel_area": "sum(parcel_area)",
+}
+
 
 def leading_type(area: str) -> str:
     """SQL that aggregates rows per type to the ``type`` with the largest ``area``, and that area, as a struct.
@@ -22,21 +28,21 @@ def leading_type(area: str) -> str:
 
 def totals_by_type(prepared: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows and the summed building and parcel areas, per ``keys`` and type."""
-    return prepared.groupBy(*keys, "type").agg(
-        F.count("*").alias("n_records"),
-        F.sum("building_area").alias("total_building_area"),
-        F.sum("parcel_area").alias("total_parcel_area"),
-    )
+    return prepared.groupBy(*keys, "type").agg(*(F.expr(total).alias(name) for name, total in _TOTALS.items()))
 
 
-def indicators(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From :func:`totals_by_type`, the dominant land use and the parcel area per unit of built area."""
+def indicators(totals: DataFrame, keys: Sequence[str], **further: str) -> DataFrame:
+    """From :func:`totals_by_type`, the dominant land use and the parcel area per unit of built area.
+
+    Any ``further`` SQL aggregates are added under their names.
+    """
     return (
         totals.groupBy(*keys)
         .agg(
             F.sum("n_records").alias("n_records"),
             F.expr(f"{leading_type('total_building_area')} AS leader"),
             F.expr("try_divide(sum(total_parcel_area), sum(total_building_area)) AS area_ratio"),
+            *(F.expr(aggregate).alias(name) for name, aggregate in further.items()),
         )
         .selectExpr(
             *keys,
@@ -44,6 +50,7 @@ def indicators(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
             "leader.type AS most_popular_land_type",
             "leader.area AS total_building_area",
             "area_ratio",
+            *further,
         )
     )
 
@@ -83,8 +90,11 @@ def land_use_shares(prepared: DataFrame) -> DataFrame:
 
 def district_report(prepared: DataFrame) -> DataFrame:
     """Each district's records, distinct buildings, dominant land use and building potential."""
-    buildings = prepared.groupBy("district").agg(F.countDistinct("building_identifier").alias("n_buildings"))
-    report = indicators(totals_by_type(prepared, ["district"]), ["district"]).join(buildings, "district")
+    sets = [["district", "type"], ["district", "building_identifier"]]
+    # A building's row has no totals, so it adds nothing to the sums and never leads.
+    totals = (f"if(grouping(type) = 0, {total}, NULL) AS {name}" for name, total in _TOTALS.items())
+    grouped = prepared.groupingSets(sets, "district", "type", "building_identifier").agg(*map(F.expr, totals))
+    report = indicators(grouped, ["district"], n_buildings="count(building_identifier)")
     return report.select(
         "district", "n_records", "n_buildings", "most_popular_land_type", "total_building_area", "area_ratio"
     )
