@@ -25,6 +25,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups, measured from the first row on, keep readers' memory bounded even where one row holds megabytes.
 _STASH_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
+_SIDE_JOB = "groundplan-side-job"
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -48,6 +50,10 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _is_side_job() -> bool:
+    return threading.current_thread().name.startswith(_SIDE_JOB)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -94,15 +100,26 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return kept, measured["n"]
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for bulky rows: they are kept as compressed Parquet, and their shuffle files freed."""
     spark = rows.sparkSession
-    folder = new_work_folder(spark, "stash")
+    folder = f"{parent or shared_folder(spark)}/stash-{storage.unique_name()}"
     with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.options(**_STASH_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a :func:`stash` into a new folder of this run's own, and remove that folder when the block ends."""
+    context, folder = spark.sparkContext, new_work_folder(spark, "scratch")
+    try:
+        yield partial(stash, parent=folder)
+    finally:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use for rows that are small but stand for much work, such as file ranges."""
     cores = spark.sparkContext.defaultParallelism
@@ -112,9 +129,12 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def tuned(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has chosen itself."""
+    """Apply settings for the length of a block, except those that the session has chosen itself.
+
+    Settings belong to the whole session, so a job of :func:`run_together` leaves them alone.
+    """
     with _setup_lock:
-        applied = [name for name in settings if spark.conf.get(name, None) is None]
+        applied = [name for name in settings if spark.conf.get(name, None) is None and not _is_side_job()]
         for name in applied:
             spark.conf.set(name, settings[name])
     try:
@@ -126,7 +146,7 @@ def tuned(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs), _SIDE_JOB) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 

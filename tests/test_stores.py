@@ -147,6 +147,21 @@ def test_tuning_is_undone_and_yields_to_the_session(spark):
     assert spark.conf.get(open_setting, None) is None
 
 
+def test_jobs_that_run_together_do_not_tune_each_other(spark):
+    def job():
+        with session.tuned(spark, {"spark.sql.files.maxRecordsPerFile": "77"}):
+            return spark.conf.get("spark.sql.files.maxRecordsPerFile", None)
+
+    assert session.run_together(spark, job, job) == [None, None]
+
+
+def test_scratch_tables_last_for_their_block(spark):
+    with session.scratch_tables(spark) as keep:
+        kept = keep(spark.range(3))
+        lasting = session.stash(kept)
+    assert lasting.count() == 3 and not any(map(storage.exists, kept.inputFiles()))
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in session.new_work_folder(spark, "anything")
 
