@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ TABLES = {
 }
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Writes an intermediate table to shared storage, and returns it as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<name>.parquet`` with its declared schema. A table of very few files is dealt out to all cores."""

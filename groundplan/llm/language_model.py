@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from groundplan.llm import batches as arrays
 from groundplan.llm.batches import Batches, Words, map_batches, map_partitions
-from groundplan.llm.corpus import in_fold, read_corpus_table, shard_count, unicode_text
+from groundplan.llm.corpus import Keep, in_fold, read_corpus_table, shard_count, unicode_text
 from groundplan.llm.markov import HiddenMarkovModel
-from groundplan.session import stash
+from groundplan.session import scratch_tables, stash
 
 # The end of a text is spelt as the empty word, which no text can contain.
 _END = ""
@@ -30,6 +30,7 @@ _PSEUDO_COUNT = 0.5
 _BLOCK_BYTES = 20 << 20
 _BLOCKS_PER_TASK = 2
 _PER_TEXT = ("doc_ids", "held_out", "lengths")
+_FACTS = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
 _TOKENS_IN_MEMORY = 150_000
 _SEGMENT_TOKENS = 256
 # Expected counts are added up as integers in this unit, so that the order of the partitions does not matter.
@@ -131,6 +132,33 @@ def _with_symbols(counts: DataFrame, shape: ModelShape) -> DataFrame:
     return named.selectExpr("word", "count", f"coalesce(own, {ending}) AS symbol")
 
 
+def _as_symbols(texts: DataFrame, shape: ModelShape, keep: Keep) -> tuple[DataFrame, np.ndarray, int]:
+    """The texts with their counts and ``symbols``, the raised count of each symbol, and the training tokens."""
+    schema = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>"
+    blocks = map_partitions(texts, _tokenise, f"{schema}, counts array<long>, tokens binary")
+    blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+    uses = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
+    vocabulary = _with_symbols(keep(uses.groupBy("word").agg(F.sum("count").alias("count"))), shape)
+    masses, train_tokens = np.zeros(1 + shape.endings + shape.frequent_words), 0
+    masses[_UNKNOWN_SYMBOL] = _PSEUDO_COUNT
+    for symbol, tokens, words in vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
+        masses[symbol], train_tokens = tokens + _PSEUDO_COUNT * words, train_tokens + tokens
+
+    # A word occurs here once for each block, however frequent it is.
+    known = blocks.selectExpr("block", "posexplode(words) AS (slot, word)").join(vocabulary, "word").drop("word")
+    # Spark takes quadratic time to hand a run of null lists to Python, so these rows get empty ones.
+    known = known.withColumns({name: F.array() for name in _PER_TEXT})
+    both = blocks.drop("words", "counts").unionByName(known, allowMissingColumns=True)
+    by_block = both.repartition(shard_count(texts.sparkSession, blocks.count(), _BLOCKS_PER_TASK), "block")
+    described = map_partitions(
+        by_block.sortWithinPartitions(F.col("block") * 2 + F.col("slot").isNotNull().cast("int")),
+        partial(_describe, masses=masses),
+        f"{_FACTS}, word_score double, symbols binary",
+    )
+    return described, masses, train_tokens
+
+
 def baum_welch(sequences: DataFrame, frequencies: np.ndarray, shape: ModelShape) -> HiddenMarkovModel:
     """Train on all ``symbols``, packed as 16-bit integers. Each pass sums the expected counts of the partitions."""
     model = HiddenMarkovModel.untrained(frequencies, shape.states, shape.seed)
@@ -155,36 +183,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, shape: ModelShape =
     A null or empty text is just its end, and scaling keeps long ones finite. Repeated rows count each time, and ids
     may be null. With nothing to learn from, every token is unknown and scores are 0. No documents give no rows.
     """
-    spark = docs.sparkSession
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out, unicode_text().alias("text"))
-    schema = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, words array<string>"
-    blocks = map_partitions(texts, _tokenise, f"{schema}, counts array<long>, tokens binary")
-    blocks = stash(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-    uses = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
-    vocabulary = _with_symbols(stash(uses.groupBy("word").agg(F.sum("count").alias("count"))), shape)
-    masses, train_tokens = np.zeros(1 + shape.endings + shape.frequent_words), 0
-    masses[_UNKNOWN_SYMBOL] = _PSEUDO_COUNT
-    for symbol, tokens, words in vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
-        masses[symbol], train_tokens = tokens + _PSEUDO_COUNT * words, train_tokens + tokens
-
-    # A word occurs here once for each block, however frequent it is.
-    known = blocks.selectExpr("block", "posexplode(words) AS (slot, word)").join(vocabulary, "word").drop("word")
-    # Spark takes quadratic time to hand a run of null lists to Python, so these rows get empty ones.
-    known = known.withColumns({name: F.array() for name in _PER_TEXT})
-    both = blocks.drop("words", "counts").unionByName(known, allowMissingColumns=True)
-    by_block = both.repartition(shard_count(spark, blocks.count(), _BLOCKS_PER_TASK), "block")
-    facts = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double"
-    described = map_partitions(
-        by_block.sortWithinPartitions(F.col("block") * 2 + F.col("slot").isNotNull().cast("int")),
-        partial(_describe, masses=masses),
-        f"{facts}, word_score double, symbols binary",
-    )
-    described = stash(described)
+    with scratch_tables(docs.sparkSession) as keep:
+        described, masses, train_tokens = _as_symbols(texts, shape, keep)
+        described = stash(described)
 
     model = baum_welch(described.where("NOT held_out"), masses / masses.sum(), shape)
-    scored = map_batches(described, partial(_score_batch, model=model), f"{facts}, score double")
+    scored = map_batches(described, partial(_score_batch, model=model), f"{_FACTS}, score double")
     total = f"{train_tokens}L AS train_tokens"
     return scored.selectExpr("doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score")
 

@@ -19,7 +19,7 @@ from groundplan.llm.batches import Words, lists_of, map_batches, sums_of
 from groundplan.llm.corpus import bounded_sample, in_fold, read_corpus_table, unicode_text
 from groundplan.llm.lexicon import GRADES, INSULTS, SECOND_PERSON, LearntLexicon, bare_words
 from groundplan.llm.spelling import Kind, Spelling
-from groundplan.session import materialize, stash, task_count
+from groundplan.session import materialize, scratch_tables, task_count
 
 _PROXIMITY_WORDS = 4
 _ROWS_PER_TRAINING_TASK = 20_000
@@ -126,16 +126,17 @@ class ToxicityClassifier:
 
         Labels other than 0 and 1, and those without an id, are ignored. Copies of a text count once.
         """
-        examples = stash(_examples(docs, labels, max_training_rows))
-        n_examples, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
-        if base_rate in (None, 0, 1):
-            return cls(base_rate or 0.0)
-        examples = examples.repartition(task_count(docs.sparkSession))
-        features = Features(insults, LearntLexicon.fit(examples, base_rate, max_terms))
-
-        described = features.of(examples.withColumn("digest", F.xxhash64("text")))
+        with scratch_tables(docs.sparkSession) as keep:
+            examples = keep(_examples(docs, labels, max_training_rows))
+            n_examples, base_rate = examples.agg(F.count("*"), F.avg("label")).first()
+            if base_rate in (None, 0, 1):
+                return cls(base_rate or 0.0)
+            examples = examples.repartition(task_count(docs.sparkSession))
+            features = Features(insults, LearntLexicon.fit(examples, base_rate, max_terms))
+            described = materialize(features.of(examples.withColumn("digest", F.xxhash64("text"))))
+
         tasks = -(-n_examples // _ROWS_PER_TRAINING_TASK)
-        in_order = materialize(described).coalesce(tasks).sortWithinPartitions("label", "digest")
+        in_order = described.coalesce(tasks).sortWithinPartitions("label", "digest")
         numbered = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
         for_trees = for_calibration = numbered
         if n_examples * min(base_rate, 1 - base_rate) >= _CALIBRATION_FOLDS:
