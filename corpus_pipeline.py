@@ -14,7 +14,7 @@ from groundplan.llm.exact_duplicates import drop_exact_duplicates
 from groundplan.llm.mixing import mix_documents
 from groundplan.llm.quality import QualityClassifier, drop_low_quality
 from groundplan.llm.simhash import drop_near_duplicates
-from groundplan.session import stash
+from groundplan.session import scratch_tables, stash
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet to shared storage and read again."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return stash(last(spark, docs, sf_dir))
