@@ -1,11 +1,10 @@
-"""Lexicons of abuse: one that is given, and graded ones learnt from labelled texts in whatever language they have.
+"""Lexicons of abuse: one that is given, and a weighted one learnt from labelled texts in whatever language they have.
 
-A learnt term is a word or the beginning of one. Its grade says how surely the texts that hold it are toxic.
+A learnt term is a word or the beginning of one. Its weight, from 0 to 1, says how surely it marks a text as toxic.
 """
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,23 +26,29 @@ SECOND_PERSON = tuple(
     """you your yours yourself you're u ur du dich dir dein deine euch tu toi ton tes vous votre tú usted ustedes
     vosotros tus""".split()
 )
-# For each grade, the least share of toxic texts among those that hold a term, and the least log-likelihood ratio.
-GRADES = ((0.5, 3.5), (0.7, 6.0), (0.85, 10.0), (0.95, 20.0))
 
+# A text uses a term once for each different word that has it, but never so often that it could decide alone.
+_MAX_USES = 3
+# The toxic share of a term's uses must lie at least so far along the way from the overall share to 1.
+_MIN_LEAD = 0.25
+# The log-likelihood ratio at which a term is half believed.
+_EVEN_EVIDENCE = 9.0
+_COUNTS = ("uses", "toxic_uses", "toxic_texts")
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Characters that are typed in place of letters to get past word filters.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _SURROUNDINGS = "!\"#%&'()*+,-./:;<=>?[]^_`{|}~«»¿¡‘’“”„…"
 
 
-def bare_words(vocabulary: pa.StringArray) -> pa.StringArray:
+def bare_words(written: Words) -> Words:
     """Words in lower case, without the punctuation around them, and with look-alike characters read as letters."""
-    words = pc.utf8_trim(pc.utf8_lower(vocabulary), _SURROUNDINGS)
+    words = pc.utf8_trim(pc.utf8_lower(written.vocabulary), _SURROUNDINGS)
     is_disguised = pc.match_substring_regex(words, f"[{''.join(_LOOK_ALIKES)}]")
     disguised = words.filter(is_disguised)
     for character, letter in _LOOK_ALIKES.items():
         disguised = pc.replace_substring(disguised, character, letter)
-    return pc.replace_with_mask(words, is_disguised, disguised)
+    encoded = pc.replace_with_mask(words, is_disguised, disguised).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy()[written.ids], written.offsets)
 
 
 def _terms(words: pa.StringArray) -> list[pa.StringArray]:
@@ -53,50 +58,63 @@ def _terms(words: pa.StringArray) -> list[pa.StringArray]:
     return [pc.binary_join_element_wise(words, "", " "), *stems]
 
 
+def _uses(words: Words, term_of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text (high half) and a term (low half) that it holds, in order, and how often it uses it."""
+    held = np.sort((owners_of(words.offsets) << 32 | words.ids)[term_of_word[words.ids] >= 0])
+    held = held[run_starts(held)]
+    pairs, counts = np.unique(held >> 32 << 32 | term_of_word[held & 0xFFFFFFFF], return_counts=True)
+    return pairs, np.minimum(counts, _MAX_USES)
+
+
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-    vocabulary, ids, offsets = Words.of(batch["text"])
-    owners, labels, counted = owners_of(offsets), batch["label"].to_numpy(), []
-    for terms in _terms(bare_words(vocabulary)):
-        encoded = terms.dictionary_encode(null_encoding="encode")
-        pairs = np.sort(encoded.indices.to_numpy().astype(np.int64)[ids] * len(batch) + owners)
-        term, text = np.divmod(pairs[run_starts(pairs)], len(batch))
-        count = partial(np.bincount, minlength=len(encoded.dictionary))
-        columns = {"term": encoded.dictionary, "texts": count(term), "toxic": count(term[labels[text] == 1])}
-        counted.append(pa.record_batch(columns).drop_null())
+    words, counted = bare_words(Words.of(batch["text"])), []
+    for terms in _terms(words.vocabulary):
+        encoded = terms.dictionary_encode()
+        pairs, uses = _uses(words, encoded.indices.fill_null(-1).to_numpy())
+        labels = batch["label"].to_numpy()[pairs >> 32]
+        sums = (np.bincount(pairs & 0xFFFFFFFF, own, len(encoded.dictionary)) for own in (uses, uses * labels, labels))
+        counted.append(pa.record_batch([encoded.dictionary, *map(np.int64, sums)], names=["term", *_COUNTS]))
     return pa.concat_batches(counted)
 
 
 class LearntLexicon(NamedTuple):
-    """Terms, with how many labelled texts hold each and how many of those are toxic, and the overall toxic share."""
+    """Terms, their numbers of uses, of toxic uses and of toxic texts as three rows, and the share of toxic texts."""
 
     terms: pa.StringArray
-    texts: np.ndarray
-    toxic: np.ndarray
+    counts: np.ndarray
     base_rate: float
 
     @classmethod
     def fit(cls, examples: DataFrame, base_rate: float, max_terms: int) -> LearntLexicon:
-        """Of the terms that can earn a grade from each ``text`` and ``label``, the ``max_terms`` best attested."""
-        counts = map_batches(examples.select("text", "label"), _count_terms, "term string, texts long, toxic long")
-        counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        likely = counts.where(f"toxic > 1 AND toxic >= {GRADES[0][0]} * (texts - 1)")
-        found = likely.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
-        return cls(found["term"].combine_chunks(), found["texts"].to_numpy(), found["toxic"].to_numpy(), base_rate)
-
-    def _term_grades(self, left_out: int | None) -> np.ndarray:
-        texts = np.maximum(self.texts - (left_out is not None), 1)
-        share = np.clip((self.toxic - (left_out or 0)) / texts, 1e-9, 1 - 1e-9)
-        rate = self.base_rate
-        evidence = texts * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
-        is_attested = (share > rate) & (share * texts > 1.5)
-        return sum((share >= least) & (evidence >= needed) & is_attested for least, needed in GRADES)
-
-    def grades(self, words: pa.StringArray, left_out: int | None = None) -> np.ndarray:
-        """The best grade among each word's terms, from 0 for none.
-
-        For the words of a text that was learnt from, pass its label as ``left_out``. They are then graded without that
-        text, just as the words of a new one are.
+        """From each ``text`` and ``label``, the ``max_terms`` best attested of the terms that lean to toxic texts."""
+        schema = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
+        counts = map_batches(examples.select("text", "label"), _count_terms, schema)
+        counts = counts.groupBy("term").sum(*_COUNTS).toDF("term", *_COUNTS)
+        least = base_rate + _MIN_LEAD * (1 - base_rate)
+        likely = counts.where(f"toxic_texts > 1 AND toxic_uses >= {least} * uses")
+        found = likely.orderBy(F.desc("toxic_uses"), "term").limit(max_terms).toArrow()
+        return cls(found["term"].combine_chunks(), np.stack([found[name].to_numpy() for name in _COUNTS]), base_rate)
+
+    def _weigh(self, uses: np.ndarray, toxic_uses: np.ndarray, toxic_texts: np.ndarray) -> np.ndarray:
+        share, rate = np.clip(toxic_uses / np.maximum(uses, 1), 1e-9, 1 - 1e-9), self.base_rate
+        evidence = uses * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
+        return (share > rate) * (toxic_texts > 1) * share / (1 + np.exp(_EVEN_EVIDENCE - evidence))
+
+    def weights(self, words: Words, labels: np.ndarray | None = None) -> np.ndarray:
+        """For each word of some texts, the greatest weight among its terms.
+
+        Texts that were learnt from must come with their ``labels``. Each is then weighed without its own uses, just as
+        a new text is.
         """
-        grades = np.append(self._term_grades(left_out), 0)
-        places = pc.index_in(pa.concat_arrays(_terms(words)), self.terms).fill_null(-1).to_numpy()
-        return grades[places].reshape(1 + len(_STEM_LENGTHS), -1).max(axis=0)
+        places = pc.index_in(pa.concat_arrays(_terms(words.vocabulary)), self.terms).fill_null(-1).to_numpy()
+        places = places.reshape(1 + len(_STEM_LENGTHS), -1)
+        if labels is None:
+            return np.append(self._weigh(*self.counts), 0)[places].max(axis=0)[words.ids]
+        weights, owners = np.zeros(len(words.ids)), owners_of(words.offsets)
+        for term_of_word in places:
+            found = np.flatnonzero(term_of_word[words.ids] >= 0)
+            (pairs, uses), term, text = _uses(words, term_of_word), term_of_word[words.ids[found]], owners[found]
+            own, label = uses[np.searchsorted(pairs, text << 32 | term)], labels[text]
+            others = self.counts[:, term] - np.stack([own, own * label, label])
+            weights[found] = np.maximum(weights[found], self._weigh(*others))
+        return weights

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from groundplan.functions.arrow import owners_of
 from groundplan.llm.batches import Words, lists_of, map_batches, sums_of
 from groundplan.llm.corpus import bounded_sample, in_fold, read_corpus_table, unicode_text
-from groundplan.llm.lexicon import GRADES, INSULTS, SECOND_PERSON, LearntLexicon, bare_words
+from groundplan.llm.lexicon import INSULTS, SECOND_PERSON, LearntLexicon, bare_words
 from groundplan.llm.spelling import Kind, Spelling
 from groundplan.session import materialize, scratch_tables, task_count
 
 _PROXIMITY_WORDS = 4
+# The least weight of a word in each of the learnt lexicon's grades.
+_GRADES = {"suspect": 0.1, "likely": 0.5, "certain": 0.9}
 _ROWS_PER_TRAINING_TASK = 20_000
 # One text in so many of each class is kept from the trees, to calibrate them.
 _CALIBRATION_FOLDS = 3
@@ -49,27 +51,23 @@ class Features:
 
     def of_texts(self, texts: pa.Array, labels: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Each feature's values. Texts that the lexicon was learnt from must come with their ``labels``."""
-        vocabulary, ids, offsets = Words.of(texts)
-        words, spelling, owners = bare_words(vocabulary), Spelling.of(vocabulary), owners_of(offsets)
-        if labels is None:
-            grades = self.lexicon.grades(words)[ids]
-        else:
-            grades = np.stack([self.lexicon.grades(words, label) for label in (0, 1)])[labels[owners], ids]
+        vocabulary, ids, offsets = written = Words.of(texts)
+        words, spelling = bare_words(written), Spelling.of(vocabulary)
 
-        def flags(of_vocabulary: pa.BooleanArray) -> np.ndarray:
-            return of_vocabulary.to_numpy(zero_copy_only=False)[ids]
+        def listed(lexicon: Sequence[str]) -> np.ndarray:
+            return np.asarray(pc.is_in(words.vocabulary, pa.array(lexicon, pa.string())))[words.ids]
 
         def characters(*kinds: Kind) -> np.ndarray:
             return sums_of(spelling.count(*kinds)[ids], offsets)
 
-        is_insult = flags(pc.is_in(words, pa.array(self.insults, pa.string())))
-        is_you = flags(pc.is_in(words, pa.array(SECOND_PERSON)))
-        hits = {"insults": is_insult, "aimed": (is_insult | (grades > 1)) & _near(is_you, owners)}
-        hits |= {f"grade_{grade}": is_insult | (grades >= grade) for grade in range(1, len(GRADES) + 1)}
+        is_insult, is_you = listed(self.insults), listed(SECOND_PERSON)
+        abuse = np.maximum(self.lexicon.weights(words, labels), is_insult)
+        hits = {"insults": is_insult, "abuse": abuse, "aimed": abuse * _near(is_you, owners_of(offsets))}
+        hits |= {grade: abuse >= least for grade, least in _GRADES.items()}
         counts = {name: sums_of(own, offsets) for name, own in hits.items()}
         per_word = counts | {
             "second_person": sums_of(is_you, offsets),
-            "obfuscation": sums_of(flags(pc.match_substring_regex(vocabulary, _OBFUSCATED)), offsets),
+            "obfuscation": sums_of(np.asarray(pc.match_substring_regex(vocabulary, _OBFUSCATED))[ids], offsets),
             "exclamation": characters(Kind.EXCLAMATION),
             "punctuation": characters(Kind.STOP, Kind.PUNCTUATION, Kind.SYMBOL),
         }

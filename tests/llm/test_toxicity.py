@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from groundplan.llm.batches import Words
 from groundplan.llm.lexicon import INSULTS, LearntLexicon
 from groundplan.llm.toxicity import Features, ToxicityClassifier
 from tests.llm.documents import AWKWARD, documents, prose
@@ -34,7 +35,7 @@ def classifier(spark):
 
 
 def test_features_of_single_texts():
-    nothing = LearntLexicon(pa.array([], pa.string()), np.zeros(0), np.zeros(0), 0.1)
+    nothing = LearntLexicon(pa.array([], pa.string()), np.zeros((3, 0)), 0.1)
     texts = ["You are an 1d10t!!", "idiot said a b c d to you", "you", "STOP IT", ""]
     features = Features(INSULTS, nothing).of_texts(pa.array(texts))
     assert features["insults"].tolist() == [1, 1, 0, 0, 0] and features["aimed"].tolist() == [1, 0, 0, 0, 0]
@@ -43,9 +44,10 @@ def test_features_of_single_texts():
 
 
 def test_a_text_does_not_vouch_for_its_own_words():
-    lexicon = LearntLexicon(pa.array(["rare ", "comm"]), np.array([2, 50]), np.array([2, 50]), 0.1)
-    words = pa.array(["rare", "rarely", "common"])
-    assert lexicon.grades(words).tolist() == [1, 0, 4] and lexicon.grades(words, left_out=1).tolist() == [0, 0, 4]
+    lexicon = LearntLexicon(pa.array(["rare", "often "]), np.array([[6, 50], [6, 50], [2, 50]]), 0.1)
+    words = Words.of(pa.array(["rare rarer rarely often oftener"]))
+    assert lexicon.weights(words) == pytest.approx([1, 1, 1, 1, 0], abs=0.01)
+    assert lexicon.weights(words, labels=np.array([1])) == pytest.approx([0, 0, 0, 1, 0], abs=0.01)
 
 
 def test_held_out_texts_are_told_apart_with_calibrated_scores(spark, classifier):
