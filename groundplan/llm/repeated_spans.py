@@ -23,6 +23,7 @@ from groundplan.session import materialize_measuring, stash
 # Stands in for a null doc_id, which comes after all others.
 _LAST_ID = 2**63 - 1
 _SHARDS_PER_TASK = 8
+_BROADCAST_ROUTES = 1_000_000
 
 
 def _search_shard(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -68,16 +69,18 @@ def _compare_windows(passages: DataFrame, width: int) -> DataFrame:
 
 def _earliest_holders(distinct: DataFrame, width: int, shard_bytes: int, route_bytes: int) -> DataFrame:
     loads = distinct.groupBy("route").agg(F.sum(F.octet_length("passage")).alias("load"))
-    loads, measured = materialize_measuring(loads, total="ifnull(sum(load), 0)", most="ifnull(max(load), 0)")
-    overfull, has_overfull = loads.where(F.col("load") > route_bytes), measured["most"] > route_bytes
-    fitting = distinct.join(overfull, "route", "left_anti") if has_overfull else distinct
+    is_overfull = f"load > {route_bytes}"
+    loads, measured = materialize_measuring(loads, total="ifnull(sum(load), 0)", overfull=f"count_if({is_overfull})")
+    overfull = loads.where(is_overfull).select("route")
+    if measured["overfull"] <= _BROADCAST_ROUTES:
+        overfull = F.broadcast(overfull)
     tasks = shard_count(distinct.sparkSession, measured["total"], _SHARDS_PER_TASK * shard_bytes)
     found = map_partitions(
-        fitting.repartition(tasks, "route").sortWithinPartitions("route"),
+        distinct.join(overfull, "route", "left_anti").repartition(tasks, "route").sortWithinPartitions("route"),
         partial(_search_shards, width=width, shard_bytes=shard_bytes),
         "digest binary, start long, stop long, earliest long",
     )
-    if has_overfull:
+    if measured["overfull"]:
         crowded = distinct.join(overfull, "route", "left_semi").repartition(tasks, "digest")
         return found.union(_compare_windows(crowded, width))
     return found
