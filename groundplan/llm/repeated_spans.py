@@ -27,7 +27,7 @@ _BROADCAST_ROUTES = 1_000_000
 
 
 def _search_shard(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The stretches of each passage's windows that some document may lose, with the ``earliest`` id that has them."""
+    """The stretches of each passage that occur in a document before the first one that has the whole passage."""
     data, offsets = bytes_of(shard["passage"])
     text = np.append(data.astype(np.uint8 if data.max() < 255 else np.uint16) + 1, np.uint8(0))
     suffixes = suffix_array(text)
@@ -37,19 +37,14 @@ def _search_shard(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
     is_window = np.append(owners[width - 1 :] == owners[: len(owners) - width + 1], np.zeros(width, bool))
     suffixes, groups = suffixes[is_window[suffixes]], groups[is_window[suffixes]]
     heads = run_starts(groups)
-    least = np.minimum.reduceat(shard["first_id"].to_numpy()[owners[suffixes]], heads)
-    earliest = np.full(len(data), _LAST_ID)
-    earliest[suffixes] = np.repeat(least, np.diff(heads, append=len(groups)))
+    ids = shard["first_id"].to_numpy()[owners[suffixes]]
+    is_lost = np.zeros(len(data), bool)
+    is_lost[suffixes] = np.repeat(np.minimum.reduceat(ids, heads), np.diff(heads, append=len(groups))) < ids
 
-    starts = run_starts(owners, earliest)
-    stops, rows = np.append(starts[1:], len(data)) + width - 1, owners[starts]
-    found = {
-        "digest": shard["digest"].take(rows),
-        "start": starts - offsets[rows],
-        "stop": stops - offsets[rows],
-        "earliest": earliest[starts],
-    }
-    return pa.record_batch(found).filter(earliest[starts] < shard["last_id"].to_numpy()[rows])
+    starts, stops = np.flatnonzero(np.diff(is_lost, prepend=False)).reshape(-1, 2).T
+    rows = owners[starts]
+    stretches = {"start": starts - offsets[rows], "stop": stops + width - 1 - offsets[rows]}
+    return pa.record_batch({name: shard[name].take(rows) for name in ("digest", "first_id")} | stretches)
 
 
 def _search_shards(batches: Batches, width: int, shard_bytes: int) -> Batches:
@@ -64,10 +59,11 @@ def _compare_windows(passages: DataFrame, width: int) -> DataFrame:
     windows = passages.selectExpr("*", f"explode(sequence(0, octet_length(passage) - {width})) AS start")
     windows = windows.withColumn("window", F.expr(f"substring(passage, start + 1, {width})")).drop("passage")
     compared = join_per_key(windows, windows.groupBy("window").agg(F.min("first_id").alias("earliest")), ["window"])
-    return compared.where("earliest < last_id").selectExpr("digest", "start", f"start + {width} AS stop", "earliest")
+    lost = compared.where("earliest < first_id").withColumn("stop", F.col("start") + width)
+    return _merged(lost, "digest", "first_id")
 
 
-def _earliest_holders(distinct: DataFrame, width: int, shard_bytes: int, route_bytes: int) -> DataFrame:
+def _repeated_stretches(distinct: DataFrame, width: int, shard_bytes: int, route_bytes: int) -> DataFrame:
     loads = distinct.groupBy("route").agg(F.sum(F.octet_length("passage")).alias("load"))
     is_overfull = f"load > {route_bytes}"
     loads, measured = materialize_measuring(loads, total="ifnull(sum(load), 0)", overfull=f"count_if({is_overfull})")
@@ -78,7 +74,7 @@ def _earliest_holders(distinct: DataFrame, width: int, shard_bytes: int, route_b
     found = map_partitions(
         distinct.join(overfull, "route", "left_anti").repartition(tasks, "route").sortWithinPartitions("route"),
         partial(_search_shards, width=width, shard_bytes=shard_bytes),
-        "digest binary, start long, stop long, earliest long",
+        "digest binary, first_id long, start long, stop long",
     )
     if measured["overfull"]:
         crowded = distinct.join(overfull, "route", "left_semi").repartition(tasks, "digest")
@@ -86,14 +82,13 @@ def _earliest_holders(distinct: DataFrame, width: int, shard_bytes: int, route_b
     return found
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """For each ``key``, the sorted list of the maximal runs that its spans cover."""
-    in_order = Window.partitionBy("key").orderBy("start", "stop")
+def _merged(spans: DataFrame, *key: str) -> DataFrame:
+    """For each key, the maximal runs (``start``, ``stop``) that its spans cover."""
+    in_order = Window.partitionBy(*key).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
     runs = marked.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return runs.groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
 def remove_repeated_spans(
@@ -116,10 +111,15 @@ def remove_repeated_spans(
     )
     distinct = passages.groupBy("route", "passage").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     distinct = stash(distinct).withColumn("digest", F.unhex(F.sha2("passage", 256)))
-    held = passages.join(_earliest_holders(distinct, min_bytes, shard_bytes, route_bytes), "digest")
-    lost = held.where("earliest < id").selectExpr("key", "offset + start AS start", "offset + stop AS stop")
-
-    found = texts.join(stash(_merged(lost)), "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    # The first document with a passage loses the stretches that occur earlier still. Later ones lose all of it.
+    of_first = _repeated_stretches(distinct, min_bytes, shard_bytes, route_bytes).selectExpr("*", "true AS of_first")
+    copied = distinct.where("first_id < last_id")
+    of_later = copied.selectExpr("digest", "first_id", "0", "octet_length(passage)", "false")
+    lost = passages.join(of_first.union(of_later), "digest").where("of_first = (id = first_id)")
+    lost = _merged(lost.selectExpr("key", "offset + start AS start", "offset + stop AS stop"), "key")
+    spans = stash(lost.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+
+    found = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     # Casting to a string and back changes no byte, and strings can be joined in linear time.
     gaps = """zip_with(
         array_prepend(spans.stop, 0L), array_append(spans.start, bigint(octet_length(bytes))),
