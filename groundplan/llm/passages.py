@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundplan.llm.batches import Batches, binaries_of, bytes_of, each_group, map_partitions, run_starts, scrambled
-from groundplan.llm.corpus import shard_count
-from groundplan.session import stash
+from groundplan.llm.corpus import Keep, shard_count
 
 _SLICE_WINDOWS = 1 << 17
 _SLICES_REMEMBERED = 100_000
@@ -141,7 +140,7 @@ def _without_repeats(batches: Batches) -> Batches:
         yield batch if len(rows) == len(batch) else batch.take(pa.array(rows.values(), pa.int64()))
 
 
-def candidate_passages(texts: DataFrame, width: int) -> DataFrame:
+def candidate_passages(texts: DataFrame, width: int, keep: Keep) -> DataFrame:
     """From each struct ``key`` and its ``bytes``, the passages as (``key``, ``offset``, ``route``, ``passage``).
 
     Each window of ``width`` bytes that also occurs in another row lies in a passage, and all passages that hold the
@@ -164,9 +163,9 @@ def candidate_passages(texts: DataFrame, width: int) -> DataFrame:
     announced = map_partitions(by_block, partial(_announce, width=width, buckets=blocks), parcel)
     by_bucket = announced.repartition(blocks, "receiver").sortWithinPartitions("receiver")
     # Once stored, an anchor's route is the same for all blocks, whichever tasks are run again.
-    answers = stash(map_partitions(by_bucket, _assign_routes, parcel)).withColumnRenamed("receiver", "block")
+    answers = keep(map_partitions(by_bucket, _assign_routes, parcel)).withColumnRenamed("receiver", "block")
 
     both = slices.unionByName(answers, allowMissingColumns=True).repartition(blocks, "block")
     schema = f"key {texts.schema['key'].dataType.simpleString()}, offset long, route long, passage binary"
     cut = partial(_cut_passages, width=width, buckets=blocks)
-    return stash(map_partitions(both.sortWithinPartitions("block", "sender"), cut, schema))
+    return keep(map_partitions(both.sortWithinPartitions("block", "sender"), cut, schema))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundplan.llm.batches import Batches, bytes_of, enlarged, map_partitions, run_starts, whole_groups
-from groundplan.llm.corpus import document_key, read_corpus_table, shard_count, whole_text
+from groundplan.llm.corpus import Keep, document_key, read_corpus_table, shard_count, whole_text
 from groundplan.llm.passages import candidate_passages
 from groundplan.llm.suffix_array import permuted_common_prefixes, suffix_array
 from groundplan.operators.skew import join_per_key
-from groundplan.session import materialize_measuring, stash
+from groundplan.session import materialize_measuring, scratch_tables, stash
 
 # Stands in for a null doc_id, which comes after all others.
 _LAST_ID = 2**63 - 1
@@ -91,6 +91,22 @@ def _merged(spans: DataFrame, *key: str) -> DataFrame:
     return runs.groupBy(*key, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
+def _lost_spans(texts: DataFrame, width: int, shard_bytes: int, route_bytes: int, keep: Keep) -> DataFrame:
+    """Each ``key`` that loses anything, with its ``spans`` in order."""
+    passages = candidate_passages(texts, width, keep).withColumns(
+        {"digest": F.unhex(F.sha2("passage", 256)), "id": F.coalesce("key.doc_id", F.lit(_LAST_ID))}
+    )
+    distinct = passages.groupBy("route", "passage").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    distinct = keep(distinct).withColumn("digest", F.unhex(F.sha2("passage", 256)))
+    # The first document with a passage loses the stretches that occur earlier still. Later ones lose all of it.
+    of_first = _repeated_stretches(distinct, width, shard_bytes, route_bytes).selectExpr("*", "true AS of_first")
+    copied = distinct.where("first_id < last_id")
+    of_later = copied.selectExpr("digest", "first_id", "0", "octet_length(passage)", "false")
+    lost = passages.join(of_first.union(of_later), "digest").where("of_first = (id = first_id)")
+    lost = _merged(lost.selectExpr("key", "offset + start AS start", "offset + stop AS stop"), "key")
+    return lost.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+
+
 def remove_repeated_spans(
     docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 19, route_bytes: int = 2 << 20
 ) -> DataFrame:
@@ -106,18 +122,8 @@ def remove_repeated_spans(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
-    passages = candidate_passages(texts, min_bytes).withColumns(
-        {"digest": F.unhex(F.sha2("passage", 256)), "id": F.coalesce("key.doc_id", F.lit(_LAST_ID))}
-    )
-    distinct = passages.groupBy("route", "passage").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    distinct = stash(distinct).withColumn("digest", F.unhex(F.sha2("passage", 256)))
-    # The first document with a passage loses the stretches that occur earlier still. Later ones lose all of it.
-    of_first = _repeated_stretches(distinct, min_bytes, shard_bytes, route_bytes).selectExpr("*", "true AS of_first")
-    copied = distinct.where("first_id < last_id")
-    of_later = copied.selectExpr("digest", "first_id", "0", "octet_length(passage)", "false")
-    lost = passages.join(of_first.union(of_later), "digest").where("of_first = (id = first_id)")
-    lost = _merged(lost.selectExpr("key", "offset + start AS start", "offset + stop AS stop"), "key")
-    spans = stash(lost.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    with scratch_tables(docs.sparkSession) as keep:
+        spans = stash(_lost_spans(texts, min_bytes, shard_bytes, route_bytes, keep))
 
     found = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     # Casting to a string and back changes no byte, and strings can be joined in linear time.
