@@ -28,6 +28,8 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 _FAMILIES, _BUCKETS = 3, 331
 # Before any evidence, a labeller counts as having been right on four of five documents.
 _PRIOR_RIGHT, _PRIOR_VOTES = 4, 5
+# In fewer words than this, a telephone number or an address is enough to outweigh the prose.
+_SHORT_TEXT = 20
 _EM_TOLERANCE, _EM_ITERATIONS = 1e-9, 1000
 _NEWTON_TOLERANCE, _NEWTON_ITERATIONS = 1e-2, 30
 
@@ -96,8 +98,8 @@ Labeller = Callable[[Prose], np.ndarray]
 LABELLERS: Mapping[str, Labeller] = {
     "symbol_noise": lambda prose: BAD * (prose.share(prose.noisy) > 0.3),
     "shouting": lambda prose: BAD * (prose.share(prose.shouted) > 0.4),
-    "few_letters": lambda prose: BAD * (prose.share(prose.holds(Kind.SMALL)) < 0.65),
-    "few_plain_words": lambda prose: BAD * (prose.share(prose.plain) < 0.6),
+    "few_letters": lambda prose: BAD * (prose.share(prose.holds(Kind.SMALL)) < 0.65) * (prose.n_words >= _SHORT_TEXT),
+    "few_plain_words": lambda prose: BAD * (prose.share(prose.plain) < 0.6) * (prose.n_words >= _SHORT_TEXT),
     "stutter": lambda prose: BAD * (prose.share(prose.stuttered) > 0.35),
     "repeated_phrases": lambda prose: BAD * (prose.share(prose.echoed) > 0.5),
     "reads_as_prose": lambda prose: GOOD * (prose.share(prose.plain & ~prose.stuttered) > 0.75),
