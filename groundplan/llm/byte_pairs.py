@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundplan.functions.arrow import arrow_function, offsets_of
+from groundplan.functions.arrow import arrow_function, computed_once, offsets_of
 from groundplan.llm.batches import limit_batch_size, lists_of
 from groundplan.llm.corpus import read_corpus_table, unicode_text
 
@@ -104,7 +104,7 @@ class BytePairTokenizer:
 
 def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. Rows are independent, so ids may repeat or be null."""
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
+    encoded = docs.select("doc_id", computed_once(tokenizer.encode("text"), "token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
