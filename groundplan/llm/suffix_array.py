@@ -46,8 +46,8 @@ def _induce_by_buckets(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarra
     return np.concatenate(induced)
 
 
-def _induce_in_rounds(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-    """The same for all buckets at once: in each round, the order of the seeds reaches twice as far to the left."""
+def _induce_in_waves(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+    """The same for all buckets at once: with each wave, the order of the seeds reaches twice as far to the left."""
     order = np.concatenate([np.flatnonzero(is_wanted), seeds], dtype=np.int32)
     tied, ranks, depth = np.arange(len(order)), np.zeros(len(text), np.int64), 1
     keys = text[order].astype(np.int64) << 32 | np.maximum(tied - (len(order) - len(seeds)) + 1, 0)
@@ -64,7 +64,7 @@ def _induce_in_rounds(text: np.ndarray, seeds: np.ndarray, is_wanted: np.ndarray
 
 def _induce_both(text: np.ndarray, seeds: np.ndarray, is_smaller: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The larger-type suffixes in order, induced from the seeds, and the smaller-type ones, induced from those."""
-    induce = _induce_by_buckets if text.max() < _MAX_BUCKETS else _induce_in_rounds
+    induce = _induce_by_buckets if text.max() < _MAX_BUCKETS else _induce_in_waves
     larger = induce(text, seeds, ~is_smaller)
     smaller = induce(text.max() - text, larger[::-1], np.append(is_smaller[:-1], False))
     return larger, np.append(seeds[:1], smaller[::-1])
