@@ -111,7 +111,7 @@ class _Record:
         if not _BLANK_LINE.startswith(self.tail):
             raise ValueError("the record does not end where it says")
 
-    def verdict(self) -> tuple[str, str | None]:
+    def outcome(self) -> tuple[str, str | None]:
         if self.tail != _BLANK_LINE:
             raise ValueError("the record is cut off")
         declared, target = _BLOCK_DIGEST.search(self.header), _TARGET_URI.search(self.header)
@@ -142,13 +142,13 @@ class ArchiveReader:
                 record.feed(member.decompress(chunk))
                 stop += len(chunk) - len(member.unused_data)
                 if member.eof:
-                    return stop, *record.verdict()
+                    return stop, *record.outcome()
             raise ValueError("the member is cut off")
         record.feed(b"".join(self._read(start, _MAX_HEADER_BYTES).partition(_BLANK_LINE)[:2]))
         stop += record.length or 0
         for chunk in self._chunks(start + len(record.header), stop):
             record.feed(chunk)
-        return stop, *record.verdict()
+        return stop, *record.outcome()
 
     def _next_record(self, start: int) -> tuple[int, int, str, str | None]:
         """The bounds, state and address of the first readable record from here on; empty at the end of the file."""
