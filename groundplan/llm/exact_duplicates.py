@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from groundplan.session import materialize_counting, stash
 
 _FINGERPRINTS_PER_FILTER = 1_000_000
 _FILTERS_PER_MERGE = 64
+_MAX_FAN_OUT = 256
 # Up to this many repeated fingerprints (8 MB) are sent to the texts. Beyond it the texts are shuffled to them.
 _BROADCAST_LIMIT = 1_000_000
 
@@ -28,36 +32,58 @@ def _normalised_text() -> Column:
     return F.regexp_replace(whole_text("row.text"), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
 
 
-def _build_filters(batches: Batches, shards: int) -> Batches:
+def _split(whole: CountingQuotientFilter, shards: int, origin: int) -> pa.RecordBatch:
+    fingerprints, counts = whole.items()
+    owners = (fingerprints % shards).astype(np.int64)
+    order = np.argsort(owners, kind="stable")
+    starts = run_starts(owners[order])
+    parts = (CountingQuotientFilter.from_sorted(fingerprints[own], counts[own]) for own in np.split(order, starts[1:]))
+    filters = pa.array((part.to_bytes() for part in parts), pa.binary())
+    return pa.record_batch({"shard": owners[order[starts]], "origin": np.full(len(starts), origin), "filter": filters})
+
+
+def _build(batches: Batches, shards: int) -> Batches:
     for batch in enlarged(batches, 8 * _FINGERPRINTS_PER_FILTER):
-        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
-        fingerprints = fingerprints[np.argsort(fingerprints % shards)]
-        owners = (fingerprints % shards).astype(np.int64)
-        starts = run_starts(owners)
-        filters = [CountingQuotientFilter.of(own).to_bytes() for own in np.split(fingerprints, starts[1:])]
-        yield pa.record_batch({"shard": owners[starts], "filter": pa.array(filters, pa.binary())})
+        own = CountingQuotientFilter.of(batch["fingerprint"].to_numpy().view(np.uint64))
+        yield _split(own, shards, TaskContext.get().partitionId())
 
 
-def _merge_filters(batches: Batches) -> Batches:
+def _merge(batches: Batches) -> Iterator[tuple[int, CountingQuotientFilter]]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, shard in groupby(rows, itemgetter("shard")):
+    for (_, origin), group in groupby(rows, itemgetter("shard", "origin")):
         total = CountingQuotientFilter.of(np.empty(0, np.uint64))
-        for some in batched((CountingQuotientFilter.from_bytes(row["filter"]) for row in shard), _FILTERS_PER_MERGE):
+        for some in batched((CountingQuotientFilter.from_bytes(row["filter"]) for row in group), _FILTERS_PER_MERGE):
             total = CountingQuotientFilter.merged([total, *some])
-        fingerprints, counts = total.items()
+        yield origin, total
+
+
+def _relay(batches: Batches, shards: int) -> Batches:
+    return (_split(merged, shards, origin) for origin, merged in _merge(batches))
+
+
+def _repeats(batches: Batches) -> Batches:
+    for fingerprints, counts in (merged.items() for _, merged in _merge(batches)):
         yield pa.record_batch({"fingerprint": fingerprints[counts > 1].view(np.int64)})
 
 
 def repeated_fingerprints(rows: DataFrame) -> DataFrame:
     """The values of a non-null bigint ``fingerprint`` that occur more than once.
 
-    Each partition builds one filter for each shard of the fingerprints, and each shard's filters are merged.
+    Each partition builds a filter and splits it into shards, and each shard's filters are merged. Very many shards are
+    reached in steps, each merging more partitions and splitting more finely, so that no filter is tiny or huge.
     """
     shards = shard_count(rows.sparkSession, rows.count(), _FINGERPRINTS_PER_FILTER)
-    build = partial(_build_filters, shards=shards)
-    filters = map_partitions(rows.select("fingerprint"), build, "shard long, filter binary")
-    by_shard = filters.repartition(shards, "shard").sortWithinPartitions("shard")
-    return map_partitions(by_shard, _merge_filters, "fingerprint long")
+    steps = math.ceil(math.log(shards, _MAX_FAN_OUT)) or 1
+    fan_out, schema = math.ceil(shards ** (1 / steps)), "shard long, origin long, filter binary"
+
+    def gathered(filters: DataFrame, step: int) -> DataFrame:
+        coarser = filters.withColumn("origin", F.col("origin") % fan_out ** (steps - step))
+        return coarser.repartition(shards, "shard", "origin").sortWithinPartitions("shard", "origin")
+
+    filters = map_partitions(rows.select("fingerprint"), partial(_build, shards=fan_out), schema)
+    for step in range(1, steps):
+        filters = map_partitions(gathered(filters, step), partial(_relay, shards=fan_out ** (step + 1)), schema)
+    return map_partitions(gathered(filters, steps), _repeats, "fingerprint long")
 
 
 def _judge(docs: DataFrame) -> DataFrame:

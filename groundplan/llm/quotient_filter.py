@@ -29,10 +29,11 @@ class CountingQuotientFilter(NamedTuple):
     @classmethod
     def of(cls, fingerprints: np.ndarray) -> CountingQuotientFilter:
         """Count unsigned fingerprints."""
-        return cls._from_sorted(*np.unique(fingerprints, return_counts=True))
+        return cls.from_sorted(*np.unique(fingerprints, return_counts=True))
 
     @classmethod
-    def _from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray) -> CountingQuotientFilter:
+    def from_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray) -> CountingQuotientFilter:
+        """Store distinct fingerprints, given in ascending order, with their counts."""
         widths = 1 + (counts > 1)
         quotient_bits = max(1, int(widths.sum() / _MAX_LOAD).bit_length())
         homes = (fingerprints >> (64 - quotient_bits)).astype(np.int64)
@@ -64,7 +65,7 @@ class CountingQuotientFilter(NamedTuple):
         fingerprints, counts = map(np.concatenate, zip(*(one.items() for one in filters)))
         order = np.argsort(fingerprints, kind="stable")
         starts = run_starts(fingerprints[order])
-        return cls._from_sorted(fingerprints[order[starts]], np.add.reduceat(counts[order], starts))
+        return cls.from_sorted(fingerprints[order[starts]], np.add.reduceat(counts[order], starts))
 
     def to_bytes(self) -> bytes:
         """A header, the three bit vectors, and each slot in as few whole bytes as a remainder needs."""

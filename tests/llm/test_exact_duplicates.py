@@ -44,6 +44,13 @@ def test_a_large_filter_stores_short_remainders_and_large_counts():
     np.testing.assert_equal(restored.items(), np.unique(fingerprints, return_counts=True))
 
 
+def test_merging_in_several_steps_loses_no_count(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "_MAX_FAN_OUT", 2)
+    monkeypatch.setattr(exact_duplicates, "_FINGERPRINTS_PER_FILTER", 150)
+    rows = spark.range(1000, numPartitions=9).selectExpr("xxhash64(id % 900) AS fingerprint")
+    assert sorted(exact_duplicates.repeated_fingerprints(rows).collect()) == sorted(rows.take(100))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_groups_equal_those_of_sql(spark, sample, monkeypatch, broadcast_limit):
     monkeypatch.setattr(exact_duplicates, "_BROADCAST_LIMIT", broadcast_limit)
