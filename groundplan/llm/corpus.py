@@ -70,3 +70,8 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep every core busy, and for none to expect more than ``per_shard`` of the total."""
     return max(task_count(spark), math.ceil(total / per_shard))
+
+
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or more if that would leave cores idle."""
+    return max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundplan.llm.corpus import partition_count
 from groundplan.operators.skew import join_per_key
-from groundplan.session import task_count
 
 
-def tiled(rows: DataFrame, key: str, side: int) -> DataFrame:
+def tiled(rows: DataFrame, key: str, side: int, has_few_cells: bool = False) -> DataFrame:
     """Regroup rows with a ``cell`` and a boolean ``is_probe`` by ``tile``, which is sorted within each partition.
 
     Each probe shares a tile with every entry of its cell. Both kinds are dealt out by the hash of ``key``, so a tile
-    expects at most ``side`` of each. Cells that lack either kind have no tile.
+    expects at most ``side`` of each. Cells that lack either kind have no tile. If the caller knows that there
+    are few cells, their sizes are broadcast, which saves one shuffle of the rows.
     """
     shares = rows.groupBy("cell").agg(
         F.ceil(F.count_if(~F.col("is_probe")) / side).alias("entry_shares"),
         F.ceil(F.count_if("is_probe") / side).alias("probe_shares"),
     )
-    met = join_per_key(rows, shares.where("entry_shares > 0 AND probe_shares > 0"), ["cell"])
+    shares = shares.where("entry_shares > 0 AND probe_shares > 0")
+    met = join_per_key(rows, F.broadcast(shares) if has_few_cells else shares, ["cell"])
     dealt = met.selectExpr(
         "*",
         f"pmod(xxhash64({key}), if(is_probe, probe_shares, entry_shares)) AS own",
         "explode(sequence(0L, if(is_probe, entry_shares, probe_shares) - 1)) AS other",
     )
     tile = F.expr("xxhash64(cell, if(is_probe, other, own), if(is_probe, own, other))")
-    spark = rows.sparkSession
-    partitions = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    by_tile = dealt.select(tile.alias("tile"), *rows.columns).repartition(partitions, "tile")
+    by_tile = dealt.select(tile.alias("tile"), *rows.columns).repartition(partition_count(rows.sparkSession), "tile")
     # In a total order, a task that is run again after its executor was lost sees the very same batches.
     return by_tile.sortWithinPartitions("tile", "is_probe", key)

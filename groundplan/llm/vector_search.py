@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from groundplan.llm.batches import Batches, each_group, enlarged, lists_of, map_batches, map_partitions, run_starts
 from groundplan.llm.centroids import CentroidGraph, squared_distances
-from groundplan.llm.corpus import bounded_sample, read_corpus_table
+from groundplan.llm.corpus import bounded_sample, partition_count, read_corpus_table
 from groundplan.llm.tiles import tiled
 from groundplan.operators.skew import join_per_key
-from groundplan.session import materialize, materialize_measuring, stash, task_count
+from groundplan.session import materialize, materialize_measuring, stash
 
 _TILE_SIDE = 2048
 _ROWS_AT_ONCE = 256
@@ -70,8 +70,19 @@ class Reach(NamedTuple):
     ratio: float
 
 
+def _contenders(hits: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The hits with one of their query's ``count`` highest scores. Sorting plain numbers finds them quickly."""
+    queries, scores = hits["query_id"].dictionary_encode().indices.to_numpy(), hits["score"].to_numpy()
+    order = np.argsort(-scores)
+    order = order[np.sort(queries[order].astype(np.int64) << 32 | np.arange(len(order))) & 0xFFFFFFFF]
+    heads = run_starts(queries[order], scores[order])
+    places = np.arange(len(heads)) - np.searchsorted(queries[order[heads]], queries[order[heads]])
+    return hits.take(order[np.repeat(places < count, np.diff(heads, append=len(order)))])
+
+
 def _best(hits: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """The ``count`` best distinct hits of each query, sorted."""
+    hits = _contenders(hits, count)
     hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("first_id", "ascending")])
     hits = hits.take(run_starts(hits["query_id"].to_numpy(), hits["first_id"].to_numpy()))
     queries = hits["query_id"].to_numpy()
@@ -130,6 +141,11 @@ def _ranked(hits: DataFrame, tie_break: str, count: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _spread(vectors: DataFrame) -> DataFrame:
+    """Searching the graph costs far more than the size of a vector lets adaptive execution expect."""
+    return vectors.repartition(partition_count(vectors.sparkSession), "id")
+
+
 def _sample(vectors: DataFrame, size: int) -> pa.RecordBatch | None:
     table = bounded_sample(vectors, F.col("id"), size).toArrow().sort_by("id").combine_chunks()
     return table.to_batches()[0] if len(table) else None
@@ -160,7 +176,7 @@ class VectorIndex:
         Lists expect ``list_size`` vectors before replication, and more once there are ``max_lists`` of them; a long
         list is scanned in pieces. ``replicas`` says in how many lists, and how distant ones, a vector may stand.
         """
-        spark, vectors = rows.sparkSession, materialize(usable_vectors(rows))
+        vectors = materialize(usable_vectors(rows))
         distinct, measured = materialize_measuring(
             vectors.groupBy("embedding").agg(F.min("vec_id").alias("id")).select("id", "embedding"),
             n="count(*)",
@@ -173,8 +189,7 @@ class VectorIndex:
         points = space.stored_points(sample["embedding"]) if sample else np.zeros((1, 2), np.float32)
         graph = CentroidGraph.fit(points, min(math.ceil(measured["n"] / list_size), max_lists) or 1)
         post = partial(_post, space=space, graph=graph, replicas=replicas)
-        spread = distinct.repartition(max(task_count(spark), distinct.rdd.getNumPartitions()))
-        postings = stash(map_batches(spread, post, "id long, embedding array<double>, cell int"))
+        postings = stash(map_batches(_spread(distinct), post, "id long, embedding array<double>, cell int"))
         return cls(distinct, members, space, graph, postings, replicas)
 
     def tune(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256) -> Reach:
@@ -210,10 +225,11 @@ class VectorIndex:
         for cell, size in self.postings.groupBy("cell").count().collect():
             fill[cell] = size / ((k + 1) * self.replicas.lists)
         probe = partial(_probe, space=self.space, graph=self.graph, reach=reach or self.tune(queries, k), fill=fill)
-        asked = usable_vectors(queries).toDF("id", "embedding")
+        asked = _spread(usable_vectors(queries).toDF("id", "embedding"))
         probes = stash(map_partitions(asked, probe, self.postings.schema.toDDL()))
         both = probes.withColumn("is_probe", F.lit(True)).union(self.postings.withColumn("is_probe", F.lit(False)))
-        tiles = tiled(both, "id", _TILE_SIDE).withColumn("is_entry", ~F.col("is_probe"))
+        # There are no more cells than centroids, which every task holds anyway.
+        tiles = tiled(both, "id", _TILE_SIDE, has_few_cells=True).withColumn("is_entry", ~F.col("is_probe"))
         # One more than k, since the query's own row may be among them.
         scan = partial(_scan_tiles, space=self.space, count=k + 1)
         found = map_partitions(tiles, scan, "query_id long, first_id array<long>, score array<double>")
