@@ -107,8 +107,8 @@ def _verify(batches: Batches, max_distance: int) -> Batches:
         is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
         entries, probes = bits[~is_probe], bits[is_probe]
         starts, stops = (np.searchsorted(tiles[~is_probe], tiles[is_probe], side) for side in ("left", "right"))
-        rounds = offsets_of(stops - starts)[:-1] // _ITEMS_IN_MEMORY
-        for chosen in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(rounds)) + 1):
+        turns = offsets_of(stops - starts)[:-1] // _ITEMS_IN_MEMORY
+        for chosen in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(turns)) + 1):
             probe, entry = unroll(starts[chosen], stops[chosen])
             a, b = probes[chosen][probe], entries[entry]
             near = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a != b)
@@ -152,9 +152,10 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep one row of each of the :func:`simhash_components`: that with the smallest id, ties settled by a hash."""
     leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader").select("key")
-    rows = packed(docs).withColumn("key", document_key("row."))
+    # With keys of the very same type, the join reuses the shuffle that merges repeated rows.
+    rows = packed(docs).withColumn("key", document_key("row.").cast(leaders.schema["key"].dataType))
     once = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return once.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    return once.join(leaders.distinct(), "key").select("row.*")
 
 
 def run_simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
