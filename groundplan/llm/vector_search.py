@@ -143,7 +143,7 @@ def _ranked(hits: DataFrame, tie_break: str, count: int) -> DataFrame:
 
 def _spread(vectors: DataFrame) -> DataFrame:
     """Searching the graph costs far more than the size of a vector lets adaptive execution expect."""
-    return vectors.repartition(partition_count(vectors.sparkSession), "id")
+    return vectors.repartition(partition_count(vectors.sparkSession))
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.RecordBatch | None:
