@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundplan.functions.arrow import arrow_function, computed_once, offsets_of
+from groundplan.functions.arrow import arrow_function, computed_once, fields_of, offsets_of, struct_array
 from groundplan.llm.batches import limit_batch_size, lists_of
 from groundplan.llm.corpus import read_corpus_table, unicode_text
 
@@ -57,13 +57,11 @@ def _encode_text(text: str, rank_file: bytes) -> Iterator[np.ndarray]:
             yield encoding.encode_to_numpy(part, disallowed_special=())
 
 
-@arrow_function("array<int>")
 def _encode(texts: pa.Array, *, ranks: Broadcast) -> pa.Array:
     ids = [np.concatenate(list(_encode_text(text, ranks.value))) for text in texts.to_pylist()]
     return lists_of(np.concatenate([np.empty(0, np.uint32), *ids]).view(np.int32), offsets_of(list(map(len, ids))))
 
 
-@arrow_function("binary")
 def _decode(ids: pa.Array, *, ranks: Broadcast) -> pa.Array:
     encoding = _encoding(ranks.value)
 
@@ -78,10 +76,10 @@ def _decode(ids: pa.Array, *, ranks: Broadcast) -> pa.Array:
     return pa.array(map(decode, ids), pa.binary())
 
 
-@arrow_function("string")
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+def _round_trip(texts: pa.Array, *, ranks: Broadcast) -> pa.Array:
+    ids = _encode(texts, ranks=ranks)
+    digests = pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+    return struct_array(token_ids=ids, ids_sha256=digests, decoded=_decode(ids, ranks=ranks))
 
 
 class BytePairTokenizer:
@@ -95,11 +93,19 @@ class BytePairTokenizer:
 
     def encode(self, column: str) -> Column:
         """The ids of a whole text of any length. Null and empty texts have none, and no token is special."""
-        return _encode(unicode_text(column), ranks=self._ranks)
+        return arrow_function("array<int>")(_encode)(unicode_text(column), ranks=self._ranks)
 
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of some ids, which need not be valid UTF-8. A null list, null id or unknown id gives null."""
-        return _decode(ids, ranks=self._ranks)
+        return arrow_function("binary")(_decode)(ids, ranks=self._ranks)
+
+    def round_trip(self, column: str) -> Column:
+        """Both steps in one Python worker: ``token_ids``, their ``ids_sha256`` and their ``decoded`` bytes.
+
+        The digest is that of the ids as little-endian unsigned 32-bit integers.
+        """
+        fields = "token_ids array<int>, ids_sha256 string, decoded binary"
+        return arrow_function(fields)(_round_trip)(unicode_text(column), ranks=self._ranks)
 
 
 def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -108,12 +114,16 @@ def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def with_digests(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Add ``ids_sha256``, and ``decoded_sha256``, which equals the digest of the text if nothing was lost."""
-    decoded = F.sha2(tokenizer.decode("token_ids"), 256)
-    return encoded.withColumns({"ids_sha256": ids_sha256("token_ids"), "decoded_sha256": decoded})
+def round_trip_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """:func:`encode_documents` with ``ids_sha256`` and ``decoded_sha256``, the text's own digest if nothing is lost."""
+    return docs.select("doc_id", fields_of(tokenizer.round_trip("text"))).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def run_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokenizer = BytePairTokenizer(spark)
-    return with_digests(encode_documents(read_corpus_table(spark, data_dir), tokenizer), tokenizer).drop("token_ids")
+    return round_trip_documents(read_corpus_table(spark, data_dir), BytePairTokenizer(spark)).drop("token_ids")

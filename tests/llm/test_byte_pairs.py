@@ -43,8 +43,8 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, sample, li
         packed = {"ids_sha256": struct.pack(f"<{len(ids)}I", *ids), "decoded_sha256": (text or "").encode()}
         digests = {name: hashlib.sha256(content).hexdigest() for name, content in packed.items()}
         expected.append({"doc_id": doc_id, "token_ids": ids, "n_tokens": len(ids), **digests})
-    encoded = byte_pairs.encode_documents(documents(spark, rows), tokenizer)
-    assert_rows(byte_pairs.with_digests(encoded, tokenizer), expected)
+    assert_rows(byte_pairs.encode_documents(documents(spark, rows), tokenizer), expected)
+    assert_rows(byte_pairs.round_trip_documents(documents(spark, rows), tokenizer), expected)
 
 
 def test_millions_of_spaces_survive_the_round_trip(spark, tokenizer):
@@ -60,4 +60,4 @@ def test_decoding_gives_raw_bytes_or_null(spark, library, tokenizer):
 
 
 def test_no_documents(spark, tokenizer):
-    assert byte_pairs.with_digests(byte_pairs.encode_documents(documents(spark, []), tokenizer), tokenizer).isEmpty()
+    assert byte_pairs.round_trip_documents(documents(spark, []), tokenizer).isEmpty()
