@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundplan.llm.byte_pairs import BytePairTokenizer, encode_documents, with_digests
+from groundplan.llm.byte_pairs import BytePairTokenizer, round_trip_documents
 from groundplan.llm.corpus import read_corpus_table
 from groundplan.llm.exact_duplicates import drop_exact_duplicates
 from groundplan.llm.mixing import mix_documents
@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, with digests of the ids and of the bytes that they decode to."""
-    tokenizer = BytePairTokenizer(spark)
-    return with_digests(encode_documents(docs, tokenizer), tokenizer)
+    return round_trip_documents(docs, BytePairTokenizer(spark))
 
 
 STAGES = [
