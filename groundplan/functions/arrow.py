@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundplan.session import ship_package
+from groundplan.session import limit_batch_size, ship_package
 
 
 def arrow_function(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
@@ -25,7 +25,9 @@ def arrow_function(return_type: str) -> Callable[[Callable[..., pa.Array]], Call
             def on_batch(*arrays: pa.Array) -> pa.Array:
                 return kernel(*arrays, **options)
 
-            ship_package(SparkSession.active())
+            spark = SparkSession.active()
+            ship_package(spark)
+            limit_batch_size(spark)
             on_batch.__name__ = kernel.__name__
             return F.arrow_udf(on_batch, return_type)(*columns)
 

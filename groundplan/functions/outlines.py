@@ -32,7 +32,10 @@ def cover_changes(geometry: pa.Array, other: pa.Array) -> pa.Array:
     dx and dy are the signs of the edge's direction. Summing ``left`` and ``right`` that way gives the number of
     times each side is covered. An edge that is ever covered also has an entry at its end.
     """
-    pairs = Pairs.decode(geometry, other)
+    return Pairs.decode(geometry, other).in_parts(_cover_changes)
+
+
+def _cover_changes(pairs: Pairs) -> pa.Array:
     crossings, (pair, lines) = pairs.crossings, pairs.edges
     changes = np.stack([crossings.left_change, crossings.right_change])
     at_start = np.stack([pairs.cover_at_start(change) for change in changes])

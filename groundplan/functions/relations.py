@@ -20,6 +20,7 @@ from groundplan.functions.wkb import decode
 # Reports give a distance below this as 0: the shapes are in contact but for the precision of their coordinates.
 CONTACT_DISTANCE = 1e-6
 
+_EDGES_PER_PART = 1 << 16
 _NEARLY_ALL = 1 - 1e-9
 _exactly = np.frompyfunc(Fraction, 1, 1)
 
@@ -49,6 +50,16 @@ class Pairs:
         """A selection of the pairs."""
         return Pairs(self.first_edges, self.first[rows], self.second_edges, self.second[rows])
 
+    def in_parts(self, measure: Callable[[Pairs], np.ndarray | pa.Array]) -> pa.Array:
+        """One value per pair, worked out for a bounded number of edges at a time.
+
+        Every pair is measured on its own copy of its edges. All at once, a long outline would be held in memory
+        once for each of its partners.
+        """
+        sizes = np.diff(self.first_edges.offsets)[self.first] + np.diff(self.second_edges.offsets)[self.second]
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _EDGES_PER_PART)) + 1
+        return pa.concat_arrays([pa.array(measure(self.only(rows))) for rows in np.split(np.arange(len(self)), starts)])
+
     def swapped(self) -> Pairs:
         """The same pairs, seen from the edges of the second."""
         return Pairs(self.second_edges, self.second, self.first_edges, self.first)
@@ -172,32 +183,32 @@ class Pairs:
 @arrow_function("boolean")
 def within(inner: pa.Array, outer: pa.Array) -> pa.Array:
     """No point of ``inner`` is outside ``outer`` and their interiors meet. Touching from inside counts."""
-    return pa.array(Pairs.decode(inner, outer).within())
+    return Pairs.decode(inner, outer).in_parts(Pairs.within)
 
 
 @arrow_function("within boolean, touches_boundary boolean")
 def containment(inner: pa.Array, outer: pa.Array) -> pa.Array:
     """Whether ``inner`` is :func:`within` ``outer``, and whether their boundaries share a point."""
     pairs = Pairs.decode(inner, outer)
-    return struct_array(within=pairs.within(), touches_boundary=pairs.boundaries_touch())
+    return pairs.in_parts(lambda part: struct_array(within=part.within(), touches_boundary=part.boundaries_touch()))
 
 
 @arrow_function("boolean")
 def interiors_meet(first: pa.Array, second: pa.Array) -> pa.Array:
     """The shapes have some area in common, however small. Touching is not enough."""
-    return pa.array(Pairs.decode(first, second).interiors_meet())
+    return Pairs.decode(first, second).in_parts(Pairs.interiors_meet)
 
 
 @arrow_function("boolean")
 def intersects(first: pa.Array, second: pa.Array) -> pa.Array:
     """The shapes share at least one point."""
-    return pa.array(Pairs.decode(first, second, keep_points=True).intersect())
+    return Pairs.decode(first, second, keep_points=True).in_parts(Pairs.intersect)
 
 
 @arrow_function("double")
 def overlap_area(first: pa.Array, second: pa.Array) -> pa.Array:
     """The planar area that the shapes have in common."""
-    return pa.array(Pairs.decode(first, second).overlap_area())
+    return Pairs.decode(first, second).in_parts(Pairs.overlap_area)
 
 
 def _line_through(x0: float, y0: float, x1: float, y1: float) -> tuple[str, bool, float]:
@@ -214,7 +225,10 @@ def shared_stretches(first: pa.Array, second: pa.Array) -> pa.Array:
 
     A stretch runs from ``start`` to ``stop`` on its ``line``, and each unit of that is ``scale`` long.
     """
-    pairs = Pairs.decode(first, second)
+    return Pairs.decode(first, second).in_parts(_shared_stretches)
+
+
+def _shared_stretches(pairs: Pairs) -> pa.Array:
     crossings = pairs.crossings
     own, other = boxes_of(crossings.own), boxes_of(crossings.other)
     low, high = np.maximum(own[:2], other[:2]), np.minimum(own[2:], other[2:])
@@ -243,7 +257,10 @@ def shared_length(first: Column | str, second: Column | str) -> Column:
 @arrow_function("double")
 def distance(first: pa.Array, second: pa.Array) -> pa.Array:
     """The least planar distance between any points of the shapes; 0 if they touch, overlap or nest."""
-    pairs = Pairs.decode(first, second, keep_points=True)
+    return Pairs.decode(first, second, keep_points=True).in_parts(_distance)
+
+
+def _distance(pairs: Pairs) -> pa.Array:
     meet = boxes_meet(pairs.first_edges.shapes.boxes[:, pairs.first], pairs.second_edges.shapes.boxes[:, pairs.second])
     meet[meet] = pairs.only(meet).intersect()
     return pairs.gap(meet)
@@ -252,5 +269,4 @@ def distance(first: pa.Array, second: pa.Array) -> pa.Array:
 @arrow_function("double")
 def boundary_distance(first: pa.Array, second: pa.Array) -> pa.Array:
     """The least planar distance between the two boundaries, holes included."""
-    pairs = Pairs.decode(first, second)
-    return pairs.gap(pairs.boundaries_touch())
+    return Pairs.decode(first, second).in_parts(lambda part: part.gap(part.boundaries_touch()))

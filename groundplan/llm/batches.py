@@ -8,22 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from groundplan.functions.arrow import offsets_of
-from groundplan.session import ship_package
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from groundplan.session import limit_batch_size, ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def limit_batch_size(spark: SparkSession) -> None:
-    """Have the session send 2 MB batches to Python, unless it has chosen a size. Text expands many times in tasks."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
-
-
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``work`` to the stream of each partition's non-empty batches."""
     ship_package(rows.sparkSession)

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import arrow_function, computed_once, fields_of, offsets_of, struct_array
-from groundplan.llm.batches import limit_batch_size, lists_of
+from groundplan.llm.batches import lists_of
 from groundplan.llm.corpus import read_corpus_table, unicode_text
+from groundplan.session import limit_batch_size
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern that GPT-2 style vocabularies were learnt with. Each match is encoded separately.

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundplan.functions.arrow import arrow_function, computed_once, owners_of
-from groundplan.llm.batches import Words, limit_batch_size, lists_of, map_batches, scrambled, sums_of
+from groundplan.llm.batches import Words, lists_of, map_batches, scrambled, sums_of
 from groundplan.llm.corpus import WORD, bounded_sample, packed, read_corpus_table, unicode_text
 from groundplan.llm.spelling import Kind, Spelling
-from groundplan.session import task_count
+from groundplan.session import limit_batch_size, task_count
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 

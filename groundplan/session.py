@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from groundplan import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Small row groups, measured from the first row on, keep readers' memory bounded even where one row holds megabytes.
 _STASH_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
@@ -144,6 +145,16 @@ def tuned(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have the session send 2 MB batches to Python, unless it has chosen a size.
+
+    Text and outlines expand many times in tasks. The setting stays, because a result is computed only when it is
+    used. As with :func:`tuned`, a job of :func:`run_together` leaves it alone.
+    """
+    if not _is_side_job() and spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs), _SIDE_JOB) as pool:
