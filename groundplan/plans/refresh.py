@@ -14,6 +14,7 @@ from groundplan.plans.prepare.snapshots import Prepared, prepare_snapshot
 from groundplan.plans.reports.land_use import district_report
 from groundplan.schemas import CURRENT_DAY
 from groundplan.session import new_work_folder
+from groundplan.sinks.prepared_store import read_once
 from groundplan.sources.raw_zone import files_in
 from groundplan.sources.tables import read_table
 
@@ -39,8 +40,9 @@ def refresh_from_archives(
     ingested = ingest_archives(archives.where(F.col("day") == day), f"{work_dir}/raw", strict=strict)
     files = files_in(ingested.files, f"{work_dir}/raw")
     prepared = prepare_snapshot(spark, files, f"{work_dir}/prepared", day, strict=strict)
-    loads = load_entities(prepared.records, Warehouse(spark, f"{work_dir}/warehouse"), day, synced_at=synced_at)
-    return Refreshed(district_report(prepared.records), ingested, prepared, loads)
+    records = read_once(prepared.records)
+    loads = load_entities(records, Warehouse(spark, f"{work_dir}/warehouse"), day, synced_at=synced_at)
+    return Refreshed(district_report(records), ingested, prepared, loads)
 
 
 def run_refresh_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from groundplan import storage
 from groundplan.functions.text import has_text, safe_name
 from groundplan.schemas import PREPARED_RECORDS
-from groundplan.session import task_count, tuned
+from groundplan.session import materialize, task_count, tuned
 from groundplan.sinks.versions import VERSION_COLUMN, CommitLog, empty_table, next_version
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 _DISTRICT_KEY = "district_key"
 _ROWS_PER_FILE = 5_000_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark counts 4 MB for opening a file, far more than most districts hold, and so gives each task only a few of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def checked_day(day: str) -> str:
@@ -105,6 +107,15 @@ class PreparedStore:
         return n_dropped
 
 
+def read_once(records: DataFrame) -> DataFrame:
+    """:func:`materialize` rows of a store, so that each district's files are opened once however the rows are used.
+
+    Small files share a task up to the session's partition size, and large ones are split as usual.
+    """
+    with tuned(records.sparkSession, _SMALL_FILES):
+        return materialize(records)
+
+
 def days_in(*tables: DataFrame) -> list[str]:
     """The snapshots that occur in any of the tables, in order; at most one per calendar day."""
     days = tables[0].select("day")

@@ -1,5 +1,6 @@
 """The prepare jobs, the jobs on a single layer, and the whole refresh."""
 
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
@@ -178,6 +179,22 @@ def test_refresh_gives_the_same_report_when_run_again(spark, data, tmp_path):
     assert spark.table("cadastre.buildings").count() == first.loads[0]["n_rows"] > 0
 
 
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_refresh_reads_the_written_snapshot_once(spark, tmp_path, monkeypatch, n_copies):
+    n_read, read = spark.sparkContext.accumulator(0), PreparedStore.read
+    is_counted = F.udf(lambda district: n_read.add(1) or True, "boolean")
+    monkeypatch.setattr(PreparedStore, "read", lambda *arguments: read(*arguments).where(is_counted("district")))
+    monkeypatch.setattr(refresh, "Warehouse", partial(refresh.Warehouse, namespace=f"read_once_{n_copies}"))
+
+    downloads = made_up.tables()["archive_downloads"] * n_copies
+    expected = prepared_from({path: content for path, (content, _) in files.unpacked(downloads).items()})
+    refreshed = refresh.refresh_from_archives(frame(spark, "archive_downloads", downloads), str(tmp_path))
+    assert sum(row["n_records"] for row in rows_of(refreshed.report)) == len(expected)
+    for load in refreshed.loads:
+        assert load["n_rows"] == len({row[f"{load['entity']}_identifier"] for row in expected} - {None})
+    assert n_read.value == len(expected)
+
+
 def test_measure_footprints(spark, data):
     expected = []
     for row in data.buildings:

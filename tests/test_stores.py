@@ -12,7 +12,7 @@ from groundplan import session, storage
 from groundplan.plans.export import records
 from groundplan.schemas import RECORD_COLUMNS
 from groundplan.sinks import versions
-from groundplan.sinks.prepared_store import PreparedStore
+from groundplan.sinks.prepared_store import PreparedStore, read_once
 from tests.support import made_up, plane
 from tests.support.made_up import DAYS
 from tests.support.tables import arrow_table, assert_rows, final_plan, frame, grouped
@@ -62,6 +62,22 @@ def test_the_store_prunes_districts_and_reads_files_of_other_tools(spark, tmp_pa
         store.read(["../elsewhere"])
 
 
+def test_small_districts_are_read_together_up_to_the_partition_size(spark, tmp_path, settings):
+    store = PreparedStore(spark, str(tmp_path))
+    assert read_once(store.read()).isEmpty()
+    store.replace_days(frame(spark, "prepared_records", ROWS), DAYS)
+    n_files = len(store.read().inputFiles())
+
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    together = read_once(store.read())
+    assert_rows(together, ROWS)
+    assert together.rdd.getNumPartitions() <= n_files / 4
+    assert store.read().rdd.getNumPartitions() == n_files
+
+    settings({"spark.sql.files.maxPartitionBytes": "256k"})
+    assert read_once(store.read()).rdd.getNumPartitions() >= n_files / 2
+
+
 def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MAX_PENDING_UPSERTS", 2)
     changes = [{1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "d"}]
