Link outline pieces within grid cells in dissolve_districts

Symptom: dissolve_districts shuffled 531 MB for 15 MB of parcels.
Evidence: About 195 MB went on finding each outline piece's ring: both ends of all 581,000 pieces were scattered by point, and every link then entered connected components, which took three passes.
Fix: Send each piece to the grid cells of its ends and chain the pieces that meet there, so that only the links that leave a batch go through connected components.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 1184 s, shuffle 6.56 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 646 -> 185 MB; at 6 GB of input CPU 6243 -> 4446 s, shuffle 41.07 -> 25.31 GB, spill 0.00 -> 0.36 GB, read 0.66 -> 0.66 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 642 -> 709 MB; with hot keys, at 1 GB of input CPU 1613 -> 1261 s, shuffle 8.87 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 956 -> 203 MB.

@@ -12,11 +12,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundplan.operators.skew import join_per_key
-from groundplan.session import materialize_counting, ship_package
+from groundplan.session import materialize, materialize_counting, ship_package
 
 _LINKS_IN_MEMORY = 2_000_000
 
@@ -78,6 +79,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_batches(batches: Iterator[pa.RecordBatch], node: str, onward: str) -> Iterator[pa.RecordBatch]:
+    """Give the rows that are linked within a batch one ``_chain``, and mark those whose link leaves the batch."""
+    for batch in batches:
+        roots = local_roots(batch[node].to_numpy(), batch[onward].to_numpy())
+        chain = roots["root"].take(pc.index_in(batch[node], roots["node"]))
+        leaves = pc.invert(pc.is_in(batch[onward], batch[node]))
+        yield batch.append_column("_chain", chain).append_column("_leaves", leaves)
+
+
+def with_component(rows: DataFrame, node: str, onward: str, name: str) -> DataFrame:
+    """Replace ``onward``, which links each row to the unique ``node`` of a row, by a label that linked rows share.
+
+    Rows are first merged in the batches that they are in, so few links are shuffled if linked rows lie together.
+    """
+    ship_package(rows.sparkSession)
+    merge = partial(_merge_batches, node=node, onward=onward)
+    chained = materialize(rows.mapInArrow(merge, f"{rows.schema.toDDL()}, _chain long, _leaves boolean"))
+    entered = chained.select(node, "_chain").toDF(onward, "_entered")
+    links = chained.where("_leaves").join(entered, onward).where("_chain != _entered").select("_chain", "_entered")
+    labelled = chained.join(connected_components(links).toDF("_chain", name), "_chain", "left")
+    return labelled.select(*rows.drop(onward).columns, F.coalesce(name, "_chain").alias(name))
+
+
 def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, *totals: Column) -> DataFrame:
     """Add to each row the ``totals`` over all rows of its component. A ``node`` without links is one by itself."""
     labelled = join_per_key(nodes, connected_components(links).toDF(node, "_root"), [node], "left")

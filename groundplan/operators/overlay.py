@@ -17,7 +17,7 @@ from groundplan.functions.arrow import fields_of
 from groundplan.functions.geometry import BOX, measures
 from groundplan.functions.outlines import cover_changes, polygons_from_pieces, rings_from_pieces
 from groundplan.functions.relations import within
-from groundplan.operators.components import connected_components
+from groundplan.operators.components import with_component
 from groundplan.operators.grid import Grid
 from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize
@@ -32,6 +32,11 @@ def _turned_unless(condition: str) -> list[str]:
     return [f"if({condition}, {kept}, {swapped}) AS {kept}" for kept, swapped in zip(_PIECE, _PIECE[2:] + _PIECE[:2])]
 
 
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that multiply afterwards into all shuffle partitions, which Spark would merge by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _cover_changes(shapes: DataFrame, keys: Sequence[str], grid: Grid | None, label: str = "feature_id") -> DataFrame:
     """Each shape's cover changes from itself and, given a grid, its neighbours. ``other`` is the latter's label."""
     pairs = shapes.selectExpr(*keys, "feature_id", "geometry", f"{label} AS other", "geometry AS other_geometry")
@@ -69,15 +74,18 @@ def _polygons(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return outlines.select(*keys, polygons_from_pieces("pieces").alias("geometry"))
 
 
-def _with_walk(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _with_walk(pieces: DataFrame, grid: Grid) -> DataFrame:
     """Add ``walk``, which each numbered ``piece`` shares with those that follow it around the ground on its left."""
-    ends = "x0, y0, atan2(y1 - y0, x1 - x0), false, x1, y1, atan2(y0 - y1, x0 - x1), true"
-    spokes = pieces.selectExpr("piece", *scope, f"stack(2, {ends}) AS (x, y, bearing, arrives)")
+    start, end = (f"hash(floor(x{n} / {grid.cell_size!r}D), floor(y{n} / {grid.cell_size!r}D))" for n in (0, 1))
+    # Most pieces have both ends in one cell, so they are sent once and meet the next piece in the same task.
+    placed = pieces.selectExpr("*", f"explode(array_distinct(array({start}, {end}))) AS cell")
+    spokes = _dealt_out(placed, "cell", *grid.scope).selectExpr("*", "explode(array(false, true)) AS arrives")
+    spokes = spokes.selectExpr(*spokes.drop(*_PIECE).columns, *_turned_unless("arrives")).where(f"cell = {end}")
     # With the ground on its left, a piece that arrives at a point goes on along the next spoke clockwise.
-    around = Window.partitionBy(*scope, "x", "y").orderBy(F.desc("bearing"))
+    around = Window.partitionBy("cell", *grid.scope, "x1", "y1").orderBy(F.expr("atan2(y0 - y1, x0 - x1)").desc())
     onward = F.coalesce(F.lead("piece").over(around), F.first("piece").over(around))
-    links = spokes.withColumn("onward", onward).where("arrives").select("piece", "onward")
-    return pieces.join(connected_components(links).toDF("piece", "walk"), "piece")
+    linked = spokes.withColumn("onward", onward).where("arrives").select(*pieces.columns, "onward")
+    return with_component(linked, "piece", "onward", "walk")
 
 
 def _shells_of_holes(rings: DataFrame, grid: Grid) -> DataFrame:
@@ -109,7 +117,7 @@ def dissolve(layer: DataFrame, grid: Grid) -> DataFrame:
     Nothing is snapped. Rings are traced one by one, and a scope's only step of its own is to join finished bytes.
     """
     pieces = _outline_of_covered(_cover_changes(layer, grid.scope, grid), grid.scope)
-    pieces = _with_walk(materialize(pieces.withColumn("piece", F.monotonically_increasing_id())), grid.scope)
+    pieces = _with_walk(materialize(pieces.withColumn("piece", F.monotonically_increasing_id())), grid)
     walks = pieces.groupBy(*grid.scope, "walk").agg(F.collect_list(F.struct(*_PIECE)).alias("pieces"))
     rings = walks.select(*grid.scope, F.inline(rings_from_pieces("pieces")))
     rings = rings.select("*", fields_of(measures("geometry")))
@@ -156,12 +164,12 @@ def _borders(layer: DataFrame, grid: Grid) -> DataFrame:
     return borders.selectExpr(*grid.scope, *_turned_unless(_RUNS_FORWARD), *owners).distinct()
 
 
-def _fill_slivers(borders: DataFrame, scope: Sequence[str], max_width: float) -> DataFrame:
+def _fill_slivers(borders: DataFrame, grid: Grid, max_width: float) -> DataFrame:
     """Give each enclosed gap narrower than ``max_width`` on average to the owner of most of its rim."""
     rims = borders.where("left_owner IS NULL OR right_owner IS NULL").selectExpr(
-        "piece", *scope, *_turned_unless("left_owner IS NULL"), "coalesce(left_owner, right_owner) AS neighbour"
+        "piece", *grid.scope, *_turned_unless("left_owner IS NULL"), "coalesce(left_owner, right_owner) AS neighbour"
     )
-    rims = _with_walk(rims, scope).withColumnRenamed("walk", "gap")
+    rims = _with_walk(rims, grid).withColumnRenamed("walk", "gap")
 
     heirs = (
         rims.groupBy("gap", "neighbour")
@@ -182,7 +190,7 @@ def planar_partition(layer: DataFrame, grid: Grid, priority: str, max_gap_width:
     """
     borders = _borders(layer.selectExpr("*", f"struct({priority} AS priority, feature_id) AS claim"), grid)
     borders = materialize(borders.withColumn("piece", F.monotonically_increasing_id()))
-    borders = _fill_slivers(borders, grid.scope, max_gap_width).where("NOT left_owner <=> right_owner")
+    borders = _fill_slivers(borders, grid, max_gap_width).where("NOT left_owner <=> right_owner")
     sides = "left_owner, x0, y0, x1, y1, right_owner, x1, y1, x0, y0"
     outlines = borders.selectExpr(f"stack(2, {sides}) AS (feature_id, x0, y0, x1, y1)").where("feature_id IS NOT NULL")
     return _polygons(outlines, ["feature_id"])

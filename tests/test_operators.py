@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groundplan.functions.relations import intersects
 from groundplan.operators import grid as grid_module
 from groundplan.operators import nearest, ordering, piles
-from groundplan.operators.components import connected_components
+from groundplan.operators.components import connected_components, with_component
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import as_layer
 from groundplan.operators.proximity import density_clusters
@@ -150,3 +150,12 @@ def test_a_street_around_a_town_is_tested_only_against_the_buildings_near_it(spa
     houses = [plane.polygon(plane.box(x, y, x + 5, y + 5)) for x, y in product(range(0, 1000, 40), repeat=2)]
     layers = (as_layer(features(spark, shapes)) for shapes in (houses, [street]))
     assert join_nested_boxes(*layers, Grid(["day"]), ("house", "street"), lambda pairs: pairs).count() == 49
+
+
+@pytest.mark.parametrize("rows_per_batch", [3, 10_000])
+def test_linked_rows_share_a_component_however_they_are_batched(spark, settings, rows_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+    ring, tails = [(n, (n + 7) % 20) for n in range(20)], [(20, 3), (21, 3), (22, 21)]
+    rows = spark.createDataFrame([*ring, *tails, (30, 30), (40, 41), (41, 40)], "node long, onward long")
+    groups = grouped(rows_of(with_component(rows, "node", "onward", "label")), "label").values()
+    assert sorted(sorted(row["node"] for row in group) for group in groups) == [list(range(23)), [30], [40, 41]]

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from groundplan.operators import components
 from groundplan.plans.export.tiles import export_parcel_tiles
 from groundplan.plans.history import parcels as parcel_history
 from groundplan.plans.history import renumbering
@@ -401,6 +402,34 @@ def test_dissolving_a_district_with_many_holes_and_an_island(spark):
     assert (row["area"], row["perimeter"]) == (301**2 - 900 * 81 + 32, 4 * 301 + 900 * 36 + 32)
 
 
+def test_a_long_outline_is_linked_across_tasks_only_where_it_leaves_a_cell(spark, monkeypatch):
+    n_nodes, materialize_counting = [], components.materialize_counting
+
+    def counting_nodes(roots, condition):
+        kept, n_divided = materialize_counting(roots, condition)
+        n_nodes.append(kept.count())
+        return kept, n_divided
+
+    monkeypatch.setattr(components, "materialize_counting", counting_nodes)
+    street = [plane.polygon(plane.box(x, 0, x + 4, 16)) for x in range(-800, 800, 4)]
+    (row,) = rows_of(maps.dissolve_districts(features(spark, street, gemarkung="Street")))
+    assert [len(ring) for ring in plane.shape_of(row["geometry"]).rings] == [803]
+    assert (row["area"], row["perimeter"]) == (1600 * 16, 2 * 1616)
+    assert 0 < sum(n_nodes) < 50
+
+
+def test_dissolving_null_repeated_and_flat_parcels(spark):
+    # The two squares touch at the corner of four cells.
+    squares = [plane.polygon(plane.box(-5, -5, 0, 0)), plane.polygon(plane.box(0, 0, 5, 5))]
+    odd = features(spark, [*squares, None, b""], gemarkung="Corner", dataset="odd")
+    flat = features(spark, [None] * 4 + [plane.polygon(plane.box(0, 0, 5, 0))], gemarkung="Flat")
+    unnamed = features(spark, squares, gemarkung=" ").union(features(spark, squares))
+    rows = rows_of(maps.dissolve_districts(odd.union(odd).union(flat).union(unnamed)))
+    found = {row["district"]: (row["n_parcels"], row["geometry"][5], row["area"], row["perimeter"]) for row in rows}
+    assert found == {"Corner": (4, 2, 50, 40), "Flat": (1, 0, 0, 0)}
+    assert rows_of(maps.dissolve_districts(unnamed)) == []
+
+
 def test_parcel_tiles(spark, valid_data, tmp_path):
     def on_map(ring):
         flat = ((lon / 360, math.log(math.tan(math.radians(45 + lat / 2))) / math.tau) for lon, lat in ring)
