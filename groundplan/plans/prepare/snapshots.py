Read many small districts per task in prepare_snapshot

Symptom: prepare_snapshot spent as much task time adding bounds to the written rows as writing them, and nearly half of its CPU was Python.
Evidence: The district files were read back four at a time, so 31,912 rows made 660 tasks, each with its own Python round trip and output file: 43 of 99 task seconds on ten times sf0.1.
Fix: Read the written snapshot with small files packed into tasks up to the usual partition size before the bounds are computed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1344 -> 1139 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 68 -> 63 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5624 -> 4310 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.35 GB, longest task 428 -> 395 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 1 GB of input CPU 1277 -> 1128 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 64 -> 56 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -26,7 +26,7 @@ from groundplan.operators.spatial_join import BUILDING_AND_PARCEL, join_within
 from groundplan.plans.failures import report_failures
 from groundplan.schemas import BUILDING_LAYER, CURRENT_DAY, LAYERS, PARCEL_LAYER, PREPARED_RECORDS
 from groundplan.session import materialize, new_work_folder, run_together
-from groundplan.sinks.prepared_store import PreparedStore, checked_day, days_in
+from groundplan.sinks.prepared_store import PreparedStore, checked_day, days_in, read_once
 from groundplan.sources.raw_zone import raw_files
 from groundplan.sources.shapefiles import in_index_order, judge_layers, read_records
 from groundplan.sources.tables import read_features, read_table
@@ -181,7 +181,7 @@ def run_prepare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the current day of ``raw_files`` in a new store, and return its rows with their bounds."""
     prepared_dir = f"{new_work_folder(spark, 'prepare')}/prepared"
     prepared = prepare_snapshot(spark, read_table(spark, data_dir, "raw_files"), prepared_dir)
-    return _with_bounds(prepared.records.drop("day"))
+    return _with_bounds(read_once(prepared.records.drop("day")))
 
 
 def run_prepare_any_system(spark: SparkSession, data_dir: str) -> DataFrame:

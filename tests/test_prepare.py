@@ -14,7 +14,7 @@ from groundplan.plans.prepare import layers, snapshots
 from groundplan.sinks.prepared_store import PreparedStore
 from groundplan.sources.tables import read_features, read_table
 from tests.support import files, made_up, plane
-from tests.support.tables import assert_rows, features, frame, grouped, rows_of
+from tests.support.tables import DataFolder, assert_rows, features, frame, grouped, rows_of
 from tests.test_projection import EXAMPLES
 
 BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
@@ -67,6 +67,22 @@ def test_prepare_snapshot(spark, data):
     assert_rows(snapshots.run_prepare_snapshot(spark, data.path).drop("geometry"), expected, tolerance=1e-9)
 
 
+def test_many_small_districts_are_measured_in_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    parcels, buildings = [], []
+    for n, district in enumerate(["", *(f"District {n}" for n in range(40))]):
+        x = 500_000 + 20 * n
+        parcels += [{"rings": [plane.box(x, 0, x + 20, 20)[::-1]], "GEMARKUNG": district}]
+        buildings += [{"rings": [plane.box(x + 5, 5, x + 9, 9)[::-1]], "OID": oid} for oid in ("B", "B", "")]
+    own = files.layer_files(files.BUILDINGS, buildings) | files.layer_files(files.PARCELS, parcels)
+    zone = {f"day=20240801/town/{name}": content for name, content in own.items()}
+    folder = DataFolder(tmp_path, {"raw_files": [{"path": path, "content": zone[path]} for path in zone]})
+
+    records = snapshots.run_prepare_snapshot(spark, folder.path)
+    assert_rows(records.drop("geometry"), prepared_from(zone), tolerance=1e-9)
+    assert records.count() == 120 and records.rdd.getNumPartitions() <= 8
+
+
 def test_prepare_from_a_folder_reports_what_it_leaves_out(spark, tmp_path):
     files.write_zone(tmp_path / "raw", made_up.raw_zone())
     arguments = (spark, f"{tmp_path}/raw", f"{tmp_path}/prepared", "20240801")
