Send each edge's end with its changes in dissolve_districts

Symptom: The largest shuffle of dissolve_districts, that of the cover changes along edges, moved 129 MB for 15 MB of parcels.
Evidence: Of its 5.7 million rows, 2.6 million only said where an edge ends, and the edges of one parcel were scattered, so their keys and shared corners compressed poorly.
Fix: Carry the end on the edge's last change and make it a row after the shuffle, which now keeps up to 32 consecutive edges of a shape together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 1184 s, shuffle 6.56 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 646 -> 185 MB; at 6 GB of input CPU 6243 -> 4446 s, shuffle 41.07 -> 25.31 GB, spill 0.00 -> 0.36 GB, read 0.66 -> 0.66 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 642 -> 709 MB; with hot keys, at 1 GB of input CPU 1613 -> 1261 s, shuffle 8.87 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 956 -> 203 MB.

@@ -25,12 +25,15 @@ def _crossing_point(own: np.ndarray, other: np.ndarray) -> Point:
     return float(x0 + share * (x1 - x0)), float(y0 + share * (y1 - y0))
 
 
-@arrow_function("array<struct<edge: int, dx: byte, dy: byte, x: double, y: double, left: int, right: int>>")
+@arrow_function(
+    "array<struct<edge: int, dx: byte, dy: byte, x: double, y: double, end_x: double, end_y: double,"
+    " left: int, right: int>>"
+)
 def cover_changes(geometry: pa.Array, other: pa.Array) -> pa.Array:
     """The points along each edge of ``geometry`` at which ``other`` starts or stops covering its two sides.
 
     dx and dy are the signs of the edge's direction. Summing ``left`` and ``right`` that way gives the number of
-    times each side is covered. An edge that is ever covered also has an entry at its end.
+    times each side is covered. The last entry of an edge also holds its end, as ``end_x`` and ``end_y``.
     """
     return Pairs.decode(geometry, other).in_parts(_cover_changes)
 
@@ -49,16 +52,17 @@ def _cover_changes(pairs: Pairs) -> pa.Array:
         cuts[:, index] = _crossing_point(own[:, index], cutter[:, index])
 
     started = np.flatnonzero(at_start.any(axis=0))
-    ended = np.union1d(started, crossings.line[midway])
-    edge = np.concatenate([started, crossings.line[midway], ended])
+    edge = np.concatenate([started, crossings.line[midway]])
     order = np.argsort(edge, kind="stable")
     edge = edge[order]
-    x, y = np.concatenate([lines[:2, started], cuts, lines[2:, ended]], axis=1).take(order, axis=1)
-    steps = np.concatenate([at_start[:, started], changes[:, midway], np.zeros((2, len(ended)))], axis=1)
+    x, y = np.concatenate([lines[:2, started], cuts], axis=1).take(order, axis=1)
+    steps = np.concatenate([at_start[:, started], changes[:, midway]], axis=1)
     left, right = steps.take(order, axis=1).astype(np.int32)
     dx, dy = np.sign(lines[2:, edge] - lines[:2, edge]).astype(np.int8)
     number = (edge - np.searchsorted(pair, pair[edge])).astype(np.int32)
-    entries = struct_array(edge=number, dx=dx, dy=dy, x=x, y=y, left=left, right=right)
+    is_last = np.diff(edge, append=-1) != 0
+    end_x, end_y = (pa.array(values[edge], mask=~is_last) for values in lines[2:])
+    entries = struct_array(edge=number, dx=dx, dy=dy, x=x, y=y, end_x=end_x, end_y=end_y, left=left, right=right)
     return pa.ListArray.from_arrays(offsets_of(np.bincount(pair[edge], minlength=len(pairs))), entries)
 
 

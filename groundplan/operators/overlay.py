@@ -23,7 +23,11 @@ from groundplan.operators.skew import join_per_key
 from groundplan.session import materialize
 
 _PIECE = ["x0", "y0", "x1", "y1"]
-_ALONG_EDGE = "PARTITION BY feature_id, edge ORDER BY dx * x, dy * y"
+# A shape's edges are shuffled in sections, within which their keys and shared corners compress.
+_EDGES_PER_SECTION = 32
+_EDGE = ["feature_id", "edge", "section"]
+_BY_EDGE = f"PARTITION BY {', '.join(_EDGE)}"
+_ALONG_EDGE = f"{_BY_EDGE} ORDER BY dx * x, dy * y"
 _RUNS_FORWARD = "(x0 < x1 OR x0 = x1 AND y0 < y1)"
 
 
@@ -38,7 +42,10 @@ def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _cover_changes(shapes: DataFrame, keys: Sequence[str], grid: Grid | None, label: str = "feature_id") -> DataFrame:
-    """Each shape's cover changes from itself and, given a grid, its neighbours. ``other`` is the latter's label."""
+    """Each shape's cover changes from itself and, given a grid, its neighbours. ``other`` is the latter's label.
+
+    The changes along an edge share a partition, and are followed by one at its end that changes nothing.
+    """
     pairs = shapes.selectExpr(*keys, "feature_id", "geometry", f"{label} AS other", "geometry AS other_geometry")
     if grid:
         both_ways = ", ".join(
@@ -46,13 +53,16 @@ def _cover_changes(shapes: DataFrame, keys: Sequence[str], grid: Grid | None, la
             for own, other in (("first", "second"), ("second", "first"))
         )
         pairs = pairs.union(grid.boxes_meeting_each_other(shapes).selectExpr(*keys, f"stack(2, {both_ways})"))
-    return pairs.select(*keys, "feature_id", "other", F.inline(cover_changes("geometry", "other_geometry")))
+    changes = pairs.select(*keys, "feature_id", "other", F.inline(cover_changes("geometry", "other_geometry")))
+    changes = _dealt_out(changes.selectExpr("*", f"edge div {_EDGES_PER_SECTION} AS section"), "feature_id", "section")
+    # The ends become rows only here, which nearly halves the rows of the shuffle.
+    with_end = "stack(2, x, y, `left`, `right`, end_x, end_y, 0, 0) AS (x, y, `left`, `right`)"
+    return changes.selectExpr(*keys, *_EDGE, "other", "dx", "dy", with_end).where("x IS NOT NULL")
 
 
 def _outline_of_covered(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pieces between covered and open ground, each once and with the covered side on its left."""
-    by_edge = changes.repartition("feature_id", "edge")
-    stops = by_edge.groupBy(*keys, "feature_id", "edge", "dx", "dy", "x", "y").agg(
+    stops = changes.groupBy(*keys, *_EDGE, "dx", "dy", "x", "y").agg(
         F.sum("left").alias("left"), F.sum("right").alias("right")
     )
     pieces = stops.selectExpr(
@@ -141,7 +151,7 @@ def _borders(layer: DataFrame, grid: Grid) -> DataFrame:
     """The pieces whose ``left_owner`` and ``right_owner``, the covering shapes of highest ``claim``, differ."""
     stops = _cover_changes(layer, grid.scope, grid, label="claim")
     stops = stops.selectExpr("*", f"dense_rank() OVER ({_ALONG_EDGE}) AS stop")
-    by_other = "PARTITION BY feature_id, edge, other ORDER BY stop"
+    by_other = f"{_BY_EDGE}, other ORDER BY stop"
     stretches = stops.selectExpr(
         "*",
         f"coalesce(lead(stop) OVER ({by_other}), stop) AS next_stop",
@@ -149,7 +159,7 @@ def _borders(layer: DataFrame, grid: Grid) -> DataFrame:
     )
     # Piece n runs from stop n to stop n + 1. A row ends one piece, starts the next and covers those to its next stop.
     parts = stretches.selectExpr("*", "explode(sequence(stop - 1, greatest(stop, next_stop - 1))) AS piece")
-    pieces = parts.groupBy("feature_id", "edge", "piece", *grid.scope).agg(
+    pieces = parts.groupBy(*_EDGE, "piece", *grid.scope).agg(
         *(F.expr(f"max({axis}) FILTER (WHERE stop = piece + {end}) AS {axis}{end}") for end in (0, 1) for axis in "xy"),
         *(
             F.expr(f"(max(on_{side}) FILTER (WHERE piece >= stop AND piece < next_stop)).feature_id AS {side}_owner")

@@ -6,9 +6,10 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from groundplan.functions.outlines import cover_changes
 from groundplan.functions.relations import intersects
 from groundplan.operators import grid as grid_module
-from groundplan.operators import nearest, ordering, piles
+from groundplan.operators import nearest, ordering, overlay, piles
 from groundplan.operators.components import connected_components, with_component
 from groundplan.operators.grid import Grid
 from groundplan.operators.layers import as_layer
@@ -159,3 +160,13 @@ def test_linked_rows_share_a_component_however_they_are_batched(spark, settings,
     rows = spark.createDataFrame([*ring, *tails, (30, 30), (40, 41), (41, 40)], "node long, onward long")
     groups = grouped(rows_of(with_component(rows, "node", "onward", "label")), "label").values()
     assert sorted(sorted(row["node"] for row in group) for group in groups) == [list(range(23)), [30], [40, 41]]
+
+
+def test_the_end_of_an_edge_becomes_a_row_only_after_the_shuffle(spark):
+    saw = plane.polygon(plane.closed(*((x, x % 2) for x in range(70)), (69, 9), (0, 9)))
+    shapes = features(spark, [saw, None, b""])
+    assert shapes.select(F.inline(cover_changes("geometry", "geometry"))).count() == 72
+
+    changes = overlay._cover_changes(shapes.union(shapes), ["day"], grid=None)
+    assert sorted((row["edge"], row["left"]) for row in rows_of(changes)) == list(product(range(72), (0, 0, 1, 1)))
+    assert final_plan(overlay._outline_of_covered(changes, ["day"])).count("Exchange hashpartitioning") == 2
